@@ -1,0 +1,25 @@
+"""Event time for watermarks."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderlens.functions.times import moment, seconds_between
+
+
+def event_time(time: str, stretch: int = 1) -> Column:
+    """A zoneless time as the zoned type that watermarks need, untouched by daylight saving.
+
+    Watermarks count whole milliseconds. With a ``stretch`` of 1000, each microsecond of the data
+    becomes a millisecond of event time, which makes them exact.
+    """
+    seconds = seconds_between(moment(datetime(1970, 1, 1)), F.col(time))
+    return F.timestamp_micros((seconds * 1_000_000 * stretch).cast("bigint"))
+
+
+def interval(length: timedelta, stretch: int = 1) -> str:
+    """A length of :func:`event_time` in the text form that watermarks and windows take."""
+    return f"{length * stretch // timedelta(microseconds=1)} microseconds"
