@@ -10,32 +10,33 @@ UNIT_PRICE = "decimal(10,2)"
 TOTAL_AMOUNT = "decimal(12,2)"
 MONEY = "decimal(38,2)"
 
+_LINE_TOTAL = f"CAST(quantity * unit_price AS {MONEY})"
+
 
 def line_total() -> Column:
     """Quantity times unit price; null if either is missing."""
-    return (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+    return F.expr(_LINE_TOTAL)
 
 
 def sales(amount: str = "total_amount") -> Column:
-    """What a row adds to a sales figure: its amount, else quantity times price, else nothing."""
-    return or_zero(F.coalesce(F.col(amount).cast(MONEY), line_total()))
-
+    """What a row adds to a sales figure: its amount, else quantity times price, else nothing.
 
-def or_zero(value: Column, kind: str = MONEY) -> Column:
-    return F.coalesce(value.cast(kind), F.lit(0).cast(kind))
+    Select it straight from staged orders, before any join or aggregate: quantity and price are
+    then parsed only for the few rows that need them.
+    """
+    return F.expr(f"coalesce(CAST({amount} AS {MONEY}), {_LINE_TOTAL}, 0)")
 
 
-def total(value: Column, kind: str = MONEY) -> Column:
+def total(value: Column | str) -> Column:
     """An exact sum that is 0, not null, when there is nothing to add."""
-    return or_zero(F.sum(value), kind)
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def cents(amount: str) -> Column:
     """An amount as whole cents, for which doubles hold quartiles and fences exactly."""
-    return (F.col(amount) * 100).cast("double")
+    return F.expr(f"rint(double({amount}) * 100)")
 
 
-def finite(value: Column) -> Column:
+def finite(column: str) -> Column:
     """The value as a double; null for NaN and the infinities."""
-    number = value.cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.expr(f"if(abs(double(`{column}`)) < double('inf'), double(`{column}`), NULL)")

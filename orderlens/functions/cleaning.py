@@ -67,9 +67,9 @@ def strict_cast(column: str, kind: str) -> str:
 
 def title_case(column: str) -> str:
     """Capitalise every word. Unlike Spark's ``initcap``, 'mary-jane' gives 'Mary-Jane'."""
-    words = f"split({column}, r'(?<={_WORD_BREAK})')"
-    capitalised = "concat(upper(substring(word, 1, 1)), lower(substring(word, 2)))"
-    return f"array_join(transform({words}, word -> {capitalised}), '')"
+    pieces = f"regexp_extract_all({column}, r'[^{_WORD_BREAK}]++|{_WORD_BREAK}++', 0)"
+    several_words = f"array_join(transform({pieces}, piece -> {_capitalised('piece')}), '')"
+    return f"if({column} RLIKE r'{_WORD_BREAK}', {several_words}, {_capitalised(column)})"
 
 
 def blank_to_null(column: str) -> str:
@@ -77,6 +77,10 @@ def blank_to_null(column: str) -> str:
     return f"nullif(trim({column}), '')"
 
 
+def _capitalised(word: str) -> str:
+    return f"concat(upper(substring({word}, 1, 1)), lower(substring({word}, 2)))"
+
+
 def _text(column: str) -> str:
     return f"CAST({column} AS STRING)"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.learning.effects import GroupEffects
 from orderlens.operators.joins import lookup
 from orderlens.quality.findings import Dimensions
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 SIGNALS = (
     "unusual_quantity",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
 from orderlens.operators.rows import stack
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 # A clue seen on this many products is trusted about as much as the categories' overall shares.
 _PRIOR_PRODUCTS = 2.0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.learning.effects import GroupEffects
 from orderlens.operators.rows import keep
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 # Quantities outside this range are returns, errors or bulk orders, and would mislead the model.
 FEWEST, MOST = 1, 15

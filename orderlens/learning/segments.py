@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import sales, total
 from orderlens.operators.rows import keep
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 HABITS = ("recency_days", "order_count", "total_sales")
 

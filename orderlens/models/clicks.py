@@ -12,7 +12,7 @@ from orderlens.functions.times import slot_of
 from orderlens.operators.joins import lookup
 from orderlens.operators.rows import any_of, stack
 from orderlens.operators.sessions import session_slots
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 SESSION_GAP = timedelta(minutes=30)
 MAX_CLICK_DELAY = timedelta(hours=2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ _SKETCH_MERGERS = 256
 
 def null_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row, whole, once for every ``column_name`` that is null in it."""
-    return tag_rows(rows, "column_name", {name: F.col(name).isNull() for name in columns})
+    return tag_rows(rows, "column_name", {name: F.isnull(name) for name in columns})
 
 
 def negative_rows(rows: DataFrame, *columns: str) -> DataFrame:
@@ -30,28 +30,22 @@ def repeated_values(rows: DataFrame, column: str, *measures: Column) -> DataFram
     return counted.where("row_count > 1")
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per ``column_name`` with its named aggregates, all from a single scan."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[value.alias(label) for label, value in measures(name).items()],
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def per_column(rows: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
+    """One row per ``column_name`` with its ``measures``, all from a single scan.
+
+    A measure is an SQL aggregate in which ``{name}`` stands for the column's name.
+    """
+    fields = "".join(f", {aggregate} AS {label}" for label, aggregate in measures.items())
+    entries = [f"struct('{name}' AS column_name{fields.format(name=name)})" for name in columns]
+    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").select(F.inline("entries"))
 
 
 def null_rate(rows: DataFrame, *columns: str) -> DataFrame:
     """The share of nulls in the given columns, or in all; the rate is null for an empty table."""
-
-    def measures(name: str) -> dict[str, Column]:
-        size, nulls = F.count("*"), F.count("*") - F.count(name)
-        return {"row_count": size, "null_count": nulls, "null_rate": F.try_divide(nulls, size)}
-
-    return per_column(rows, columns or rows.columns, measures)
+    counts = per_column(
+        rows, columns or rows.columns, row_count="count(*)", null_count="count(*) - count(`{name}`)"
+    )
+    return counts.withColumn("null_rate", F.try_divide("null_count", "row_count"))
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
@@ -60,44 +54,35 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
     The tasks' sketches are merged in two levels, so that no task receives all of them.
     """
     names = rows.columns
-    hashed = rows.select(*[F.when(F.col(n).isNotNull(), F.xxhash64(n)).alias(n) for n in names])
+    hashed = rows.selectExpr(*[f"if(`{n}` IS NULL, NULL, xxhash64(`{n}`)) AS `{n}`" for n in names])
     partial = hashed.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
-        *[F.count(name).alias(f"{name}_count") for name in names],
-        *[F.hll_sketch_agg(name, SKETCH_BITS).alias(f"{name}_sketch") for name in names],
+        *[F.expr(f"count(`{n}`) AS `{n}_count`") for n in names],
+        *[F.expr(f"hll_sketch_agg(`{n}`, {SKETCH_BITS}) AS `{n}_sketch`") for n in names],
     )
-
-    def measures(name: str) -> dict[str, Column]:
-        values = F.coalesce(F.sum(f"{name}_count"), F.lit(0))
-        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch"))
-        return {"value_count": values, "distinct_estimate": F.least(estimate, values)}
-
-    return per_column(partial, names, measures)
+    merged = per_column(
+        partial,
+        names,
+        value_count="coalesce(sum(`{name}_count`), 0)",
+        distinct_estimate="hll_sketch_estimate(hll_union_agg(`{name}_sketch`))",
+    )
+    return merged.withColumn("distinct_estimate", F.least("distinct_estimate", "value_count"))
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Every column's rows, nulls, distinct values and, for text, characters."""
     names = rows.columns
-    is_text = [kind == "string" for _, kind in rows.dtypes]
-    cells = rows.select(
-        F.posexplode(F.array(*[F.col(n).cast("string") for n in names])).alias("position", "value")
-    )
+    texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in names)
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
     # A placeholder per column gives an empty table its row of zeros too.
-    placeholders = rows.sparkSession.range(0, len(names), 1, 1).select(
-        F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0).cast("bigint")
-    )
-    position, value, count = F.col("position"), F.col("value"), F.col("count")
-    characters = F.coalesce(F.sum(F.length(value) * count), F.lit(0))
-    return (
-        cells.groupBy(position, value)
-        .count()
-        .union(placeholders)
-        .groupBy(position)
-        .agg(
-            F.lit(names)[position].alias("column_name"),
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.when(F.lit(is_text)[position], characters).alias("char_count"),
-        )
-        .drop("position")
+    placeholders = rows.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "NULL", "0L")
+    described = [f"('{name}' AS name, {kind == 'string'} AS is_text)" for name, kind in rows.dtypes]
+    column = f"array({', '.join(described)})[position]"
+    figures = (
+        f"{column}.name AS column_name",
+        "sum(count) AS row_count",
+        "sum(if(value IS NULL, count, 0)) AS null_count",
+        "count(value) AS distinct_count",
+        f"if({column}.is_text, coalesce(sum(length(value) * count), 0), NULL) AS char_count",
     )
+    counted = cells.groupBy("position", "value").count().union(placeholders)
+    return counted.groupBy("position").agg(*map(F.expr, figures)).drop("position")

@@ -1,62 +1,119 @@
-"""Joins of a large table to a table of keys, for keys of any popularity."""
+"""Joins of a large table, in which one key may hold any share of the rows, to a table of keys.
+
+The table of keys is broadcast only if it is known to be small. Otherwise the join is shuffled with
+its hot keys salted, so that no task receives much more than its share of the large table.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
+BROADCAST_LIMIT_SETTING = "spark.orderlens.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 100 << 20
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
-) -> DataFrame:
-    """Join ``rows``, in which one key may be very common, to a table with few rows per key."""
-    return rows.join(lookup_side(table), on if isinstance(on, (str, Column)) else list(on), how)
+# The planner's sizes stem from compressed files, so they must undercut the limit by this factor.
+_ESTIMATE_MARGIN = 10
+_SAMPLED_SHARE = 0.01
+_PIECES_PER_PARTITION = 4
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Prepare the right side of a join so that no hot key on the left lands in one task.
+class Lookup:
+    """A table with few rows per key, sized up once and then joined as often as needed.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Any other is computed
-    first, for two reasons. Its true size often turns out to fit, which saves shuffling the left
-    side. And if it doesn't, adaptive execution splits the hot partitions of the join, which it
-    declines to do when a side comes straight out of an aggregate.
+    Unless its inputs are already tiny, it is computed and measured. An aggregate of a huge table
+    often turns out to fit, and broadcasting it saves shuffling the large side at all.
     """
-    if not _fits_broadcast(table) and not _is_plain_scan(table):
-        table = pin(table)
-    if _fits_broadcast(table):
-        return F.broadcast(table)
-    # Otherwise Spark leaves a hot partition whole when the next step uses the same key.
-    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return table
+
+    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+        self.keys = [on] if isinstance(on, str) else list(on)
+        settings = table.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        tiny = _estimated_bytes(table) * _ESTIMATE_MARGIN < limit
+        self.table = table if tiny else pin(table)
+        self.fits_broadcast = tiny or _measured_bytes(self.table) < limit
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join with ``rows`` on the left: 'left', 'inner', 'left_semi' or 'left_anti'."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how, _hot_keys(rows, self.keys))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a :class:`Lookup` that is needed only once."""
+    return Lookup(table, on).join(rows, how)
+
+
+def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join lookups of one row per key, shuffling ``rows`` at most once for each key."""
+    large = defaultdict(list)
+    for side in lookups:
+        if not side.fits_broadcast:
+            large[tuple(side.keys)].append(side.table)
+    joined = rows
+    for keys, (table, *others) in large.items():
+        for other in others:
+            table = table.join(other, list(keys), "full")
+        joined = _salted_join(joined, table, keys, "left", _hot_keys(rows, keys))
+    for side in lookups:
+        if side.fits_broadcast:
+            joined = side.join(joined)
+    return joined
 
 
 def known_keys(dimension: DataFrame, key: str) -> DataFrame:
     """Each non-null key once, so that repeated dimension rows never multiply a join."""
-    return dimension.select(key).where(F.col(key).isNotNull()).distinct()
+    return dimension.select(key).where(f"{key} IS NOT NULL").distinct()
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Cut each hot key's rows into pieces, and repeat its rows of ``table`` once per piece.
 
+    A row's piece follows from its input partition. That splits even identical rows, and unlike a
+    random number it is the same when a lost task is run again.
+    """
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
+        return marked.fillna({"_pieces": 1}).withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
-def orphans(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or is not among the :func:`known_keys`."""
-    return lookup(rows, keys, key, "left_anti").select(*rows.columns)
+    pieces = salted(rows, "spark_partition_id() % _pieces")
+    copies = salted(table, "explode(sequence(0, _pieces - 1))")
+    return pieces.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_orphans(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """All rows, with ``flag`` true for the :func:`orphans`."""
-    joined = lookup(rows, keys.withColumn(flag, F.lit(False)), key)
-    return joined.select(*rows.columns, F.coalesce(flag, F.lit(True)).alias(flag))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each key, null included, whose rows should be cut into several ``_pieces``.
+
+    Only a key with more than ``1 / pieces`` of the sample is listed. So there are fewer than
+    ``pieces`` of them however large ``rows`` is, and the result can always be broadcast.
+    """
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(_SAMPLED_SHARE, seed=0)
+    counts = pin(sample.groupBy("_hash").count())
+    sampled = counts.agg(F.sum("count")).first()[0] or 1
+    needed = F.ceil(F.col("count") * pieces / sampled).cast("int")
+    return counts.select("_hash", needed.alias("_pieces")).where("_pieces > 1")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark itself goes by when it decides on a broadcast."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _is_plain_scan(table: DataFrame) -> bool:
-    plan = table._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.children().isEmpty()
+def _measured_bytes(table: DataFrame) -> int:
+    """The size in memory: a generous allowance for each cell, plus all text."""
+    cells = table.schema.simpleString().count(":")
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{16 * cells}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

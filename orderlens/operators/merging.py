@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.versions import newest
+from orderlens.operators.rows import distinct_values
+from orderlens.operators.versions import newest, version_of
 from orderlens.sources.schemas import SchemaMismatchError
-from orderlens.sources.tables import PART, Table
+from orderlens.sources.tables import Table
 
-KEYS_PER_PART = 1 << 22
-MAX_PARTS = 256
+MERGES_PER_COMPACTION = 32
 
 
 def conform(
@@ -26,53 +26,85 @@ def conform(
     unknown = [name for name in supplied if name not in columns]
     if unknown:
         raise SchemaMismatchError(f"the table has no column {', '.join(unknown)}")
-    values = {**dict.fromkeys(columns, F.lit(None)), **defaults, **{n: F.col(n) for n in supplied}}
-    return feed.select(*[values[name].cast(kind).alias(name) for name, kind in columns.items()])
+    omitted = {name: defaults.get(name, F.lit(None)) for name in columns if name not in supplied}
+    casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+    return feed.withColumns(omitted).selectExpr(*casts)
 
 
-def key_range(key: str, keys_per_part: int = KEYS_PER_PART, max_parts: int = MAX_PARTS) -> Column:
-    """A part number that keeps neighbouring keys together, yet has few values for any keys.
+def unseen_rows(
+    rows: DataFrame, table: Table, keys: Sequence[str], tag: Column
+) -> tuple[DataFrame, list]:
+    """One row for each key that ``table`` lacks, and the tags to append those rows with.
 
-    New and recently changed rows mostly have neighbouring keys, so a batch touches few parts.
+    ``tag`` has few values and is the same for all copies of a row. Only the writes that share a tag
+    with the batch are searched, so a copy is found however late it comes, without a watermark and
+    without reading the whole table.
     """
-    return F.pmod(F.expr(f"{key} div {keys_per_part}"), F.lit(max_parts))
+    tags = distinct_values(rows, tag)
+    unseen = rows.dropDuplicates(list(keys))
+    if table.paths(tags=tags):
+        seen = table.read(tags=tags).where(tag.between(tags[0], tags[-1]))
+        unseen = unseen.join(seen.select(*keys), list(keys), "left_anti")
+    return unseen.select(*rows.columns), tags
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    label: str,
-    key: str,
-    order: Sequence[str],
-    part: Column | None = None,
-) -> None:
-    """Merge a batch into a table of one row per key; the row that is highest in ``order`` stays.
+class KeyedTable:
+    """A table of one row per key, in which the version that is highest in ``order`` wins.
 
-    Only the parts that hold the batch's keys are read and rewritten. ``part`` must depend on the
-    key alone and stay the same for the table's life. Read the table with ``read_latest``.
+    Late changes are scattered over the whole table, so rewriting the files they hit would rewrite
+    nearly all of it for every batch. A merge therefore reads just the stored keys and versions and
+    appends the rows that win, each numbered as its key's next revision. Reads skip the revisions
+    that have a successor, and an occasional compaction drops them.
     """
-    if label in table.labels():
-        return
-    part = key_range(key) if part is None else part
-    stored = table.read_latest(_parts_of(changes, part), like=changes)
-    merged = newest(stored.unionByName(changes), key, order).withColumn(PART, part)
-    table.write(merged.hint("rebalance", PART), label)
 
-
-def append_unseen(
-    table: Table, rows: DataFrame, label: str, keys: Sequence[str], part: Column
-) -> DataFrame:
-    """Append one row for each key that the table lacks, and return the rows appended.
-
-    ``part`` must be equal for all copies of a row; only the batch's parts are searched for earlier
-    copies. A replayed batch appends nothing and returns the same rows as the first time.
-    """
-    if label not in table.labels():
-        seen = table.read_all(_parts_of(rows, part), like=rows).select(*keys)
-        unseen = rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")
-        table.write(unseen.select(*rows.columns, part.alias(PART)), label)
-    return table.read_batch(label, like=rows)
-
-
-def _parts_of(rows: DataFrame, part: Column) -> list:
-    return [row[0] for row in rows.select(part).distinct().collect()]
+    def __init__(
+        self,
+        table: Table,
+        key: str,
+        order: Sequence[str],
+        merges_per_compaction: int = MERGES_PER_COMPACTION,
+    ):
+        self._table, self._key, self._order = table, key, order
+        self._merges_per_compaction = merges_per_compaction
+
+    def merge(self, changes: DataFrame, label: str | None = None) -> None:
+        """Insert new keys and update known ones. Rows with a null key are not merged."""
+        if label in self._table.labels():
+            return
+        if len(self._table.paths()) >= self._merges_per_compaction:
+            self.compact()
+        winners = newest(changes, self._key, self._order)
+        if self._table.exists():
+            winners = self._newer_than_stored(winners)
+        else:
+            winners = _as_first_revision(winners)
+        self._table.append(winners.select(*changes.columns, "_revision"), label)
+
+    def read(self) -> DataFrame:
+        stored = self._table.read()
+        if not self._table.exists():
+            return stored
+        outdated = stored.where("_revision > 0").selectExpr(self._key, "_revision - 1 AS _revision")
+        current = stored.join(outdated, [self._key, "_revision"], "left_anti")
+        return current.select(*stored.columns).drop("_revision")
+
+    def compact(self) -> None:
+        """Rewrite the table as its current rows."""
+        self._table.replace(_as_first_revision(self.read()).hint("rebalance"))
+
+    def _newer_than_stored(self, winners: DataFrame) -> DataFrame:
+        version = version_of(self._order)
+        stored = (
+            self._table.read()
+            .groupBy(self._key)
+            .agg(F.max(version).alias("_stored"), F.count("*").alias("_revision"))
+        )
+        return (
+            winners.join(stored, self._key, "left")
+            .where(F.isnull("_stored") | (version > F.col("_stored")))
+            .fillna({"_revision": 0})
+        )
+
+
+def _as_first_revision(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "0L AS _revision")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 # The low bits of monotonically_increasing_id, which count rows within a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -37,8 +37,8 @@ def number_rows(
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger ``value``. Ties cost one row, however many."""
-    ties = rows.groupBy(value).agg(F.count(value).alias("_ties"))
-    sliced = pin(ties.repartitionByRange(F.desc(value)).withColumn("_slice", F.spark_partition_id()))
+    ties = rows.groupBy(value).agg(F.count(value).alias("_ties")).repartitionByRange(F.desc(value))
+    sliced = pin(ties.withColumn("_slice", F.spark_partition_id()))
     ahead_in_slice = F.sum("_ties").over(Window.partitionBy("_slice").orderBy(F.desc(value)))
     ahead = _size_of_earlier_slices(sliced, F.sum("_ties")) + ahead_in_slice - F.col("_ties")
     ranks = sliced.select(value, (ahead + 1).alias(name))

@@ -6,6 +6,7 @@ Nulls, NaN and the infinities take no part in the statistics and are never outli
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.amounts import finite
 from orderlens.operators.joins import lookup
 from orderlens.operators.quantiles import quantiles
-from orderlens.operators.rows import any_of, keep
+from orderlens.operators.rows import keep
 
 IQR_REACH = 1.5
 ZSCORE_LIMIT = 3.0
 
+Number = TypeVar("Number", float, Column)
+
 
 @dataclass(frozen=True)
 class Fences:
@@ -26,8 +29,8 @@ class Fences:
     Fences fitted to no values have no quartiles and let everything through.
     """
 
-    q1: float | None
-    q3: float | None
+    q1: float | None = None
+    q3: float | None = None
     reach: float = IQR_REACH
 
     @classmethod
@@ -37,78 +40,78 @@ class Fences:
     def quartile_columns(self) -> dict[str, Column]:
         return {"q1": F.lit(self.q1).cast("double"), "q3": F.lit(self.q3).cast("double")}
 
-    def bounds(self) -> tuple[Column, Column]:
-        return fence_bounds(*self.quartile_columns().values(), self.reach)
+    def bounds(self) -> tuple[float, float]:
+        if self.q1 is None:
+            return float("-inf"), float("inf")
+        return fence_bounds(self.q1, self.q3, self.reach)
 
     def outside(self, column: str) -> Column:
         """Whether the value is strictly beyond a fence; never null."""
-        lower, upper = self.bounds()
-        value = finite(F.col(column))
-        return any_of([value < lower, value > upper])
+        return F.coalesce(~finite(column).between(*self.bounds()), F.lit(False))
 
     def excess(self, column: str) -> Column:
         """The distance beyond the nearer fence; not positive inside them."""
         lower, upper = self.bounds()
-        value = finite(F.col(column))
-        return F.greatest(lower - value, value - upper)
+        return F.greatest(lower - finite(column), finite(column) - upper)
 
     def clamp(self, column: str) -> Column:
         """The nearer fence for an outlier, else the value itself."""
         lower, upper = self.bounds()
-        value = F.col(column).cast("double")
-        return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+        value = finite(column)
+        nearer = F.when(value < lower, lower).when(value > upper, upper)
+        return nearer.otherwise(F.col(column).cast("double"))
 
 
-def fence_bounds(q1: Column, q3: Column, reach: float = IQR_REACH) -> tuple[Column, Column]:
+def fence_bounds(q1: Number, q3: Number, reach: float = IQR_REACH) -> tuple[Number, Number]:
     margin = (q3 - q1) * reach
     return q1 - margin, q3 + margin
 
 
-def iqr_outliers(rows: DataFrame, column: str, fences: Fences | None = None) -> DataFrame:
-    """The rows outside the fences, by default those of ``rows`` itself, with ``q1`` and ``q3``."""
-    fences = fences or Fences.fit(rows, column)
+def iqr_outliers(rows: DataFrame, column: str, reach: float = IQR_REACH) -> DataFrame:
+    """The rows outside the fences of the whole column, with ``q1`` and ``q3``."""
+    fences = Fences.fit(rows, column, reach)
     return keep(rows, fences.outside(column)).withColumns(fences.quartile_columns())
 
 
-def sample_std(value: Column) -> Column:
+def sample_std(column: str) -> Column:
     """The sample standard deviation, exactly 0 for equal values.
 
     Merging partial results leaves a trace of floating-point noise, and dividing noise by noise
     would flag a constant group.
     """
-    return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")
+    return F.expr(f"stddev_samp({column}) * int(min({column}) < max({column}))")
 
 
 def group_moments(rows: DataFrame, by: str, column: str) -> DataFrame:
     """``mean`` and sample ``std`` per non-null group."""
-    values = rows.where(F.col(by).isNotNull()).select(by, finite(F.col(column)).alias("value"))
-    value = F.col("value")
-    return values.groupBy(by).agg(F.avg(value).alias("mean"), sample_std(value).alias("std"))
+    values = rows.where(F.isnotnull(by)).select(by, finite(column).alias("value"))
+    return values.groupBy(by).agg(F.avg("value").alias("mean"), sample_std("value").alias("std"))
+
+
+def zscore(column: str) -> Column:
+    """The value's distance from ``mean`` in units of ``std``; null if that is null or zero."""
+    return F.try_divide(finite(column) - F.col("mean"), "std")
+
+
+def is_extreme(limit: float = ZSCORE_LIMIT) -> Column:
+    """Whether ``zscore`` is at least ``limit`` away from zero; never null."""
+    return F.expr(f"coalesce(abs(nanvl(zscore, 0D)) >= {limit!r}D, false)")
 
 
 def with_zscore(
     rows: DataFrame, by: str, column: str, moments: DataFrame | None = None
 ) -> DataFrame:
-    """All rows with their group's ``mean`` and ``std`` and their ``zscore``, null if undefined.
+    """All rows with their group's ``mean`` and ``std`` and their ``zscore``.
 
     The moments are aggregated and joined back; a window would put a hot group in one task.
     """
     moments = group_moments(rows, by, column) if moments is None else moments
-    zscore = F.try_divide(finite(F.col(column)) - F.col("mean"), F.col("std"))
-    return lookup(rows, moments, by).select(*rows.columns, "mean", "std", zscore.alias("zscore"))
-
-
-def is_extreme(limit: float = ZSCORE_LIMIT) -> Column:
-    """Whether ``zscore`` is at least ``limit`` away from zero; never null."""
-    return any_of([F.abs(F.nanvl("zscore", F.lit(0.0))) >= limit])
+    scored = lookup(rows, moments, by).withColumn("zscore", zscore(column))
+    return scored.select(*rows.columns, "mean", "std", "zscore")
 
 
 def zscore_outliers(
-    rows: DataFrame,
-    by: str,
-    column: str,
-    moments: DataFrame | None = None,
-    limit: float = ZSCORE_LIMIT,
+    rows: DataFrame, by: str, column: str, limit: float = ZSCORE_LIMIT
 ) -> DataFrame:
     """The rows of :func:`with_zscore` that are extreme."""
-    return keep(with_zscore(rows, by, column, moments), is_extreme(limit))
+    return keep(with_zscore(rows, by, column), is_extreme(limit))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import finite
 from orderlens.operators.joins import lookup
-from orderlens.operators.rows import any_of, keep
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 MAX_VALUES_PER_TASK = 250_000
+_FIRST_BANDS_PER_DOUBLING = 64
 _SLICES_PER_PASS = 4096
+_BELOW_ALL_EXPONENTS = -1076
 _BANDS_PER_DOUBLING = (2**4, 2**20, 2**36)
 
 
@@ -37,8 +38,8 @@ def quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[
     Each pass is one scan with a map-side aggregate and returns a histogram of bounded size. Counts
     and other discrete measures need one pass, and no column needs more than five.
     """
-    values = rows.select(finite(F.col(column)).alias("value"))
-    bins = _histogram(values, _band(F.col("value"), 64))
+    values = rows.select(finite(column).alias("value"))
+    bins = _histogram(values, _band(_FIRST_BANDS_PER_DOUBLING))
     if not bins:
         return [None] * len(fractions)
     positions = [fraction * (sum(b.size for b in bins) - 1) for fraction in fractions]
@@ -78,18 +79,15 @@ def group_quantiles(
             break
         counts = pin(_merge_far_values(counts, by, fractions.values(), bands))
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds(rank), F.col("value")))
+    def value_at(rank: str) -> str:
+        return f"max(if({_holds(rank)}, value, NULL))"
 
-    def interpolated(position: Column) -> Column:
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * F.max(position % 1)
+    def interpolated(fraction: float) -> Column:
+        low, high = map(value_at, _neighbours(fraction))
+        return F.expr(f"{low} + ({high} - {low}) * max({_position(fraction)} % 1)")
 
-    return (
-        _with_ranks(counts, by)
-        .groupBy(by)
-        .agg(*[interpolated(_position(p)).alias(name) for name, p in fractions.items()])
-    )
+    ranked = _with_ranks(counts, by)
+    return ranked.groupBy(by).agg(*[interpolated(p).alias(name) for name, p in fractions.items()])
 
 
 def _merge_far_values(
@@ -100,11 +98,11 @@ def _merge_far_values(
     This leaves the wanted ranks on the same values. Each resolution splits a band of the one before
     into 65,536 at most, which bounds what a task sees of a group however the values are spread.
     """
-    banded = counts.withColumn("band", _band(F.col("value"), bands))
+    banded = counts.withColumn("band", _band(bands))
     merged = banded.groupBy(by, "band").agg(
         F.min("value").alias("value"), F.sum("weight").alias("weight")
     )
-    wanted = any_of(_holds(edge(_position(p))) for p in fractions for edge in (F.floor, F.ceil))
+    wanted = F.expr(" OR ".join(_holds(rank) for p in fractions for rank in _neighbours(p)))
     merged = pin(_with_ranks(merged, by).withColumn("wanted", wanted))
     near = lookup(banded, merged.where("wanted").select(by, "band"), [by, "band"], "left_semi")
     return merged.where("NOT wanted").select(*counts.columns).union(near.select(*counts.columns))
@@ -120,18 +118,23 @@ def _with_ranks(counts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("group_size") - 1) * float(fraction)
+def _position(fraction: float) -> str:
+    return f"((group_size - 1) * {float(fraction)!r}D)"
+
+
+def _neighbours(fraction: float) -> tuple[str, str]:
+    """The two ranks between which a quantile is interpolated."""
+    return f"floor{_position(fraction)}", f"ceil{_position(fraction)}"
 
 
-def _holds(rank: Column) -> Column:
-    return (rank >= F.col("end_rank") - F.col("weight")) & (rank < F.col("end_rank"))
+def _holds(rank: str) -> str:
+    return f"({rank} >= end_rank - weight AND {rank} < end_rank)"
 
 
-def _band(value: Column, per_doubling: int) -> Column:
+def _band(per_doubling: int) -> Column:
     """An order-preserving bin on a logarithmic scale, which needs no knowledge of the data."""
-    magnitude = F.floor((F.log2(F.abs(value)) + 1076) * per_doubling)
-    return F.when(value == 0, 0).otherwise(F.signum(value).cast("bigint") * magnitude)
+    magnitude = f"floor((log2(abs(value)) - {_BELOW_ALL_EXPONENTS}) * {per_doubling})"
+    return F.expr(f"if(value = 0, 0, bigint(signum(value)) * {magnitude})")
 
 
 def _slice(bins: Sequence[_Bin]) -> Column:

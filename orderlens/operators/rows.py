@@ -22,13 +22,14 @@ def keep(rows: DataFrame, condition: Column) -> DataFrame:
 
 def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """One copy of each row per condition that it meets, with that condition's tag in ``name``."""
-    tags = F.array(*[F.when(condition, tag) for tag, condition in conditions.items()])
-    return rows.select(F.explode(tags).alias(name), "*").where(F.col(name).isNotNull())
+    tags = [F.when(condition, tag) for tag, condition in conditions.items()]
+    any_tags = F.when(F.isnotnull(F.coalesce(*tags)), F.array(*tags))
+    return rows.select(F.explode(any_tags).alias(name), "*").where(F.isnotnull(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any condition is true; never null."""
-    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
+    return F.coalesce(reduce(operator.or_, conditions), F.lit(False))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,14 +37,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows with constant columns in front that say where they come from."""
+    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
 def literal_rows(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
     """A small table from Python lists, whose size the planner knows."""
     return spark.createDataFrame(pa.table(dict(columns)))
 
 
-def distinct_dates(rows: DataFrame, day: Column) -> list:
-    """The distinct non-null values of a date column in order; the calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
+def distinct_values(rows: DataFrame, value: Column) -> list:
+    """The sorted non-null values of an expression that has few by its nature, such as a date."""
+    return sorted(row[0] for row in rows.select(value).distinct().collect() if row[0] is not None)
 
 
 def every_day(rows: DataFrame, day: str) -> DataFrame:

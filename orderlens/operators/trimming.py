@@ -19,7 +19,7 @@ from orderlens.operators.joins import lookup
 from orderlens.operators.outliers import ZSCORE_LIMIT, is_extreme, with_zscore
 from orderlens.operators.quantiles import MAX_VALUES_PER_TASK, value_counts, wide_groups
 from orderlens.operators.rows import keep, stack
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 
 def trim_until_stable(
@@ -30,7 +30,7 @@ def trim_until_stable(
     max_values: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """The rows that some pass removes, with that ``pass_no`` and their ``zscore`` in it."""
-    value = finite(F.col(column))
+    value = finite(column)
     counts = value_counts(rows, by, value)
     wide = wide_groups(counts, by, max_values)
     if wide.isEmpty():
@@ -80,11 +80,8 @@ def _trim_in_jobs(counts: DataFrame, by: str, limit: float) -> Iterator[DataFram
     for pass_no in itertools.count(1):
         means = counts.groupBy(by).agg((F.sum(weight * value) / F.sum(weight)).alias("mean"))
         variance = F.try_divide(F.sum(weight * (value - F.col("mean")) ** 2), F.sum(weight) - 1)
-        moments = (
-            lookup(counts, means, by)
-            .groupBy(by)
-            .agg(F.max("mean").alias("mean"), F.when(F.count("*") > 1, F.sqrt(variance)).alias("std"))
-        )
+        std = F.when(F.count("*") > 1, F.sqrt(variance)).alias("std")
+        moments = lookup(counts, means, by).groupBy(by).agg(F.max("mean").alias("mean"), std)
         scored = pin(with_zscore(counts, by, "value", moments).drop("mean", "std"))
         removed = scored.where(is_extreme(limit))
         if removed.isEmpty():

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import slot_of
 from orderlens.operators.joins import lookup
-from orderlens.operators.rows import any_of, distinct_dates, stack
-from orderlens.session import pin
+from orderlens.operators.rows import any_of, distinct_values, stack
+from orderlens.sources.scratch import pin
 
 MAX_VERSIONS_PER_PROBE = 32
 
@@ -26,11 +26,16 @@ def oldest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, key, order, F.min_by)
 
 
+def version_of(order: Sequence[str]) -> Column:
+    """One value that sorts rows as the ``order`` columns do."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: Callable) -> DataFrame:
     """An aggregate, so each map task sends one row per key however many versions there are."""
     others = F.struct(*[name for name in rows.columns if name != key])
-    winner = pick(others, F.struct(*order)).alias("winner")
-    winners = rows.where(F.col(key).isNotNull()).groupBy(key).agg(winner)
+    winner = pick(others, version_of(order)).alias("winner")
+    winners = rows.where(F.isnotnull(key)).groupBy(key).agg(winner)
     return winners.select(key, "winner.*").select(*rows.columns)
 
 
@@ -105,7 +110,7 @@ def validity_periods(
     ``valid_to`` is the first snapshot after the run, null if the run is current. A key has at most
     one row per snapshot, so no window is longer than the list of snapshot dates.
     """
-    days = F.lit(distinct_dates(snapshots, F.col(day))).cast("array<date>")
+    days = F.lit(distinct_values(snapshots, F.col(day))).cast("array<date>")
     history = Window.partitionBy(key).orderBy("snapshot_no")
     state = F.struct(*attributes)
     continues = (F.lag("snapshot_no").over(history) == F.col("snapshot_no") - 1) & (

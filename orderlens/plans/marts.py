@@ -11,7 +11,7 @@ from orderlens.models.daily_sales import sales_measures
 from orderlens.models.shop import Shop
 from orderlens.operators.joins import lookup
 from orderlens.operators.ordering import top_per_group
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 
 def product_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from orderlens.operators.rows import every_day, stack
 from orderlens.operators.sessions import longest_gap_per_day
 from orderlens.plans.defaults import CLOCK
 from orderlens.quality.gate import require_none
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 from orderlens.sources.schemas import SOURCES
 
 HOUR = 3600

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ordering import top_per_group
 from orderlens.quality.findings import SUGGESTIONS, Baselines, Dimensions, find_issues
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 from orderlens.sources.schemas import ddl
 from orderlens.sources.warehouse import Warehouse
 

@@ -16,7 +16,7 @@ from orderlens.operators.outliers import Fences, group_moments, is_extreme, with
 from orderlens.operators.quantiles import group_quantiles, value_counts
 from orderlens.operators.rows import keep
 from orderlens.quality.findings import Baselines, Dimensions
-from orderlens.session import pin
+from orderlens.sources.scratch import pin
 
 HELD_ROUTES = ("quarantine", "review")
 

@@ -1,18 +1,14 @@
-"""The Spark session and the shared scratch space that jobs work in."""
+"""The Spark session, and running jobs in it side by side or under other settings."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from orderlens.sources.folders import Folder
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -22,7 +18,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,41 +32,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
-
-
-def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a scratch folder that is removed when the application ends."""
-    return Folder.temporary(spark, scratch_folder(spark, purpose)).path
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a temporary table and return a scan of it.
-
-    This cuts the lineage, survives the loss of any executor and tells the planner the true size.
-    """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark, "pinned")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

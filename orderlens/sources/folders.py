@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store."""
+    """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
     def temporary(cls, spark: SparkSession, path: str) -> Folder:
@@ -20,25 +21,35 @@ class Folder:
         folder = cls(spark, path)
         if folder.exists():
             raise FileExistsError(path)
-        folder._files.mkdirs(folder._root)
-        folder._files.deleteOnExit(folder._root)
+        folder.make_folder()
+        folder._files.deleteOnExit(folder._at(""))
         return folder
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def full_path(self) -> str:
+        """The absolute path with its scheme; the catalog would resolve a relative one elsewhere."""
+        return self._files.makeQualified(self._at("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
+
+    def make_folder(self, name: str = "") -> None:
+        self._files.mkdirs(self._at(name))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._root).getLength()
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-    def find(self, pattern: str) -> list[tuple[str, ...]]:
-        """The paths matching a glob below this folder, each split into its relative parts."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._new_path(self._root, pattern)) or []
-        return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
-    def make_folder(self, name: str) -> None:
-        self._files.mkdirs(self._new_path(self._root, name))
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that isn't taken yet."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"can't create {self.path}/{new_name}")
 
-    def make_marker(self, name: str) -> None:
-        """Create an empty file."""
-        self._files.create(self._new_path(self._root, name), False).close()
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -1,35 +1,44 @@
 """Tables whose writes are all-or-nothing and safe to repeat.
 
 Spark's ``overwrite`` mode deletes before it writes, and ``append`` doubles a retried batch. So each
-write here goes to a new folder, ``<number>.<label>.<attempt>``, and counts only once its marker
-file exists. A stopped write is never seen, and nothing is renamed or deleted, which also makes the
-layout safe on object stores. A table has one writer at a time.
+write here goes to a folder of its own and counts only once a numbered record in ``_commits`` names
+it. A stopped write is never seen, and no data is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.folders import Folder
 
-PART = "part"
-_MARKER = "_COMMITTED"
-_LABEL = re.compile(r"[\w-]+")
+_LOG = "_commits"
+_WHOLE = ""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    label: str | None
+    schema: dict
+    folders: dict[str, str]
+    replaces: list[str]
+    tags: list[str]
 
 
 class Table:
     """A folder of committed writes.
 
-    Rows with a ``part`` column are stored in one subfolder per value. Parts of one write become
-    visible together, and a later write can replace some parts while leaving the others alone.
+    A write with a ``label`` happens once: repeating it changes nothing. With ``split``, each row
+    goes to the first named part whose condition it meets, and the parts appear together, so a row
+    can never be missing from all of them or be in two.
 
-    Reads use the declared ``schema``, else that of the last write, else that of the files. To read
-    a table that may still be empty, declare its schema or pass a DataFrame that it is ``like``.
+    ``schema`` is what the table reads as until its first write.
     """
 
     def __init__(
@@ -40,77 +49,109 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.schema = schema
-        self.file_format = file_format
+        self._declared_schema = schema
+        self._format = file_format
         self._folder = Folder(spark, path)
+        self._known_commits: list[_Commit] = []
 
-    def labels(self) -> list[str]:
-        """The labels of the committed writes, oldest first."""
-        return [name.split(".")[1] for name in self._commits()]
-
-    def write(self, rows: DataFrame, label: str | None = None, parts: Collection = ()) -> None:
-        """Commit ``rows``, unless a write with this ``label`` is already committed.
-
-        ``parts`` names the parts that this write covers even if it has no rows for them.
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        split: Mapping[str, Column] | None = None,
+        replacing: Collection[str] = (),
+        tags: Collection = (),
+    ) -> None:
+        """Add rows, dropping the earlier contents of the parts in ``replacing``.
+
+        ``tags`` say what the write covers, such as its days, so that :meth:`read` can skip it.
         """
-        if label is not None and not _LABEL.fullmatch(label):
-            raise ValueError(f"a label is made of letters, digits, '_' and '-', not {label!r}")
-        commits = [name.split(".") for name in self._commits()]
-        if any(label == committed for _, committed, _ in commits):
+        if label is not None and label in self.labels():
             return
-        number = int(commits[-1][0]) + 1 if commits else 1
-        name = f"{number:010d}.{label or ''}.{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.file_format)
-        if PART in rows.columns:
-            writer = writer.partitionBy(PART)
-        writer.save(f"{self._folder.path}/{name}")
-        for part in parts:
-            self._folder.make_folder(f"{name}/{PART}={part}")
-        self._folder.make_marker(f"{name}/{_MARKER}")
-        self.schema = StructType([field for field in rows.schema if field.name != PART])
-
-    def read_all(self, parts: Collection | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The rows of every write: the contents of a table that is appended to."""
-        return self._scan([path for _, path in self._pieces(parts)], like)
-
-    def read_latest(
-        self, parts: Collection | None = None, like: DataFrame | None = None
-    ) -> DataFrame:
-        """The newest write of each part: the contents of a table that is replaced."""
-        return self._scan(self.latest_paths(parts), like)
-
-    def read_batch(self, label: str, like: DataFrame | None = None) -> DataFrame:
+        record, attempt = _record_name(len(self._commits())), uuid.uuid4().hex
+        folders = self._write(rows, attempt, split)
+        commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], [*map(str, tags)])
+        self._folder.make_folder(_LOG)
+        self._folder.write_text(f"{attempt}/_pending", json.dumps(asdict(commit)))
+        self._folder.rename(f"{attempt}/_pending", record)
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, split: Mapping[str, Column] | None = None
+    ) -> None:
+        """Make ``rows`` the table's whole contents. They may be computed from the table itself."""
+        self.append(rows, label, split, replacing=[_WHOLE])
+
+    def read(self, part: str | None = None, tags: Collection | None = None) -> DataFrame:
+        """The current rows: all, or those of one part, or those written with any of ``tags``."""
+        return self._scan(self.paths(part, tags))
+
+    def read_batch(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([path for _, path in self._pieces(None, label)], like)
-
-    def latest_paths(self, parts: Collection | None = None) -> list[str]:
-        """The folders behind :meth:`read_latest`."""
-        return list(dict(self._pieces(parts)).values())
-
-    def _commits(self, label: str = "*") -> list[str]:
-        return [name for name, _ in self._folder.find(f"*.{label}.*/{_MARKER}")]
-
-    def _pieces(self, parts: Collection | None, label: str = "*") -> list[tuple[str | None, str]]:
-        """(part, folder) of all committed data, oldest first; an unsplit write has no part."""
-        stored: dict[str, list[str]] = {name: [] for name in self._commits(label)}
-        for name, subfolder in self._folder.find(f"*.{label}.*/{PART}=*"):
-            if name in stored:
-                stored[name].append(subfolder)
-        if not any(stored.values()):
-            return [(None, f"{self._folder.path}/{name}") for name in stored]
-        wanted = None if parts is None else {f"{PART}={part}" for part in parts}
-        return [
-            (subfolder, f"{self._folder.path}/{name}/{subfolder}")
-            for name, subfolders in stored.items()
-            for subfolder in subfolders
-            if wanted is None or subfolder in wanted
-        ]
-
-    def _scan(self, paths: list[str], like: DataFrame | None) -> DataFrame:
-        schema = self.schema if like is None else like.schema
+        (commit,) = (commit for commit in self._commits() if commit.label == label)
+        return self._scan([self._path(folder) for folder in commit.folders.values()])
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return bool(self._commits())
+
+    def labels(self) -> list[str]:
+        """The labels of the committed writes, oldest first."""
+        return [commit.label for commit in self._commits() if commit.label is not None]
+
+    def paths(self, part: str | None = None, tags: Collection | None = None) -> list[str]:
+        """The folders behind :meth:`read`, newest first."""
+        wanted = None if tags is None else set(map(str, tags))
+        found, replaced = [], set()
+        for commit in reversed(self._commits()):
+            if _WHOLE in replaced:
+                break
+            if wanted is None or wanted.intersection(commit.tags):
+                found += [
+                    self._path(folder)
+                    for name, folder in commit.folders.items()
+                    if part in (None, name) and name not in replaced
+                ]
+            replaced.update(commit.replaces)
+        return found
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced rows, which their owner may expire once no reader needs them."""
+        written = {self._path(f) for commit in self._commits() for f in commit.folders.values()}
+        return sorted(written.difference(self.paths()))
+
+    def _commits(self) -> list[_Commit]:
+        """Records never change, so only new ones are read."""
+        while self._folder.exists(name := _record_name(len(self._known_commits))):
+            self._known_commits.append(_Commit(**json.loads(self._folder.read_text(name))))
+        return self._known_commits
+
+    def _write(
+        self, rows: DataFrame, attempt: str, split: Mapping[str, Column] | None
+    ) -> dict[str, str]:
+        if not split:
+            rows.write.save(self._path(attempt), self._format)
+            return {_WHOLE: attempt}
+        choices = [F.when(condition, name) for name, condition in split.items()]
+        part = F.coalesce(*choices, F.raise_error(f"a row belongs to none of {list(split)}"))
+        writer = rows.withColumn("part", part).write.partitionBy("part")
+        writer.save(self._path(attempt), self._format)
+        folders = {name: f"{attempt}/part={name}" for name in split}
+        for folder in folders.values():
+            self._folder.make_folder(folder)
+        return folders
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        commits = self._known_commits
+        schema = StructType.fromJson(commits[-1].schema) if commits else self._declared_schema
+        if schema is None:
+            raise FileNotFoundError(f"nothing is committed in {self._folder.path}")
         if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"nothing is committed in {self._folder.path}")
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format)
-        return (reader if schema is None else reader.schema(schema)).load(paths)
+        return self.spark.read.load(paths, self._format, schema)
+
+    def _path(self, folder: str) -> str:
+        return f"{self._folder.path}/{folder}"
+
+
+def _record_name(number: int) -> str:
+    return f"{_LOG}/{number:010d}.json"

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.session import scratch_folder
-from orderlens.sources.tables import PART, Table
+from orderlens.sources.folders import Folder
+from orderlens.sources.scratch import scratch_path
+from orderlens.sources.tables import Table
 
 
 class Warehouse:
-    """An output folder with one subfolder per namespace. Names read ``namespace.table``."""
+    """An output folder with one subfolder per namespace. Names read ``namespace.table``.
+
+    Without a ``root`` it gets a new folder in the shared scratch space.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or scratch_folder(spark, "warehouse")
+        self.root = root or scratch_path(spark, "warehouse")
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -27,50 +31,48 @@ class Warehouse:
         """The stored files of a table, whether or not it is published."""
         return Table(self.spark, self.folder(name), schema, file_format)
 
-    def create_namespace(self, namespace: str) -> None:
-        location = _quoted(self.folder(namespace))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-
     def replace_view(self, name: str, query: str) -> None:
-        self.create_namespace(_namespace(name))
+        self._create_namespace_of(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Fully refresh a table. Its name points at the old rows until the new ones are whole."""
         table = self.table(name)
-        table.write(rows)
-        return self.publish(name, table.schema, *table.latest_paths())
+        table.replace(rows)
+        self.publish(name, rows.schema, *table.paths())
+        return table.read()
 
     def replace_tables(
-        self, namespace: str, rows: DataFrame, target: Column, names: Sequence[str]
-    ) -> dict[str, DataFrame]:
-        """Refresh all tables of a namespace in one pass, sending each row to its ``target``.
+        self, namespace: str, rows: DataFrame, split: Mapping[str, Column]
+    ) -> Table:
+        """Refresh several tables in one pass; each row goes to the first whose condition it meets.
 
-        The tables are committed together, so they always add up to ``rows``.
+        The tables are committed together, as parts of the one returned, so they add up to ``rows``.
         """
-        tables = self.table(namespace)
-        tables.write(rows.withColumn(PART, target), parts=names)
-        return {
-            name: self.publish(f"{namespace}.{name}", tables.schema, *tables.latest_paths([name]))
-            for name in names
-        }
-
-    def publish(self, name: str, schema: StructType, path: str) -> DataFrame:
+        parts = self.table(namespace)
+        parts.replace(rows, split=split)
+        for name in split:
+            self.publish(f"{namespace}.{name}", rows.schema, *parts.paths(name))
+        return parts
+
+    def publish(self, name: str, schema: StructType, path: str) -> None:
         """Point a table name at Parquet files, without copying or owning them."""
-        self.create_namespace(_namespace(name))
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        catalog, location = self.spark.catalog, Folder(self.spark, path).full_path()
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is a view or a managed table and will not be replaced")
             if self.spark.table(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-                return self.spark.table(name)
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+                return
             # Dropping an external table forgets its name and leaves its files.
             self.spark.sql(f"DROP TABLE {name}")
-        return self.spark.catalog.createTable(name, path, "parquet", schema.toNullable())
-
+        self._create_namespace_of(name)
+        catalog.createTable(name, location, "parquet", schema.toNullable())
 
-def _namespace(name: str) -> str:
-    return name.rpartition(".")[0]
+    def _create_namespace_of(self, name: str) -> None:
+        namespace = name.rpartition(".")[0]
+        location = Folder(self.spark, self.folder(namespace)).full_path()
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
 
 
 def _quoted(text: str) -> str:
