@@ -34,6 +34,13 @@ def tolerant_number(column: str, kind: str) -> str:
     )
 
 
+def tolerant_count(column: str, kind: str) -> str:
+    """:func:`tolerant_number` with a shortcut for single digits, which most counts are."""
+    text = _text(column)
+    digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    return f"if({digit}, CAST(CAST({text} AS INT) AS {kind}), {tolerant_number(column, kind)})"
+
+
 def tolerant_integer(column: str, kind: str = "bigint") -> str:
     """Read a number as a whole number ('2.7' gives 3); null if unreadable or out of range."""
     return f"try_cast({tolerant_number(column, 'decimal(38,0)')} AS {kind})"

@@ -35,6 +35,7 @@ def typed_clicks(clicks: DataFrame) -> DataFrame:
         members.isNotNull().alias("payload_ok"),
         *[member_as(members[name], kind).alias(name) for name, kind in PAYLOAD_MEMBERS.items()],
         F.when(members.isNull(), F.col("payload")).alias("unreadable_payload"),
+        "loaded_at",
     )
 
 

@@ -46,7 +46,7 @@ def merge_snapshot(table: Table, snapshot: DataFrame, day: date) -> None:
     if merged and label < merged[-1]:
         raise ValueError(f"the snapshot of {label} is older than that of {merged[-1]}")
     attributes = F.struct(*CUSTOMER_ATTRIBUTES)
-    before = table.read_latest().withColumn("old", attributes)
+    before = table.read().withColumn("old", attributes)
     after = clean_customers(snapshot, "customer_id").select("customer_id", attributes.alias("new"))
     was_present, is_present = F.col("is_deleted").eqNullSafe(False), F.col("new").isNotNull()
     change = (
@@ -62,7 +62,7 @@ def merge_snapshot(table: Table, snapshot: DataFrame, day: date) -> None:
         F.when(change.isNull(), F.col("changed_on")).otherwise(day).alias("changed_on"),
         (~is_present).alias("is_deleted"),
     )
-    table.write(rows, label)
+    table.replace(rows, label)
 
 
 def append_customers(table: Table, entries: DataFrame, clock: datetime) -> DataFrame:
@@ -71,11 +71,11 @@ def append_customers(table: Table, entries: DataFrame, clock: datetime) -> DataF
     Of entries sharing an email the first is taken. Keys continue from the table's highest in entry
     order, so a retried append gives the same keys and a repeated one adds nothing.
     """
-    stored = table.read_all()
-    highest = stored.agg(F.max(CUSTOMERS.key)).first()[0]
+    stored = table.read()
+    highest = stored.agg(F.max(CUSTOMERS.key)).first()[0] or 0
     complete = clean_customers(entries, "entry_no").dropna(subset=list(CUSTOMERS.required))
     firsts = oldest(complete, "email", ["entry_no"])
     new = firsts.join(known_keys(stored, "email"), "email", "left_anti")
-    keyed = number_rows(new, "entry_no", CUSTOMERS.key, first=(highest or 0) + 1)
-    table.write(conform(keyed, KEYED_COLUMNS, column_defaults(clock)))
-    return table.read_latest()
+    keyed = number_rows(new, "entry_no", CUSTOMERS.key, first=highest + 1)
+    table.append(conform(keyed, KEYED_COLUMNS, column_defaults(clock)))
+    return table.read().where(F.col(CUSTOMERS.key) > highest)

@@ -1,82 +1,55 @@
-"""The daily sales mart, and the ways to keep a stored copy of it current."""
+"""The daily sales mart, and rebuilding a window of it."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import QUANTITY, sales, total
-from orderlens.operators.joins import known_keys, lookup
-from orderlens.operators.rows import stack, tag_rows
-from orderlens.sources.tables import PART, Table
+from orderlens.functions.amounts import MONEY, QUANTITY, sales
+from orderlens.operators.joins import Lookup, known_keys
+from orderlens.operators.merging import RunningTotals
+from orderlens.operators.totals import totals_by
+from orderlens.sources.warehouse import Warehouse
 
-KEYS = ("date_id", "calendar_date")
-MEASURES = ("total_qty", "total_sales", "order_count")
+KEYS = {"date_id": "bigint", "calendar_date": "date"}
+MEASURES = {"total_qty": QUANTITY, "total_sales": MONEY, "order_count": "bigint"}
 
 
-def sales_measures() -> list[Column]:
-    """Quantity, sales and row count. A missing total is recomputed here and never in the fact."""
-    return [
-        total(F.col("quantity"), QUANTITY).alias("total_qty"),
-        total(sales()).alias("total_sales"),
-        F.count("*").alias("order_count"),
-    ]
+def sales_measures(orders: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and what each order adds to the :data:`MEASURES` of a mart.
+
+    A missing total is recomputed here and never in the fact.
+    """
+    return orders.select(
+        *columns,
+        F.col("quantity").alias("total_qty"),
+        sales().alias("total_sales"),
+        F.lit(1).alias("order_count"),
+    )
 
 
-def daily_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per ``date_id`` and ``calendar_date`` that has orders."""
-    return on_calendar(orders.groupBy("date_id").agg(*sales_measures()), calendar)
+def daily_sales(orders: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """One row per ``date_id`` and ``calendar_date`` with orders, split further ``by`` columns."""
+    keys = (*by, "date_id")
+    return on_calendar(totals_by(sales_measures(orders, *keys), *keys), calendar, *by)
 
 
-def on_calendar(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+def on_calendar(totals: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
     """Add ``calendar_date`` to additive totals per ``date_id``.
 
     Joining after the aggregate moves one row per day instead of every order, and gives the same
     figures: an unknown id keeps its totals, and an id that is listed twice counts twice.
     """
     dated = totals.join(calendar.select(*KEYS), "date_id", "left")
-    measures = [name for name in totals.columns if name != "date_id"]
-    return dated.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in measures])
-
+    measures = [name for name in totals.columns if name not in (*by, "date_id")]
+    return dated.groupBy(*by, *KEYS).agg(*[F.sum(name).alias(name) for name in measures])
 
-class RunningDailySales:
-    """A stored mart to which batches of orders are added, each exactly once.
-
-    A batch costs one scan of its own orders, however late they are. The new mart and the log of
-    the rows that changed are committed together.
-    """
 
-    def __init__(self, table: Table):
-        self._table = table
-
-    def add(self, orders: DataFrame, calendar: DataFrame, label: str) -> None:
-        added = daily_sales(orders, calendar)
-        stored = self._table.read_latest(["mart"], like=added)
-        both = stack([stored.withColumn("new", F.lit(False)), added.withColumn("new", F.lit(True))])
-        kind = F.when(F.min("new"), "insert").when(F.max("new"), "update")
-        merged = both.groupBy(*KEYS).agg(
-            *[F.sum(name).alias(name) for name in MEASURES],
-            kind.alias("change_kind"),
-            F.lit(label).alias("batch"),
-        )
-        outputs = {"mart": F.lit(True), "changes": F.col("change_kind").isNotNull()}
-        self._table.write(tag_rows(merged, PART, outputs), label, parts=outputs)
-
-    def read(self) -> DataFrame:
-        return self._table.read_latest(["mart"], like=self._no_changes()).select(*KEYS, *MEASURES)
-
-    def changes(self) -> DataFrame:
-        """The rows that each ``batch`` touched, as they were after it, with their ``change_kind``."""
-        return self._table.read_all(["changes"], like=self._no_changes())
-
-    def _no_changes(self) -> DataFrame:
-        return self._table.spark.createDataFrame(
-            [],
-            "date_id bigint, calendar_date date, total_qty decimal(38,0),"
-            " total_sales decimal(38,2), order_count bigint, change_kind string, batch string",
-        )
+def running_daily_sales(warehouse: Warehouse, name: str) -> RunningTotals:
+    """A stored mart that takes the :func:`daily_sales` of one batch of orders after another."""
+    return RunningTotals(warehouse, name, KEYS, MEASURES)
 
 
 def backfill(
@@ -89,9 +62,10 @@ def backfill(
     """
     if first_day > last_day:
         raise ValueError(f"the window starts on {first_day}, after its end on {last_day}")
-    window = known_keys(calendar.where(F.col("calendar_date").between(first_day, last_day)), "date_id")
-    lowest, highest = window.agg(F.min("date_id"), F.max("date_id")).first()
+    days = calendar.where(F.col("calendar_date").between(first_day, last_day))
+    lowest, highest = days.agg(F.min("date_id"), F.max("date_id")).first()
+    window = Lookup(known_keys(days, "date_id"), "date_id")
     candidates = orders.where(F.col("date_id").between(lowest, highest))
-    rebuilt = daily_sales(lookup(candidates, window, "date_id", "left_semi"), calendar)
-    kept = lookup(mart.select(*KEYS, *MEASURES), window, "date_id", "left_anti")
-    return stack([kept.withColumn("rebuilt", F.lit(False)), rebuilt.withColumn("rebuilt", F.lit(True))])
+    rebuilt = window.join(daily_sales(candidates, calendar), "left_semi")
+    kept = window.join(mart.select(*KEYS, *MEASURES), "left_anti")
+    return kept.withColumn("rebuilt", F.lit(False)).union(rebuilt.select("*", F.lit(True)))

@@ -11,49 +11,49 @@ from orderlens.models.views import ORDER_KEYS, STG_ORDERS
 from orderlens.operators.rows import keep
 
 LINE_KEY = ("file_id", "line_no")
+ORDER_COLUMNS = (*LINE_KEY, *STG_ORDERS.columns)
+REJECT_COLUMNS = (*LINE_KEY, "reason", "bad_column", "line_text")
 
 
 class BadKeyError(ValueError):
     """A strict load met an id that is no 64-bit integer."""
 
 
-def landed_orders(lines: DataFrame) -> DataFrame:
-    """The loadable lines as staged orders, each with its ``file_id`` and ``line_no``."""
-    sound = keep(_judge(lines), F.col("reason").isNull())
-    return STG_ORDERS(sound, *LINE_KEY).select(*LINE_KEY, *STG_ORDERS.columns)
+def read_lines(lines: DataFrame) -> DataFrame:
+    """Every line after the header, as a staged order or with the ``reason`` why it can't load.
 
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """All other lines after the header, with a ``reason``: 'blank', 'malformed' or 'bad_key'."""
-    rejected = keep(_judge(lines), F.col("reason").isNotNull())
-    return rejected.select(*LINE_KEY, "reason", "bad_column", "line_text")
-
-
-def require_sound_keys(lines: DataFrame) -> None:
-    """Raise :class:`BadKeyError` if any line has a bad key. Call it before writing anything."""
-    bad = rejected_lines(lines).where(F.col("reason") == "bad_key").first()
-    if bad:
-        raise BadKeyError(f"bad {bad.bad_column} in line {bad.line_no} of file {bad.file_id}")
-
-
-def _judge(lines: DataFrame) -> DataFrame:
+    The reasons are 'blank', 'malformed' and 'bad_key'. Only such lines keep their ``line_text``.
+    """
     text, fields = F.col("line_text"), F.col("fields")
     names = list(STG_ORDERS.columns)
     numbers = {f"{key}_number": F.expr(tolerant_integer(key)) for key in ORDER_KEYS}
     unreadable = [
-        F.when(F.col(key).isNotNull() & F.col(number).isNull(), key)
-        for key, number in zip(ORDER_KEYS, numbers)
+        F.when(F.isnotnull(key) & F.isnull(number), key) for key, number in zip(ORDER_KEYS, numbers)
     ]
     reason = (
         F.when(text.isNull() | (F.trim(text) == ""), "blank")
         .when(fields.isNull(), "malformed")
-        .when(F.col("bad_column").isNotNull(), "bad_key")
+        .when(F.isnotnull("bad_column"), "bad_key")
     )
-    return (
+    judged = (
         lines.where(F.col("line_no") != 1)
         .withColumn("fields", csv_fields(text, len(names)))
         .withColumns({name: csv_value(fields[index]) for index, name in enumerate(names)})
         .withColumns(numbers)
         .withColumn("bad_column", F.coalesce(*unreadable))
         .withColumns({"reason": reason, **dict(zip(ORDER_KEYS, map(F.col, numbers)))})
+        .withColumn("line_text", F.when(F.isnotnull("reason"), text))
     )
+    return STG_ORDERS(judged, *REJECT_COLUMNS)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`read_lines` that can't load."""
+    return keep(read_lines(lines).select(*REJECT_COLUMNS), F.isnotnull("reason"))
+
+
+def require_sound_keys(lines: DataFrame) -> None:
+    """Raise :class:`BadKeyError` if any line has a bad key. Call it before writing anything."""
+    bad = rejected_lines(lines).where(F.col("reason") == "bad_key").first()
+    if bad:
+        raise BadKeyError(f"bad {bad.bad_column} in line {bad.line_no} of file {bad.file_id}")

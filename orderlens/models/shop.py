@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.functions.times import month_of, within_month
+from orderlens.functions.times import month_of
 from orderlens.models.daily_sales import daily_sales
 from orderlens.models.views import VIEWS
-from orderlens.operators.rows import distinct_dates, stack
+from orderlens.operators.rows import distinct_values, stack
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SOURCES, ddl
 
@@ -52,10 +51,4 @@ class Shop:
     def load_months(self, *sources: str) -> list[date]:
         """The months, oldest first, in which any of the sources was loaded."""
         loads = stack(self.source(name).select("loaded_at") for name in sources)
-        return distinct_dates(loads, month_of("loaded_at"))
-
-    def monthly_orders(self, *passed_through: str) -> Iterator[tuple[date, DataFrame]]:
-        """The fact in the batches it arrived in: one per month of ``loaded_at``, oldest first."""
-        orders = self.orders("loaded_at", *passed_through)
-        for month in self.load_months("raw_orders"):
-            yield month, orders.where(within_month("loaded_at", month)).drop("loaded_at")
+        return distinct_values(loads, month_of("loaded_at"))

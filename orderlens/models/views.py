@@ -17,6 +17,7 @@ from orderlens.functions.cleaning import (
     strict_cast,
     strict_integer,
     title_case,
+    tolerant_count,
     tolerant_number,
     tolerant_time,
 )
@@ -93,7 +94,7 @@ STG_ORDERS = View(
     reads="raw_orders",
     columns={
         **{key: strict_integer(key) for key in ORDER_KEYS},
-        "quantity": tolerant_number("quantity", QUANTITY),
+        "quantity": tolerant_count("quantity", QUANTITY),
         "unit_price": tolerant_number("unit_price", UNIT_PRICE),
         "total_amount": tolerant_number("total_amount", TOTAL_AMOUNT),
         "order_status": f"coalesce(order_status, '{DEFAULT_STATUS}')",

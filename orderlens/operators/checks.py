@@ -30,14 +30,20 @@ def repeated_values(rows: DataFrame, column: str, *measures: Column) -> DataFram
     return counted.where("row_count > 1")
 
 
+def aggregate_rows(rows: DataFrame, results: Sequence[str]) -> DataFrame:
+    """Several rows of aggregates from a single scan; each result is the select list of one row."""
+    entries = ", ".join(f"struct({result})" for result in results)
+    return rows.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
+
+
 def per_column(rows: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
     """One row per ``column_name`` with its ``measures``, all from a single scan.
 
     A measure is an SQL aggregate in which ``{name}`` stands for the column's name.
     """
     fields = "".join(f", {aggregate} AS {label}" for label, aggregate in measures.items())
-    entries = [f"struct('{name}' AS column_name{fields.format(name=name)})" for name in columns]
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").select(F.inline("entries"))
+    results = [f"'{name}' AS column_name{fields.format(name=name)}" for name in columns]
+    return aggregate_rows(rows, results)
 
 
 def null_rate(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Putting batches into stored tables: with defaults, each key once, or newest version wins."""
+"""Putting batches into stored tables: with defaults, each key once, newest wins, or added up."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.rows import distinct_values
+from orderlens.operators.rows import stack, tag_rows
 from orderlens.operators.versions import newest, version_of
-from orderlens.sources.schemas import SchemaMismatchError
-from orderlens.sources.tables import Table
+from orderlens.sources.schemas import SchemaMismatchError, ddl
+from orderlens.sources.tables import Span, Table
+from orderlens.sources.warehouse import Warehouse
 
 MERGES_PER_COMPACTION = 32
 
@@ -32,20 +33,63 @@ def conform(
 
 
 def unseen_rows(
-    rows: DataFrame, table: Table, keys: Sequence[str], tag: Column
-) -> tuple[DataFrame, list]:
-    """One row for each key that ``table`` lacks, and the tags to append those rows with.
+    rows: DataFrame, table: Table, keys: Sequence[str], along: str
+) -> tuple[DataFrame, Span | None]:
+    """One row for each key that ``table`` lacks, and the span to append those rows with.
 
-    ``tag`` has few values and is the same for all copies of a row. Only the writes that share a tag
-    with the batch are searched, so a copy is found however late it comes, without a watermark and
-    without reading the whole table.
+    The column ``along`` grows from batch to batch and is the same for all copies of a row. Only
+    the writes that overlap the batch in it are searched, so a copy is found however late it comes,
+    without a watermark and without reading the whole table.
     """
-    tags = distinct_values(rows, tag)
+    lowest, highest = rows.agg(F.min(along), F.max(along)).first()
+    if lowest is None:
+        return rows, None
+    span = [end if isinstance(end, int) else end.isoformat() for end in (lowest, highest)]
     unseen = rows.dropDuplicates(list(keys))
-    if table.paths(tags=tags):
-        seen = table.read(tags=tags).where(tag.between(tags[0], tags[-1]))
+    if table.paths(span=span):
+        seen = table.read(span=span).where(F.col(along).between(*span))
         unseen = unseen.join(seen.select(*keys), list(keys), "left_anti")
-    return unseen.select(*rows.columns), tags
+    return unseen.select(*rows.columns), span
+
+
+class RunningTotals:
+    """Stored sums per key, to which batches are added exactly once, and a log of what each changed.
+
+    The sums are rewritten whole, so the keys should be few by their nature, such as days.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Mapping[str, str], measures: Mapping[str, str]
+    ):
+        self._keys, self._measures = list(keys), list(measures)
+        logged = {"change_kind": "string", "batch": "string"}
+        self._table = warehouse.table(name, ddl({**keys, **measures, **logged}))
+
+    def add(self, added: DataFrame, label: str) -> None:
+        """Add a batch's own sums per key, unless a batch with this label was added before."""
+        sides = {"_stored": self.read(), "_added": added}
+        both = stack(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
+        kind = F.when(F.max("_added"), F.when(F.max("_stored"), "update").otherwise("insert"))
+        merged = both.groupBy(*self._keys).agg(
+            *[F.sum(name).alias(name) for name in self._measures],
+            kind.alias("change_kind"),
+            F.lit(label).alias("batch"),
+        )
+        outputs = {"sums": F.lit(True), "changes": F.isnotnull("change_kind")}
+        parts = {name: F.col("_output") == name for name in outputs}
+        self._table.append(tag_rows(merged, "_output", outputs), label, parts, replacing=["sums"])
+
+    def labels(self) -> list[str]:
+        """The batches added so far, oldest first."""
+        return self._table.labels()
+
+    def read(self) -> DataFrame:
+        return self._table.read("sums").select(*self._keys, *self._measures)
+
+    def changes(self) -> DataFrame:
+        """The rows that each ``batch`` touched, as they were after it, with a ``change_kind``."""
+        columns = ("batch", *self._keys, *self._measures, "change_kind")
+        return self._table.read("changes").select(*columns)
 
 
 class KeyedTable:

@@ -27,6 +27,11 @@ def tag_rows(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> Da
     return rows.select(F.explode(any_tags).alias(name), "*").where(F.isnotnull(name))
 
 
+def choose(tag: Column, values: Mapping[str, Column | str]) -> Column:
+    """The value that is listed for the row's tag; null for any other tag."""
+    return F.coalesce(*[F.when(tag == name, value) for name, value in values.items()])
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any condition is true; never null."""
     return F.coalesce(reduce(operator.or_, conditions), F.lit(False))

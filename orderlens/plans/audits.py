@@ -9,12 +9,19 @@ from orderlens.functions.amounts import MONEY, line_total, sales, total
 from orderlens.models.constraints import ORDERS, STAR_TABLES
 from orderlens.models.shop import Shop
 from orderlens.models.views import STAGING, STAR, VIEWS
-from orderlens.operators.checks import negative_rows, null_rate, null_rows, per_column, repeated_values
-from orderlens.operators.joins import known_keys, lookup, orphans
-from orderlens.operators.rows import any_of, every_day, keep, stack, tag_rows
+from orderlens.operators.checks import (
+    negative_rows,
+    null_rate,
+    null_rows,
+    per_column,
+    repeated_values,
+)
+from orderlens.operators.joins import known_keys, lookup
+from orderlens.operators.rows import any_of, choose, every_day, keep, labelled, stack, tag_rows
+from orderlens.operators.totals import totals_by
 from orderlens.operators.versions import as_of
 from orderlens.quality.declared import audit_constraints, run_tests
-from orderlens.quality.findings import Dimensions
+from orderlens.quality.findings import ORPHAN_ISSUES, Dimensions
 from orderlens.quality.gate import require_none
 
 NON_NEGATIVE_COLUMNS = {
@@ -82,12 +89,12 @@ def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def negatives(model: str, columns: tuple[str, ...]) -> DataFrame:
         rows = shop.model(model)
-        values = [F.when(F.col("column_name") == name, F.col(name).cast(MONEY)) for name in columns]
+        values = {name: F.col(name).cast(MONEY) for name in columns}
         return negative_rows(rows, *columns).select(
             F.lit(model).alias("model"),
             "column_name",
             F.col(rows.columns[0]).alias("row_key"),
-            F.coalesce(*values).alias("bad_value"),
+            choose(F.col("column_name"), values).alias("bad_value"),
         )
 
     return stack(negatives(*checked) for checked in NON_NEGATIVE_COLUMNS.items())
@@ -96,9 +103,7 @@ def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every column of the star schema, after cleaning."""
     shop = Shop(spark, data_dir)
-    return stack(
-        null_rate(shop.model(view.name)).select(F.lit(view.name).alias("model"), "*") for view in STAR
-    )
+    return stack(labelled(null_rate(shop.model(view.name)), model=view.name) for view in STAR)
 
 
 def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +124,8 @@ def fk_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose ``date_id`` is null or not in the calendar, with the day they were placed."""
     shop = Shop(spark, data_dir)
-    return orphans(shop.orders(), known_keys(shop.model("dim_date"), "date_id"), "date_id").select(
+    listed = known_keys(shop.model("dim_date"), "date_id")
+    return lookup(shop.orders(), listed, "date_id", "left_anti").select(
         F.lit("missing_date").alias("issue"),
         "order_id",
         "date_id",
@@ -130,8 +136,7 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the upstream team: each missing customer or product, and the business waiting on it."""
     shop = Shop(spark, data_dir)
-    by_customer = F.col("issue") == "missing_customer"
-    key = F.when(by_customer, F.col("customer_id")).otherwise(F.col("product_id"))
+    key = choose(F.col("issue"), {issue: F.col(key) for key, issue in ORPHAN_ISSUES.items()})
     return (
         Dimensions.of(shop)
         .breaks(shop.orders("loaded_at"))
@@ -154,8 +159,8 @@ def parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = shop.source(view.reads)
         columns = [name for name in view.columns if name in PARSED_COLUMNS]
         lost = {c: F.col(c).isNotNull() & F.expr(view.columns[c]).isNull() for c in columns}
-        text = F.coalesce(*[F.when(F.col("column_name") == name, F.col(name)) for name in columns])
-        filled = per_column(raw, columns, lambda name: {"filled_rows": F.count(name)})
+        text = choose(F.col("column_name"), {name: F.col(name) for name in columns})
+        filled = per_column(raw, columns, filled_rows="count({name})")
         return (
             tag_rows(raw, "column_name", lost)
             .groupBy("column_name", text.alias("raw_text"))
@@ -225,17 +230,19 @@ def catalog_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the mart with the fact: sales reported, imputed, zeroed or counted twice per day."""
+    """Reconcile mart and fact: each day's sales as reported, imputed, zeroed or counted twice."""
     shop = Shop(spark, data_dir)
-    reported = F.col("total_amount")
+    reported, imputed = F.col("total_amount"), F.col("imputed")
     amounts = shop.orders().withColumn("imputed", F.when(reported.isNull(), line_total()))
-    fact = amounts.groupBy("date_id").agg(
-        F.count(reported).alias("reported_rows"),
-        F.count("imputed").alias("imputed_rows"),
-        (F.count("*") - F.count(reported) - F.count("imputed")).alias("zeroed_rows"),
-        total(reported).alias("reported_sales"),
-        total(F.col("imputed")).alias("imputed_sales"),
+    tallies = amounts.select(
+        "date_id",
+        reported.isNotNull().alias("reported_rows"),
+        imputed.isNotNull().alias("imputed_rows"),
+        (reported.isNull() & imputed.isNull()).alias("zeroed_rows"),
+        reported.alias("reported_sales"),
+        imputed.alias("imputed_sales"),
     )
+    fact = totals_by(tallies, "date_id")
     mart = (
         shop.model("fct_daily_sales")
         .groupBy(F.col("date_id").alias("mart_date_id"))

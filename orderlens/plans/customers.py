@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import or_zero, sales, total
+from orderlens.functions.amounts import sales, total
 from orderlens.functions.times import month_of
 from orderlens.models.clicks import FUNNEL_STEPS, session_funnel, sessions
 from orderlens.models.shop import Shop
@@ -49,9 +49,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     overview = shop.current("dim_customers", "email", "country")
     for activity in (orders, clicks, tickets):
         overview = overview.join(activity, "customer_id", "left")
-    return overview.withColumn("total_sales", or_zero(F.col("total_sales"))).fillna(
-        0, ["order_count", "click_count", "ticket_count", "open_tickets"]
-    )
+    return overview.fillna(0)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ _AMOUNT_COLUMNS = ("total_amount", "total_sales")
 
 
 class DailyRun:
-    """One day's run. Every stage replaces its outputs whole, so a stopped run is simply run again."""
+    """One day's run. Every stage replaces its outputs whole, so a stopped run is just run again."""
 
     def __init__(self, shop: Shop, warehouse: Warehouse, gate: Gate, clock: datetime):
         self._shop, self._warehouse, self._gate, self._clock = shop, warehouse, gate, clock
@@ -41,8 +41,12 @@ class DailyRun:
 
     def run(self) -> None:
         """Raises :class:`QualityError`, and records no completion, if the gate fails."""
-        self.land()
-        in_parallel(self._shop.spark, self.load_star, self.build)
+
+        def land_and_build() -> None:
+            self.land()
+            self.build()
+
+        in_parallel(self._shop.spark, land_and_build, self.load_star)
         self.check()
         self.complete()
 
@@ -62,7 +66,7 @@ class DailyRun:
         record = self._shop.spark.range(1, numPartitions=1).select(
             moment(self._clock).alias("run_at"), F.lit(self._outcome()).alias("outcome")
         )
-        self.completions.write(record, f"{self._clock:%Y%m%dT%H%M%S}")
+        self.completions.append(record, f"{self._clock:%Y%m%dT%H%M%S}")
         log.info("the run of %s is complete", self._clock)
 
     def report(self) -> DataFrame:
@@ -101,9 +105,9 @@ def daily_run(
 
 
 def _summary(name: str, rows: DataFrame) -> DataFrame:
-    amounts = [total(F.col(column)) for column in _AMOUNT_COLUMNS if column in rows.columns]
+    amounts = [total(column) for column in _AMOUNT_COLUMNS if column in rows.columns]
     return rows.agg(
         F.lit(name).alias("output_name"),
         F.count("*").alias("row_count"),
-        (amounts[0] if amounts else F.lit(None).cast(MONEY)).alias("amount_sum"),
+        (amounts[0] if amounts else F.lit(None)).cast(MONEY).alias("amount_sum"),
     )

@@ -12,16 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import moment
+from orderlens.functions.times import before_end_of, moment, month_of, within_month
 from orderlens.models.customers import MERGED_SCHEMA, clean_customers, merge_snapshot
-from orderlens.models.daily_sales import KEYS, MEASURES, RunningDailySales, backfill, daily_sales
+from orderlens.models.daily_sales import backfill, daily_sales, running_daily_sales
 from orderlens.models.shop import Shop
-from orderlens.operators.merging import upsert
-from orderlens.operators.rows import distinct_dates
+from orderlens.operators.merging import KeyedTable
+from orderlens.operators.rows import distinct_values
 from orderlens.operators.versions import validity_periods
 from orderlens.plans.defaults import HISTORY_UNTIL
 from orderlens.session import in_parallel
 from orderlens.sources.schemas import CUSTOMER_ATTRIBUTES
+from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -31,15 +32,18 @@ def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Rows without an ``order_id`` can't be merged and are kept in a table of their own.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
-    current = warehouse.table("analytics.current_orders", shop.orders("change_no").schema)
+    orders = shop.orders("change_no", "loaded_at")
+    stored = warehouse.table("analytics.current_orders", orders.drop("loaded_at").schema)
+    current = KeyedTable(stored, "order_id", ["change_no"])
     keyless = warehouse.table("quality.keyless_orders")
-    for month, batch in shop.monthly_orders("change_no"):
+    for month in shop.load_months("raw_orders"):
+        batch = orders.where(within_month("loaded_at", month)).drop("loaded_at")
         in_parallel(
             spark,
-            partial(upsert, current, batch, month.isoformat(), "order_id", ["change_no"]),
-            partial(keyless.write, batch.where(F.col("order_id").isNull()), month.isoformat()),
+            partial(current.merge, batch, month.isoformat()),
+            partial(keyless.append, batch.where(F.isnull("order_id")), month.isoformat()),
         )
-    return current.read_latest()
+    return current.read()
 
 
 def customer_snapshot_merge(
@@ -48,9 +52,9 @@ def customer_snapshot_merge(
     """Merge the full snapshots into one row per customer, with their latest change and its date."""
     snapshots = Shop(spark, data_dir).source("customer_snapshots")
     table = Warehouse(spark, out_dir).table("analytics.current_customers", MERGED_SCHEMA)
-    for day in distinct_dates(snapshots, F.col("snapshot_date")):
+    for day in distinct_values(snapshots, F.col("snapshot_date")):
         merge_snapshot(table, snapshots.where(F.col("snapshot_date") == day), day)
-    return table.read_latest()
+    return table.read()
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,12 +70,15 @@ def daily_sales_incremental(
 ) -> DataFrame:
     """Add each month's orders to the stored daily mart; return the log of the rows they changed."""
     shop = Shop(spark, data_dir)
-    calendar = shop.model("dim_date")
-    mart = RunningDailySales(Warehouse(spark, out_dir).table("analytics.running_daily_sales"))
-    for month, batch in shop.monthly_orders():
-        mart.add(batch, calendar, month.isoformat())
-    load_month = F.to_date("batch").alias("load_month")
-    return mart.changes().select(load_month, *KEYS, *MEASURES, "change_kind")
+    mart = running_daily_sales(Warehouse(spark, out_dir), "analytics.running_daily_sales")
+    orders = shop.orders("loaded_at").withColumn("load_month", month_of("loaded_at"))
+    if merged := mart.labels():
+        orders = orders.where(~before_end_of("loaded_at", date.fromisoformat(merged[-1])))
+    # One scan sums up all outstanding months; each merge then handles a row per day.
+    batches = pin(daily_sales(orders, shop.model("dim_date"), "load_month"))
+    for month in distinct_values(batches, F.col("load_month")):
+        mart.add(batches.where(F.col("load_month") == month), month.isoformat())
+    return mart.changes().select(F.to_date("batch").alias("load_month"), "*").drop("batch")
 
 
 def daily_sales_backfill(
@@ -90,6 +97,7 @@ def daily_sales_backfill(
     orders, calendar = shop.orders("loaded_at"), shop.model("dim_date")
     table = Warehouse(spark, out_dir).table("analytics.backfilled_daily_sales")
     settled = orders.where(F.col("loaded_at") < moment(history_until))
-    table.write(daily_sales(settled, calendar), "initial")
-    table.write(backfill(table.read_latest(), orders, calendar, first_day, last_day))
-    return table.read_latest()
+    if not table.exists():
+        table.replace(daily_sales(settled, calendar))
+    table.replace(backfill(table.read(), orders, calendar, first_day, last_day))
+    return table.read()

@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.models import star_load
 from orderlens.models.constraints import column_defaults
@@ -17,11 +16,12 @@ from orderlens.models.publishing import land_delivery
 from orderlens.models.shop import Shop
 from orderlens.operators.checks import exact_profile
 from orderlens.operators.merging import conform
-from orderlens.operators.rows import stack
+from orderlens.operators.rows import labelled, stack
 from orderlens.plans.defaults import CLOCK
-from orderlens.session import in_parallel, temporary_folder
+from orderlens.session import in_parallel
 from orderlens.sources.deliveries import FILE_FORMATS, write_delivery
 from orderlens.sources.schemas import RAW_ZONE, SOURCES, ddl
+from orderlens.sources.scratch import temporary_folder
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -39,9 +39,7 @@ def raw_zone_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ]
     in_parallel(spark, *exports)
     return stack(
-        exact_profile(rows).select(
-            F.lit(file_format).alias("file_format"), F.lit(name).alias("table_name"), "*"
-        )
+        labelled(exact_profile(rows), file_format=file_format, table_name=name)
         for file_format in FILE_FORMATS
         for name, rows in land_delivery(warehouse, f"{outbox}/{file_format}", file_format).items()
     )
@@ -51,7 +49,8 @@ def star_seed_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
     """Load the entries into the constrained star tables and return the stored fact."""
-    star_load.load_star(Warehouse(spark, out_dir), star_load.Entries.of(Shop(spark, data_dir)), clock)
+    entries = star_load.Entries.of(Shop(spark, data_dir))
+    star_load.load_star(Warehouse(spark, out_dir), entries, clock)
     return spark.table(f"{star_load.NAMESPACE}.fact_orders")
 
 
@@ -66,7 +65,7 @@ def customer_append_new_keys(
     """Append the customer entries with new emails to the staged customers; return those added."""
     shop = Shop(spark, data_dir)
     table = Warehouse(spark, out_dir).table("analytics.keyed_customers", ddl(KEYED_COLUMNS))
-    table.write(conform(shop.model("dim_customers"), KEYED_COLUMNS, {}), "initial")
+    table.append(conform(shop.model("dim_customers"), KEYED_COLUMNS, {}), "initial")
     return append_customers(table, shop.source("customer_entries"), clock)
 
 
@@ -84,8 +83,8 @@ def append_order_feeds(
     shaped = {name: conform(feed, columns, column_defaults(clock)) for name, feed in feeds.items()}
     table = Warehouse(spark, out_dir).table("intake.order_entries", ddl(columns))
     for name, rows in shaped.items():
-        table.write(rows, name)
-    return table.read_all()
+        table.append(rows, name)
+    return table.read()
 
 
 def order_file_rejects(

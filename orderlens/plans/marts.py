@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import sales, total
 from orderlens.functions.times import month_of
 from orderlens.models.daily_sales import sales_measures
 from orderlens.models.shop import Shop
 from orderlens.operators.joins import lookup
 from orderlens.operators.ordering import top_per_group
+from orderlens.operators.totals import totals_by
 from orderlens.sources.scratch import pin
 
 
 def product_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by month, category and brand; ``depth`` says how many of the three a row is split by."""
+    """Sales by month, category and brand; ``depth`` says how many of these a row is split by."""
     shop = Shop(spark, data_dir)
-    first_date = F.min("calendar_date")
-    months = shop.model("dim_date").groupBy("date_id").agg(month_of(first_date).alias("sales_month"))
+    first_month = month_of(F.min("calendar_date")).alias("sales_month")
+    months = shop.model("dim_date").groupBy("date_id").agg(first_month)
+    orders = lookup(sales_measures(shop.orders(), "product_id", "date_id"), months, "date_id")
     levels = ("sales_month", "category", "brand")
     measures = ("order_count", "total_qty", "total_sales")
     depth = len(levels) - F.bit_count(F.grouping_id())
     return (
-        lookup(shop.orders(), months, "date_id")
-        .groupBy("sales_month", "product_id")
-        .agg(*sales_measures())
+        totals_by(orders.drop("date_id"), "product_id", "sales_month")
         .join(shop.current("dim_products", "category", "brand"), "product_id", "left")
         .rollup(*levels)
         .agg(depth.alias("depth"), *[F.sum(name).alias(name) for name in measures])
@@ -36,11 +35,10 @@ def product_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the customer's current country and state, weekends apart from weekdays."""
     shop = Shop(spark, data_dir)
-    weekends = shop.model("dim_date").groupBy("date_id").agg(F.max("is_weekend").alias("is_weekend"))
+    days = shop.model("dim_date").groupBy("date_id").agg(F.max("is_weekend").alias("is_weekend"))
+    orders = lookup(sales_measures(shop.orders(), "customer_id", "date_id"), days, "date_id")
     return (
-        lookup(shop.orders(), weekends, "date_id")
-        .groupBy("customer_id", "is_weekend")
-        .agg(*sales_measures())
+        totals_by(orders.drop("date_id", "total_qty"), "customer_id", "is_weekend")
         .join(shop.current("dim_customers", "country", "state"), "customer_id", "left")
         .groupBy("country", "state", "is_weekend")
         .agg(
@@ -55,8 +53,9 @@ def geography_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_selling_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The top products of each category by sales, with their share of the category's sales."""
     shop = Shop(spark, data_dir)
-    sold = shop.orders().groupBy("product_id").agg(total(sales()).alias("total_sales"))
-    products = pin(sold.join(shop.current("dim_products", "product_name", "category"), "product_id"))
+    orders = sales_measures(shop.orders(), "product_id").select("product_id", "total_sales")
+    catalog = shop.current("dim_products", "product_name", "category")
+    products = pin(totals_by(orders, "product_id").join(catalog, "product_id"))
     categories = products.groupBy(F.col("category").alias("whole_category")).agg(
         F.sum("total_sales").cast("double").alias("category_sales")
     )

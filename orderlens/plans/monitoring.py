@@ -13,12 +13,12 @@ from orderlens.models.views import STAR
 from orderlens.operators.checks import estimate_cardinality
 from orderlens.operators.outliers import is_extreme, sample_std
 from orderlens.operators.quantiles import group_quantiles, value_counts
-from orderlens.operators.rows import every_day, stack
+from orderlens.operators.rows import every_day, labelled, stack
 from orderlens.operators.sessions import longest_gap_per_day
 from orderlens.plans.defaults import CLOCK
 from orderlens.quality.gate import require_none
-from orderlens.sources.scratch import pin
 from orderlens.sources.schemas import SOURCES
+from orderlens.sources.scratch import pin
 
 HOUR = 3600
 
@@ -49,15 +49,17 @@ def source_freshness(
         .otherwise("pass")
     )
     report = loads.withColumns({"age_seconds": age, "freshness": freshness})
-    return require_none(report, F.col("freshness") == "error", "stale sources") if strict else report
+    stale = F.col("freshness") == "error"
+    return require_none(report, stale, "stale sources") if strict else report
 
 
 def load_delay_report(
     spark: SparkSession, data_dir: str, late_after_seconds: int = 24 * HOUR
 ) -> DataFrame:
     """Per load date, how long orders took to land and the longest wait for a load."""
-    orders = Shop(spark, data_dir).orders("loaded_at").withColumn("load_date", F.to_date("loaded_at"))
-    delays = value_counts(orders, "load_date", seconds_between(F.col("created_at"), F.col("loaded_at")))
+    loaded = F.col("loaded_at")
+    orders = Shop(spark, data_dir).orders("loaded_at").withColumn("load_date", F.to_date(loaded))
+    delays = value_counts(orders, "load_date", seconds_between(F.col("created_at"), loaded))
     dated = delays.groupBy("load_date").agg(
         F.sum("weight").alias("dated_rows"),
         F.sum(F.when(F.col("value") > late_after_seconds, F.col("weight"))).alias("late_rows"),
@@ -85,15 +87,15 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str, baseline_days: int
     days = every_day(volume, "calendar_date").join(volume, "calendar_date", "left").fillna(0)
     # Each day is sent to itself and to the later days whose baseline it belongs to.
     spread = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-    earlier = F.when(F.col("age") > 0, F.col("orders"))
-    complete = F.count(earlier) == baseline_days
+    spread = spread.withColumn("earlier", F.when(F.col("age") > 0, F.col("orders")))
+    complete = F.count("earlier") == baseline_days
     zscore = F.try_divide(F.col("order_count") - F.col("baseline_mean"), F.col("baseline_std"))
     return (
         spread.groupBy(F.date_add("calendar_date", "age").alias("calendar_date"))
         .agg(
             F.max(F.when(F.col("age") == 0, F.col("orders"))).alias("order_count"),
-            F.when(complete, F.avg(earlier)).alias("baseline_mean"),
-            F.when(complete, sample_std(earlier)).alias("baseline_std"),
+            F.when(complete, F.avg("earlier")).alias("baseline_mean"),
+            F.when(complete, sample_std("earlier")).alias("baseline_std"),
         )
         .where(F.col("order_count").isNotNull())
         .withColumn("zscore", F.coalesce(zscore, F.lit(0.0)))
@@ -104,7 +106,4 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str, baseline_days: int
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every star column: a cheap screen for collapsed columns."""
     shop = Shop(spark, data_dir)
-    return stack(
-        estimate_cardinality(shop.model(view.name)).select(F.lit(view.name).alias("model"), "*")
-        for view in STAR
-    )
+    return stack(labelled(estimate_cardinality(shop.model(v.name)), model=v.name) for v in STAR)

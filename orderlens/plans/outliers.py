@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import cents
 from orderlens.models.shop import Shop
-from orderlens.operators.checks import per_column
 from orderlens.operators.joins import lookup
 from orderlens.operators.outliers import Fences, fence_bounds, iqr_outliers, zscore_outliers
 from orderlens.operators.quantiles import group_quantiles, value_counts
@@ -74,16 +73,18 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.
     orders = Shop(spark, data_dir).orders()
     measures = orders.select(*[F.col(name).cast("double") for name in ORDER_MEASURES])
     sketched = measures.approxQuantile(list(ORDER_MEASURES), [0.25, 0.75], rank_error)
-    fences = {name: Fences(*found or (None, None)) for name, found in zip(ORDER_MEASURES, sketched)}
-
-    def summary(name: str) -> dict[str, Column]:
-        return {
-            "value_count": F.count(name),
-            **fences[name].quartile_columns(),
-            "outlier_rows": F.count_if(fences[name].outside(name)),
-        }
+    fences = {name: Fences(*found) for name, found in zip(ORDER_MEASURES, sketched)}
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            *[value.alias(label) for label, value in fences[name].quartile_columns().items()],
+            F.count_if(fences[name].outside(name)).alias("outlier_rows"),
+        )
 
-    return per_column(measures, ORDER_MEASURES, summary)
+    summaries = F.array(*map(summary, ORDER_MEASURES)).alias("summaries")
+    return measures.agg(summaries).select(F.inline("summaries"))
 
 
 def approx_product_medians(

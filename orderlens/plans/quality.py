@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import sales, total
+from orderlens.functions.amounts import sales
 from orderlens.models import star_load
 from orderlens.models.shop import Shop
 from orderlens.operators.rows import any_of, literal_rows
+from orderlens.operators.totals import totals_by
 from orderlens.plans.defaults import CLOCK
-from orderlens.quality.findings import Baselines, Dimensions
+from orderlens.quality.findings import FLAGS, Baselines, Dimensions, judge
 from orderlens.quality.gate import Gate, QualityPass
 from orderlens.sources.warehouse import Warehouse
 
@@ -76,20 +77,17 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``date_id``, the rows that each check flags and the sales that flagged rows carry."""
     shop = Shop(spark, data_dir)
     orders = shop.orders()
-    flags = ("quantity_outlier", "amount_outlier", "missing_customer", "missing_product")
-    flagged = any_of(map(F.col, flags))
-    return (
-        Dimensions.of(shop)
-        .flag(Baselines.fit(orders).flag(orders))
-        .groupBy("date_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(flag).alias(f"{flag}s") for flag in flags],
-            F.count_if(flagged).alias("flagged_rows"),
-            (F.count_if(flagged) / F.count("*")).alias("flagged_rate"),
-            total(F.when(flagged, sales())).alias("flagged_sales"),
-        )
+    judged = judge(orders.withColumn("sales", sales()), Baselines.fit(orders), Dimensions.of(shop))
+    flagged = any_of(map(F.col, FLAGS.values()))
+    tallies = judged.select(
+        "date_id",
+        F.lit(1).alias("row_count"),
+        *[F.col(flag).alias(f"{flag}s") for flag in FLAGS.values()],
+        flagged.alias("flagged_rows"),
+        F.when(flagged, F.col("sales")).alias("flagged_sales"),
     )
+    rate = (F.col("flagged_rows") / F.col("row_count")).alias("flagged_rate")
+    return totals_by(tallies, "date_id").select(*tallies.columns[:-1], rate, "flagged_sales")
 
 
 def _inspect(spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool) -> QualityPass:

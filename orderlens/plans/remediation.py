@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import QUANTITY, sales, total
+from orderlens.functions.amounts import sales
 from orderlens.functions.times import before_end_of, within_month
 from orderlens.models.daily_sales import on_calendar
 from orderlens.models.shop import Shop
 from orderlens.operators.outliers import Fences
+from orderlens.operators.totals import totals_by
 from orderlens.quality import remediation
-from orderlens.quality.findings import Baselines, Dimensions
+from orderlens.quality.findings import Baselines, Dimensions, is_orphan
 from orderlens.quality.quarantine import Quarantine
 from orderlens.sources.warehouse import Warehouse
 
@@ -45,53 +46,37 @@ def manual_review_split(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store orders with an unknown customer or product apart from the rest; return them."""
     shop = Shop(spark, data_dir)
-    orphan = F.col("missing_customer") | F.col("missing_product")
-    tables = Warehouse(spark, out_dir).replace_tables(
-        "screened",
-        Dimensions.of(shop).flag(shop.orders()),
-        target=F.when(orphan, "quarantine").otherwise("accepted"),
-        names=("accepted", "quarantine"),
-    )
-    return tables["quarantine"]
+    flagged = Dimensions.of(shop).flag(shop.orders())
+    outputs = {"quarantine": is_orphan(), "accepted": F.lit(True)}
+    return Warehouse(spark, out_dir).replace_tables("screened", flagged, outputs).read("quarantine")
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the quarantine over the monthly loads; return every order it ever held, and until when."""
+    """Run the quarantine over the monthly loads; return every order it held, and until when."""
     shop = Shop(spark, data_dir)
     orders = shop.orders("change_no", "loaded_at")
-    dimensions = [shop.source("raw_customers"), shop.source("raw_products")]
+    feeds = [shop.source("raw_customers"), shop.source("raw_products")]
     quarantine = Quarantine(Warehouse(spark, out_dir), orders.schema)
     for month in shop.load_months("raw_orders", "raw_customers", "raw_products"):
-        arrived = Dimensions(*[rows.where(before_end_of("loaded_at", month)) for rows in dimensions])
+        arrived = Dimensions(*[rows.where(before_end_of("loaded_at", month)) for rows in feeds])
         quarantine.admit(orders.where(within_month("loaded_at", month)), arrived, month.isoformat())
-    return (
-        quarantine.held()
-        .union(quarantine.released())
-        .select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "change_no",
-            F.to_date("quarantined_in").alias("quarantined_month"),
-            F.to_date("released_in").alias("released_month"),
-        )
+    return quarantine.ever_held().select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "change_no",
+        F.to_date("quarantined_in").alias("quarantined_month"),
+        F.to_date("released_in").alias("released_month"),
     )
 
 
 def remediation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Act on all findings: store each order as accepted, for review or in quarantine."""
-    route = F.col("route")
-    accepted, quarantined, for_review = (
-        Warehouse(spark, out_dir)
-        .replace_tables(
-            "remediated",
-            _routed(Shop(spark, data_dir)),
-            target=F.when(route.isin(*remediation.HELD_ROUTES), route).otherwise("accepted"),
-            names=("accepted", *remediation.HELD_ROUTES),
-        )
-        .values()
+    held = {route: F.col("route") == route for route in remediation.HELD_ROUTES}
+    outputs = Warehouse(spark, out_dir).replace_tables(
+        "remediated", _routed(Shop(spark, data_dir)), {**held, "accepted": F.lit(True)}
     )
-    return accepted.union(quarantined).union(for_review).drop("order_status", "created_at")
+    return outputs.read().drop("order_status", "created_at")
 
 
 def remediated_daily_sales(
@@ -100,18 +85,15 @@ def remediated_daily_sales(
     """Store the daily mart of accepted, repaired orders beside the unrepaired sales."""
     shop = Shop(spark, data_dir)
     accepted = ~F.col("route").isin(*remediation.HELD_ROUTES)
-    totals = (
-        _routed(shop)
-        .groupBy("date_id")
-        .agg(
-            total(F.when(accepted, F.col("quantity")), QUANTITY).alias("total_qty"),
-            total(F.when(accepted, sales("final_amount"))).alias("total_sales"),
-            F.count_if(accepted).alias("order_count"),
-            F.count_if(~accepted).alias("held_rows"),
-            total(sales()).alias("original_sales"),
-        )
+    tallies = _routed(shop).select(
+        "date_id",
+        F.when(accepted, F.col("quantity")).alias("total_qty"),
+        F.when(accepted, sales("final_amount")).alias("total_sales"),
+        accepted.alias("order_count"),
+        (~accepted).alias("held_rows"),
+        sales().alias("original_sales"),
     )
-    mart = on_calendar(totals, shop.model("dim_date"))
+    mart = on_calendar(totals_by(tallies, "date_id"), shop.model("dim_date"))
     return Warehouse(spark, out_dir).replace_table("analytics.remediated_daily_sales", mart)
 
 

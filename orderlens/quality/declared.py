@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.constraints import STAR_TABLES, StarTable
 from orderlens.models.views import VIEWS
-from orderlens.operators.checks import repeated_values
+from orderlens.operators.checks import aggregate_rows
 from orderlens.operators.joins import known_keys
-from orderlens.operators.rows import stack
+from orderlens.operators.rows import labelled, stack
 
 ModelReader = Callable[[str], DataFrame]
 
@@ -23,27 +25,27 @@ class ColumnTest(NamedTuple):
     test_name: str
 
 
-# What fails each kind of test: the rows holding a null, or the values held more than once.
-TEST_KINDS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
-    "not_null": lambda rows, column: rows.where(F.col(column).isNull()),
-    "unique": repeated_values,
+# The failures of each kind of test, given a column's ``value`` and the ``holders`` of that value.
+TEST_KINDS = {
+    "not_null": "sum(holders) FILTER (WHERE value IS NULL)",
+    "non_negative": "sum(holders) FILTER (WHERE value < 0)",
+    "unique": "count(value) FILTER (WHERE holders > 1)",
 }
 MODEL_TESTS = (
-    *[ColumnTest(view.name, view.key, kind) for view in VIEWS.values() for kind in TEST_KINDS],
+    *[ColumnTest(view.name, view.key, "not_null") for view in VIEWS.values()],
+    *[ColumnTest(view.name, view.key, "unique") for view in VIEWS.values()],
     ColumnTest("stg_customers", "email", "not_null"),
 )
 
 
 def run_tests(read_model: ModelReader, tests: Iterable[ColumnTest] = MODEL_TESTS) -> DataFrame:
     """One row per test with its ``failures`` and ``outcome``. No failure stops another test."""
-    tests = list(tests)
-    models = {name: read_model(name) for name in {test.model for test in tests}}
+    read_model, by_column = cache(read_model), defaultdict(list)
+    for model, column, kind in tests:
+        by_column[model, column].append(kind)
     counted = stack(
-        TEST_KINDS[test.test_name](models[test.model], test.column_name).agg(
-            *[F.lit(value).alias(name) for name, value in test._asdict().items()],
-            F.count("*").alias("failures"),
-        )
-        for test in tests
+        labelled(_test_column(read_model(model), column, kinds), model=model, column_name=column)
+        for (model, column), kinds in by_column.items()
     )
     return counted.withColumn("outcome", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
@@ -52,43 +54,48 @@ def audit_constraints(read_model: ModelReader) -> DataFrame:
     """One row per declared constraint, with the rows checked and the rows that violate it."""
     models = {table.name: read_model(table.name) for table in STAR_TABLES}
     return stack(
-        verdicts.select(F.lit(table.name).alias("model"), "*")
+        labelled(verdicts, model=table.name)
         for table in STAR_TABLES
         for verdicts in _audit_table(table, models)
     ).withColumn("passed", F.col("violations") == 0)
 
 
-def _audit_table(table: StarTable, models: dict[str, DataFrame]) -> Iterator[DataFrame]:
+def _test_column(rows: DataFrame, column: str, kinds: Sequence[str]) -> DataFrame:
+    """A column's tests share one scan, which is shuffled only for the unique test."""
+    if "unique" in kinds:
+        values = _count_holders(rows, column).toDF("value", "holders")
+    else:
+        values = rows.selectExpr(f"{column} AS value", "1L AS holders")
+    results = [f"'{k}' AS test_name, coalesce({TEST_KINDS[k]}, 0) AS failures" for k in kinds]
+    return aggregate_rows(values, results)
+
+
+def _audit_table(table: StarTable, models: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     """The row rules share one scan. Keys are counted first, so a hot key is one row in a join."""
     rows = models[table.name]
-    row_rules = {(name, "not_null"): F.col(name).isNull() for name in table.required}
-    row_rules |= {(check.column, "check"): check.broken() for check in table.checks}
-    yield _count_violations(rows, F.lit(1), row_rules)
+    row_rules = {(name, "not_null"): f"{name} IS NULL" for name in table.required}
+    row_rules |= {(check.column, "check"): check.broken_when for check in table.checks}
+    yield _count_violations(rows.withColumn("holders", F.lit(1)), row_rules)
 
-    holders = F.col("count")
-    key_rules = {(table.key, "primary_key"): F.col(table.key).isNull() | (holders > 1)}
-    key_rules |= {(name, "unique"): F.col(name).isNotNull() & (holders > 1) for name in table.unique}
+    key_rules = {(table.key, "primary_key"): f"{table.key} IS NULL OR holders > 1"}
+    key_rules |= {(name, "unique"): f"{name} IS NOT NULL AND holders > 1" for name in table.unique}
     for (name, kind), broken in key_rules.items():
-        yield _count_violations(rows.groupBy(name).count(), holders, {(name, kind): broken})
+        yield _count_violations(_count_holders(rows, name), {(name, kind): broken})
     for name, dimension in table.foreign_keys.items():
         known = known_keys(models[dimension], name).withColumn("known", F.lit(True))
-        keys = rows.groupBy(name).count().join(known, name, "left")
-        yield _count_violations(keys, holders, {(name, "foreign_key"): F.col("known").isNull()})
+        keys = _count_holders(rows, name).join(known, name, "left")
+        yield _count_violations(keys, {(name, "foreign_key"): "known IS NULL"})
+
 
+def _count_holders(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(column).agg(F.count("*").alias("holders"))
 
-def _count_violations(
-    rows: DataFrame, weight: Column, rules: dict[tuple[str, str], Column]
-) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
 
+def _count_violations(rows: DataFrame, rules: Mapping[tuple[str, str], str]) -> DataFrame:
     verdicts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("constraint_kind"),
-            rows_where(F.lit(True)).alias("rows_checked"),
-            rows_where(broken).alias("violations"),
-        )
+        f"'{name}' AS column_name, '{kind}' AS constraint_kind,"
+        " coalesce(sum(holders), 0) AS rows_checked,"
+        f" coalesce(sum(if({broken}, holders, 0)), 0) AS violations"
         for (name, kind), broken in rules.items()
     ]
-    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return aggregate_rows(rows, verdicts)

@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.shop import Shop
-from orderlens.operators.joins import flag_orphans, known_keys, lookup_side, orphans
-from orderlens.operators.outliers import (
-    Fences,
-    group_moments,
-    iqr_outliers,
-    is_extreme,
-    with_zscore,
-    zscore_outliers,
-)
-from orderlens.operators.rows import stack
-from orderlens.session import in_parallel, pin
-from orderlens.sources.tables import PART, Table
+from orderlens.operators.joins import Lookup, enrich, known_keys
+from orderlens.operators.outliers import Fences, group_moments, is_extreme, zscore
+from orderlens.operators.rows import choose, stack, tag_rows
+from orderlens.session import in_parallel
+from orderlens.sources.scratch import pin
+from orderlens.sources.tables import Table
 
 # The fix that is suggested with each check's findings.
 SUGGESTIONS = {
@@ -30,86 +25,105 @@ SUGGESTIONS = {
     "fk_breaks": "Verify upstream dimension load; quarantine row until resolved.",
 }
 ORPHAN_ISSUES = {"customer_id": "missing_customer", "product_id": "missing_product"}
+# Each kind of finding, and the column in which :func:`judge` flags it.
+FLAGS = {
+    "iqr_quantity": "quantity_outlier",
+    "zscore_amount": "amount_outlier",
+    **{issue: issue for issue in ORPHAN_ISSUES.values()},
+}
 
 
 @dataclass(frozen=True)
 class Baselines:
-    """What normal orders look like: fences for the quantity and moments of each product's totals."""
+    """What normal orders look like: fences for the quantity, moments of each product's totals."""
 
     fences: Fences
-    moments: DataFrame
+    moments: Lookup
 
     @classmethod
     def fit(cls, fact: DataFrame) -> Baselines:
-        return cls(
-            *in_parallel(
-                fact.sparkSession,
-                lambda: Fences.fit(fact, "quantity"),
-                lambda: pin(group_moments(fact, "product_id", "total_amount")),
-            )
-        )
+        steps = partial(Fences.fit, fact, "quantity"), partial(amount_moments, fact)
+        return cls(*in_parallel(fact.sparkSession, *steps))
 
     def save(self, table: Table) -> None:
         """Store both statistics in one commit, for judging orders that arrive later."""
-        quartiles = table.spark.range(1, numPartitions=1).withColumns(self.fences.quartile_columns())
-        parts = {"quartiles": quartiles.drop("id"), "moments": self.moments}
-        rows = stack(rows.withColumn(PART, F.lit(part)) for part, rows in parts.items())
-        table.write(rows, parts=parts)
+        one_row = table.spark.range(1, numPartitions=1).drop("id")
+        rows = stack([one_row.withColumns(self.fences.quartile_columns()), self.moments.table])
+        table.replace(rows, split={"quartiles": F.isnull("product_id"), "moments": F.lit(True)})
 
     @classmethod
     def load(cls, table: Table) -> Baselines:
-        fences = Fences(*table.read_latest(["quartiles"]).select("q1", "q3").first())
-        return cls(fences, table.read_latest(["moments"]).select("product_id", "mean", "std"))
-
-    def flag(self, fact: DataFrame) -> DataFrame:
-        """Every row with ``quantity_outlier`` and ``amount_outlier``, judged on its own values."""
-        return with_zscore(fact, "product_id", "total_amount", self.moments).select(
-            *fact.columns,
-            self.fences.outside("quantity").alias("quantity_outlier"),
-            is_extreme().alias("amount_outlier"),
-        )
+        fences = Fences(*table.read("quartiles").select("q1", "q3").first())
+        return cls(fences, Lookup(table.read("moments").drop("q1", "q3"), "product_id"))
 
 
 class Dimensions:
     """The customer and product keys that orders may point at."""
 
     def __init__(self, customers: DataFrame, products: DataFrame):
-        self._keys = {
-            key: lookup_side(known_keys(dimension, key))
-            for key, dimension in zip(ORPHAN_ISSUES, (customers, products))
-        }
+        sizing = [
+            partial(Lookup, known_keys(dimension, key).withColumn(issue, F.lit(False)), key)
+            for (key, issue), dimension in zip(ORPHAN_ISSUES.items(), (customers, products))
+        ]
+        self._lookups = in_parallel(customers.sparkSession, *sizing)
 
     @classmethod
     def of(cls, shop: Shop) -> Dimensions:
         return cls(shop.source("raw_customers"), shop.source("raw_products"))
 
+    def flag(self, fact: DataFrame, *also: Lookup) -> DataFrame:
+        """Every row once, with ``missing_customer`` and ``missing_product``.
+
+        Lookups in ``also`` are joined along, and share the shuffle if their key needs one.
+        """
+        joined = enrich(fact, *self._lookups, *also).fillna(True, list(ORPHAN_ISSUES.values()))
+        return joined.select(*dict.fromkeys(fact.columns + joined.columns))
+
     def breaks(self, fact: DataFrame) -> DataFrame:
         """Each row once per ``issue``, that is per key that is null or unknown."""
-        return stack(
-            orphans(fact, self._keys[key], key).withColumn("issue", F.lit(issue))
-            for key, issue in ORPHAN_ISSUES.items()
-        )
+        issues = {issue: F.col(issue) for issue in ORPHAN_ISSUES.values()}
+        return tag_rows(self.flag(fact), "issue", issues).drop(*issues)
+
+
+def is_orphan() -> Column:
+    """Whether :meth:`Dimensions.flag` missed either key."""
+    return F.col("missing_customer") | F.col("missing_product")
+
+
+def amount_moments(fact: DataFrame) -> Lookup:
+    """Each product's ``mean`` and ``std``, stored so that all later steps judge by the same."""
+    return Lookup(pin(group_moments(fact, "product_id", "total_amount")), "product_id")
+
+
+def flag_amounts(with_moments: DataFrame) -> DataFrame:
+    """Add ``zscore`` and ``amount_outlier`` to rows joined with their :func:`amount_moments`."""
+    scored = with_moments.withColumn("zscore", zscore("total_amount"))
+    return scored.withColumn("amount_outlier", is_extreme())
+
 
-    def flag(self, fact: DataFrame) -> DataFrame:
-        """Every row once, with ``missing_customer`` and ``missing_product``."""
-        for key, issue in ORPHAN_ISSUES.items():
-            fact = flag_orphans(fact, self._keys[key], key, issue)
-        return fact
+def judge(
+    fact: DataFrame, baselines: Baselines, dimensions: Dimensions, *also: Lookup
+) -> DataFrame:
+    """Every row once, with its ``zscore`` and all :data:`FLAGS`, in one pass over the fact."""
+    flagged = flag_amounts(dimensions.flag(fact, baselines.moments, *also))
+    return flagged.withColumn("quantity_outlier", baselines.fences.outside("quantity"))
 
 
 def find_issues(fact: DataFrame, baselines: Baselines, dimensions: Dimensions) -> DataFrame:
-    """One row per fact row and finding, with the fact's columns and a suggested fix.
-
-    Each check scans only the columns it needs, so together they read the fact about once.
-    """
-    amounts = zscore_outliers(fact, "product_id", "total_amount", baselines.moments)
-    quantities = iqr_outliers(fact, "quantity", baselines.fences)
-    checks = {
-        "iqr_quantity": quantities.withColumn("observed", F.col("quantity").cast("double")),
-        "zscore_amount": amounts.withColumn("observed", F.col("total_amount").cast("double")),
-        "fk_breaks": dimensions.breaks(fact),
+    """One row per fact row and finding, with the fact's columns and a suggested fix."""
+    flags = {kind: F.col(flag) for kind, flag in FLAGS.items()}
+    kind = F.col("kind")
+    orphan = kind.isin(*ORPHAN_ISSUES.values())
+    check = F.when(orphan, "fk_breaks").otherwise(kind)
+    observed = {
+        "iqr_quantity": F.col("quantity").cast("double"),
+        "zscore_amount": F.col("total_amount").cast("double"),
     }
-    return stack(
-        rows.withColumns({"check_name": F.lit(name), "suggestion": F.lit(SUGGESTIONS[name])})
-        for name, rows in checks.items()
-    ).select("check_name", "issue", *fact.columns, "observed", "zscore", "suggestion")
+    return tag_rows(judge(fact, baselines, dimensions), "kind", flags).select(
+        check.alias("check_name"),
+        F.when(orphan, kind).alias("issue"),
+        *fact.columns,
+        choose(kind, observed).alias("observed"),
+        F.when(kind == "zscore_amount", F.col("zscore")).alias("zscore"),
+        choose(check, SUGGESTIONS).alias("suggestion"),
+    )

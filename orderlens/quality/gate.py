@@ -1,4 +1,4 @@
-"""The quality pass: store every finding, report it, and only then decide whether the run goes on."""
+"""The quality pass: store every finding, report it, and only then decide if the run goes on."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ordering import top_per_group
 from orderlens.quality.findings import SUGGESTIONS, Baselines, Dimensions, find_issues
-from orderlens.sources.scratch import pin
 from orderlens.sources.schemas import ddl
+from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ class QualityPass:
     def run(self, fact: DataFrame, dimensions: Dimensions, gate: Gate) -> None:
         """Replace the stored findings, log a summary and apply the gate."""
         findings = find_issues(fact, Baselines.fit(fact), dimensions)
-        self._table.write(findings.select(*FINDING_COLUMNS))
+        self._table.replace(findings.select(*FINDING_COLUMNS))
         self._counts = None
         counts = self.counts()
         if gate.outcome(counts) == "passed":
@@ -90,7 +90,7 @@ class QualityPass:
         self.run(fact, Dimensions(*dimensions), gate)
 
     def findings(self) -> DataFrame:
-        return self._table.read_latest()
+        return self._table.read()
 
     def counts(self) -> dict[str, int]:
         """The number of stored findings of each check."""

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.rows import stack
-from orderlens.quality.findings import Dimensions
-from orderlens.sources.tables import PART
+from orderlens.quality.findings import Dimensions, is_orphan
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -27,21 +26,21 @@ class Quarantine:
 
     def admit(self, orders: DataFrame, dimensions: Dimensions, label: str) -> None:
         """Check the held orders again, and a batch of new ones, against the current dimensions."""
-        orphan = F.col("missing_customer") | F.col("missing_product")
-        since = F.col("quarantined_in")
+        was_held = F.isnotnull("quarantined_in")
         judged = dimensions.flag(stack([self.held(), orders])).select(
             *orders.columns,
-            F.coalesce(since, F.when(orphan, label)).alias("quarantined_in"),
-            F.when(since.isNotNull() & ~orphan, label).alias("released_in"),
-            F.when(orphan, "held").otherwise("accepted").alias(PART),
+            F.coalesce("quarantined_in", F.when(is_orphan(), label)).alias("quarantined_in"),
+            F.when(was_held & ~is_orphan(), label).alias("released_in"),
         )
-        self._table.write(judged, label, parts=("held", "accepted"))
+        parts = {"held": was_held & F.isnull("released_in"), "accepted": F.lit(True)}
+        self._table.append(judged, label, split=parts, replacing=["held"])
 
     def held(self) -> DataFrame:
-        return self._table.read_latest(["held"])
+        return self._table.read("held")
 
     def accepted(self) -> DataFrame:
-        return self._table.read_all(["accepted"])
+        return self._table.read("accepted")
 
-    def released(self) -> DataFrame:
-        return self.accepted().where(F.col("released_in").isNotNull())
+    def ever_held(self) -> DataFrame:
+        """The orders still held and those that were released."""
+        return self._table.read().where(F.isnotnull("quarantined_in"))

@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import MONEY, cents, line_total
-from orderlens.operators.joins import known_keys, lookup
+from orderlens.operators.joins import Lookup, enrich, known_keys, lookup
 from orderlens.operators.ordering import rank_descending
-from orderlens.operators.outliers import Fences, group_moments, is_extreme, with_zscore
+from orderlens.operators.outliers import Fences, is_extreme, with_zscore
 from orderlens.operators.quantiles import group_quantiles, value_counts
 from orderlens.operators.rows import keep
-from orderlens.quality.findings import Baselines, Dimensions
+from orderlens.quality.findings import (
+    Baselines,
+    Dimensions,
+    amount_moments,
+    flag_amounts,
+    is_orphan,
+    judge,
+)
 from orderlens.sources.scratch import pin
 
 HELD_ROUTES = ("quarantine", "review")
@@ -34,13 +41,11 @@ def recompute_totals(fact: DataFrame) -> DataFrame:
 
 def median_totals(fact: DataFrame) -> DataFrame:
     """``repaired_amount`` is the median of the product's normal totals where it is an outlier."""
-    moments = pin(group_moments(fact, "product_id", "total_amount"))
-    scored = with_zscore(fact, "product_id", "total_amount", moments)
-    flagged = scored.withColumn("amount_outlier", is_extreme())
+    moments = amount_moments(fact)
     outlier = F.col("amount_outlier")
     original = F.col("total_amount").cast("double")
     repaired = F.when(outlier, F.col("median_cents") / 100).otherwise(original)
-    return lookup(flagged, _normal_medians(flagged), "product_id").select(
+    return flag_amounts(enrich(fact, moments, _normal_medians(fact, moments))).select(
         *fact.columns, repaired.alias("repaired_amount"), outlier.alias("imputed")
     )
 
@@ -66,11 +71,11 @@ def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions)
     without an amount; an outlying total is 'recomputed' from quantity and price, or replaced by the
     product's 'median' if one of them is missing; all else is 'clean'.
     """
-    flagged = baselines.flag(fact)
-    in_need = known_keys(keep(flagged, F.col("amount_outlier") & ~_can_recompute()), "product_id")
-    medians = _normal_medians(baselines.flag(lookup(fact, in_need, "product_id", "left_semi")))
+    scored = flag_amounts(baselines.moments.join(fact))
+    in_need = known_keys(keep(scored, F.col("amount_outlier") & ~_can_recompute()), "product_id")
+    medians = _normal_medians(lookup(fact, in_need, "product_id", "left_semi"), baselines.moments)
     route = (
-        F.when(F.col("missing_customer") | F.col("missing_product"), "quarantine")
+        F.when(is_orphan(), "quarantine")
         .when(F.col("quantity_outlier"), "review")
         .when(F.col("amount_outlier") & _can_recompute(), "recomputed")
         .when(F.col("amount_outlier"), "median")
@@ -83,7 +88,7 @@ def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions)
         .when(chosen == "median", (F.col("median_cents").cast("decimal(18,0)") / 100).cast(MONEY))
     )
     return (
-        dimensions.flag(lookup(flagged, medians, "product_id"))
+        judge(fact, baselines, dimensions, medians)
         .withColumn("route", route)
         .select(
             *fact.columns,
@@ -98,8 +103,8 @@ def _can_recompute() -> Column:
     return F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
 
 
-def _normal_medians(flagged: DataFrame) -> DataFrame:
+def _normal_medians(fact: DataFrame, moments: Lookup) -> Lookup:
     """Each product's ``median_cents`` over the totals that are not outliers."""
     normal = F.when(~F.col("amount_outlier"), cents("total_amount"))
-    counts = value_counts(flagged, "product_id", normal)
-    return group_quantiles(counts, "product_id", {"median_cents": 0.5})
+    counts = value_counts(flag_amounts(moments.join(fact)), "product_id", normal)
+    return Lookup(group_quantiles(counts, "product_id", {"median_cents": 0.5}), "product_id")

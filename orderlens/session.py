@@ -43,13 +43,14 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
     before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    changed = {name: old for name, old in before.items() if old != settings[name]}
+    for name in changed:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        for name, old in changed.items():
+            if old is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, old)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.folders import Folder
 
@@ -27,14 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
-
-
-def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Create a scratch folder that is removed when the application ends."""
-    return Folder.temporary(spark, scratch_path(spark, purpose))
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new folder inside the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
+    return Folder.temporary(spark, path).path
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -46,23 +42,8 @@ def pin(rows: DataFrame) -> DataFrame:
     if rows in _pinned:
         return rows
     spark = rows.sparkSession
-    path = temporary_folder(spark, "pinned").path
+    path = temporary_folder(spark, "pinned")
     rows.write.mode("append").parquet(path)
     scan = spark.read.schema(rows.schema).parquet(path)
     _pinned.add(scan)
     return scan
-
-
-def pin_by_date(rows: DataFrame, day: Column) -> dict[str, DataFrame]:
-    """Cut ``rows`` into one pinned table per value of a non-null date, in a single pass.
-
-    The result is keyed by ISO date, oldest first. Filtering instead would scan once per date.
-    """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark, "batches")
-    rows.withColumn("batch", day).write.partitionBy("batch").mode("append").parquet(folder.path)
-    return {
-        name.removeprefix("batch="): spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
-        for name in folder.names()
-        if name.startswith("batch=")
-    }

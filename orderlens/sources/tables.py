@@ -9,17 +9,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.session import temporary_settings
 from orderlens.sources.folders import Folder
 
 _LOG = "_commits"
 _WHOLE = ""
+# With a file open for every part, a task needn't sort its rows before it writes them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# The lowest and highest value of some column that grows from write to write, such as a load time.
+Span = Sequence[int | str]
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,10 @@ class _Commit:
     schema: dict
     folders: dict[str, str]
     replaces: list[str]
-    tags: list[str]
+    span: Span | None
+
+    def overlaps(self, span: Span | None) -> bool:
+        return not (span and self.span) or (self.span[0] <= span[1] and span[0] <= self.span[1])
 
 
 class Table:
@@ -60,17 +69,17 @@ class Table:
         label: str | None = None,
         split: Mapping[str, Column] | None = None,
         replacing: Collection[str] = (),
-        tags: Collection = (),
+        span: Span | None = None,
     ) -> None:
         """Add rows, dropping the earlier contents of the parts in ``replacing``.
 
-        ``tags`` say what the write covers, such as its days, so that :meth:`read` can skip it.
+        ``span`` says what the write covers, so that :meth:`read` can skip it.
         """
-        if label is not None and label in self.labels():
+        if label in self.labels():
             return
         record, attempt = _record_name(len(self._commits())), uuid.uuid4().hex
         folders = self._write(rows, attempt, split)
-        commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], [*map(str, tags)])
+        commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], span)
         self._folder.make_folder(_LOG)
         self._folder.write_text(f"{attempt}/_pending", json.dumps(asdict(commit)))
         self._folder.rename(f"{attempt}/_pending", record)
@@ -81,9 +90,9 @@ class Table:
         """Make ``rows`` the table's whole contents. They may be computed from the table itself."""
         self.append(rows, label, split, replacing=[_WHOLE])
 
-    def read(self, part: str | None = None, tags: Collection | None = None) -> DataFrame:
-        """The current rows: all, or those of one part, or those written with any of ``tags``."""
-        return self._scan(self.paths(part, tags))
+    def read(self, part: str | None = None, span: Span | None = None) -> DataFrame:
+        """The current rows: all, or those of one part, or of the writes that overlap ``span``."""
+        return self._scan(self.paths(part, span))
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -98,14 +107,13 @@ class Table:
         """The labels of the committed writes, oldest first."""
         return [commit.label for commit in self._commits() if commit.label is not None]
 
-    def paths(self, part: str | None = None, tags: Collection | None = None) -> list[str]:
+    def paths(self, part: str | None = None, span: Span | None = None) -> list[str]:
         """The folders behind :meth:`read`, newest first."""
-        wanted = None if tags is None else set(map(str, tags))
         found, replaced = [], set()
         for commit in reversed(self._commits()):
             if _WHOLE in replaced:
                 break
-            if wanted is None or wanted.intersection(commit.tags):
+            if commit.overlaps(span):
                 found += [
                     self._path(folder)
                     for name, folder in commit.folders.items()
@@ -134,7 +142,8 @@ class Table:
         choices = [F.when(condition, name) for name, condition in split.items()]
         part = F.coalesce(*choices, F.raise_error(f"a row belongs to none of {list(split)}"))
         writer = rows.withColumn("part", part).write.partitionBy("part")
-        writer.save(self._path(attempt), self._format)
+        with temporary_settings(rows.sparkSession, _OPEN_FILES):
+            writer.save(self._path(attempt), self._format)
         folders = {name: f"{attempt}/part={name}" for name in split}
         for folder in folders.values():
             self._folder.make_folder(folder)

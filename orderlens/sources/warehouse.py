@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.sources.folders import Folder
-from orderlens.sources.scratch import scratch_path
+from orderlens.sources.scratch import temporary_folder
 from orderlens.sources.tables import Table
 
 
 class Warehouse:
     """An output folder with one subfolder per namespace. Names read ``namespace.table``.
 
-    Without a ``root`` it gets a new folder in the shared scratch space.
+    Without a ``root`` it gets a scratch folder that lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or scratch_path(spark, "warehouse")
+        self.root = root or temporary_folder(spark, "warehouse")
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -42,9 +42,7 @@ class Warehouse:
         self.publish(name, rows.schema, *table.paths())
         return table.read()
 
-    def replace_tables(
-        self, namespace: str, rows: DataFrame, split: Mapping[str, Column]
-    ) -> Table:
+    def replace_tables(self, namespace: str, rows: DataFrame, split: Mapping[str, Column]) -> Table:
         """Refresh several tables in one pass; each row goes to the first whose condition it meets.
 
         The tables are committed together, as parts of the one returned, so they add up to ``rows``.

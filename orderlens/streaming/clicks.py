@@ -5,27 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.models.clicks import MAX_CLICK_DELAY, SESSION_GAP, is_type, on_time, typed_clicks
-from orderlens.operators.merging import append_unseen
+from orderlens.operators.merging import RunningTotals, unseen_rows
 from orderlens.sources.schemas import SOURCES, ddl
 from orderlens.streaming.event_time import event_time, interval
 from orderlens.streaming.job import DISK_STATE, MicroBatchJob, StreamJob
 
 
-def _load_week(time: str) -> Column:
-    """Copies of a click carry the same bus time, so only that week has to be searched for them.
+class ClickLanding(MicroBatchJob):
+    """Lands each click once in a typed table, and keeps unreadable payloads aside.
 
-    This finds a copy however late it comes, which deduplication within a watermark would not.
+    Copies of a click carry the same bus time, so only the batch's own stretch of that time has to
+    be searched for them.
     """
-    return F.floor(F.unix_date(F.to_date(time)) / 7)
-
-
-class ClickLanding(MicroBatchJob):
-    """Lands each click once in a typed table, and keeps unreadable payloads aside."""
 
     name = "click_landing"
     sources = ("raw_clicks",)
@@ -33,20 +29,18 @@ class ClickLanding(MicroBatchJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self._clicks = self.outputs.table("clicks")
-        self._unreadable = self.outputs.table("unreadable_payloads")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = append_unseen(
-            self._clicks, typed_clicks(batch), label, ["click_id"], _load_week("load_date")
-        )
-        payload = F.col("unreadable_payload").alias("payload")
-        self._unreadable.write(new.where("NOT payload_ok").select("click_id", payload), label)
+        new, span = unseen_rows(batch, self._clicks, ["click_id"], "loaded_at")
+        parts = {"readable": F.col("payload_ok"), "unreadable": F.lit(True)}
+        self._clicks.append(typed_clicks(new), label, parts, span=span)
 
     def clicks(self) -> DataFrame:
-        return self._clicks.read_all().drop("unreadable_payload")
+        return self._clicks.read().drop("unreadable_payload", "loaded_at")
 
     def unreadable_payloads(self) -> DataFrame:
-        return self._unreadable.read_all()
+        payload = F.col("unreadable_payload").alias("payload")
+        return self._clicks.read("unreadable").select("click_id", payload)
 
 
 class ClickLateness(MicroBatchJob):
@@ -57,32 +51,33 @@ class ClickLateness(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._counted = self.outputs.table("counted_clicks")
-        self._hours = self.outputs.table("hourly_counts")
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        at = F.col("event_ts")
-        delay, punctual = F.col("loaded_at") - at, on_time("event_ts", MAX_CLICK_DELAY)
-        counters = {
+        delay = F.col("loaded_at") - F.col("event_ts")
+        punctual = on_time("event_ts", MAX_CLICK_DELAY)
+        self._counters = {
             "on_time_clicks": punctual,
             "late_clicks": delay > F.lit(MAX_CLICK_DELAY),
             "ahead_clicks": delay < F.lit(timedelta(0)),
-            "checkouts": punctual & is_type("checkout"),
+            "checkouts": punctual & F.col("is_checkout"),
         }
-        hour = F.to_date(at).cast("timestamp_ntz") + F.hour(at) * F.lit(timedelta(hours=1))
+        keys, counts = {"event_hour": "timestamp_ntz"}, dict.fromkeys(self._counters, "bigint")
+        self._hours = RunningTotals(self.outputs, "hourly_counts", keys, counts)
+        self._counted = self.outputs.table("counted_clicks")
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        at = F.col("event_ts")
         clicks = batch.where(at.isNotNull()).select(
-            "click_id",
-            _load_week("loaded_at").alias("load_week"),
-            hour.alias("event_hour"),
-            *[applies.alias(name) for name, applies in counters.items()],
+            "click_id", at, "loaded_at", is_type("checkout").alias("is_checkout")
         )
-        new = append_unseen(self._counted, clicks, label, ["click_id"], F.col("load_week"))
-        added = new.groupBy("event_hour").agg(*[F.count_if(name).alias(name) for name in counters])
-        both = self._hours.read_latest(like=added).union(added)
-        self._hours.write(both.groupBy("event_hour").agg(*[F.sum(n).alias(n) for n in counters]), label)
+        new, span = unseen_rows(clicks, self._counted, ["click_id"], "loaded_at")
+        self._counted.append(new, label, span=span)
+        # Counting what was stored gives a repeated batch the same counts as its first attempt.
+        hour = F.to_date(at).cast("timestamp_ntz") + F.hour(at) * F.lit(timedelta(hours=1))
+        counts = [F.count_if(applies).alias(name) for name, applies in self._counters.items()]
+        added = self._counted.read_batch(label).groupBy(hour.alias("event_hour")).agg(*counts)
+        self._hours.add(added, label)
 
     def hourly_counts(self) -> DataFrame:
-        return self._hours.read_latest()
+        return self._hours.read()
 
 
 class ClickSessions(StreamJob):

@@ -14,13 +14,18 @@ from orderlens.models.constraints import (
     TOTAL_MATCHES,
     TOTAL_NON_NEGATIVE,
 )
-from orderlens.models.daily_sales import RunningDailySales
-from orderlens.models.order_files import LINE_KEY, landed_orders, rejected_lines, require_sound_keys
+from orderlens.models.daily_sales import daily_sales, running_daily_sales
+from orderlens.models.order_files import (
+    LINE_KEY,
+    ORDER_COLUMNS,
+    REJECT_COLUMNS,
+    read_lines,
+    require_sound_keys,
+)
 from orderlens.models.views import STG_ORDERS
-from orderlens.operators.merging import append_unseen, key_range
-from orderlens.operators.rows import any_of, keep
+from orderlens.operators.merging import unseen_rows
+from orderlens.operators.rows import any_of
 from orderlens.quality.findings import Baselines, Dimensions, find_issues
-from orderlens.session import in_parallel
 from orderlens.streaming.job import MicroBatchJob
 
 ROW_RULES = (QUANTITY_POSITIVE, PRICE_NON_NEGATIVE, TOTAL_NON_NEGATIVE, TOTAL_MATCHES)
@@ -35,61 +40,50 @@ class OrderFileLanding(MicroBatchJob):
 
     name = "order_file_landing"
     sources = ("order_export_lines",)
-    _FILES_PER_PART = 64
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, strict: bool = False):
         super().__init__(spark, out_dir)
         self._strict = strict
-        self._orders = self.outputs.table("orders")
-        self._rejects = self.outputs.table("rejected_lines")
+        self._lines = self.outputs.table("lines")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self._strict:
             require_sound_keys(batch)
-        part = key_range("file_id", self._FILES_PER_PART)
-        in_parallel(
-            self.spark,
-            lambda: append_unseen(self._orders, landed_orders(batch), label, LINE_KEY, part),
-            lambda: append_unseen(self._rejects, rejected_lines(batch), label, LINE_KEY, part),
-        )
+        new, span = unseen_rows(batch, self._lines, LINE_KEY, "file_id")
+        parts = {"orders": F.isnull("reason"), "rejected": F.lit(True)}
+        self._lines.append(read_lines(new), label, parts, span=span)
 
     def orders(self) -> DataFrame:
-        return self._orders.read_all()
+        return self._lines.read("orders").select(*ORDER_COLUMNS)
 
     def rejected_lines(self) -> DataFrame:
-        return self._rejects.read_all()
+        return self._lines.read("rejected").select(*REJECT_COLUMNS)
 
 
 class OrderChecks(MicroBatchJob):
-    """Stages each order and appends it to the valid table or, with its broken rules, the rejects."""
+    """Stages each order and appends it to the valid ones or, with its broken rules, the rejects."""
 
     name = "order_checks"
     sources = ("raw_orders",)
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._valid = self.outputs.table("valid")
-        self._rejected = self.outputs.table("rejected")
+        self._orders = self.outputs.table("orders")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         rules = {
-            "not_null": any_of(F.col(name).isNull() for name in (ORDERS.key, *ORDERS.required)),
+            "not_null": any_of(map(F.isnull, (ORDERS.key, *ORDERS.required))),
             **{rule.name: rule.broken() for rule in ROW_RULES},
         }
         names = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
-        orders, breaks_any = STG_ORDERS(batch), any_of(rules.values())
-        rejected = keep(orders, breaks_any).withColumn("broken_rules", names)
-        in_parallel(
-            self.spark,
-            lambda: self._valid.write(keep(orders, ~breaks_any), label),
-            lambda: self._rejected.write(rejected, label),
-        )
+        parts = {"valid": F.col("broken_rules") == "", "rejected": F.lit(True)}
+        self._orders.append(STG_ORDERS(batch).withColumn("broken_rules", names), label, parts)
 
     def valid(self) -> DataFrame:
-        return self._valid.read_all()
+        return self._orders.read("valid").drop("broken_rules")
 
     def rejected(self) -> DataFrame:
-        return self._rejected.read_all()
+        return self._orders.read("rejected")
 
 
 class LiveDailySales(MicroBatchJob):
@@ -101,10 +95,10 @@ class LiveDailySales(MicroBatchJob):
     def __init__(self, spark: SparkSession, calendar: DataFrame, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self._calendar = calendar
-        self.mart = RunningDailySales(self.outputs.table("mart"))
+        self.mart = running_daily_sales(self.outputs, "mart")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.mart.add(STG_ORDERS(batch), self._calendar, label)
+        self.mart.add(daily_sales(STG_ORDERS(batch), self._calendar), label)
 
 
 class QualityScreen(MicroBatchJob):
@@ -134,9 +128,9 @@ class QualityScreen(MicroBatchJob):
         self._baselines = self._baselines or Baselines.load(self._statistics)
         findings = find_issues(STG_ORDERS(batch, "change_no"), self._baselines, self._dimensions())
         issue = F.coalesce("issue", "check_name").alias("issue")
-        self._findings.write(
+        self._findings.append(
             findings.select("change_no", "order_id", "product_id", issue, "zscore"), label
         )
 
     def findings(self) -> DataFrame:
-        return self._findings.read_all()
+        return self._findings.read()

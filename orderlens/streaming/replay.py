@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment
-from orderlens.session import in_parallel, temporary_folder
+from orderlens.session import in_parallel
+from orderlens.sources.scratch import temporary_folder
 from orderlens.streaming.job import StreamJob, read_landing
 
 DELIVERIES = 3

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models.tickets import TICKET_KEY, VERSION_ORDER, live_tickets
-from orderlens.operators.merging import upsert
+from orderlens.operators.merging import KeyedTable
 from orderlens.sources.schemas import SOURCES, ddl
 from orderlens.streaming.job import MicroBatchJob
 
@@ -18,10 +18,11 @@ class TicketSync(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._tickets = self.outputs.table("tickets", ddl(SOURCES["raw_tickets"]))
+        stored = self.outputs.table("tickets", ddl(SOURCES["raw_tickets"]))
+        self._tickets = KeyedTable(stored, TICKET_KEY, VERSION_ORDER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        upsert(self._tickets, batch, label, TICKET_KEY, VERSION_ORDER)
+        self._tickets.merge(batch, label)
 
     def tickets(self) -> DataFrame:
-        return live_tickets(self._tickets.read_latest())
+        return live_tickets(self._tickets.read())
