@@ -1,15 +1,24 @@
-"""Unpacking records that arrive as text: CSV lines and JSON payloads."""
+"""Unpacking records that arrive as text: CSV lines and JSON payloads.
+
+Most records have no quoting, escapes or nesting. They are cut up with plain string functions, and
+only the others go through the full grammar.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear on lines of any length.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+
+# An object of unescaped strings and unsigned integers, without white space.
+_PLAIN_MEMBER = r'"\w++":(?:"[^"\\\x00-\x1f]*+"|0|[1-9]\d{0,17}+)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,26 +27,55 @@ _STRICT_JSON = {
 _END_MARK = uuid.uuid4().hex
 
 
-def csv_fields(line: Column, width: int) -> Column:
-    """The fields of a CSV record, still quoted; null unless it is valid and has ``width`` fields.
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV record without their quoting; null if the quoting is invalid.
 
     ``from_csv`` is no use for validation, since it silently repairs broken quoting.
     """
-    record = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z"
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(
-        line.rlike(record), F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+    plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(plain, F.split(line, ",")).when(
+        line.rlike(_CSV_RECORD), F.transform(quoted, _unquoted)
     )
 
 
-def csv_value(field: Column) -> Column:
-    """The text of one valid CSV field without its quoting; null if empty."""
+def unpack_json(rows: DataFrame, column: str, members: Mapping[str, str], valid: str) -> DataFrame:
+    """Add ``valid``, which is true if ``column`` is one JSON object, and a column per member.
+
+    ``members`` gives each name's type, 'string' or 'bigint'. A member of another type is null.
+    """
+    text, plain, parsed = F.col(column), F.col("_plain"), F.col("_parsed")
+
+    def value(name: str, kind: str) -> Column:
+        is_kind = F.schema_of_variant(parsed[name]) == kind.upper()
+        return F.when(plain, _plain_member(text, name, kind)).when(is_kind, parsed[name].cast(kind))
+
+    return (
+        rows.withColumn("_plain", text.isNotNull() & text.rlike(_PLAIN_OBJECT))
+        .withColumn("_parsed", F.when(~plain, _sole_object(text, members)))
+        .select(
+            *rows.columns,
+            (plain | parsed.isNotNull()).alias(valid),
+            *[value(name, kind).alias(name) for name, kind in members.items()],
+        )
+    )
+
+
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _plain_member(text: Column, name: str, kind: str) -> Column:
+    if kind == "bigint":
+        return F.get(F.regexp_extract_all(text, F.lit(rf'"{name}":(\d++)')), 0).cast(kind)
+    opening = f'"{name}":"'
+    rest = F.substring_index(text, opening, -1)
+    return F.when(text.contains(opening), F.substring_index(rest, '"', 1))
 
 
-def json_members(text: Column, names: Sequence[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; null unless it is one object.
+def _sole_object(text: Column, names: Iterable[str]) -> Column:
+    """The named members as a struct of variants; null unless the text is exactly one object.
 
     Spark's JSON readers stop at the end of the first value and ignore what follows it. So the text
     is parsed as the first item of a list, and counts only if the very next item is our end mark.
@@ -46,13 +84,8 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"end_{_END_MARK}":true}}]}}'))
     schema = f"items array<struct<{members}, end_{_END_MARK} boolean>>, corrupt string"
 
-    def sole_object(parsed: Column) -> Column:
+    def first_item(parsed: Column) -> Column:
         whole = parsed["corrupt"].isNull() & F.get(parsed["items"], 1)[f"end_{_END_MARK}"]
         return F.when(whole, F.get(parsed["items"], 0))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), sole_object)[0]
-
-
-def member_as(member: Column, kind: str) -> Column:
-    """A member of :func:`json_members` if it is a 'string' or 'bigint' as asked; else null."""
-    return F.when(F.schema_of_variant(member) == kind.upper(), member.cast(kind))
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), first_item)[0]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.learning.effects import GroupEffects
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import Lookup
 from orderlens.quality.findings import Dimensions
 from orderlens.sources.scratch import pin
 
@@ -39,7 +39,7 @@ def score_orders(orders: DataFrame, dimensions: Dimensions, list_prices: DataFra
 
     ``list_prices`` has one ``list_price`` per ``product_id``. A missing value gives no signal.
     """
-    signals = pin(_signals(orders, dimensions, list_prices))
+    signals = _signals(orders, dimensions, list_prices)
     centre, covariance = _fit_normal(signals)
     departures = [F.col(name) - float(mean) for name, mean in zip(SIGNALS, centre)]
     whitened = [
@@ -63,14 +63,14 @@ def score_orders(orders: DataFrame, dimensions: Dimensions, list_prices: DataFra
 
 def _signals(orders: DataFrame, dimensions: Dimensions, list_prices: DataFrame) -> DataFrame:
     quantity, price = F.col("quantity").cast("double"), F.col("unit_price").cast("double")
-    scaled = orders.withColumns({"log_quantity": _log(quantity), "log_price": _log(price)})
+    scaled = pin(orders).withColumns({"log_quantity": _log(quantity), "log_price": _log(price)})
     targets, keys = ("log_quantity", "log_price"), ("product_id", "customer_id")
     # A product has one going price, so a single order of it says a lot; hardly shrink.
-    effects = GroupEffects.fit(pin(scaled.select(*keys, *targets)), targets, keys, prior_rows=1.0)
-    rows = dimensions.flag(lookup(effects.predict(scaled), list_prices, "product_id"))
+    effects = GroupEffects.fit(scaled, targets, keys, prior_rows=1.0)
+    rows = dimensions.flag(scaled, *effects.offsets.values(), Lookup(list_prices, "product_id"))
     values = (
-        F.col("log_quantity") - F.col("expected_log_quantity"),
-        F.col("log_price") - F.col("expected_log_price"),
+        F.col("log_quantity") - effects.expected("log_quantity"),
+        F.col("log_price") - effects.expected("log_price"),
         F.col("log_price") - _log(F.col("list_price")),
         _log(F.col("total_amount")) - _log(quantity * price),
         F.col("missing_customer").cast("double"),
@@ -91,10 +91,8 @@ def _fit_normal(signals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The signals' mean vector and covariance matrix, from one aggregate."""
     limit = F.lit(_LARGEST_FITTED)
     clipped = signals.select(*[F.least(F.greatest(n, -limit), limit).alias(n) for n in SIGNALS])
-    pairs = combinations_with_replacement(SIGNALS, 2)
-    means, upper_half = clipped.agg(
-        F.array(*[F.avg(name) for name in SIGNALS]), F.array(*[F.covar_pop(*pair) for pair in pairs])
-    ).first()
+    pairs = [F.covar_pop(*pair) for pair in combinations_with_replacement(SIGNALS, 2)]
+    means, upper_half = clipped.agg(F.array(*map(F.avg, SIGNALS)), F.array(*pairs)).first()
     covariance = np.zeros((len(SIGNALS), len(SIGNALS)))
     covariance[np.triu_indices(len(SIGNALS))] = [value or 0.0 for value in upper_half]
     covariance += np.triu(covariance, 1).T + np.eye(len(SIGNALS)) * _SMALLEST_SPREAD**2

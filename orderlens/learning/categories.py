@@ -15,7 +15,7 @@ from orderlens.sources.scratch import pin
 
 # A clue seen on this many products is trusted about as much as the categories' overall shares.
 _PRIOR_PRODUCTS = 2.0
-# Every product has this clue. It stands for the commonest categories, which win if nothing else does.
+# Every product has this clue. It stands for the commonest categories, which win by default.
 _NO_CLUE = ""
 
 

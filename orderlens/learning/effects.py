@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import Lookup, enrich
 from orderlens.sources.scratch import pin
 
 
@@ -20,7 +20,7 @@ class GroupEffects:
     """
 
     means: Mapping[str, float | None]
-    offsets: Mapping[str, DataFrame]
+    offsets: Mapping[str, Lookup]
 
     @classmethod
     def fit(
@@ -39,19 +39,15 @@ class GroupEffects:
                 for name in targets
             ]
             offsets = model.predict(rows.where(F.col(key).isNotNull())).groupBy(key).agg(*shrunken)
-            model = cls(model.means, {**model.offsets, key: pin(offsets)})
+            model = cls(model.means, {**model.offsets, key: Lookup(pin(offsets), key)})
         return model
 
+    def expected(self, target: str) -> Column:
+        """The prediction, on rows joined with the ``offsets``. An unseen key adds nothing."""
+        by_key = (F.coalesce(f"{target}_by_{key}", F.lit(0.0)) for key in self.offsets)
+        return sum(by_key, start=F.lit(self.means[target]).cast("double"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``expected_<target>``: null only if nothing was learned; unseen keys add nothing."""
-        joined = rows
-        for key, offsets in self.offsets.items():
-            joined = lookup(joined, offsets, key)
-        expected = [
-            sum(
-                (F.coalesce(f"{name}_by_{key}", F.lit(0.0)) for key in self.offsets),
-                start=F.lit(mean).cast("double"),
-            ).alias(f"expected_{name}")
-            for name, mean in self.means.items()
-        ]
-        return joined.select(*rows.columns, *expected)
+        """Add ``expected_<target>``, which is null only if there was nothing to learn from."""
+        expected = [self.expected(name).alias(f"expected_{name}") for name in self.means]
+        return enrich(rows, *self.offsets.values()).select(*rows.columns, *expected)

@@ -1,4 +1,4 @@
-"""The expected quantity of an order: cheap goods sell in larger numbers, and some people buy more."""
+"""The expected quantity of an order: cheap goods sell in numbers, and some people buy more."""
 
 from __future__ import annotations
 

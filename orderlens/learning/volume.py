@@ -57,7 +57,7 @@ def _extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
 
 
 def _median_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Theil's line: the median slope from each point of the first half to its twin in the second."""
+    """Theil's line: the median slope from each point of one half to its twin in the other."""
     half = len(x) // 2
     slope = np.median((y[-half:] - y[:half]) / (x[-half:] - x[:half]))
     return slope, np.median(y - slope * x)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.records import json_members, member_as
+from orderlens.functions.records import unpack_json
 from orderlens.functions.times import slot_of
 from orderlens.operators.joins import lookup
 from orderlens.operators.rows import any_of, stack
@@ -23,8 +23,7 @@ _SESSION = ("visitor_id", "session_start")
 
 def typed_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks with their payload unpacked. One that can't be is kept as ``unreadable_payload``."""
-    members = F.col("members")
-    return clicks.withColumn("members", json_members(F.col("payload"), PAYLOAD_MEMBERS)).select(
+    return unpack_json(clicks, "payload", PAYLOAD_MEMBERS, "payload_ok").select(
         "click_id",
         "visitor_id",
         "customer_id",
@@ -32,9 +31,9 @@ def typed_clicks(clicks: DataFrame) -> DataFrame:
         F.lower("click_type").alias("click_type"),
         "event_ts",
         F.to_date("loaded_at").alias("load_date"),
-        members.isNotNull().alias("payload_ok"),
-        *[member_as(members[name], kind).alias(name) for name, kind in PAYLOAD_MEMBERS.items()],
-        F.when(members.isNull(), F.col("payload")).alias("unreadable_payload"),
+        "payload_ok",
+        *PAYLOAD_MEMBERS,
+        F.when(~F.col("payload_ok"), F.col("payload")).alias("unreadable_payload"),
         "loaded_at",
     )
 

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import MONEY, QUANTITY, sales
 from orderlens.operators.joins import Lookup, known_keys
-from orderlens.operators.merging import RunningTotals
 from orderlens.operators.totals import totals_by
-from orderlens.sources.warehouse import Warehouse
 
 KEYS = {"date_id": "bigint", "calendar_date": "date"}
 MEASURES = {"total_qty": QUANTITY, "total_sales": MONEY, "order_count": "bigint"}
@@ -47,11 +45,6 @@ def on_calendar(totals: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
     return dated.groupBy(*by, *KEYS).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def running_daily_sales(warehouse: Warehouse, name: str) -> RunningTotals:
-    """A stored mart that takes the :func:`daily_sales` of one batch of orders after another."""
-    return RunningTotals(warehouse, name, KEYS, MEASURES)
-
-
 def backfill(
     mart: DataFrame, orders: DataFrame, calendar: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import tolerant_integer
-from orderlens.functions.records import csv_fields, csv_value
+from orderlens.functions.records import csv_fields
 from orderlens.models.views import ORDER_KEYS, STG_ORDERS
 from orderlens.operators.rows import keep
 
@@ -25,22 +25,23 @@ def read_lines(lines: DataFrame) -> DataFrame:
     The reasons are 'blank', 'malformed' and 'bad_key'. Only such lines keep their ``line_text``.
     """
     text, fields = F.col("line_text"), F.col("fields")
-    names = list(STG_ORDERS.columns)
+    values = {name: F.get(fields, index) for index, name in enumerate(STG_ORDERS.columns)}
+    complete = F.array_size(fields).eqNullSafe(len(values))
     numbers = {f"{key}_number": F.expr(tolerant_integer(key)) for key in ORDER_KEYS}
     unreadable = [
         F.when(F.isnotnull(key) & F.isnull(number), key) for key, number in zip(ORDER_KEYS, numbers)
     ]
     reason = (
         F.when(text.isNull() | (F.trim(text) == ""), "blank")
-        .when(fields.isNull(), "malformed")
+        .when(~complete, "malformed")
         .when(F.isnotnull("bad_column"), "bad_key")
     )
     judged = (
         lines.where(F.col("line_no") != 1)
-        .withColumn("fields", csv_fields(text, len(names)))
-        .withColumns({name: csv_value(fields[index]) for index, name in enumerate(names)})
+        .withColumn("fields", csv_fields(text))
+        .withColumns({name: F.when(value != "", value) for name, value in values.items()})
         .withColumns(numbers)
-        .withColumn("bad_column", F.coalesce(*unreadable))
+        .withColumn("bad_column", F.when(complete, F.coalesce(*unreadable)))
         .withColumns({"reason": reason, **dict(zip(ORDER_KEYS, map(F.col, numbers)))})
         .withColumn("line_text", F.when(F.isnotnull("reason"), text))
     )

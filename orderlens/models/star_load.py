@@ -36,7 +36,11 @@ NAMESPACE = "star"
 REFUSED_TABLE = f"{NAMESPACE}.refused_entries"
 
 # The column by which an order entry names each of its foreign keys.
-_NAMED_BY = {"customer_id": "customer_entry", "product_id": "product_entry", "date_id": "order_date"}
+_NAMED_BY = {
+    "customer_id": "customer_entry",
+    "product_id": "product_entry",
+    "date_id": "order_date",
+}
 
 
 class Entries(NamedTuple):
@@ -72,7 +76,8 @@ def load_star(warehouse: Warehouse, entries: Entries, clock: datetime) -> None:
 
 def refused_entries(entries: Entries) -> DataFrame:
     """A dry run of the load: one row per entry that it would refuse and rule that entry breaks."""
-    return _broken_rules(_judge_all(entries, lambda rows, table: rows.withColumn(table.key, F.lit(0))))
+    unnumbered = _judge_all(entries, lambda rows, table: rows.withColumn(table.key, F.lit(0)))
+    return _broken_rules(unnumbered)
 
 
 def _judge_all(entries: Entries, with_keys: Callable[[DataFrame, StarTable], DataFrame]) -> Entries:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.rows import any_of
+from orderlens.operators.versions import newest
 
 TICKET_KEY = "ticket_id"
 VERSION_ORDER = ("updated_at", "sync_id")
@@ -16,6 +17,11 @@ def live_tickets(newest_versions: DataFrame) -> DataFrame:
     return newest_versions.where(~F.col("is_deleted").eqNullSafe(True))
 
 
+def current_tickets(feed: DataFrame, *columns: str) -> DataFrame:
+    """The key and ``columns`` of the tickets that exist once the whole feed is applied."""
+    return live_tickets(newest(feed, TICKET_KEY, VERSION_ORDER)).select(TICKET_KEY, *columns)
+
+
 def is_open() -> Column:
     """Whether the ticket still needs work; one without a status does."""
     return ~any_of([F.lower("ticket_status").isin("solved", "closed")])

@@ -36,7 +36,11 @@ class Lookup:
         limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         tiny = _estimated_bytes(table) * _ESTIMATE_MARGIN < limit
         self.table = table if tiny else pin(table)
-        self.fits_broadcast = tiny or _measured_bytes(self.table) < limit
+        size = 0 if tiny else _measured_bytes(self.table)
+        self.fits_broadcast = size < limit
+        if limit <= size < limit * _shuffle_partitions(table):
+            # Each partition of it fits in a task's memory, which spares sorting the large side.
+            self.table = self.table.hint("shuffle_hash")
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join with ``rows`` on the left: 'left', 'inner', 'left_semi' or 'left_anti'."""
@@ -98,7 +102,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only a key with more than ``1 / pieces`` of the sample is listed. So there are fewer than
     ``pieces`` of them however large ``rows`` is, and the result can always be broadcast.
     """
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    pieces = _shuffle_partitions(rows) * _PIECES_PER_PARTITION
     sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(_SAMPLED_SHARE, seed=0)
     counts = pin(sample.groupBy("_hash").count())
     sampled = counts.agg(F.sum("count")).first()[0] or 1
@@ -106,6 +110,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select("_hash", needed.alias("_pieces")).where("_pieces > 1")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size that Spark itself goes by when it decides on a broadcast."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

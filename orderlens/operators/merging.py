@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.rows import stack, tag_rows
-from orderlens.operators.versions import newest, version_of
+from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SchemaMismatchError, ddl
 from orderlens.sources.tables import Span, Table
 from orderlens.sources.warehouse import Warehouse
@@ -137,7 +137,7 @@ class KeyedTable:
         self._table.replace(_as_first_revision(self.read()).hint("rebalance"))
 
     def _newer_than_stored(self, winners: DataFrame) -> DataFrame:
-        version = version_of(self._order)
+        version = F.struct(*self._order) if len(self._order) > 1 else F.col(*self._order)
         stored = (
             self._table.read()
             .groupBy(self._key)

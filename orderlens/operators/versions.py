@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import slot_of
 from orderlens.operators.joins import lookup
+from orderlens.operators.ordering import top_per_group
 from orderlens.operators.rows import any_of, distinct_values, stack
 from orderlens.sources.scratch import pin
 
@@ -18,25 +19,16 @@ MAX_VERSIONS_PER_PROBE = 32
 
 def newest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each non-null key, the whole row that is highest in ``order``."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _first_per_key(rows, key, [F.desc(name) for name in order])
 
 
 def oldest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each non-null key, the whole row that is lowest in ``order``."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _first_per_key(rows, key, [F.asc(name) for name in order])
 
 
-def version_of(order: Sequence[str]) -> Column:
-    """One value that sorts rows as the ``order`` columns do."""
-    return F.struct(*order) if len(order) > 1 else F.col(order[0])
-
-
-def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: Callable) -> DataFrame:
-    """An aggregate, so each map task sends one row per key however many versions there are."""
-    others = F.struct(*[name for name in rows.columns if name != key])
-    winner = pick(others, version_of(order)).alias("winner")
-    winners = rows.where(F.isnotnull(key)).groupBy(key).agg(winner)
-    return winners.select(key, "winner.*").select(*rows.columns)
+def _first_per_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    return top_per_group(rows.where(F.isnotnull(key)), key, order, 1, "_place").drop("_place")
 
 
 def as_of(

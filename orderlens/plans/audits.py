@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import MONEY, line_total, sales, total
+from orderlens.functions.amounts import MONEY, sales, total
 from orderlens.models.constraints import ORDERS, STAR_TABLES
 from orderlens.models.shop import Shop
 from orderlens.models.views import STAGING, STAR, VIEWS
@@ -17,9 +17,7 @@ from orderlens.operators.checks import (
     repeated_values,
 )
 from orderlens.operators.joins import known_keys, lookup
-from orderlens.operators.rows import any_of, choose, every_day, keep, labelled, stack, tag_rows
-from orderlens.operators.totals import totals_by
-from orderlens.operators.versions import as_of
+from orderlens.operators.rows import any_of, choose, every_day, labelled, stack, tag_rows
 from orderlens.quality.declared import audit_constraints, run_tests
 from orderlens.quality.findings import ORPHAN_ISSUES, Dimensions
 from orderlens.quality.gate import require_none
@@ -214,41 +212,3 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(orders, "calendar_date", "left")
         .select("calendar_date", "issue", F.coalesce("count", F.lit(0)).alias("order_rows"))
     )
-
-
-def catalog_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose price differs from the list price that was known when the order landed."""
-    shop = Shop(spark, data_dir)
-    orders = shop.orders("loaded_at").select("order_id", "product_id", "loaded_at", "unit_price")
-    prices = shop.model("stg_products", "loaded_at", "change_no").select(
-        "product_id", "loaded_at", "change_no", F.col("unit_price").alias("list_price")
-    )
-    priced = as_of(orders, prices, "product_id", "loaded_at", "change_no")
-    gap = (F.col("unit_price") - F.col("list_price")).cast("decimal(12,2)")
-    gaps = priced.select(*orders.columns, "version.list_price").withColumn("price_gap", gap)
-    return keep(gaps, F.col("price_gap") != 0)
-
-
-def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile mart and fact: each day's sales as reported, imputed, zeroed or counted twice."""
-    shop = Shop(spark, data_dir)
-    reported, imputed = F.col("total_amount"), F.col("imputed")
-    amounts = shop.orders().withColumn("imputed", F.when(reported.isNull(), line_total()))
-    tallies = amounts.select(
-        "date_id",
-        reported.isNotNull().alias("reported_rows"),
-        imputed.isNotNull().alias("imputed_rows"),
-        (reported.isNull() & imputed.isNull()).alias("zeroed_rows"),
-        reported.alias("reported_sales"),
-        imputed.alias("imputed_sales"),
-    )
-    fact = totals_by(tallies, "date_id")
-    mart = (
-        shop.model("fct_daily_sales")
-        .groupBy(F.col("date_id").alias("mart_date_id"))
-        .agg(total(F.col("total_sales")).alias("mart_sales"))
-    )
-    unexplained = F.col("mart_sales") - F.col("reported_sales") - F.col("imputed_sales")
-    return fact.join(mart, F.col("date_id").eqNullSafe(F.col("mart_date_id"))).select(
-        *fact.columns, "mart_sales", unexplained.cast(MONEY).alias("unexplained_sales")
-    )

@@ -6,7 +6,6 @@ from orderlens.plans.models_sql import (
     FACT_ORDERS_SQL,
     FCT_DAILY_SALES_SQL,
     LANDED_ORDERS,
-    LANDED_PRODUCTS,
     SALES,
     STAR_MODELS,
     STG_CUSTOMERS_SQL,
@@ -17,11 +16,12 @@ from orderlens.plans.models_sql import (
 )
 
 _WITH_MODELS = "WITH " + ", ".join(f"{name} AS ({rows})" for name, (_, rows) in VIEW_MODELS.items())
+_ORDER_MEASURES = ("quantity", "unit_price", "total_amount")
 _REQUIRED = {
     "dim_customers": ("first_name", "last_name", "email"),
     "dim_products": ("product_name", "unit_price"),
     "dim_date": ("calendar_date",),
-    "fact_orders": ("customer_id", "product_id", "date_id", "quantity", "unit_price", "total_amount"),
+    "fact_orders": ("customer_id", "product_id", "date_id", *_ORDER_MEASURES),
 }
 _RULES = (
     ("quantity_positive", "quantity", "quantity <= 0"),
@@ -31,7 +31,7 @@ _RULES = (
 
 _FAILURES = {
     "not_null": "SELECT 1 FROM {model} WHERE {column} IS NULL",
-    "unique": "SELECT 1 FROM {model} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1",
+    "unique": "SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1",
 }
 _TESTS = [(model, key, test) for model, (key, _) in VIEW_MODELS.items() for test in _FAILURES]
 MODEL_TESTS_SQL = _WITH_MODELS + union(
@@ -52,7 +52,10 @@ def unknown(key: str, dimension: str) -> str:
 
 
 _CONSTRAINTS = [
-    *[(m, k, "primary_key", f"{k} IS NULL OR {_shared(m, k)}") for m, (k, _) in STAR_MODELS.items()],
+    *[
+        (model, key, "primary_key", f"{key} IS NULL OR {_shared(model, key)}")
+        for model, (key, _) in STAR_MODELS.items()
+    ],
     ("dim_customers", "email", "unique", _shared("dim_customers", "email")),
     *[(model, c, "not_null", f"{c} IS NULL") for model, names in _REQUIRED.items() for c in names],
     *[("fact_orders", column, "check", broken) for _, column, broken in _RULES],
@@ -65,7 +68,8 @@ _CONSTRAINTS = [
 CONSTRAINT_REPORT_SQL = _WITH_MODELS + union(
     f"""
 SELECT '{model}' AS model, '{column}' AS column_name, '{kind}' AS constraint_kind,
-       (SELECT count(*) FROM {model}) AS rows_checked, count(*) AS violations, count(*) = 0 AS passed
+       (SELECT count(*) FROM {model}) AS rows_checked,
+       count(*) AS violations, count(*) = 0 AS passed
 FROM {model} WHERE {broken}"""
     for model, column, kind, broken in _CONSTRAINTS
 )
@@ -93,7 +97,7 @@ FROM ({STG_CUSTOMERS_SQL}) WHERE email IS NOT NULL GROUP BY email HAVING count(*
 """
 
 _MEASURES = (
-    ("fact_orders", FACT_ORDERS_SQL, "order_id", ("quantity", "unit_price", "total_amount")),
+    ("fact_orders", FACT_ORDERS_SQL, "order_id", _ORDER_MEASURES),
     ("dim_products", DIM_PRODUCTS_SQL, "product_id", ("unit_price",)),
     ("fct_daily_sales", FCT_DAILY_SALES_SQL, "date_id", ("total_qty", "total_sales")),
 )
@@ -180,30 +184,3 @@ issues AS (
 SELECT calendar_date, issue, count(created_at) AS order_rows
 FROM issues LEFT JOIN {FACT} ON created_at::DATE = calendar_date GROUP BY ALL
 """
-
-CATALOG_PRICE_MISMATCHES_SQL = f"""
-WITH known AS (
-  SELECT orders.product_id, orders.loaded_at,
-         arg_max_null(products.unit_price, products.change_no) AS list_price
-  FROM (SELECT DISTINCT product_id, loaded_at FROM raw_orders) AS orders
-  JOIN {LANDED_PRODUCTS} AS products
-    ON products.product_id = orders.product_id AND products.loaded_at <= orders.loaded_at
-  GROUP BY ALL)
-SELECT order_id, product_id, loaded_at, unit_price, list_price,
-       (unit_price - list_price)::DECIMAL(12, 2) AS price_gap
-FROM {LANDED_ORDERS} JOIN known USING (product_id, loaded_at) WHERE unit_price <> list_price
-"""
-
-IMPUTATION_AUDIT_SQL = f"""
-WITH fact AS (
-  SELECT date_id,
-         count(total_amount) AS reported_rows,
-         count(quantity * unit_price) FILTER (total_amount IS NULL) AS imputed_rows,
-         count(*) - reported_rows - imputed_rows AS zeroed_rows,
-         coalesce(sum(total_amount), 0) AS reported_sales,
-         coalesce(sum(quantity * unit_price) FILTER (total_amount IS NULL), 0) AS imputed_sales
-  FROM {FACT} GROUP BY date_id),
-mart AS (SELECT date_id, sum(total_sales) AS mart_sales FROM ({FCT_DAILY_SALES_SQL}) GROUP BY ALL)
-SELECT fact.*, mart_sales, mart_sales - reported_sales - imputed_sales AS unexplained_sales
-FROM fact JOIN mart ON fact.date_id IS NOT DISTINCT FROM mart.date_id
-"""

@@ -9,7 +9,7 @@ from orderlens.functions.amounts import sales, total
 from orderlens.functions.times import month_of
 from orderlens.models.clicks import FUNNEL_STEPS, session_funnel, sessions
 from orderlens.models.shop import Shop
-from orderlens.models.tickets import TICKET_KEY, VERSION_ORDER, is_open, live_tickets
+from orderlens.models.tickets import current_tickets, is_open
 from orderlens.operators.checks import SKETCH_BITS
 from orderlens.operators.components import component_roots, links_through
 from orderlens.operators.joins import known_keys, lookup
@@ -38,11 +38,8 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count_distinct("click_id").alias("click_count"))
     )
-    ticket_versions = shop.source("raw_tickets").select(
-        TICKET_KEY, *VERSION_ORDER, "customer_id", "ticket_status", "is_deleted"
-    )
     tickets = (
-        live_tickets(newest(ticket_versions, TICKET_KEY, VERSION_ORDER))
+        current_tickets(shop.source("raw_tickets"), "customer_id", "ticket_status")
         .groupBy("customer_id")
         .agg(F.count("*").alias("ticket_count"), F.count_if(is_open()).alias("open_tickets"))
     )
@@ -71,12 +68,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, trailing_days: int = 30) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, trailing_days: int = 30
+) -> DataFrame:
     """Estimated buying customers per day and over the trailing days, by merging daily sketches."""
+    buyers = F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers")
     daily = (
         _dated_orders(Shop(spark, data_dir))
         .groupBy("order_date")
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+        .agg(F.count("*").alias("orders"), buyers)
     )
     same_day = F.col("age") == 0
     return (

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import before_end_of, moment, month_of, within_month
 from orderlens.models.customers import MERGED_SCHEMA, clean_customers, merge_snapshot
-from orderlens.models.daily_sales import backfill, daily_sales, running_daily_sales
+from orderlens.models.daily_sales import KEYS, MEASURES, backfill, daily_sales
 from orderlens.models.shop import Shop
-from orderlens.operators.merging import KeyedTable
+from orderlens.operators.merging import KeyedTable, RunningTotals
 from orderlens.operators.rows import distinct_values
 from orderlens.operators.versions import validity_periods
 from orderlens.plans.defaults import HISTORY_UNTIL
-from orderlens.session import in_parallel
+from orderlens.session import finer_scans, in_parallel
 from orderlens.sources.schemas import CUSTOMER_ATTRIBUTES
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
@@ -36,13 +36,15 @@ def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stored = warehouse.table("analytics.current_orders", orders.drop("loaded_at").schema)
     current = KeyedTable(stored, "order_id", ["change_no"])
     keyless = warehouse.table("quality.keyless_orders")
-    for month in shop.load_months("raw_orders"):
-        batch = orders.where(within_month("loaded_at", month)).drop("loaded_at")
-        in_parallel(
-            spark,
-            partial(current.merge, batch, month.isoformat()),
-            partial(keyless.append, batch.where(F.isnull("order_id")), month.isoformat()),
-        )
+    months = shop.load_months("raw_orders")
+    with finer_scans(spark, len(months)):
+        for month in months:
+            batch = orders.where(within_month("loaded_at", month)).drop("loaded_at")
+            in_parallel(
+                spark,
+                partial(current.merge, batch, month.isoformat()),
+                partial(keyless.append, batch.where(F.isnull("order_id")), month.isoformat()),
+            )
     return current.read()
 
 
@@ -70,7 +72,7 @@ def daily_sales_incremental(
 ) -> DataFrame:
     """Add each month's orders to the stored daily mart; return the log of the rows they changed."""
     shop = Shop(spark, data_dir)
-    mart = running_daily_sales(Warehouse(spark, out_dir), "analytics.running_daily_sales")
+    mart = RunningTotals(Warehouse(spark, out_dir), "analytics.running_daily_sales", KEYS, MEASURES)
     orders = shop.orders("loaded_at").withColumn("load_month", month_of("loaded_at"))
     if merged := mart.labels():
         orders = orders.where(~before_end_of("loaded_at", date.fromisoformat(merged[-1])))

@@ -14,7 +14,8 @@ ORDERS_UPSERT_SQL = f"SELECT * EXCLUDE (loaded_at) FROM {newest(LANDED_ORDERS, '
 _ATTRIBUTES = "first_name, last_name, email, city, state, country"
 CUSTOMER_HISTORY_SQL = f"""
 WITH days AS (
-  SELECT snapshot_date, row_number() OVER in_order AS day_no, lead(snapshot_date) OVER in_order AS next
+  SELECT snapshot_date, row_number() OVER in_order AS day_no,
+         lead(snapshot_date) OVER in_order AS next
   FROM (SELECT DISTINCT snapshot_date FROM customer_snapshots)
   WINDOW in_order AS (ORDER BY snapshot_date)),
 islands AS (

@@ -62,8 +62,6 @@ def customer_segments(
 def learned_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every order by how odd its quantity, price and total are for its product and buyer."""
     shop = Shop(spark, data_dir)
-    orders = shop.orders("change_no").select(
-        "order_id", "change_no", "customer_id", "product_id", "quantity", "unit_price", "total_amount"
-    )
+    orders = shop.orders("change_no").drop("date_id", "order_status", "created_at")
     list_prices = shop.current("stg_products", "unit_price").toDF("product_id", "list_price")
     return score_orders(orders, Dimensions.of(shop), list_prices)

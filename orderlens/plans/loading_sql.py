@@ -59,16 +59,18 @@ _CHECKS = {
     "unit_price": "unit_price < 0",
     "total_amount": "total_amount <> quantity::DECIMAL(20, 0) * unit_price",
 }
-_LINKS = {"customer_entry": "customer_keys", "product_entry": "product_keys", "order_date": "date_keys"}
+_LINKS = {
+    "customer_entry": "customer_keys",
+    "product_entry": "product_keys",
+    "order_date": "date_keys",
+}
+_DANGLING = "{0} IS NOT NULL AND {0} NOT IN (SELECT {0} FROM {1})"
 _LATER_HOLDER = "entry_no IN (SELECT entry_no FROM complete_customers WHERE NOT is_first)"
 _REFUSALS = [
     *[(t, "not_null", c, f"{c} IS NULL") for t, names in _REQUIRED.items() for c in names.split()],
     ("customer_entries", "unique", "email", _LATER_HOLDER),
     *[("order_entries", "check", column, broken) for column, broken in _CHECKS.items()],
-    *[
-        ("order_entries", "foreign_key", c, f"{c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {keys})")
-        for c, keys in _LINKS.items()
-    ],
+    *[("order_entries", "foreign_key", c, _DANGLING.format(c, keys)) for c, keys in _LINKS.items()],
 ]
 STAR_LOAD_REJECTS_SQL = f"WITH {_STAR_DIMENSIONS}" + union(
     f"""
@@ -92,9 +94,12 @@ FROM appended
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 _FIELD_NAMES = list(SOURCES["raw_orders"])[:9]
-ID_FIELDS = {name: f"TRY_CAST({number(name, 'DECIMAL(38, 0)')} AS BIGINT)" for name in _FIELD_NAMES[:4]}
+ID_FIELDS = {
+    name: f"TRY_CAST({number(name, 'DECIMAL(38, 0)')} AS BIGINT)" for name in _FIELD_NAMES[:4]
+}
 _BAD_COLUMN = " ".join(
-    f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN '{name}'" for name, value in ID_FIELDS.items()
+    f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN '{name}'"
+    for name, value in ID_FIELDS.items()
 )
 JUDGED_LINES = f"""(
 WITH split AS (

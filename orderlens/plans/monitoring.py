@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment, seconds_between
+from orderlens.models.daily_sales import on_calendar
 from orderlens.models.shop import Shop
-from orderlens.models.views import STAR
+from orderlens.models.views import FACT_ORDERS, STAR
 from orderlens.operators.checks import estimate_cardinality
 from orderlens.operators.outliers import is_extreme, sample_std
 from orderlens.operators.quantiles import group_quantiles, value_counts
@@ -82,8 +83,9 @@ def load_delay_report(
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
     """Each day's order count scored against the days before it, to catch lost and doubled loads."""
-    mart = Shop(spark, data_dir).model("fct_daily_sales")
-    volume = pin(mart.groupBy("calendar_date").agg(F.sum("order_count").alias("orders")))
+    shop = Shop(spark, data_dir)
+    mart = on_calendar(shop.orders().groupBy("date_id").count(), shop.model("dim_date"))
+    volume = pin(mart.groupBy("calendar_date").agg(F.sum("count").alias("orders")))
     days = every_day(volume, "calendar_date").join(volume, "calendar_date", "left").fillna(0)
     # Each day is sent to itself and to the later days whose baseline it belongs to.
     spread = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
@@ -103,6 +105,30 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str, baseline_days: int
     )
 
 
+def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact column's null rate per load date, scored against its rate over all loads.
+
+    A source that changes its number or time format breaks nothing in tolerant staging; its rows
+    just turn null from that load on. ``zscore`` is in standard errors of a binomial share.
+    """
+    orders = Shop(spark, data_dir).orders("loaded_at")
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in FACT_ORDERS.columns]
+    days = orders.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        F.count("*").alias("row_count"), *nulls
+    )
+    all_days = Window.partitionBy("column_name")
+    overall = F.sum("null_count").over(all_days) / F.sum("row_count").over(all_days)
+    usual = F.col("usual_rate")
+    standard_error = F.sqrt(usual * (1 - usual) / F.col("row_count"))
+    zscore = F.coalesce(F.try_divide(F.col("null_rate") - usual, standard_error), F.lit(0.0))
+    return (
+        days.unpivot(["load_date", "row_count"], None, "column_name", "null_count")
+        .withColumns({"null_rate": F.col("null_count") / F.col("row_count"), "usual_rate": overall})
+        .withColumn("zscore", zscore)
+        .withColumn("is_drift", is_extreme())
+    )
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every star column: a cheap screen for collapsed columns."""
     shop = Shop(spark, data_dir)

@@ -14,6 +14,7 @@ from orderlens.operators.totals import totals_by
 from orderlens.quality import remediation
 from orderlens.quality.findings import Baselines, Dimensions, is_orphan
 from orderlens.quality.quarantine import Quarantine
+from orderlens.session import finer_scans
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -35,11 +36,15 @@ def clamp_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return remediation.clamp_quantities(orders, Fences.fit(orders, "quantity"))
 
 
-def manual_review_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def manual_review_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the clean orders and a queue of quantity outliers, worst first; return the queue."""
     orders, warehouse = Shop(spark, data_dir).orders(), Warehouse(spark, out_dir)
-    clean, queue = remediation.split_for_review(orders, Fences.fit(orders, "quantity"))
-    warehouse.replace_table("review.clean", clean)
+    fences = Fences.fit(orders, "quantity")
+    outputs = {"outliers": fences.outside("quantity"), "clean": F.lit(True)}
+    outliers = warehouse.replace_tables("review", orders, outputs).read("outliers")
+    queue = remediation.review_queue(outliers, fences)
     return warehouse.replace_table("review.queue", queue)
 
 
@@ -57,9 +62,12 @@ def quarantine_release(spark: SparkSession, data_dir: str, out_dir: str | None =
     orders = shop.orders("change_no", "loaded_at")
     feeds = [shop.source("raw_customers"), shop.source("raw_products")]
     quarantine = Quarantine(Warehouse(spark, out_dir), orders.schema)
-    for month in shop.load_months("raw_orders", "raw_customers", "raw_products"):
-        arrived = Dimensions(*[rows.where(before_end_of("loaded_at", month)) for rows in feeds])
-        quarantine.admit(orders.where(within_month("loaded_at", month)), arrived, month.isoformat())
+    months = shop.load_months("raw_orders", "raw_customers", "raw_products")
+    with finer_scans(spark, len(months)):
+        for month in months:
+            arrived = Dimensions(*[rows.where(before_end_of("loaded_at", month)) for rows in feeds])
+            batch = orders.where(within_month("loaded_at", month))
+            quarantine.admit(batch, arrived, month.isoformat())
     return quarantine.ever_held().select(
         "order_id",
         "customer_id",

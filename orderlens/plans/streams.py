@@ -1,7 +1,7 @@
-"""The streaming jobs, run from scratch over the history of their feeds.
+"""The streaming jobs, run from scratch over the history of their feeds in several ``batches``.
 
 To run one on live data, create the job with an output folder and give it streams from
-:func:`orderlens.streaming.job.read_landing`.
+:mod:`orderlens.streaming.feeds`.
 """
 
 from __future__ import annotations
@@ -13,37 +13,36 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment
 from orderlens.models.shop import Shop
-from orderlens.models.views import STG_ORDERS
 from orderlens.plans.defaults import HISTORY_UNTIL
 from orderlens.quality.findings import Dimensions
 from orderlens.streaming.attribution import OrderAttribution
-from orderlens.streaming.clicks import ClickLanding, ClickLateness, ClickSessions
+from orderlens.streaming.clicks import ClickLanding, ClickLateness
 from orderlens.streaming.orders import LiveDailySales, OrderChecks, OrderFileLanding, QualityScreen
-from orderlens.streaming.replay import DELIVERIES, replay
+from orderlens.streaming.replay import BATCHES, replay
+from orderlens.streaming.sessions import ClickSessions
 from orderlens.streaming.tickets import TicketSync
 
 
-def order_file_landing(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def order_file_landing(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Land the exported order files as they arrive, each line once."""
     job = OrderFileLanding(spark)
-    replay(job, Shop(spark, data_dir).source("order_export_lines"), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.orders()
 
 
-def click_landing(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def click_landing(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Land each click once, with its JSON payload unpacked into typed columns."""
     job = ClickLanding(spark)
-    replay(job, Shop(spark, data_dir).source("raw_clicks"), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.clicks()
 
 
 def ticket_sync(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, max_files_per_batch: int = 256
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, max_files_per_batch: int = 4096
 ) -> DataFrame:
     """Upsert the ticket feed in batches of limited size; return the tickets that still exist."""
     job = TicketSync(spark)
-    feed = Shop(spark, data_dir).source("raw_tickets")
-    replay(job, feed, deliveries=deliveries, max_files_per_batch=max_files_per_batch)
+    replay(job, Shop(spark, data_dir), batches, max_files_per_batch)
     return job.tickets().select(
         "ticket_id",
         "sync_id",
@@ -58,59 +57,55 @@ def ticket_sync(
     )
 
 
-def stream_click_sessions(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
-) -> DataFrame:
+def stream_click_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Sessionize the on-time clicks as they arrive; return the sessions that have closed."""
     job = ClickSessions(spark)
-    replay(job, Shop(spark, data_dir).source("raw_clicks"), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.sessions()
 
 
-def stream_click_lateness(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
-) -> DataFrame:
+def stream_click_lateness(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep hourly counts of the clicks that came on time, late or from a clock that is ahead."""
     job = ClickLateness(spark)
-    replay(job, Shop(spark, data_dir).source("raw_clicks"), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.hourly_counts()
 
 
-def stream_order_checks(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_order_checks(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Check arriving orders against the row rules; return the rejected ones."""
     job = OrderChecks(spark)
-    replay(job, Shop(spark, data_dir).source("raw_orders"), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.rejected()
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the daily sales mart current from the order stream."""
     shop = Shop(spark, data_dir)
     job = LiveDailySales(spark, shop.model("dim_date"))
-    replay(job, shop.source("raw_orders"), deliveries=deliveries)
-    return job.mart.read()
+    replay(job, shop, batches)
+    return job.mart()
 
 
 def stream_quality_screen(
     spark: SparkSession,
     data_dir: str,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     history_until: datetime = HISTORY_UNTIL,
 ) -> DataFrame:
     """Learn from the orders loaded before ``history_until``, then screen the later ones."""
     shop = Shop(spark, data_dir)
-    orders, settled = shop.source("raw_orders"), F.col("loaded_at") < moment(history_until)
+    settled = F.col("loaded_at") < moment(history_until)
     dimensions = Dimensions.of(shop)
     job = QualityScreen(spark, lambda: dimensions)
-    job.learn(STG_ORDERS(orders.where(settled)))
-    replay(job, orders.where(~settled), deliveries=deliveries)
+    job.learn(shop.orders("loaded_at").where(settled))
+    replay(job, shop, batches, only=~settled)
     return job.findings()
 
 
 def stream_order_attribution(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Match the order and click streams: each order with the clicks on its product before it."""
     job = OrderAttribution(spark)
-    replay(job, *map(Shop(spark, data_dir).source, job.sources), deliveries=deliveries)
+    replay(job, Shop(spark, data_dir), batches)
     return job.matches()

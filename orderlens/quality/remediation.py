@@ -23,7 +23,6 @@ from orderlens.quality.findings import (
     is_orphan,
     judge,
 )
-from orderlens.sources.scratch import pin
 
 HELD_ROUTES = ("quarantine", "review")
 
@@ -57,11 +56,10 @@ def clamp_quantities(fact: DataFrame, fences: Fences) -> DataFrame:
     )
 
 
-def split_for_review(fact: DataFrame, fences: Fences) -> tuple[DataFrame, DataFrame]:
-    """The clean rows, and the quantity outliers with their ``excess`` and ``review_rank``."""
-    outlier = fences.outside("quantity")
-    queue = pin(keep(fact, outlier).withColumn("excess", fences.excess("quantity")))
-    return keep(fact, ~outlier), rank_descending(queue, "excess", "review_rank")
+def review_queue(outliers: DataFrame, fences: Fences) -> DataFrame:
+    """Add each quantity's ``excess`` over the nearer fence, and a ``review_rank``, worst first."""
+    queue = outliers.withColumn("excess", fences.excess("quantity"))
+    return rank_descending(queue, "excess", "review_rank")
 
 
 def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions) -> DataFrame:

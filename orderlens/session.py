@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +54,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, old)
+
+
+def finer_scans(spark: SparkSession, slices: int) -> AbstractContextManager:
+    """Cut scans so finely that reading one of ``slices`` slices of a table still uses all cores."""
+    tasks = spark.sparkContext.defaultParallelism * max(slices, 1)
+    return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})

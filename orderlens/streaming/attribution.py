@@ -2,76 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from orderlens.functions.times import slot_of
+from orderlens.functions.times import moment, slot_of
 from orderlens.models.clicks import MAX_CLICK_DELAY, on_time
 from orderlens.models.views import STG_ORDERS
-from orderlens.operators.rows import keep
+from orderlens.operators.rows import keep, stack
 from orderlens.sources.schemas import ddl
-from orderlens.streaming.event_time import event_time, interval
-from orderlens.streaming.job import DISK_STATE, StreamJob
+from orderlens.sources.scratch import pin
+from orderlens.streaming.job import StreamJob
 
 LOOK_BACK = timedelta(minutes=60)
-MAX_ORDER_DELAY = timedelta(hours=48)
-_MATCH_ON = ("customer_id", "product_id")
-_MATCH_COLUMNS = {
-    **dict.fromkeys(("change_no", "click_id", "order_id", *_MATCH_ON), "bigint"),
-    **dict.fromkeys(("event_ts", "created_at"), "timestamp_ntz"),
-}
+MAX_DELAYS = {"order": timedelta(hours=48), "click": MAX_CLICK_DELAY}
+
+_MATCH_ON = ["customer_id", "product_id"]
+_IDS = dict.fromkeys(("change_no", "click_id", "order_id", *_MATCH_ON), "bigint")
+# An order or a click; only an order has a change_no.
+_EVENT = {**_IDS, "at": "timestamp_ntz"}
+_MATCH = {**_IDS, "event_ts": "timestamp_ntz", "created_at": "timestamp_ntz"}
 
 
 class OrderAttribution(StreamJob):
     """Matches each order with its customer's clicks on its product in the hour before it.
 
-    Each stream has to arrive in ``loaded_at`` order, but either may run ahead of the other: state
-    is dropped only once the slower one has passed it.
+    Either stream may run ahead of the other: events are carried from batch to batch until the
+    slower one has passed them. They are carried in a table and not in the state of a stream-stream
+    join, which would store every event, can't split a hot key and doesn't pre-aggregate copies.
     """
 
     name = "order_attribution"
     sources = ("raw_orders", "raw_clicks")
-    settings = {
-        **DISK_STATE,
-        "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        # Matches are written as they are found, so a batch without input has nothing to do.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-    def writers(self, *streams: DataFrame) -> Mapping[str, DataStreamWriter]:
-        raw_orders, raw_clicks = streams
-        staged = STG_ORDERS(raw_orders, "change_no", "loaded_at")
-        orders = _punctual(staged, ["change_no", "order_id"], "created_at", MAX_ORDER_DELAY)
-        clicks = _punctual(raw_clicks, ["click_id"], "event_ts", MAX_CLICK_DELAY)
-        # With the hour in the join key, a busy customer and product is spread over many tasks, and
-        # an order is compared with two hours of their clicks instead of all that are in the state.
-        hour = slot_of(F.col("event_ts"), LOOK_BACK)
-        clicks = clicks.withColumn("hour", F.explode(F.array(hour, hour + 1))).alias("click")
-        orders = orders.withColumn("hour", slot_of(F.col("created_at"), LOOK_BACK)).alias("placed")
-        same_key = [F.col(f"placed.{key}") == F.col(f"click.{key}") for key in (*_MATCH_ON, "hour")]
-        shortly_before = F.expr(
-            f"click.at >= placed.at - INTERVAL {interval(LOOK_BACK)} AND click.at <= placed.at"
-        )
-        matches = orders.join(clicks, [*same_key, shortly_before]).select(
-            *[f"placed.{name}" if name in _MATCH_ON else name for name in _MATCH_COLUMNS]
-        )
-        return {"matches": self.file_sink(matches, "matches")}
+    needs_load_order = True
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self._table = self.outputs.table("matches", ddl({**_EVENT, **_MATCH}))
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        raw_orders, clicks = (stream.dropna(subset=_MATCH_ON) for stream in streams)
+        orders = STG_ORDERS(raw_orders, "change_no", "loaded_at")
+        orders = keep(orders, on_time("created_at", MAX_DELAYS["order"]))
+        clicks = clicks.where(on_time("event_ts", MAX_DELAYS["click"]))
+        at = F.coalesce("created_at", "event_ts").alias("at")
+        return stack([orders, clicks]).select(*_IDS, at)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        carried = self._table.read("carried").select(*_EVENT)
+        both = carried.withColumn("new", F.lit(False)).union(batch.withColumn("new", F.lit(True)))
+        events = pin(both.groupBy(*_EVENT).agg(F.min("new").alias("new")))
+        old_mark, new_mark = _watermarks(events)
+        at = F.col("at")
+        # A new event behind the watermark is a copy of one that is no longer carried.
+        current = events.where(~F.col("new") | (at >= old_mark))
+        outputs = stack([_new_matches(current), current.where(at >= new_mark - F.lit(LOOK_BACK))])
+        parts = {"matches": at.isNull(), "carried": F.lit(True)}
+        self._table.append(outputs.drop("new"), label, parts, replacing=["carried"])
 
     def matches(self) -> DataFrame:
-        return self.read_file_sink("matches", ddl(_MATCH_COLUMNS))
-
-
-def _punctual(rows: DataFrame, ids: list[str], time: str, max_delay: timedelta) -> DataFrame:
-    """Each on-time row that has both match keys, once, with its watermarked event time ``at``."""
-    usable = keep(rows.dropna(subset=list(_MATCH_ON)), on_time(time, max_delay))
-    # Spark drops what lies exactly on the watermark, but such a row is still on time.
-    patience = interval(max_delay + timedelta(seconds=1))
-    return (
-        usable.select(*ids, *_MATCH_ON, time, event_time(time).alias("at"))
-        .withWatermark("at", patience)
-        .dropDuplicates([*ids, "at"])
+        return self._table.read("matches").select(*_MATCH)
+
+
+def _watermarks(events: DataFrame) -> list[Column]:
+    """The earliest time that an event still to come can have, before and after the new ones."""
+    kind = F.when(F.isnull("change_no"), "click").otherwise("order")
+    seen = events.groupBy(kind).agg(F.max(F.when(~F.col("new"), F.col("at"))), F.max("at"))
+    latest = dict.fromkeys(MAX_DELAYS, (None, None)) | {row[0]: row[1:] for row in seen.collect()}
+    marks = [
+        [moment(time or datetime.min) - F.lit(delay) for time in latest[name]]
+        for name, delay in MAX_DELAYS.items()
+    ]
+    return [F.least(*of_both_streams) for of_both_streams in zip(*marks)]
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The pairs of which the order or the click is new.
+
+    With the hour in the join key, a busy customer and product is spread over many tasks, and an
+    order is compared with two hours of their clicks instead of all of them.
+    """
+    hour = slot_of(F.col("at"), LOOK_BACK)
+    orders = events.where(F.isnotnull("change_no")).select(
+        "change_no", "order_id", *_MATCH_ON, hour.alias("hour"), "new", F.expr("at AS created_at")
+    )
+    clicks = events.where(F.isnull("change_no")).select(
+        "click_id",
+        *_MATCH_ON,
+        F.explode(F.array(hour, hour + 1)).alias("hour"),
+        F.expr("new AS new_click"),
+        F.expr("at AS event_ts"),
     )
+    placed = F.col("created_at")
+    shortly_before = F.col("event_ts").between(placed - F.lit(LOOK_BACK), placed)
+    pairs = orders.join(clicks, [*_MATCH_ON, "hour"]).where(shortly_before)
+    return pairs.where("new OR new_click").select(*_MATCH)

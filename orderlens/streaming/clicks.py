@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from orderlens.models.clicks import MAX_CLICK_DELAY, SESSION_GAP, is_type, on_time, typed_clicks
+from orderlens.models.clicks import MAX_CLICK_DELAY, is_type, on_time, typed_clicks
 from orderlens.operators.merging import RunningTotals, unseen_rows
-from orderlens.sources.schemas import SOURCES, ddl
-from orderlens.streaming.event_time import event_time, interval
-from orderlens.streaming.job import DISK_STATE, MicroBatchJob, StreamJob
+from orderlens.streaming.job import StreamJob
 
 
-class ClickLanding(MicroBatchJob):
+class ClickLanding(StreamJob):
     """Lands each click once in a typed table, and keeps unreadable payloads aside.
 
     Copies of a click carry the same bus time, so only the batch's own stretch of that time has to
@@ -43,7 +39,7 @@ class ClickLanding(MicroBatchJob):
         return self._clicks.read("unreadable").select("click_id", payload)
 
 
-class ClickLateness(MicroBatchJob):
+class ClickLateness(StreamJob):
     """Keeps hourly counts of on-time, late and clock-ahead clicks; none is dropped for lateness."""
 
     name = "click_lateness"
@@ -78,57 +74,3 @@ class ClickLateness(MicroBatchJob):
 
     def hourly_counts(self) -> DataFrame:
         return self._hours.read()
-
-
-class ClickSessions(StreamJob):
-    """Appends each visitor session once no on-time click can extend it any more.
-
-    Lateness is judged against the click's own load time, not the watermark, so the result doesn't
-    depend on batch boundaries as long as clicks arrive in ``loaded_at`` order. State covers only
-    the open sessions and the click ids of the last two hours.
-    """
-
-    name = "click_sessions"
-    sources = ("raw_clicks",)
-    settings = {
-        **DISK_STATE,
-        # Each task merges its clicks into sessions before the shuffle, which tames crawlers.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    }
-    _STRETCH = 1000
-
-    def writers(self, *streams: DataFrame) -> Mapping[str, DataStreamWriter]:
-        (clicks,) = streams
-        usable = on_time("event_ts", MAX_CLICK_DELAY) & F.col("visitor_id").isNotNull()
-        # Spark drops what lies exactly on the watermark, but such a click is still on time.
-        patience = interval(MAX_CLICK_DELAY + timedelta(microseconds=1), self._STRETCH)
-        sessions = (
-            clicks.where(usable)
-            .select("click_id", "visitor_id", "event_ts")
-            .withColumn("at", event_time("event_ts", self._STRETCH))
-            .withWatermark("at", patience)
-            .dropDuplicates(["click_id", "at"])
-            .groupBy("visitor_id", F.session_window("at", interval(SESSION_GAP, self._STRETCH)))
-            .agg(
-                F.min("event_ts").alias("session_start"),
-                F.max("event_ts").alias("session_end"),
-                F.count("*").alias("click_count"),
-            )
-            .drop("session_window")
-        )
-        return {
-            "sessions": self.file_sink(sessions, "sessions"),
-            "set_aside": self.file_sink(clicks.where(~usable), "set_aside"),
-        }
-
-    def sessions(self) -> DataFrame:
-        return self.read_file_sink(
-            "sessions",
-            "visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
-            " click_count bigint",
-        )
-
-    def set_aside(self) -> DataFrame:
-        """The clicks that were late, ahead of the clock, or without a time or a visitor."""
-        return self.read_file_sink("set_aside", ddl(SOURCES["raw_clicks"]))

@@ -1,95 +1,55 @@
-"""What all streaming jobs share: where they read, where they keep their progress, how they start."""
+"""What all streaming jobs share: where they keep their progress and how they start and resume."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import temporary_settings
-from orderlens.sources.deliveries import READ_OPTIONS
-from orderlens.sources.schemas import SOURCES, ddl
 from orderlens.sources.warehouse import Warehouse
 
-# State lives on disk, not on the heap, and each batch uploads only its changes to the checkpoint.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def read_landing(
-    spark: SparkSession,
-    folder: str,
-    source: str,
-    file_format: str = "parquet",
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """A stream of the files that arrive in a folder, under the source's declared schema."""
-    reader = spark.readStream.format(file_format).options(**READ_OPTIONS[file_format])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.schema(ddl(SOURCES[source])).load(folder)
-
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints share a folder. Start it there again and it resumes."""
+    """A job whose tables and checkpoint share a folder. Start it there again and it resumes.
+
+    After a stop Spark repeats the last batch with the same rows and label, and tables skip a label
+    that they have committed. Together that makes every write happen exactly once.
+    """
 
     name: str
     sources: tuple[str, ...]
-    settings: Mapping[str, str] = {}
+    output_mode = "append"
+    # Whether the result depends on each source arriving in the order of its ``loaded_at``.
+    needs_load_order = False
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
         self.outputs = Warehouse(spark, Warehouse(spark, out_dir).folder(self.name))
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The stream that is cut into batches, given one stream for each of the ``sources``."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """The job's sinks by name, given one stream for each of its ``sources``."""
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Bring the job's tables up to date with one batch."""
 
-    def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        with temporary_settings(self.spark, self.settings):
-            return [
-                (writer.trigger(**trigger) if trigger else writer)
-                .option("checkpointLocation", self.outputs.folder(f"checkpoints.{name}"))
-                .start()
-                for name, writer in self.writers(*streams).items()
-            ]
+        writer = (
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.outputs.folder("checkpoint"))
+            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+        )
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(*streams, availableNow=True)
+        query = self.start(*streams, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def file_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Spark's own exactly-once Parquet sink, for results that are only ever appended."""
-        return rows.writeStream.format("parquet").option("path", self.outputs.folder(name))
-
-    def read_file_sink(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.outputs.folder(name))
-
-
-class MicroBatchJob(StreamJob):
-    """A job that treats each micro-batch as a batch job.
-
-    After a stop Spark repeats the last batch with the same rows and label, and tables skip a label
-    that they have committed. Together that makes every write happen exactly once.
-    """
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Bring the job's tables up to date with one batch."""
-
-    def writers(self, *streams: DataFrame) -> Mapping[str, DataStreamWriter]:
-        (stream,) = streams
-        return {"main": stream.writeStream.foreachBatch(lambda b, n: self.apply(b, f"batch-{n}"))}
+            query.stop()

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.amounts import total
 from orderlens.models.constraints import (
     ORDERS,
     PRICE_NON_NEGATIVE,
@@ -14,7 +15,7 @@ from orderlens.models.constraints import (
     TOTAL_MATCHES,
     TOTAL_NON_NEGATIVE,
 )
-from orderlens.models.daily_sales import daily_sales, running_daily_sales
+from orderlens.models.daily_sales import KEYS, MEASURES, on_calendar, sales_measures
 from orderlens.models.order_files import (
     LINE_KEY,
     ORDER_COLUMNS,
@@ -26,12 +27,13 @@ from orderlens.models.views import STG_ORDERS
 from orderlens.operators.merging import unseen_rows
 from orderlens.operators.rows import any_of
 from orderlens.quality.findings import Baselines, Dimensions, find_issues
-from orderlens.streaming.job import MicroBatchJob
+from orderlens.sources.schemas import ddl
+from orderlens.streaming.job import StreamJob
 
 ROW_RULES = (QUANTITY_POSITIVE, PRICE_NON_NEGATIVE, TOTAL_NON_NEGATIVE, TOTAL_MATCHES)
 
 
-class OrderFileLanding(MicroBatchJob):
+class OrderFileLanding(StreamJob):
     """Lands each exported line once, however often its file is delivered.
 
     Lines that can't be loaded go to a table of their own. With ``strict``, a bad key stops the job
@@ -60,7 +62,7 @@ class OrderFileLanding(MicroBatchJob):
         return self._lines.read("rejected").select(*REJECT_COLUMNS)
 
 
-class OrderChecks(MicroBatchJob):
+class OrderChecks(StreamJob):
     """Stages each order and appends it to the valid ones or, with its broken rules, the rejects."""
 
     name = "order_checks"
@@ -86,22 +88,34 @@ class OrderChecks(MicroBatchJob):
         return self._orders.read("rejected")
 
 
-class LiveDailySales(MicroBatchJob):
-    """Keeps the daily mart current. It uses no watermark: any order restates its day."""
+class LiveDailySales(StreamJob):
+    """Keeps the daily mart current with a streaming aggregate, whose state is one row per day.
+
+    It has no watermark, so any order restates its day, however late it is.
+    """
 
     name = "daily_sales"
     sources = ("raw_orders",)
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, calendar: DataFrame, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self._calendar = calendar
-        self.mart = running_daily_sales(self.outputs, "mart")
+        self._mart = self.outputs.table("mart", ddl({**KEYS, **MEASURES}))
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        orders = sales_measures(STG_ORDERS(*streams), "date_id")
+        return orders.groupBy("date_id").agg(*[total(name).alias(name) for name in MEASURES])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.mart.add(daily_sales(STG_ORDERS(batch), self._calendar), label)
+        # No label: Spark saves its state only if the batch is computed, also when it is repeated.
+        self._mart.replace(on_calendar(batch, self._calendar))
 
+    def mart(self) -> DataFrame:
+        return self._mart.read()
 
-class QualityScreen(MicroBatchJob):
+
+class QualityScreen(StreamJob):
     """Applies the quality checks to arriving orders, with statistics learned from history.
 
     ``dimensions`` is asked anew for each batch, so keys that arrive meanwhile are known.
@@ -124,6 +138,9 @@ class QualityScreen(MicroBatchJob):
         Baselines.fit(history).save(self._statistics)
         self._baselines = None
 
+    def has_learned(self) -> bool:
+        return self._statistics.exists()
+
     def apply(self, batch: DataFrame, label: str) -> None:
         self._baselines = self._baselines or Baselines.load(self._statistics)
         findings = find_issues(STG_ORDERS(batch, "change_no"), self._baselines, self._dimensions())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -9,36 +10,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment
-from orderlens.session import in_parallel
+from orderlens.models.shop import Shop
+from orderlens.session import finer_scans, in_parallel
 from orderlens.sources.scratch import temporary_folder
-from orderlens.streaming.job import StreamJob, read_landing
+from orderlens.streaming.feeds import read_landing
+from orderlens.streaming.job import StreamJob
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def replay(
     job: StreamJob,
-    *feeds: DataFrame,
-    deliveries: int = DELIVERIES,
+    shop: Shop,
+    batches: int = BATCHES,
     max_files_per_batch: int | None = None,
+    only: Column | None = None,
 ) -> None:
-    """Deliver all rows of the feeds to the job as files, in ``loaded_at`` order.
+    """Stream the job's source tables through it, whole or ``only`` the rows that meet a condition.
 
-    The history is cut into equal stretches of time. After each delivery the job is started, catches
-    up and stops, as a scheduler would run it, so it resumes from its checkpoint every time.
+    A table of many files is streamed where it lies. One that has too few for ``batches``, or that
+    the job needs in load order, is first cut into deliveries by ``loaded_at``.
     """
+    only = F.lit(True) if only is None else only
+    feeds = [shop.source(name) for name in job.sources]
+    files = min(len(feed.inputFiles()) for feed in feeds)
+    if job.needs_load_order or files < max(batches, 2):
+        _deliver(job, [feed.where(only) for feed in feeds], batches, max_files_per_batch)
+        return
+    limit = min(files // batches, max_files_per_batch or math.inf)
+    read = partial(read_landing, job.spark, max_files_per_batch=limit)
+    job.catch_up(*[read(shop.path(name), name).where(only) for name in job.sources])
+
+
+def _deliver(job: StreamJob, feeds: list[DataFrame], count: int, max_files: int | None) -> None:
+    """After each delivery the job starts, catches up and stops, as a scheduler would run it."""
     spark = job.spark
     folders = [temporary_folder(spark, "landing") for _ in feeds]
     streams = [
-        read_landing(spark, folder, source, max_files_per_batch=max_files_per_batch)
-        for folder, source in zip(folders, job.sources, strict=True)
+        read_landing(spark, folder, source, max_files_per_batch=max_files)
+        for folder, source in zip(folders, job.sources)
     ]
-    for stretch in _stretches(feeds[0], deliveries):
+    for stretch in _stretches(feeds[0], count):
         writes = [
             partial(feed.where(stretch).write.parquet, folder, mode="append")
             for feed, folder in zip(feeds, folders)
         ]
-        in_parallel(spark, *writes)
+        with finer_scans(spark, count):
+            in_parallel(spark, *writes)
         job.catch_up(*streams)
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.models.tickets import TICKET_KEY, VERSION_ORDER, live_tickets
 from orderlens.operators.merging import KeyedTable
 from orderlens.sources.schemas import SOURCES, ddl
-from orderlens.streaming.job import MicroBatchJob
+from orderlens.streaming.job import StreamJob
 
 
-class TicketSync(MicroBatchJob):
+class TicketSync(StreamJob):
     """Upserts each batch. Deletions stay stored, so that a late older version can't revive one."""
 
     name = "ticket_sync"

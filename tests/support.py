@@ -3,13 +3,69 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from orderlens.sources.schemas import SOURCES
+from orderlens.jobs import JOBS
+from orderlens.sources.schemas import SOURCES, ddl
+
+Result = DataFrame | pa.Table | list
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Tuples are matched by position. Dicts are matched by name, omitted columns being null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def write_source(path: Path, source: str, rows: Iterable[tuple | dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(ddl(SOURCES[source]), rows), path)
+
+
+def write_shop(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+    """A folder with every source table; those not given are empty."""
+    for source in SOURCES:
+        write_source(folder / f"{source}.parquet", source, tables.get(source, []))
+    return str(folder)
+
+
+def sql_of(job: str) -> str | None:
+    """The DuckDB statement that stands beside a job, if its result can be stated exactly."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), f"{job.upper()}_SQL", None) if find_spec(module) else None
+
+
+def expected(job: str, data_dir: str) -> pa.Table:
+    """What the job's statement returns on the tables of a folder."""
+    return query(sql_of(job), data_dir)
+
+
+def query(statement: str, data_dir: str) -> pa.Table:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,25 +78,22 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual: Result, wanted: Result) -> None:
     """Compare two results as bags of rows, allowing doubles to differ in their last digits."""
-    if hasattr(expected, "columns") and not isinstance(expected, pa.Table):
-        names = actual.column_names if isinstance(actual, pa.Table) else actual.columns
-        assert list(names) == list(expected.columns)
-    got, wanted = rows_of(actual), rows_of(expected)
-    different = [(a, b) for a, b in zip(got, wanted) if a != b and not all(map(_close, a, b))]
-    assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}: {different[:2]}"
+    if not isinstance(actual, list) and not isinstance(wanted, list):
+        assert actual.schema.names == wanted.schema.names
+    left, right = rows_of(actual), rows_of(wanted)
+    different = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
+    assert len(left) == len(right), f"{len(left)} rows, not {len(right)}: {different[:2]}"
     assert not different, f"{len(different)} rows differ: {different[:2]}"
 
 
-def rows_of(result) -> list[tuple]:
-    """The rows of a DataFrame, an Arrow table, a DuckDB result or a list, in a fixed order."""
+def rows_of(result: Result) -> list[tuple]:
+    """The rows in a fixed order."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*[column.to_pylist() for column in result.columns])
-    elif hasattr(result, "fetchall"):
-        result = result.fetchall()
     return sorted(map(tuple, result), key=_sort_key)
 
 
@@ -50,7 +103,8 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [v is None for v in row], [round(v, 6) for v in row if isinstance(v, float)]
 
 
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
+def _close(left: tuple, right: tuple) -> bool:
+    return left == right or all(
+        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if type(a) is type(b) is float else a == b
+        for a, b in zip(left, right, strict=True)
+    )
