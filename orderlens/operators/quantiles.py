@@ -51,8 +51,8 @@ def quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[
         if not mixed:
             break
         bins = sorted([b for b in bins if b not in mixed] + _histogram(values, _slice(mixed)))
-    neighbours = [(holding[math.floor(p)].low, holding[math.ceil(p)].low) for p in positions]
-    return [low + (high - low) * (p % 1) for p, (low, high) in zip(positions, neighbours)]
+    between = [(holding[math.floor(p)].low, holding[math.ceil(p)].low, p % 1) for p in positions]
+    return [low if low == high else low * (1 - way) + high * way for low, high, way in between]
 
 
 def value_counts(rows: DataFrame, by: str, value: Column) -> DataFrame:
@@ -84,7 +84,8 @@ def group_quantiles(
 
     def interpolated(fraction: float) -> Column:
         low, high = map(value_at, _neighbours(fraction))
-        return F.expr(f"{low} + ({high} - {low}) * max({_position(fraction)} % 1)")
+        way = f"max({_position(fraction)} % 1)"
+        return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {way}) + {high} * {way})")
 
     ranked = _with_ranks(counts, by)
     return ranked.groupBy(by).agg(*[interpolated(p).alias(name) for name, p in fractions.items()])

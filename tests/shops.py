@@ -110,7 +110,7 @@ class _Mess(Random):
 
     def shortly_before(self, time: datetime, limit: timedelta) -> datetime:
         steps = [timedelta(minutes=30 * n) for n in range(4)]
-        return time - self.choice([*steps, *steps, _TICK, -_TICK, limit, limit + _TICK, -40 * limit])
+        return time - self.choice(2 * steps + [_TICK, -_TICK, limit, limit + _TICK, -40 * limit])
 
     def time_text(self, time: datetime) -> str | None:
         return self.usually(time.isoformat(self.choice(" T")), *_ODD_TIMES)
