@@ -57,19 +57,12 @@ def tolerant_time(column: str) -> str:
     )
 
 
-def strict_integer(column: str, kind: str = "bigint") -> str:
-    """Read a whole number, failing the job on a value that is none.
-
-    ``typeof`` is a constant, so a column that already has the type is passed through for free.
-    """
-    parsed = _or_fail(tolerant_integer(column, kind), column, kind)
-    return f"if(typeof({column}) = '{kind}', CAST({column} AS {kind}), {parsed})"
-
-
-def strict_cast(column: str, kind: str) -> str:
-    """Cast to ``kind``, failing the job on a value that can't take it, whatever the ANSI mode."""
-    parsed = _or_fail(f"try_cast({column} AS {kind})", column, kind)
-    return f"if(typeof({column}) = '{kind}', CAST({column} AS {kind}), {parsed})"
+def strict(column: str, kind: str) -> str:
+    """Read as ``kind``, failing the job on a value that can't take it, whatever the ANSI mode."""
+    whole = kind in ("int", "bigint")
+    parsed = tolerant_integer(column, kind) if whole else f"try_cast({column} AS {kind})"
+    message = f"concat('{column} is not a valid {kind}: ', {_text(column)})"
+    return f"if({column} IS NULL, NULL, coalesce({parsed}, raise_error({message})))"
 
 
 def title_case(column: str) -> str:
@@ -95,8 +88,3 @@ def _text(column: str) -> str:
 def _is(text: str, pattern: str) -> str:
     """Whether the whole text, outer ASCII white space aside, matches ``pattern``."""
     return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
-
-
-def _or_fail(parsed: str, column: str, kind: str) -> str:
-    message = f"concat('{column} is not a valid {kind}: ', {_text(column)})"
-    return f"if({column} IS NULL, NULL, coalesce({parsed}, raise_error({message})))"

@@ -26,13 +26,3 @@ def slot_of(time: Column, width: timedelta) -> Column:
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(time), "month")
-
-
-def before_end_of(time: str, month: date) -> Column:
-    """Whether ``time`` is in or before the month that starts on ``month``."""
-    return F.col(time) < moment(month) + F.expr("INTERVAL 1 MONTH")
-
-
-def within_month(time: str, month: date) -> Column:
-    """Whether ``time`` is in the month, as a range that can be pushed down to the files."""
-    return (F.col(time) >= moment(month)) & before_end_of(time, month)

@@ -31,7 +31,7 @@ KEYED_COLUMNS = {"customer_id": "bigint", "entry_no": "bigint", **CUSTOMERS.colu
 
 def clean_customers(rows: DataFrame, *passed_through: str) -> DataFrame:
     """The six attributes, cleaned as in staging."""
-    return rows.selectExpr(*passed_through, *select_list(CLEAN_CUSTOMER))
+    return rows.selectExpr(*passed_through, *select_list(CLEAN_CUSTOMER, rows))
 
 
 def merge_snapshot(table: Table, snapshot: DataFrame, day: date) -> None:

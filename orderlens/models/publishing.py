@@ -52,6 +52,6 @@ def publish_models(warehouse: Warehouse) -> None:
     for view in VIEWS.values():
         upstream = VIEWS.get(view.reads)
         relation = upstream.full_name if upstream else f"{RAW_NAMESPACE}.{view.reads}"
-        warehouse.replace_view(view.full_name, view.query(relation))
+        warehouse.replace_view(view.full_name, view.query(warehouse.spark, relation))
     orders, calendar = (warehouse.spark.table(view.full_name) for view in (FACT_ORDERS, DIM_DATE))
     warehouse.replace_table(DAILY_SALES_TABLE, daily_sales(orders, calendar))

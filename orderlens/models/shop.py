@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.functions.times import month_of
 from orderlens.models.daily_sales import daily_sales
 from orderlens.models.views import VIEWS
-from orderlens.operators.rows import distinct_values, stack
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SOURCES, ddl
 
@@ -47,8 +44,3 @@ class Shop:
         key = VIEWS[name].key
         versions = self.model(name, "change_no").select(key, "change_no", *columns)
         return newest(versions, key, ["change_no"]).drop("change_no")
-
-    def load_months(self, *sources: str) -> list[date]:
-        """The months, oldest first, in which any of the sources was loaded."""
-        loads = stack(self.source(name).select("loaded_at") for name in sources)
-        return distinct_values(loads, month_of("loaded_at"))

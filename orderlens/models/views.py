@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.amounts import QUANTITY, TOTAL_AMOUNT, UNIT_PRICE
 from orderlens.functions.cleaning import (
     blank_to_null,
-    strict_cast,
-    strict_integer,
+    strict,
     title_case,
     tolerant_count,
     tolerant_number,
@@ -25,6 +24,17 @@ from orderlens.functions.cleaning import (
 DEFAULT_STATUS = "COMPLETED"
 
 
+@dataclass(frozen=True)
+class Strict:
+    """The rule for a column that has to have a type: passed through if it has, else converted."""
+
+    kind: str
+
+
+# A column's rule, if not strict, is the SQL expression that computes it.
+Rules = Mapping[str, str | Strict]
+
+
 @dataclass(frozen=True)
 class View:
     """A model that maps each row of the source or model it ``reads`` to one row of its own."""
@@ -32,7 +42,7 @@ class View:
     namespace: str
     name: str
     reads: str
-    columns: Mapping[str, str]
+    columns: Rules
 
     @property
     def key(self) -> str:
@@ -44,15 +54,24 @@ class View:
 
     def __call__(self, rows: DataFrame, *passed_through: str) -> DataFrame:
         """Apply the model to a batch or a stream, keeping the named input columns as well."""
-        return rows.selectExpr(*select_list(self.columns), *passed_through)
+        return rows.selectExpr(*select_list(self.columns, rows), *passed_through)
 
-    def query(self, relation: str) -> str:
+    def query(self, spark: SparkSession, relation: str) -> str:
         """The model as SQL over a named table or view."""
-        return f"SELECT {', '.join(select_list(self.columns))} FROM {relation}"
+        columns = select_list(self.columns, spark.table(relation))
+        return f"SELECT {', '.join(columns)} FROM {relation}"
+
+
+def select_list(rules: Rules, rows: DataFrame) -> list[str]:
+    """The SQL that applies the rules to these rows."""
+    types = dict(rows.dtypes)
 
+    def expression(name: str, rule: str | Strict) -> str:
+        if isinstance(rule, str):
+            return rule
+        return name if types.get(name) == rule.kind else strict(name, rule.kind)
 
-def select_list(columns: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in columns.items()]
+    return [f"{expression(name, rule)} AS {name}" for name, rule in rules.items()]
 
 
 def _same_as(view: View) -> dict[str, str]:
@@ -72,7 +91,7 @@ STG_CUSTOMERS = View(
     "stg_customers",
     reads="raw_customers",
     columns={
-        "customer_id": strict_integer("customer_id"),
+        "customer_id": Strict("bigint"),
         **CLEAN_CUSTOMER,
         "created_at": tolerant_time("created_at"),
     },
@@ -82,7 +101,7 @@ STG_PRODUCTS = View(
     "stg_products",
     reads="raw_products",
     columns={
-        "product_id": strict_integer("product_id"),
+        "product_id": Strict("bigint"),
         **{name: title_case(name) for name in ("product_name", "category", "brand")},
         "unit_price": tolerant_number("unit_price", UNIT_PRICE),
         "created_at": tolerant_time("created_at"),
@@ -93,7 +112,7 @@ STG_ORDERS = View(
     "stg_orders",
     reads="raw_orders",
     columns={
-        **{key: strict_integer(key) for key in ORDER_KEYS},
+        **dict.fromkeys(ORDER_KEYS, Strict("bigint")),
         "quantity": tolerant_count("quantity", QUANTITY),
         "unit_price": tolerant_number("unit_price", UNIT_PRICE),
         "total_amount": tolerant_number("total_amount", TOTAL_AMOUNT),
@@ -115,11 +134,11 @@ DIM_DATE = View(
     "dim_date",
     reads="raw_date_dim",
     columns={
-        "date_id": strict_integer("date_id"),
-        "calendar_date": strict_cast("calendar_date", "date"),
-        **{name: strict_integer(name, "int") for name in ("year", "month", "day")},
-        "day_of_week": strict_cast("day_of_week", "string"),
-        "is_weekend": strict_cast("is_weekend", "boolean"),
+        "date_id": Strict("bigint"),
+        "calendar_date": Strict("date"),
+        **dict.fromkeys(("year", "month", "day"), Strict("int")),
+        "day_of_week": Strict("string"),
+        "is_weekend": Strict("boolean"),
     },
 )
 FACT_ORDERS = View("analytics", "fact_orders", reads="stg_orders", columns=_same_as(STG_ORDERS))

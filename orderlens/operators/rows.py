@@ -39,7 +39,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses each union anew, so halving is much quicker than adding one frame at a time.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

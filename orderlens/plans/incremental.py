@@ -1,18 +1,17 @@
 """Tables that are kept current batch by batch.
 
-Run one of these again with the same ``out_dir`` and it continues after the last committed batch. A
-batch is known by its month or date, so it should be complete by the time it is merged.
+Run one of these again with the same ``out_dir`` and it continues after the last committed batch,
+taking in whatever has been loaded since.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import before_end_of, moment, month_of, within_month
+from orderlens.functions.times import moment, month_of
 from orderlens.models.customers import MERGED_SCHEMA, clean_customers, merge_snapshot
 from orderlens.models.daily_sales import KEYS, MEASURES, backfill, daily_sales
 from orderlens.models.shop import Shop
@@ -20,7 +19,8 @@ from orderlens.operators.merging import KeyedTable, RunningTotals
 from orderlens.operators.rows import distinct_values
 from orderlens.operators.versions import validity_periods
 from orderlens.plans.defaults import HISTORY_UNTIL
-from orderlens.session import finer_scans, in_parallel
+from orderlens.session import finer_scans
+from orderlens.sources.loads import Load, load_month, pending_loads
 from orderlens.sources.schemas import CUSTOMER_ATTRIBUTES
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
@@ -36,15 +36,13 @@ def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stored = warehouse.table("analytics.current_orders", orders.drop("loaded_at").schema)
     current = KeyedTable(stored, "order_id", ["change_no"])
     keyless = warehouse.table("quality.keyless_orders")
-    months = shop.load_months("raw_orders")
-    with finer_scans(spark, len(months)):
-        for month in months:
-            batch = orders.where(within_month("loaded_at", month)).drop("loaded_at")
-            in_parallel(
-                spark,
-                partial(current.merge, batch, month.isoformat()),
-                partial(keyless.append, batch.where(F.isnull("order_id")), month.isoformat()),
-            )
+    loads = pending_loads(stored.labels(), orders)
+    if loads:
+        whole = Load.following(keyless.labels(), loads[-1].until)
+        keyless.append(whole.of(orders).where(F.isnull("order_id")).drop("loaded_at"), whole.label)
+    with finer_scans(spark, len(loads)):
+        for load in loads:
+            current.merge(load.of(orders).drop("loaded_at"), load.label)
     return current.read()
 
 
@@ -74,13 +72,13 @@ def daily_sales_incremental(
     shop = Shop(spark, data_dir)
     mart = RunningTotals(Warehouse(spark, out_dir), "analytics.running_daily_sales", KEYS, MEASURES)
     orders = shop.orders("loaded_at").withColumn("load_month", month_of("loaded_at"))
-    if merged := mart.labels():
-        orders = orders.where(~before_end_of("loaded_at", date.fromisoformat(merged[-1])))
-    # One scan sums up all outstanding months; each merge then handles a row per day.
-    batches = pin(daily_sales(orders, shop.model("dim_date"), "load_month"))
-    for month in distinct_values(batches, F.col("load_month")):
-        mart.add(batches.where(F.col("load_month") == month), month.isoformat())
-    return mart.changes().select(F.to_date("batch").alias("load_month"), "*").drop("batch")
+    if loads := pending_loads(mart.labels(), orders):
+        # One scan sums up all outstanding months; each merge then handles a row per day.
+        outstanding = Load(loads[0].after, loads[-1].until).of(orders)
+        sums = pin(daily_sales(outstanding, shop.model("dim_date"), "load_month"))
+        for load in loads:
+            mart.add(sums.where(F.col("load_month") == month_of(moment(load.until))), load.label)
+    return mart.changes().select(load_month("batch").alias("load_month"), "*").drop("batch")
 
 
 def daily_sales_backfill(

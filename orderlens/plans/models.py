@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlens.models.publishing import DAILY_SALES_TABLE, attach_raw_tables, publish_models
 from orderlens.models.shop import Shop
-from orderlens.models.views import VIEWS
+from orderlens.models.views import DIM_DATE, VIEWS
 from orderlens.operators.joins import known_keys
-from orderlens.operators.rows import stack
+from orderlens.operators.rows import labelled, stack
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -39,8 +39,8 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension: the raw calendar in strict types, with nothing corrected."""
-    return Shop(spark, data_dir).model("dim_date")
+    """The calendar dimension: a typed or all-text calendar in strict types, nothing corrected."""
+    return DIM_DATE(spark.read.parquet(Shop(spark, data_dir).path(DIM_DATE.reads)))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,10 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def _measure(spark: SparkSession, name: str) -> DataFrame:
     """Two partial rows, so that counting keys shuffles the key column alone."""
     rows, entry = spark.table(name), spark.catalog.getTable(name)
-    nulls = sum(F.count("*") - F.count(column) for column in rows.columns)
-    cells = rows.agg(F.count("*").alias("row_count"), nulls.alias("null_cells"))
-    keys = known_keys(rows, rows.columns[0]).agg(F.count("*").alias("distinct_keys"))
-    return stack([cells, keys]).withColumns(
-        {
-            "model": F.lit(entry.name),
-            "namespace_name": F.lit(entry.namespace[-1]),
-            "stored_as": F.lit("view" if entry.tableType == "VIEW" else "table"),
-        }
-    )
+    nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
+    cells = rows.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells")
+    keys = known_keys(rows, rows.columns[0]).selectExpr("count(*) AS distinct_keys")
+    stored_as = "view" if entry.tableType == "VIEW" else "table"
+    namespace, model = name.split(".")
+    figures = stack([cells, keys])
+    return labelled(figures, model=model, namespace_name=namespace, stored_as=stored_as)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import line_total, sales
@@ -10,6 +10,7 @@ from orderlens.models.customers import clean_customers
 from orderlens.models.daily_sales import on_calendar
 from orderlens.models.shop import Shop
 from orderlens.models.tickets import current_tickets
+from orderlens.operators.checks import repeated_values
 from orderlens.operators.joins import Lookup, enrich, known_keys, lookup
 from orderlens.operators.rows import any_of, choose, keep, stack, tag_rows
 from orderlens.operators.totals import totals_by
@@ -68,10 +69,15 @@ def daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     void = any_of([F.upper(F.trim("order_status")).isin(*VOID_STATUSES)])
     rows = Shop(spark, data_dir).orders("change_no").withColumns({"sales": sales(), "void": void})
-    changes = rows.groupBy("order_id", "change_no", "date_id", "sales", "void").count()
-    order = Window.partitionBy("order_id", F.when(F.isnull("order_id"), F.col("change_no")))
-    amount, current = F.col("sales"), F.col("change_no") == F.col("last_change_no")
-    tallies = changes.withColumn("last_change_no", F.max("change_no").over(order)).select(
+    revised = repeated_values(rows, "order_id", F.max("change_no").alias("last_change_no"))
+    is_last = F.col("change_no") == F.coalesce("last_change_no", "change_no")
+    changes = (
+        lookup(rows, revised.drop("row_count"), "order_id")
+        .groupBy("change_no", "date_id", "sales", "void", is_last.alias("current"))
+        .count()
+    )
+    amount, current = F.col("sales"), F.col("current")
+    tallies = changes.select(
         "date_id",
         (amount * F.col("count")).alias("gross_sales"),
         (amount * (F.col("count") - 1)).alias("copied_sales"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import sales
-from orderlens.functions.times import before_end_of, within_month
 from orderlens.models.daily_sales import on_calendar
 from orderlens.models.shop import Shop
 from orderlens.operators.outliers import Fences
@@ -15,6 +14,7 @@ from orderlens.quality import remediation
 from orderlens.quality.findings import Baselines, Dimensions, is_orphan
 from orderlens.quality.quarantine import Quarantine
 from orderlens.session import finer_scans
+from orderlens.sources.loads import load_month, pending_loads
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -62,19 +62,17 @@ def quarantine_release(spark: SparkSession, data_dir: str, out_dir: str | None =
     orders = shop.orders("change_no", "loaded_at")
     feeds = [shop.source("raw_customers"), shop.source("raw_products")]
     quarantine = Quarantine(Warehouse(spark, out_dir), orders.schema)
-    months = shop.load_months("raw_orders", "raw_customers", "raw_products")
-    with finer_scans(spark, len(months)):
-        for month in months:
-            arrived = Dimensions(*[rows.where(before_end_of("loaded_at", month)) for rows in feeds])
-            batch = orders.where(within_month("loaded_at", month))
-            quarantine.admit(batch, arrived, month.isoformat())
+    loads = pending_loads(quarantine.labels(), orders, *feeds)
+    with finer_scans(spark, len(loads)):
+        for load in loads:
+            quarantine.admit(load.of(orders), Dimensions(*map(load.so_far, feeds)), load.label)
     return quarantine.ever_held().select(
         "order_id",
         "customer_id",
         "product_id",
         "change_no",
-        F.to_date("quarantined_in").alias("quarantined_month"),
-        F.to_date("released_in").alias("released_month"),
+        load_month("quarantined_in").alias("quarantined_month"),
+        load_month("released_in").alias("released_month"),
     )
 
 

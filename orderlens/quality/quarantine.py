@@ -35,6 +35,10 @@ class Quarantine:
         parts = {"held": was_held & F.isnull("released_in"), "accepted": F.lit(True)}
         self._table.append(judged, label, split=parts, replacing=["held"])
 
+    def labels(self) -> list[str]:
+        """The batches admitted so far, oldest first."""
+        return self._table.labels()
+
     def held(self) -> DataFrame:
         return self._table.read("held")
 

@@ -33,6 +33,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return Folder.temporary(spark, path).path
 
 
+def write_scratch(rows: DataFrame, folder: str) -> None:
+    """Add Parquet files that are read only a few times, so dictionaries wouldn't pay off."""
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="append")
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a temporary table and return a scan of it.
 
@@ -43,7 +48,7 @@ def pin(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     path = temporary_folder(spark, "pinned")
-    rows.write.mode("append").parquet(path)
+    write_scratch(rows, path)
     scan = spark.read.schema(rows.schema).parquet(path)
     _pinned.add(scan)
     return scan

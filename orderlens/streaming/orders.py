@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.amounts import total
 from orderlens.models.constraints import (
@@ -27,10 +28,12 @@ from orderlens.models.views import STG_ORDERS
 from orderlens.operators.merging import unseen_rows
 from orderlens.operators.rows import any_of
 from orderlens.quality.findings import Baselines, Dimensions, find_issues
+from orderlens.session import temporary_settings
 from orderlens.sources.schemas import ddl
 from orderlens.streaming.job import StreamJob
 
 ROW_RULES = (QUANTITY_POSITIVE, PRICE_NON_NEGATIVE, TOTAL_NON_NEGATIVE, TOTAL_MATCHES)
+_CORES_PER_STATE_STORE = 32
 
 
 class OrderFileLanding(StreamJob):
@@ -107,6 +110,12 @@ class LiveDailySales(StreamJob):
         orders = sales_measures(STG_ORDERS(*streams), "date_id")
         return orders.groupBy("date_id").agg(*[total(name).alias(name) for name in MEASURES])
 
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        """Every partition of the state costs files in each batch, so this small one gets few."""
+        partitions = max(self.spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE, 2)
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return super().start(*streams, **trigger)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         # No label: Spark saves its state only if the batch is computed, also when it is repeated.
         self._mart.replace(on_calendar(batch, self._calendar))

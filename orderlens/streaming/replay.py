@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import moment
 from orderlens.models.shop import Shop
 from orderlens.session import finer_scans, in_parallel
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import temporary_folder, write_scratch
 from orderlens.streaming.feeds import read_landing
 from orderlens.streaming.job import StreamJob
 
@@ -37,7 +37,7 @@ def replay(
     if job.needs_load_order or files < max(batches, 2):
         _deliver(job, [feed.where(only) for feed in feeds], batches, max_files_per_batch)
         return
-    limit = min(files // batches, max_files_per_batch or math.inf)
+    limit = min(math.ceil(files / batches), max_files_per_batch or math.inf)
     read = partial(read_landing, job.spark, max_files_per_batch=limit)
     job.catch_up(*[read(shop.path(name), name).where(only) for name in job.sources])
 
@@ -52,7 +52,7 @@ def _deliver(job: StreamJob, feeds: list[DataFrame], count: int, max_files: int
     ]
     for stretch in _stretches(feeds[0], count):
         writes = [
-            partial(feed.where(stretch).write.parquet, folder, mode="append")
+            partial(write_scratch, feed.where(stretch), folder)
             for feed, folder in zip(feeds, folders)
         ]
         with finer_scans(spark, count):
