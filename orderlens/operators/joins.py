@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.sources.scratch import pin
 
 BROADCAST_LIMIT_SETTING = "spark.orderlens.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 100 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # The planner's sizes stem from compressed files, so they must undercut the limit by this factor.
 _ESTIMATE_MARGIN = 10
@@ -49,6 +49,28 @@ class Lookup:
         return _salted_join(rows, self.table, self.keys, how, _hot_keys(rows, self.keys))
 
 
+class KeySet:
+    """The keys of a dimension, for telling which rows of other tables point at none of them."""
+
+    def __init__(self, dimension: DataFrame, key: str):
+        self._key, self._mark = key, f"_listed_{key}"
+        self._known = self._listing(known_keys(dimension, key))
+
+    def probe(self, rows: DataFrame) -> tuple[Lookup, Column]:
+        """A lookup for ``rows`` and, once it is joined, whether a row's key is null or unknown.
+
+        If the known keys are too many to broadcast, the unknown ones seldom are. Finding them
+        shuffles only distinct keys, and the rows themselves can then stay where they are.
+        """
+        if self._known.fits_broadcast:
+            return self._known, F.isnull(self._mark)
+        unknown = known_keys(rows, self._key).join(self._known.table, self._key, "left_anti")
+        return self._listing(unknown), F.isnull(self._key) | F.isnotnull(self._mark)
+
+    def _listing(self, keys: DataFrame) -> Lookup:
+        return Lookup(keys.withColumn(self._mark, F.lit(True)), self._key)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

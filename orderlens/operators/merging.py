@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import lookup
 from orderlens.operators.rows import stack, tag_rows
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SchemaMismatchError, ddl
@@ -129,7 +130,7 @@ class KeyedTable:
         if not self._table.exists():
             return stored
         outdated = stored.where("_revision > 0").selectExpr(self._key, "_revision - 1 AS _revision")
-        current = stored.join(outdated, [self._key, "_revision"], "left_anti")
+        current = lookup(stored, outdated, [self._key, "_revision"], "left_anti")
         return current.select(*stored.columns).drop("_revision")
 
     def compact(self) -> None:

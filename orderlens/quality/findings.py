@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.shop import Shop
-from orderlens.operators.joins import Lookup, enrich, known_keys
+from orderlens.operators.joins import KeySet, Lookup, enrich
 from orderlens.operators.outliers import Fences, group_moments, is_extreme, zscore
 from orderlens.operators.rows import choose, stack, tag_rows
 from orderlens.session import in_parallel
@@ -61,11 +61,8 @@ class Dimensions:
     """The customer and product keys that orders may point at."""
 
     def __init__(self, customers: DataFrame, products: DataFrame):
-        sizing = [
-            partial(Lookup, known_keys(dimension, key).withColumn(issue, F.lit(False)), key)
-            for (key, issue), dimension in zip(ORPHAN_ISSUES.items(), (customers, products))
-        ]
-        self._lookups = in_parallel(customers.sparkSession, *sizing)
+        sizing = [partial(KeySet, *pair) for pair in zip((customers, products), ORPHAN_ISSUES)]
+        self._key_sets = in_parallel(customers.sparkSession, *sizing)
 
     @classmethod
     def of(cls, shop: Shop) -> Dimensions:
@@ -76,8 +73,10 @@ class Dimensions:
 
         Lookups in ``also`` are joined along, and share the shuffle if their key needs one.
         """
-        joined = enrich(fact, *self._lookups, *also).fillna(True, list(ORPHAN_ISSUES.values()))
-        return joined.select(*dict.fromkeys(fact.columns + joined.columns))
+        lookups, unknown = zip(*[keys.probe(fact) for keys in self._key_sets])
+        flags = [flag.alias(issue) for flag, issue in zip(unknown, ORPHAN_ISSUES.values())]
+        added = [name for side in also for name in side.table.columns if name not in side.keys]
+        return enrich(fact, *lookups, *also).select(*fact.columns, *flags, *added)
 
     def breaks(self, fact: DataFrame) -> DataFrame:
         """Each row once per ``issue``, that is per key that is null or unknown."""

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from orderlens.functions.cleaning import title_case, tolerant_count, tolerant_number, tolerant_time
 from orderlens.models.shop import Shop
 from orderlens.models.views import DIM_DATE, STG_CUSTOMERS, STG_ORDERS
+from orderlens.plans.models import dim_date
 from orderlens.session import temporary_settings
 from orderlens.sources.schemas import ddl
 from tests.support import assert_same_rows, frame, rows_of
@@ -94,9 +95,11 @@ def test_staging_typed_orders_again_changes_nothing(spark, messy_dir):
     assert_same_rows(STG_ORDERS(staged), staged)
 
 
-def test_the_calendar_may_arrive_as_text(spark):
+def test_the_calendar_may_arrive_as_text(spark, tmp_path):
     raw = as_text(spark, DIM_DATE, ("2.7", "2024-03-02", "2024", "3", None, "Saturday", "true"))
-    assert rows_of(DIM_DATE(raw)) == [(3, date(2024, 3, 2), 2024, 3, None, "Saturday", True)]
+    raw.write.parquet(str(tmp_path / "raw_date_dim.parquet"))
+    calendar = dim_date(spark, str(tmp_path))
+    assert rows_of(calendar) == [(3, date(2024, 3, 2), 2024, 3, None, "Saturday", True)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, enrich, lookup
+from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, Lookup, enrich, lookup
 from orderlens.session import temporary_settings
 from tests.support import assert_same_rows, physical_plan
 
@@ -52,3 +52,12 @@ def test_a_broadcast_depends_on_the_size_of_the_table_not_of_its_input(spark, sk
         assert Lookup(few_keys, "key").fits_broadcast
         assert not Lookup(few_keys.withColumn("text", F.lit("x" * 5000)), "key").fits_broadcast
         assert not Lookup(skewed.select("key").distinct(), "key").fits_broadcast
+
+
+def test_a_large_dimension_is_probed_by_broadcasting_its_few_missing_keys(spark, skewed):
+    dimension = spark.range(ROWS).selectExpr("id AS key").where("key NOT IN (2, 7)")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        missing, is_unknown = KeySet(dimension, "key").probe(skewed)
+    assert missing.fits_broadcast and missing.table.count() == 2
+    orphans = missing.join(skewed).where(is_unknown).select("key", "id")
+    assert_same_rows(orphans, skewed.join(dimension, "key", "left_anti"))

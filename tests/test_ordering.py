@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from orderlens.operators.components import component_roots, links_through
@@ -32,6 +33,16 @@ def test_numbers_have_no_gaps_across_partitions(spark):
     assert_same_rows(numbered, [(entry, keys.get(entry)) for entry in entries])
 
 
+def test_numbers_are_the_same_when_every_task_fails_once(spark):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor was lost")
+
+    rows = spark.range(0, 900, 3, numPartitions=4).mapInArrow(flaky, "id bigint")
+    assert_same_rows(number_rows(rows, "id", "key"), [(3 * n, n + 1) for n in range(300)])
+
+
 def test_ties_share_a_rank_across_partitions(spark):
     values = Random(0).choices(range(60), k=200) + [30] * 100
     ranked = rank_descending(frame(spark, "x int", [(x,) for x in values]), "x", "rank")

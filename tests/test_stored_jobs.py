@@ -1,6 +1,6 @@
 """Jobs that keep tables: they resume after a stop, repeat harmlessly and account for every row."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -16,7 +16,8 @@ from orderlens.plans.remediation import quarantine_release
 from orderlens.quality.quarantine import Quarantine
 from orderlens.sources.schemas import SchemaMismatchError
 from orderlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, expected, frame, rows_of
+from tests.shops import messy_tables
+from tests.support import assert_same_rows, expected, frame, rows_of, write_shop
 
 
 @pytest.mark.parametrize(
@@ -39,6 +40,19 @@ def test_a_stopped_job_continues_and_a_finished_one_changes_nothing(
         assert_same_rows(JOBS[job](spark, messy_dir, str(tmp_path)), expected(job, messy_dir))
 
 
+@pytest.mark.parametrize("job", ["orders_upsert", "daily_sales_incremental"])
+def test_a_month_that_was_merged_halfway_is_continued(spark, messy_dir, tmp_path, job):
+    tables, out_dir = messy_tables(), str(tmp_path / "out")
+    early = [row for row in tables["raw_orders"] if row[-1] <= datetime(2024, 3, 10, 2)]
+    JOBS[job](spark, write_shop(tmp_path / "early", **tables | {"raw_orders": early}), out_dir)
+    result, wanted = JOBS[job](spark, messy_dir, out_dir), expected(job, messy_dir)
+    if job == "daily_sales_incremental":
+        # March is logged in two steps; the running totals of all other months are unaffected.
+        result = result.where("month(load_month) <> 3")
+        wanted = [row for row in rows_of(wanted) if row[0].month != 3]
+    assert_same_rows(result, wanted)
+
+
 @pytest.mark.parametrize(
     ("job", "namespace", "tables"),
     [
