@@ -1,7 +1,8 @@
 """Repeating the z-score check until it finds nothing, to uncover outliers that larger ones mask.
 
-Equal values share their fate, so the passes run on each group's distinct values. Groups are also
-independent: all but the widest run every pass within one task, instead of one Spark job per pass.
+Dozens of passes may be needed, so they run within a task instead of as one Spark job each. What the
+task sees of a group is bins of values that share their fate: one bin per distinct value or, for a
+group with too many, coarse bins that are split until no pass cuts through any of them.
 """
 
 from __future__ import annotations
@@ -11,16 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import finite
-from orderlens.operators.joins import lookup
-from orderlens.operators.outliers import ZSCORE_LIMIT, is_extreme, with_zscore
+from orderlens.operators.joins import Lookup, lookup
+from orderlens.operators.outliers import ZSCORE_LIMIT, zscore
 from orderlens.operators.quantiles import MAX_VALUES_PER_TASK, value_counts, wide_groups
-from orderlens.operators.rows import keep, stack
+from orderlens.operators.rows import keep
 from orderlens.sources.scratch import pin
 
+# The values in a coarse bin agree in this many leading bits, and in as many more after each split.
+_BITS_PER_SPLIT = 8
+_FATE = ("pass_no", "mean", "std")
+
 
 def trim_until_stable(
     rows: DataFrame,
@@ -30,62 +35,97 @@ def trim_until_stable(
     max_values: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """The rows that some pass removes, with that ``pass_no`` and their ``zscore`` in it."""
-    value = finite(column)
-    counts = value_counts(rows, by, value)
-    wide = wide_groups(counts, by, max_values)
-    if wide.isEmpty():
-        removed = _trim_in_tasks(counts, by, limit)
+    counts = value_counts(rows, by, finite(column))
+    too_wide = wide_groups(counts, by, max_values)
+    if too_wide.isEmpty():
+        removed = _trim_values(counts, by, limit)
     else:
-        narrow = _trim_in_tasks(lookup(counts, wide, by, "left_anti"), by, limit)
-        removed = stack([narrow, *_trim_in_jobs(lookup(counts, wide, by, "left_semi"), by, limit)])
-    judged = lookup(rows.withColumn("_value", value), removed, [by, "_value"])
-    return keep(judged, F.col("pass_no").isNotNull()).select(*rows.columns, "pass_no", "zscore")
+        wide = Lookup(too_wide, by)
+        removed = _trim_values(wide.join(counts, "left_anti"), by, limit).union(
+            _trim_coarse_bins(wide.join(counts, "left_semi"), by, limit)
+        )
+    keys = [by, "_value"]
+    judged = lookup(rows.withColumn("_value", finite(column)), removed.toDF(*keys, *_FATE), keys)
+    score = zscore("_value").alias("zscore")
+    return keep(judged, F.isnotnull("pass_no")).select(*rows.columns, "pass_no", score)
+
+
+def _trim_values(counts: DataFrame, by: str, limit: float) -> DataFrame:
+    """Each removed value, with the number and the moments of the pass that removes it."""
+    own_bin = "struct(0 AS bits, value AS low, value AS high, weight, value, 0D AS scatter)"
+    return _run_passes(counts, by, F.expr(own_bin), limit).select(by, "low", *_FATE)
+
+
+def _trim_coarse_bins(counts: DataFrame, by: str, limit: float) -> DataFrame:
+    """The same result as :func:`_trim_values`, for groups of any width."""
+    bin_key = [by, "bits", "floor"]
+    binned = counts.withColumn("bits", F.lit(_BITS_PER_SPLIT))
+    while True:
+        binned = pin(binned.withColumn("floor", _floor("value")))
+        # Measuring from the bin's floor keeps the sum of squares accurate.
+        weight, offset = F.col("weight"), F.col("value") - F.col("floor")
+        size, drift = F.sum(weight), F.sum(weight * offset)
+        summary = F.struct(
+            "bits",
+            F.min("value"),
+            F.max("value"),
+            size,
+            F.col("floor") + drift / size,
+            F.sum(weight * offset * offset) - drift * drift / size,
+        )
+        bins = binned.groupBy(*bin_key).agg(summary.alias("bin"))
+        fates = pin(_run_passes(bins, by, F.col("bin"), limit).withColumn("floor", _floor("low")))
+        if fates.where("cut").isEmpty():
+            return lookup(binned, fates, bin_key, "inner").select(by, "value", *_FATE)
+        cut = fates.where("cut").select(*bin_key, "cut").distinct()
+        finer = F.col("bits") + F.when(F.col("cut"), _BITS_PER_SPLIT).otherwise(0)
+        binned = lookup(binned, cut, bin_key).select(*counts.columns, finer.alias("bits"))
+
 
+def _floor(value: str) -> Column:
+    """The value rounded down to its leading ``bits``."""
+    step = f"pow(2, floor(log2(abs({value}))) - bits)"
+    return F.expr(f"{value} - coalesce(pmod({value}, nullif({step}, 0)), 0)")
 
-def _trim_in_tasks(counts: DataFrame, by: str, limit: float) -> DataFrame:
-    """Trim groups of bounded width, many at a time. Executors need only numpy and Arrow."""
+
+def _run_passes(rows: DataFrame, by: str, bin_summary: Column, limit: float) -> DataFrame:
+    """The bins that a pass removes or has ``cut`` through; a cut bin goes the way of its centre.
+
+    ``bin_summary`` holds a bin's bits, lowest and highest value, weight, centre and sum of squares
+    around that centre. Many groups are trimmed at a time, and executors need only numpy and Arrow.
+    """
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group = batch["counts"].value_parent_indices().to_numpy()
-            value, weight = (field.to_numpy() for field in batch["counts"].flatten().flatten())
+            bins = [batch["bins"].value_parent_indices(), *batch["bins"].flatten().flatten()]
+            bins = [field.to_numpy() for field in bins]
             for pass_no in itertools.count(1):
+                group, bits, low, high, weight, centre, scatter = bins
                 size = np.bincount(group, weight)[group]
-                deviation = value - np.bincount(group, weight * value)[group] / size
-                squares = np.bincount(group, weight * deviation**2)[group]
+                mean = np.bincount(group, weight * centre)[group] / size
+                squares = np.bincount(group, scatter + weight * (centre - mean) ** 2)[group]
+                varies = (np.bincount(group)[group] > 1) | (low < high)
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    zscore = deviation / np.sqrt(squares / (size - 1))
-                out = (np.bincount(group)[group] > 1) & (np.abs(zscore) >= limit)
-                if not out.any():
-                    break
-                yield pa.record_batch(
-                    {
-                        by: batch[by].take(group[out]),
-                        "_value": value[out],
-                        "pass_no": np.full(out.sum(), pass_no, dtype=np.int32),
-                        "zscore": zscore[out],
-                    }
-                )
+                    std = np.sqrt(squares / (size - 1))
+                    scores = (np.array([low, centre, high]) - mean) / std
+                side = np.where(varies & (np.abs(scores) >= limit), np.sign(scores), 0)
+                cut = side[0] != side[2]
+                out = np.where(cut, side[1], side[0]) != 0
+                fates = {
+                    by: batch[by].take(group),
+                    "bits": bits,
+                    "low": low,
+                    "cut": cut,
+                    "pass_no": np.full(len(group), pass_no, dtype=np.int32),
+                    "mean": mean,
+                    "std": std,
+                }
+                yield pa.record_batch(fates).filter(out | cut)
                 unsettled = ~out & (np.bincount(group, out)[group] > 0)
-                group, value, weight = group[unsettled], value[unsettled], weight[unsettled]
-
-    groups = counts.groupBy(by).agg(F.collect_list(F.struct("value", "weight")).alias("counts"))
-    key_type = dict(counts.dtypes)[by]
-    return groups.mapInArrow(trim, f"{by} {key_type}, _value double, pass_no int, zscore double")
-
-
-def _trim_in_jobs(counts: DataFrame, by: str, limit: float) -> Iterator[DataFrame]:
-    """Trim groups of any width, one distributed pass at a time; yields each pass's removals."""
-    value, weight = F.col("value"), F.col("weight")
-    for pass_no in itertools.count(1):
-        means = counts.groupBy(by).agg((F.sum(weight * value) / F.sum(weight)).alias("mean"))
-        variance = F.try_divide(F.sum(weight * (value - F.col("mean")) ** 2), F.sum(weight) - 1)
-        std = F.when(F.count("*") > 1, F.sqrt(variance)).alias("std")
-        moments = lookup(counts, means, by).groupBy(by).agg(F.max("mean").alias("mean"), std)
-        scored = pin(with_zscore(counts, by, "value", moments).drop("mean", "std"))
-        removed = scored.where(is_extreme(limit))
-        if removed.isEmpty():
-            return
-        yield removed.select(by, value.alias("_value"), F.lit(pass_no).alias("pass_no"), "zscore")
-        remaining = scored.where(~is_extreme(limit)).drop("zscore")
-        counts = lookup(remaining, removed.select(by).distinct(), by, "left_semi")
+                if not unsettled.any():
+                    break
+                bins = [field[unsettled] for field in bins]
+
+    groups = rows.groupBy(by).agg(F.collect_list(bin_summary).alias("bins"))
+    fate = "bits int, low double, cut boolean, pass_no int, mean double, std double"
+    return groups.mapInArrow(trim, f"{by} {dict(rows.dtypes)[by]}, {fate}")

@@ -76,10 +76,10 @@ def trimmed(name, values):
         if not out:
             return
         yield from ((name, value, pass_no, (value - mean) / std) for value in out)
-        values = [value for value in values if value not in out]
+        values = [value for value in values if abs(value - mean) / std < 3]
 
 
-@pytest.mark.parametrize("max_values", [10_000, 5], ids=["in_tasks", "in_jobs"])
+@pytest.mark.parametrize("max_values", [10_000, 5], ids=["by_values", "by_coarse_bins"])
 def test_trimming_uncovers_masked_outliers(spark, max_values):
     groups = {
         "masked": [*map(float, range(60)), 400.0, 400.0, 9e3, -1e6],
@@ -92,6 +92,16 @@ def test_trimming_uncovers_masked_outliers(spark, max_values):
     assert_same_rows(found, wanted)
 
 
+def test_splitting_bins_makes_trimming_exact_on_dense_values(spark):
+    groups = {
+        "long_tail": np.round(random.lognormal(5, 1.3, 20_000), 2).tolist(),
+        "both_signs": [0.0, *random.standard_t(2, 5000).tolist()],
+        "one_coarse_bin": (2**20 + 500 + random.standard_t(3, 2000)).tolist(),
+    }
+    wanted = [row for name, values in groups.items() for row in trimmed(name, values)]
+    assert_same_rows(trim_until_stable(grouped(spark, groups), "name", "x", max_values=50), wanted)
+
+
 def test_totals_are_exact_for_ordinary_and_outsized_values(spark):
     cents = [*map(int, random.integers(-2_000_000, 2_000_000, 500)), 10**35 + 1, 10**35 + 1, 29, 57]
     rows = [(1, Decimal(f"{n}e-2"), n > 0) for n in cents] + [(1, None, None), (None, None, None)]
