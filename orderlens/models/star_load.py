@@ -30,6 +30,7 @@ from orderlens.operators.merging import conform
 from orderlens.operators.ordering import number_rows
 from orderlens.operators.rows import any_of, stack
 from orderlens.session import in_parallel
+from orderlens.sources.scratch import short_lived_scratch
 from orderlens.sources.warehouse import Warehouse
 
 NAMESPACE = "star"
@@ -57,6 +58,7 @@ class Entries(NamedTuple):
         return cls(*map(shop.source, sources))
 
 
+@short_lived_scratch()
 def load_star(warehouse: Warehouse, entries: Entries, clock: datetime) -> None:
     """Replace the four star tables with the admitted entries, and list the refused ones.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import moment, month_of
 from orderlens.models.customers import MERGED_SCHEMA, clean_customers, merge_snapshot
 from orderlens.models.daily_sales import KEYS, MEASURES, backfill, daily_sales
+from orderlens.models.publishing import DAILY_SALES_TABLE
 from orderlens.models.shop import Shop
 from orderlens.operators.merging import KeyedTable, RunningTotals
 from orderlens.operators.rows import distinct_values
@@ -93,11 +94,12 @@ def daily_sales_backfill(
 
     If ``out_dir`` has no mart yet, it starts as that of the orders loaded before ``history_until``.
     """
-    shop = Shop(spark, data_dir)
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
     orders, calendar = shop.orders("loaded_at"), shop.model("dim_date")
-    table = Warehouse(spark, out_dir).table("analytics.backfilled_daily_sales")
-    settled = orders.where(F.col("loaded_at") < moment(history_until))
-    if not table.exists():
-        table.replace(daily_sales(settled, calendar))
-    table.replace(backfill(table.read(), orders, calendar, first_day, last_day))
-    return table.read()
+    stored = warehouse.table(DAILY_SALES_TABLE)
+    if not stored.exists():
+        settled = orders.where(F.col("loaded_at") < moment(history_until))
+        stored.replace(daily_sales(settled, calendar))
+    mart = pin(backfill(stored.read(), orders, calendar, first_day, last_day))
+    warehouse.replace_table(DAILY_SALES_TABLE, mart.drop("rebuilt"))
+    return mart

@@ -21,7 +21,7 @@ from orderlens.plans.defaults import CLOCK
 from orderlens.session import in_parallel
 from orderlens.sources.deliveries import FILE_FORMATS, write_delivery
 from orderlens.sources.schemas import RAW_ZONE, SOURCES, ddl
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import short_lived_scratch, temporary_folder
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -31,18 +31,19 @@ def raw_zone_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Equal profiles show that no format loses rows, white space, precision or empty text.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
-    outbox = temporary_folder(spark, "deliveries")
-    exports = [
-        partial(write_delivery, shop.source(name), f"{outbox}/{file_format}/{name}", file_format)
-        for file_format in FILE_FORMATS
-        for name in RAW_ZONE
-    ]
-    in_parallel(spark, *exports)
-    return stack(
-        labelled(exact_profile(rows), file_format=file_format, table_name=name)
-        for file_format in FILE_FORMATS
-        for name, rows in land_delivery(warehouse, f"{outbox}/{file_format}", file_format).items()
-    )
+    with short_lived_scratch():
+        outboxes = {file_format: temporary_folder(spark, "outbox") for file_format in FILE_FORMATS}
+        exports = [
+            partial(write_delivery, shop.source(name), f"{outbox}/{name}", file_format)
+            for file_format, outbox in outboxes.items()
+            for name in RAW_ZONE
+        ]
+        in_parallel(spark, *exports)
+        return stack(
+            labelled(exact_profile(rows), file_format=file_format, table_name=name)
+            for file_format, outbox in outboxes.items()
+            for name, rows in land_delivery(warehouse, outbox, file_format).items()
+        )
 
 
 def star_seed_load(

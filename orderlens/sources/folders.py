@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -15,16 +16,6 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, path: str) -> Folder:
-        """Create a new folder that goes away when the application ends."""
-        folder = cls(spark, path)
-        if folder.exists():
-            raise FileExistsError(path)
-        folder.make_folder()
-        folder._files.deleteOnExit(folder._at(""))
-        return folder
-
     def full_path(self) -> str:
         """The absolute path with its scheme; the catalog would resolve a relative one elsewhere."""
         return self._files.makeQualified(self._at("")).toString()
@@ -53,3 +44,17 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder inside ``parent``, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))

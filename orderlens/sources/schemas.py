@@ -1,4 +1,4 @@
-"""The declared columns of every source table. Nothing is ever inferred from the files."""
+"""The declared columns of every source table."""
 
 from __future__ import annotations
 

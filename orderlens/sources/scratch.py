@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.folders import Folder
+from orderlens.sources.folders import TemporaryFolder
 
 _pinned: WeakSet[DataFrame] = WeakSet()
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
-    return Folder.temporary(spark, path).path
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/orderlens", purpose)
+    _made_in_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the temporary folders and pins that a ``with`` block makes as soon as it ends."""
+    made: list[TemporaryFolder] = []
+    outer_block = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer_block)
+        for folder in made:
+            folder.discard()
 
 
 def write_scratch(rows: DataFrame, folder: str) -> None:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.sources.scratch import short_lived_scratch
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Bring the job's tables up to date with one batch."""
+        """Bring the job's tables up to date with one batch. What it pins lasts for that batch."""
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -42,7 +43,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.outputs.folder("checkpoint"))
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -53,3 +54,7 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            self.apply(batch, f"batch-{number}")

@@ -140,19 +140,17 @@ class QualityScreen(StreamJob):
         self._dimensions = dimensions
         self._statistics = self.outputs.table("statistics")
         self._findings = self.outputs.table("findings")
-        self._baselines: Baselines | None = None
 
     def learn(self, history: DataFrame) -> None:
         """Store the statistics of staged orders; batches from now on are judged by them."""
         Baselines.fit(history).save(self._statistics)
-        self._baselines = None
 
     def has_learned(self) -> bool:
         return self._statistics.exists()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._baselines = self._baselines or Baselines.load(self._statistics)
-        findings = find_issues(STG_ORDERS(batch, "change_no"), self._baselines, self._dimensions())
+        baselines = Baselines.load(self._statistics)
+        findings = find_issues(STG_ORDERS(batch, "change_no"), baselines, self._dimensions())
         issue = F.coalesce("issue", "check_name").alias("issue")
         self._findings.append(
             findings.select("change_no", "order_id", "product_id", issue, "zscore"), label

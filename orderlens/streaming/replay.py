@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import moment
 from orderlens.models.shop import Shop
 from orderlens.session import finer_scans, in_parallel
-from orderlens.sources.scratch import temporary_folder, write_scratch
+from orderlens.sources.scratch import short_lived_scratch, temporary_folder, write_scratch
 from orderlens.streaming.feeds import read_landing
 from orderlens.streaming.job import StreamJob
 
@@ -42,6 +42,7 @@ def replay(
     job.catch_up(*[read(shop.path(name), name).where(only) for name in job.sources])
 
 
+@short_lived_scratch()
 def _deliver(job: StreamJob, feeds: list[DataFrame], count: int, max_files: int | None) -> None:
     """After each delivery the job starts, catches up and stops, as a scheduler would run it."""
     spark = job.spark

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from orderlens.models.publishing import land_delivery
 from orderlens.models.shop import Shop
+from orderlens.session import in_parallel
 from orderlens.sources.deliveries import FILE_FORMATS, read_delivery, write_delivery
 from orderlens.sources.schemas import RAW_ZONE, SchemaMismatchError, ddl
-from orderlens.sources.scratch import pin
+from orderlens.sources.scratch import pin, short_lived_scratch, temporary_folder
 from orderlens.sources.tables import Table
 from orderlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame
@@ -125,3 +126,11 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = pin(spark.range(3)).inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_block_removes_only_the_scratch_that_it_made(spark):
+    earlier = temporary_folder(spark, "earlier")
+    with short_lived_scratch():
+        (own,) = in_parallel(spark, lambda: temporary_folder(spark, "own"))
+        assert Path(own).exists()
+    assert Path(earlier).exists() and not Path(own).exists()

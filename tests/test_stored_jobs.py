@@ -26,7 +26,7 @@ from tests.support import assert_same_rows, expected, frame, rows_of, write_shop
         ("orders_upsert", "current_orders"),
         ("customer_snapshot_merge", "current_customers"),
         ("daily_sales_incremental", "running_daily_sales"),
-        ("daily_sales_backfill", "backfilled_daily_sales"),
+        ("daily_sales_backfill", "fct_daily_sales"),
         ("quarantine_release", "quality/held"),
     ],
 )
@@ -122,6 +122,7 @@ def test_a_backfill_rebuilds_only_the_window_it_is_given(spark, tidy_dir):
     second = date(2024, 3, 2)
     mart = daily_sales_backfill(spark, tidy_dir, first_day=second, last_day=second)
     assert rows_of(mart.select("calendar_date", "order_count", "rebuilt")) == [(second, 2, True)]
+    assert_same_rows(spark.table("analytics.fct_daily_sales"), mart.drop("rebuilt"))
     with pytest.raises(ValueError, match="after its end"):
         daily_sales_backfill(spark, tidy_dir, first_day=second, last_day=date(2024, 3, 1))
 
