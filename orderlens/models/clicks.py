@@ -123,9 +123,11 @@ def _conversions(whole: DataFrame, orders: DataFrame, gap: timedelta) -> DataFra
     The period searched is at least one slot long, so it covers an end of every slot it touches. It
     therefore holds an order exactly if it holds the first or last order of one of those slots.
     """
+    # A slot that may be null would make the join push down a check that parses every time twice.
+    slot = F.coalesce(slot_of(F.col("created_at"), gap), F.lit(-1)).alias("slot")
     placed = (
         orders.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", slot_of(F.col("created_at"), gap).alias("slot"))
+        .groupBy("customer_id", slot)
         .agg(F.min("created_at").alias("first_order"), F.max("created_at").alias("last_order"))
     )
     start, end = F.col("session_start"), F.col("session_end") + F.lit(gap)

@@ -21,6 +21,7 @@ from orderlens.operators.rows import any_of, choose, every_day, labelled, stack,
 from orderlens.quality.declared import audit_constraints, run_tests
 from orderlens.quality.findings import ORPHAN_ISSUES, Dimensions
 from orderlens.quality.gate import require_none
+from orderlens.sources.scratch import pin
 
 NON_NEGATIVE_COLUMNS = {
     "fact_orders": ("quantity", "unit_price", "total_amount"),
@@ -206,7 +207,8 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "wrong_attribute": F.col("misdescribed"),
     }
     days = every_day(calendar, "calendar_date").join(listed, "calendar_date", "left")
-    orders = shop.orders().groupBy(F.to_date("created_at").alias("calendar_date")).count()
+    # Pinned, or the join would push a null check down to the scan and parse every time twice.
+    orders = pin(shop.orders().groupBy(F.to_date("created_at").alias("calendar_date")).count())
     return (
         tag_rows(days, "issue", issues)
         .join(orders, "calendar_date", "left")

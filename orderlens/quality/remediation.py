@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import MONEY, cents, line_total
-from orderlens.operators.joins import Lookup, enrich, known_keys, lookup
+from orderlens.operators.joins import Lookup, enrich
 from orderlens.operators.ordering import rank_descending
 from orderlens.operators.outliers import Fences, is_extreme, with_zscore
 from orderlens.operators.quantiles import group_quantiles, value_counts
-from orderlens.operators.rows import keep
 from orderlens.quality.findings import (
     Baselines,
     Dimensions,
@@ -69,9 +68,7 @@ def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions)
     without an amount; an outlying total is 'recomputed' from quantity and price, or replaced by the
     product's 'median' if one of them is missing; all else is 'clean'.
     """
-    scored = flag_amounts(baselines.moments.join(fact))
-    in_need = known_keys(keep(scored, F.col("amount_outlier") & ~_can_recompute()), "product_id")
-    medians = _normal_medians(lookup(fact, in_need, "product_id", "left_semi"), baselines.moments)
+    medians = _normal_medians(fact, baselines.moments)
     route = (
         F.when(is_orphan(), "quarantine")
         .when(F.col("quantity_outlier"), "review")
