@@ -15,6 +15,7 @@ from orderlens.plans.monitoring import source_freshness
 from orderlens.plans.quality import findings_log_sample
 from orderlens.quality.declared import ColumnTest, run_tests
 from orderlens.quality.gate import FAIL_SWITCH, Gate, QualityError, QualityPass
+from orderlens.sources.scratch import short_lived_scratch
 from orderlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, expected, rows_of
 
@@ -72,6 +73,12 @@ def test_a_stopped_build_leaves_the_previous_mart(
     assert_same_rows(mart, expected("fct_daily_sales", tidy_dir))
 
 
+def test_names_can_be_published_again_after_their_files_are_gone(spark, tidy_dir, messy_dir):
+    with short_lived_scratch():
+        daily_run(spark, tidy_dir)
+    assert_same_rows(build_models(spark, messy_dir), expected("build_models", messy_dir))
+
+
 @pytest.mark.parametrize(
     ("environment", "argument", "outcome"),
     [(None, None, "failed"), ("no", None, "warned"), ("no", "YES", "failed"), ("1", "", "warned")],
