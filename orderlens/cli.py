@@ -100,6 +100,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--strict", action="store_true", help="stop file landing at a bad key")
     stream.set_defaults(handler=_stream)
 
     run = commands.add_parser("run", help="run any job of the list")
@@ -165,6 +166,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     kind = STREAM_JOBS[args.job]
+    if kind is OrderFileLanding:
+        return OrderFileLanding(spark, args.out_dir, args.strict)
     if kind not in (LiveDailySales, QualityScreen):
         return kind(spark, args.out_dir)
     if not args.data_dir:

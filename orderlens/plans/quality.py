@@ -14,7 +14,7 @@ from orderlens.models.shop import Shop
 from orderlens.operators.rows import any_of, literal_rows
 from orderlens.operators.totals import totals_by
 from orderlens.plans.defaults import CLOCK
-from orderlens.quality.findings import FLAGS, Baselines, Dimensions, judge
+from orderlens.quality.findings import FLAGS, Baselines, Dimensions, flag_orders
 from orderlens.quality.gate import Gate, QualityPass
 from orderlens.sources.warehouse import Warehouse
 
@@ -76,10 +76,9 @@ def findings_log_sample(
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ``date_id``, the rows that each check flags and the sales that flagged rows carry."""
     shop = Shop(spark, data_dir)
-    orders = shop.orders()
-    judged = judge(orders.withColumn("sales", sales()), Baselines.fit(orders), Dimensions.of(shop))
+    orders = shop.orders().withColumn("sales", sales())
     flagged = any_of(map(F.col, FLAGS.values()))
-    tallies = judged.select(
+    tallies = flag_orders(orders, Baselines.fit(orders), Dimensions.of(shop)).select(
         "date_id",
         F.lit(1).alias("row_count"),
         *[F.col(flag).alias(f"{flag}s") for flag in FLAGS.values()],

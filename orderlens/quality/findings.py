@@ -25,7 +25,7 @@ SUGGESTIONS = {
     "fk_breaks": "Verify upstream dimension load; quarantine row until resolved.",
 }
 ORPHAN_ISSUES = {"customer_id": "missing_customer", "product_id": "missing_product"}
-# Each kind of finding, and the column in which :func:`judge` flags it.
+# Each kind of finding, and the column in which :func:`flag_orders` marks it.
 FLAGS = {
     "iqr_quantity": "quantity_outlier",
     "zscore_amount": "amount_outlier",
@@ -90,7 +90,7 @@ def is_orphan() -> Column:
 
 
 def amount_moments(fact: DataFrame) -> Lookup:
-    """Each product's ``mean`` and ``std``, stored so that all later steps judge by the same."""
+    """Each product's ``mean`` and ``std``, stored so that all later steps use the very same."""
     return Lookup(pin(group_moments(fact, "product_id", "total_amount")), "product_id")
 
 
@@ -100,7 +100,7 @@ def flag_amounts(with_moments: DataFrame) -> DataFrame:
     return scored.withColumn("amount_outlier", is_extreme())
 
 
-def judge(
+def flag_orders(
     fact: DataFrame, baselines: Baselines, dimensions: Dimensions, *also: Lookup
 ) -> DataFrame:
     """Every row once, with its ``zscore`` and all :data:`FLAGS`, in one pass over the fact."""
@@ -118,7 +118,7 @@ def find_issues(fact: DataFrame, baselines: Baselines, dimensions: Dimensions) -
         "iqr_quantity": F.col("quantity").cast("double"),
         "zscore_amount": F.col("total_amount").cast("double"),
     }
-    return tag_rows(judge(fact, baselines, dimensions), "kind", flags).select(
+    return tag_rows(flag_orders(fact, baselines, dimensions), "kind", flags).select(
         check.alias("check_name"),
         F.when(orphan, kind).alias("issue"),
         *fact.columns,

@@ -19,8 +19,8 @@ from orderlens.quality.findings import (
     Dimensions,
     amount_moments,
     flag_amounts,
+    flag_orders,
     is_orphan,
-    judge,
 )
 
 HELD_ROUTES = ("quarantine", "review")
@@ -83,7 +83,7 @@ def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions)
         .when(chosen == "median", (F.col("median_cents").cast("decimal(18,0)") / 100).cast(MONEY))
     )
     return (
-        judge(fact, baselines, dimensions, medians)
+        flag_orders(fact, baselines, dimensions, medians)
         .withColumn("route", route)
         .select(
             *fact.columns,

@@ -1,11 +1,15 @@
 """The command line: its commands, options and exit status."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from orderlens.cli import main
 from orderlens.jobs import JOBS
 from orderlens.models.shop import Shop
 from orderlens.sources.deliveries import write_delivery
 from orderlens.sources.schemas import RAW_ZONE
 from orderlens.sources.warehouse import Warehouse
+from orderlens.streaming.orders import OrderFileLanding
 from tests.support import assert_same_rows, expected
 
 
@@ -39,3 +43,14 @@ def test_delivered_csv_files_can_be_loaded_or_streamed(spark, messy_dir, tmp_pat
     for name in ("analytics.fct_daily_sales", "daily_sales.mart"):
         stored = Warehouse(spark, out).table(name).read()
         assert_same_rows(stored, expected("fct_daily_sales", messy_dir))
+
+
+def test_a_batch_that_strict_landing_refused_can_be_landed_leniently(spark, messy_dir, tmp_path):
+    source, landing, out = "order_export_lines", str(tmp_path / "in"), str(tmp_path / "out")
+    write_delivery(Shop(spark, messy_dir).source(source), f"{landing}/{source}", "parquet")
+    command = ["stream", "order_file_landing", "--landing-dir", landing, "--out-dir", out]
+    with pytest.raises(StreamingQueryException, match="BadKeyError"):
+        main([*command, "--strict"], spark)
+    assert main(command, spark) == 0
+    landed = OrderFileLanding(spark, out).orders()
+    assert_same_rows(landed, expected("order_file_landing", messy_dir))

@@ -98,8 +98,9 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_delivery_loses_nothing(spark, tmp_path, file_format):
+    # Awkward texts, made up for the test.
     notes = [None, "", " ", '""', '"', "a,b", " a\t", "a\nb", "a\r\nb", "a\rb", "\\", "\\N", "null"]
-    notes += ["#x", "\x00", "﻿a", "é😀", "x" * 1_200_000]
+    notes += ["#x", "\x00", "\ufeffa", "é😀", "x" * 1_200_000]
     rows = frame(spark, ddl(NOTES), [*enumerate(notes), (None, None), (None, None)])
     write_delivery(rows, str(tmp_path / "notes"), file_format)
     assert_same_rows(read_delivery(spark, str(tmp_path / "notes"), NOTES, file_format), rows)
