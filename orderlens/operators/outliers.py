@@ -98,14 +98,12 @@ def is_extreme(limit: float = ZSCORE_LIMIT) -> Column:
     return F.expr(f"coalesce(abs(nanvl(zscore, 0D)) >= {limit!r}D, false)")
 
 
-def with_zscore(
-    rows: DataFrame, by: str, column: str, moments: DataFrame | None = None
-) -> DataFrame:
+def with_zscore(rows: DataFrame, by: str, column: str) -> DataFrame:
     """All rows with their group's ``mean`` and ``std`` and their ``zscore``.
 
     The moments are aggregated and joined back; a window would put a hot group in one task.
     """
-    moments = group_moments(rows, by, column) if moments is None else moments
+    moments = group_moments(rows, by, column)
     scored = lookup(rows, moments, by).withColumn("zscore", zscore(column))
     return scored.select(*rows.columns, "mean", "std", "zscore")
 

@@ -23,9 +23,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at("")))
-
     def make_folder(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
