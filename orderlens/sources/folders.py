@@ -31,8 +31,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that isn't taken yet."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
@@ -63,9 +63,18 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     if rows in _pinned:
         return rows
-    spark = rows.sparkSession
+    return _pin_at(temporary_folder(rows.sparkSession, "pinned"), rows)
+
+
+def pin_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``compute`` returns, and free everything that it pinned on the way."""
     path = temporary_folder(spark, "pinned")
+    with short_lived_scratch():
+        return _pin_at(path, compute())
+
+
+def _pin_at(path: str, rows: DataFrame) -> DataFrame:
     write_scratch(rows, path)
-    scan = spark.read.schema(rows.schema).parquet(path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _pinned.add(scan)
     return scan
