@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -23,6 +26,9 @@ from orderlens.sources.scratch import shared_folder
 
 SLICE_BYTES = 2 << 20
 
+# The settings of glibc's allocator for when to return free memory, and when to map a block anew.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -59,6 +65,7 @@ def batched(
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values, each no larger than ``slice_bytes`` plus its first value."""
+    _reuse_freed_memory()
     _, offsets = raw_bytes(values)
     cuts = np.flatnonzero(np.diff(offsets[1:] // slice_bytes)) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
@@ -123,4 +130,17 @@ class Words:
         encoded = parts.values.dictionary_encode()
         codes, offsets = encoded.indices.to_numpy(), parts.offsets.to_numpy()
         empty = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        return cls(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
+        offsets = offsets - empty.searchsorted(offsets)
+        return cls(encoded.dictionary, np.delete(codes, empty), offsets)
+
+
+@cache
+def _reuse_freed_memory() -> None:
+    """Let a worker keep some freed memory, since every slice needs the same scratch arrays again.
+
+    Returning them to the system and faulting them back in can cost as much as the work itself.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).mallopt(_M_TRIM_THRESHOLD, 128 << 20)
+        ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())

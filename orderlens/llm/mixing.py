@@ -68,18 +68,22 @@ class Mix:
             "doc_id", "size", "source_size", "target", "taken", "origin.source"
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, length: str | None = None) -> DataFrame:
         """The mix itself: each row once per epoch that takes it, with all its columns.
 
-        The text at a source's cut ends after its last taken word. Rows without words are left out.
+        The text at a source's cut ends after its last taken word, and the column ``length``, if
+        there is one, then has its new number of characters. Rows without words are left out.
         """
         rows = self._docs.select(F.struct("*").alias("row"), *self._draw_columns())
         chosen = self._with_taken(rows).select("row", "size", "taken")
         size, taken, text = F.col("size"), F.col("taken"), F.col("row.text")
         still_to_take = F.when(taken > 0, F.sequence(taken, F.lit(1), -size))
         epochs = chosen.select("row", "size", F.explode(still_to_take).alias("taken"))
-        cut = F.when(taken < size, _first_words(text, taken)).otherwise(text)
-        return epochs.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+        cut = F.col("row").withField("text", _first_words(text, taken))
+        if length in self._docs.columns:
+            cut = cut.withField(length, F.length(_first_words(text, taken)).cast("long"))
+        row = F.when(taken < size, cut).otherwise(F.col("row"))
+        return epochs.select(row.alias("row")).select("row.*")
 
     def _draw_columns(self) -> list[Column]:
         """As a struct, the source sorts null last and joins on null too."""

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.html_text import extract_main_text
+from orderlens.llm.lm_scoring import score_documents
 from orderlens.llm.mixing import Mix, repeating_weights
+from orderlens.llm.near_duplicates import NearDuplicates
+from orderlens.llm.packing import pack_documents
+from orderlens.llm.quality_classifier import QualityClassifier, estimate_prior
 from orderlens.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
+from orderlens.llm.token_counts import count_tokens
+
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_LENGTH = 4096
+SUBWORD_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +30,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned without the labels of a held-out fifth."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scores = fit_classifier(*tables).corpus_scores()
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's basic counts, whether it fails the two base rules, and whether it is kept."""
+    """Every document's basic counts, whether it fails a base rule, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_rules(read_table(spark, data_dir, "documents"), measures=measures)
     values = {name: judged[name] for name in measures}
@@ -27,11 +47,51 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from every document."""
+    return production_mix(read_table(spark, data_dir, "documents")).amounts()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the sequences, with a checksum of its ids."""
+    return production_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates at a similarity of 0.85, and whether it is kept."""
+    return NearDuplicates(threshold=0.85).groups(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, under models that never saw a held-out seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, _fold(7) != 2, SUBWORD_TOKENIZER)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds one sequence."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, COUNTING_TOKENIZER, SEQUENCE_LENGTH).drop("text")
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """The labels outside the held-out fifth give the trusted positives and the class prior."""
+    known = labels.where(_fold(5) != 0)
+    return QualityClassifier.fit(docs, known.where("quality = 1"), estimate_prior(known))
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """Half as much again as the corpus, by weights 5, 2 and 1, with no source more than twice."""
     return Mix(docs, repeating_weights([5, 2, 1]), share=1.5, max_epochs=2)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from every document."""
-    return production_mix(read_table(spark, data_dir, "documents")).amounts()
+def production_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the packed documents, with their ids and a checksum of them."""
+    pieces = pack_documents(docs, SUBWORD_TOKENIZER, END_ID, SEQUENCE_LENGTH)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    places = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *places, "ids")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
