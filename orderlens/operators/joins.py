@@ -6,6 +6,7 @@ its hot keys salted, so that no task receives much more than its share of the la
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -17,8 +18,8 @@ from orderlens.sources.scratch import pin
 BROADCAST_LIMIT_SETTING = "spark.orderlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# The planner's sizes stem from compressed files, so they must undercut the limit by this factor.
-_ESTIMATE_MARGIN = 10
+# A table from files this many times smaller than the limit is cheaper to recompute than to store.
+_RECOMPUTE_MARGIN = 10
 _SAMPLED_SHARE = 0.01
 _PIECES_PER_PARTITION = 4
 
@@ -26,17 +27,17 @@ _PIECES_PER_PARTITION = 4
 class Lookup:
     """A table with few rows per key, sized up once and then joined as often as needed.
 
-    Unless its inputs are already tiny, it is computed and measured. An aggregate of a huge table
-    often turns out to fit, and broadcasting it saves shuffling the large side at all.
+    It is always measured, since file sizes say little: sequential keys compress a thousandfold, and
+    an aggregate of a huge table often turns out to fit, which saves shuffling the large side.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.keys = [on] if isinstance(on, str) else list(on)
         settings = table.sparkSession.conf
         limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        tiny = _estimated_bytes(table) * _ESTIMATE_MARGIN < limit
+        tiny = estimated_bytes(table) * _RECOMPUTE_MARGIN < limit
         self.table = table if tiny else pin(table)
-        size = 0 if tiny else _measured_bytes(self.table)
+        size = _measured_bytes(self.table)
         self.fits_broadcast = size < limit
         if limit <= size < limit * _shuffle_partitions(table):
             # Each partition of it fits in a task's memory, which spares sorting the large side.
@@ -46,7 +47,7 @@ class Lookup:
         """Join with ``rows`` on the left: 'left', 'inner', 'left_semi' or 'left_anti'."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how, _hot_keys(rows, self.keys))
+        return _salted_join(rows, self.table, self.keys, how, *_hot_keys(rows, [self.keys]))
 
 
 class KeySet:
@@ -85,10 +86,10 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         if not side.fits_broadcast:
             large[tuple(side.keys)].append(side.table)
     joined = rows
-    for keys, (table, *others) in large.items():
+    for (keys, (table, *others)), hot in zip(large.items(), _hot_keys(rows, list(large))):
         for other in others:
             table = table.join(other, list(keys), "full")
-        joined = _salted_join(joined, table, keys, "left", _hot_keys(rows, keys))
+        joined = _salted_join(joined, table, keys, "left", hot)
     for side in lookups:
         if side.fits_broadcast:
             joined = side.join(joined)
@@ -100,6 +101,11 @@ def known_keys(dimension: DataFrame, key: str) -> DataFrame:
     return dimension.select(key).where(f"{key} IS NOT NULL").distinct()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's guess at a table's size, which stems from its compressed files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:
@@ -118,32 +124,31 @@ def _salted_join(
     return pieces.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``_hash`` of each key, null included, whose rows should be cut into several ``_pieces``.
+def _hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """For each join's keys, the ``_hash`` of those whose rows should be cut into ``_pieces``.
 
-    Only a key with more than ``1 / pieces`` of the sample is listed. So there are fewer than
-    ``pieces`` of them however large ``rows`` is, and the result can always be broadcast.
+    One pass serves all joins. Only a key, null included, with more than ``1 / pieces`` of the sample
+    is listed. So there are fewer than ``pieces`` of them, and the result can always be broadcast.
     """
+    if not joins:
+        return []
     pieces = _shuffle_partitions(rows) * _PIECES_PER_PARTITION
-    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(_SAMPLED_SHARE, seed=0)
-    counts = pin(sample.groupBy("_hash").count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
+    hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in joins])).alias("join", "_hash")
+    counts = pin(rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("join", "_hash").count())
+    sampled = (counts.agg(F.sum("count")).first()[0] or 1) / len(joins)
     needed = F.ceil(F.col("count") * pieces / sampled).cast("int")
-    return counts.select("_hash", needed.alias("_pieces")).where("_pieces > 1")
+    hot = counts.withColumn("_pieces", needed).where("_pieces > 1")
+    return [hot.where(F.col("join") == at).select("_hash", "_pieces") for at in range(len(joins))]
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size that Spark itself goes by when it decides on a broadcast."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _measured_bytes(table: DataFrame) -> int:
     """The size in memory: a generous allowance for each cell, plus all text."""
     cells = table.schema.simpleString().count(":")
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{16 * cells}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)])
+    texts = [name for name, kind in table.dtypes if re.search("string|binary|array|map", kind)]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts]
+    row_bytes = " + ".join([f"{16 * cells}L", *lengths])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -1,5 +1,7 @@
 """Lookups give the rows of a plain join, broadcast only what is small, and spread hot keys."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,12 @@ def test_a_large_dimension_is_probed_by_broadcasting_its_few_missing_keys(spark,
     assert missing.fits_broadcast and missing.table.count() == 2
     orphans = missing.join(skewed).where(is_unknown).select("key", "id")
     assert_same_rows(orphans, skewed.join(dimension, "key", "left_anti"))
+
+
+def test_a_large_dimension_in_a_tiny_file_is_not_broadcast(spark, tmp_path):
+    path, encoding = tmp_path / "keys.parquet", {"key": "DELTA_BINARY_PACKED"}
+    keys_only = pa.table({"key": range(200_000)})
+    pq.write_table(keys_only, path, use_dictionary=False, column_encoding=encoding)
+    assert path.stat().st_size < 10_000
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
+        assert not Lookup(spark.read.parquet(str(path)), "key").fits_broadcast
