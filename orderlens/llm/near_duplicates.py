@@ -68,7 +68,7 @@ class NearDuplicates:
         doubtful = pin(rows.select("doc_id", "kept"))
         single = lookup(docs, doubtful.select("doc_id"), "doc_id", "left_anti")
         repeated = lookup(docs, doubtful.where("kept").select("doc_id"), "doc_id", "left_semi")
-        return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+        return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
 
     def _groups(self, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
