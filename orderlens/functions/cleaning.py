@@ -59,8 +59,13 @@ def tolerant_time(column: str) -> str:
 
 def strict(column: str, kind: str) -> str:
     """Read as ``kind``, failing the job on a value that can't take it, whatever the ANSI mode."""
-    whole = kind in ("int", "bigint")
-    parsed = tolerant_integer(column, kind) if whole else f"try_cast({column} AS {kind})"
+    parsed = f"try_cast({column} AS {kind})"
+    if kind in ("int", "bigint"):
+        parsed = tolerant_integer(column, kind)
+    elif kind in ("date", "timestamp_ntz"):
+        # The cast alone would take '2024', '45352' and a date followed by anything.
+        time = f"if({_is(_text(column), _ISO_TIME)}, try_cast({column} AS TIMESTAMP_NTZ), NULL)"
+        parsed = f"CAST({time} AS {kind})"
     message = f"concat('{column} is not a valid {kind}: ', {_text(column)})"
     return f"if({column} IS NULL, NULL, coalesce({parsed}, raise_error({message})))"
 

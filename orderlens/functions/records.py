@@ -6,7 +6,6 @@ only the others go through the full grammar.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END_MARK = uuid.uuid4().hex
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
 
 
 def csv_fields(line: Column) -> Column:
@@ -47,8 +47,8 @@ def unpack_json(rows: DataFrame, column: str, members: Mapping[str, str], valid:
     text, plain, parsed = F.col(column), F.col("_plain"), F.col("_parsed")
 
     def value(name: str, kind: str) -> Column:
-        is_kind = F.schema_of_variant(parsed[name]) == kind.upper()
-        return F.when(plain, _plain_member(text, name, kind)).when(is_kind, parsed[name].cast(kind))
+        marked = _marked_member(parsed[_STRING_MARK + name], kind)
+        return F.when(plain, _plain_member(text, name, kind)).otherwise(marked)
 
     return (
         rows.withColumn("_plain", text.isNotNull() & text.rlike(_PLAIN_OBJECT))
@@ -74,18 +74,28 @@ def _plain_member(text: Column, name: str, kind: str) -> Column:
     return F.when(text.contains(opening), F.substring_index(rest, '"', 1))
 
 
+def _marked_member(member: Column, kind: str) -> Column:
+    if kind == "bigint":
+        return F.when(member.rlike(r"\A-?\d++\z"), member.try_cast(kind))
+    return F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
+
+
 def _sole_object(text: Column, names: Iterable[str]) -> Column:
-    """The named members as a struct of variants; null unless the text is exactly one object.
+    """The named members as a struct of texts; null unless the text is exactly one object.
 
     Spark's JSON readers stop at the end of the first value and ignore what follows it. So the text
     is parsed as the first item of a list, and counts only if the very next item is our end mark.
+
+    Every string in it, keys included, first gets a mark in front. That tells strings from other
+    values once all are read as text, and no key in the text can pose as one of ours.
     """
-    members = ", ".join(f"{name} variant" for name in names)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"end_{_END_MARK}":true}}]}}'))
-    schema = f"items array<struct<{members}, end_{_END_MARK} boolean>>, corrupt string"
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+    members = ", ".join(f"{_STRING_MARK}{name} string" for name in names)
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    schema = f"items array<struct<{members}, end boolean>>, corrupt string"
 
     def first_item(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & F.get(parsed["items"], 1)[f"end_{_END_MARK}"]
+        whole = parsed["corrupt"].isNull() & F.get(parsed["items"], 1)["end"]
         return F.when(whole, F.get(parsed["items"], 0))
 
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), first_item)[0]

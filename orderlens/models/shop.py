@@ -3,28 +3,46 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.times import moment
 from orderlens.models.daily_sales import daily_sales
-from orderlens.models.views import VIEWS
+from orderlens.models.views import DIM_DATE, VIEWS, Strict, select_list
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SOURCES, ddl
 
 
 @dataclass(frozen=True)
 class Shop:
-    """``data_dir`` holds each source as ``<name>.parquet``, which is a file or a folder."""
+    """``data_dir`` holds each source as ``<name>.parquet``, which is a file or a folder.
+
+    With ``loaded_before``, the sources are seen as they were at that time.
+    """
 
     spark: SparkSession
     data_dir: str
+    loaded_before: datetime | None = None
 
     def path(self, source: str) -> str:
         return f"{self.data_dir}/{source}.parquet"
 
     def source(self, name: str) -> DataFrame:
         """A source table under its declared schema."""
-        return self.spark.read.schema(ddl(SOURCES[name])).parquet(self.path(name))
+        rows = self.as_stored(name)
+        if name == DIM_DATE.reads:
+            rules = {c: Strict(kind) for c, kind in SOURCES[name].items() if c in rows.columns}
+            rows = rows.selectExpr(*select_list(rules, rows))
+        if self.loaded_before and "loaded_at" in SOURCES[name]:
+            return rows.where(rows["loaded_at"] < moment(self.loaded_before))
+        return rows
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A source's files as they are. The calendar alone may be typed or all text."""
+        reader = self.spark.read
+        reader = reader if name == DIM_DATE.reads else reader.schema(ddl(SOURCES[name]))
+        return reader.parquet(self.path(name))
 
     def model(self, name: str, *passed_through: str) -> DataFrame:
         """A model, computed lazily; raw columns such as ``loaded_at`` can be passed through."""

@@ -61,6 +61,7 @@ def test_payloads_are_unpacked_as_python_unpacks_them(spark):
     }
     texts |= {f'{{"dwell":{n}}}' for n in (2**63 - 1, 2**63, -(2**63), 1.0, "1e2", "NaN", "true")}
     texts |= {"", "{}", "null", f"[{plain}]", f"{plain},{plain}", f"{plain}]}}", f" {plain}\n"}
+    texts |= {'{"page":{"a":1,"a":2},"dwell":3}', '{}],"items":[{"page":"a"}', '{},{"end":true}'}
     texts.add(json.dumps({f"k{n}": n for n in range(20_000)} | {"dwell": 1}, separators=",:"))
     rows = frame(spark, "text string", [(text,) for text in texts])
     unpacked = unpack_json(rows, "text", {"page": "string", "dwell": "bigint"}, "valid")
