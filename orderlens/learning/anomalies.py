@@ -14,32 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.learning.effects import GroupEffects
-from orderlens.operators.joins import Lookup
-from orderlens.quality.findings import Dimensions
+from orderlens.operators.joins import Lookup, enrich
 from orderlens.sources.scratch import pin
 
-SIGNALS = (
-    "unusual_quantity",
-    "unusual_price",
-    "off_list_price",
-    "inconsistent_total",
-    "missing_customer",
-    "missing_product",
-)
-# A six-dimensional normal distribution has one row in 10,000 farther out than this.
-ANOMALY_DISTANCE = 5.28
+SIGNALS = ("unusual_quantity", "unusual_price", "off_list_price", "inconsistent_total")
+# A four-dimensional normal distribution has one row in 10,000 farther out than this.
+ANOMALY_DISTANCE = 4.85
 # On the logarithmic scale: larger departures count as this much while fitting, so that gross errors
 # don't widen what is taken as normal; and departures of a few percent are never suspicious.
 _LARGEST_FITTED = 1.5
 _SMALLEST_SPREAD = 0.05
 
 
-def score_orders(orders: DataFrame, dimensions: Dimensions, list_prices: DataFrame) -> DataFrame:
+def score_orders(orders: DataFrame, list_prices: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly`` and, for anomalies, the ``main_signal`` behind it.
 
-    ``list_prices`` has one ``list_price`` per ``product_id``. A missing value gives no signal.
+    ``list_prices`` has one ``list_price`` per ``product_id``. A missing value gives no signal, and
+    neither does an unknown customer or product: the orphan check reports those.
     """
-    signals = _signals(orders, dimensions, list_prices)
+    signals = _signals(orders, list_prices)
     centre, covariance = _fit_normal(signals)
     departures = [F.col(name) - float(mean) for name, mean in zip(SIGNALS, centre)]
     whitened = [
@@ -61,20 +54,18 @@ def score_orders(orders: DataFrame, dimensions: Dimensions, list_prices: DataFra
     )
 
 
-def _signals(orders: DataFrame, dimensions: Dimensions, list_prices: DataFrame) -> DataFrame:
+def _signals(orders: DataFrame, list_prices: DataFrame) -> DataFrame:
     quantity, price = F.col("quantity").cast("double"), F.col("unit_price").cast("double")
     scaled = pin(orders).withColumns({"log_quantity": _log(quantity), "log_price": _log(price)})
     targets, keys = ("log_quantity", "log_price"), ("product_id", "customer_id")
     # A product has one going price, so a single order of it says a lot; hardly shrink.
     effects = GroupEffects.fit(scaled, targets, keys, prior_rows=1.0)
-    rows = dimensions.flag(scaled, *effects.offsets.values(), Lookup(list_prices, "product_id"))
+    rows = enrich(scaled, *effects.offsets.values(), Lookup(list_prices, "product_id"))
     values = (
         F.col("log_quantity") - effects.expected("log_quantity"),
         F.col("log_price") - effects.expected("log_price"),
         F.col("log_price") - _log(F.col("list_price")),
         _log(F.col("total_amount")) - _log(quantity * price),
-        F.col("missing_customer").cast("double"),
-        F.col("missing_product").cast("double"),
     )
     return rows.select(
         *orders.columns,

@@ -17,7 +17,6 @@ from orderlens.learning.volume import forecast_volume
 from orderlens.models.shop import Shop
 from orderlens.operators.rows import tag_rows
 from orderlens.plans.defaults import CLOCK, FIRST_TRADING_DAY
-from orderlens.quality.findings import Dimensions
 
 
 def learned_quantity_imputation(
@@ -64,4 +63,4 @@ def learned_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     orders = shop.orders("change_no").drop("date_id", "order_status", "created_at")
     list_prices = shop.current("stg_products", "unit_price").toDF("product_id", "list_price")
-    return score_orders(orders, Dimensions.of(shop), list_prices)
+    return score_orders(orders, list_prices)

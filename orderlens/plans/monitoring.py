@@ -105,26 +105,28 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str, baseline_days: int
     )
 
 
-def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact column's null rate per load date, scored against its rate over all loads.
+def null_rate_drift(spark: SparkSession, data_dir: str, min_rise: float = 0.05) -> DataFrame:
+    """Each fact column's null rate per load date, scored against its median over all dates.
 
     A source that changes its number or time format breaks nothing in tolerant staging; its rows
-    just turn null from that load on. ``zscore`` is in standard errors of a binomial share.
+    just turn null from that load on. Broken days don't move the median while they are a minority.
+    ``zscore`` says by how many standard errors a day exceeds the median plus ``min_rise``, so
+    neither a fall, nor chance on a small day, nor a slight rise on a huge one counts as drift.
     """
     orders = Shop(spark, data_dir).orders("loaded_at")
     nulls = [F.count_if(F.isnull(name)).alias(name) for name in FACT_ORDERS.columns]
     days = orders.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count("*").alias("row_count"), *nulls
     )
-    all_days = Window.partitionBy("column_name")
-    overall = F.sum("null_count").over(all_days) / F.sum("row_count").over(all_days)
-    usual = F.col("usual_rate")
-    standard_error = F.sqrt(usual * (1 - usual) / F.col("row_count"))
-    zscore = F.coalesce(F.try_divide(F.col("null_rate") - usual, standard_error), F.lit(0.0))
+    usual = F.median("null_rate").over(Window.partitionBy("column_name"))
+    tolerated, rows = F.least(F.col("usual_rate") + min_rise, F.lit(1.0)), F.col("row_count")
+    excess = F.col("null_count") - 0.5 - tolerated * rows
+    zscore = F.try_divide(excess, F.sqrt(rows * tolerated * (1 - tolerated)))
     return (
         days.unpivot(["load_date", "row_count"], None, "column_name", "null_count")
-        .withColumns({"null_rate": F.col("null_count") / F.col("row_count"), "usual_rate": overall})
-        .withColumn("zscore", zscore)
+        .withColumn("null_rate", F.col("null_count") / rows)
+        .withColumn("usual_rate", usual)
+        .withColumn("zscore", F.greatest(zscore, F.lit(0.0)))
         .withColumn("is_drift", is_extreme())
     )
 

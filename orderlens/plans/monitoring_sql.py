@@ -47,12 +47,17 @@ WITH cells AS (
   UNPIVOT (SELECT loaded_at::DATE AS load_date, COLUMNS(* EXCLUDE (change_no, loaded_at)) IS NULL
            FROM {LANDED_ORDERS})
   ON COLUMNS(* EXCLUDE (load_date)) INTO NAME column_name VALUE missing),
-usual AS (SELECT column_name, avg(missing::INT) AS usual_rate FROM cells GROUP BY ALL)
-SELECT load_date, count(*) AS row_count, column_name, count(*) FILTER (missing) AS null_count,
-       null_count / row_count AS null_rate, usual_rate,
-       CASE WHEN usual_rate IN (0, 1) THEN 0
-            ELSE (null_rate - usual_rate) / sqrt(usual_rate * (1 - usual_rate) / row_count)
+days AS (
+  SELECT load_date, count(*) AS row_count, column_name, count(*) FILTER (missing) AS null_count,
+         null_count / row_count AS null_rate
+  FROM cells GROUP BY load_date, column_name),
+usual AS (
+  SELECT column_name, median(null_rate) AS usual_rate, usual_rate + 0.05 AS p
+  FROM days GROUP BY column_name)
+SELECT days.*, usual_rate,
+       CASE WHEN p >= 1 THEN 0
+            ELSE greatest((null_count - 0.5 - p * row_count) / sqrt(row_count * p * (1 - p)), 0)
        END AS zscore,
-       abs(zscore) >= 3 AS is_drift
-FROM cells JOIN usual USING (column_name) GROUP BY load_date, column_name, usual_rate
+       zscore >= 3 AS is_drift
+FROM days JOIN usual USING (column_name)
 """

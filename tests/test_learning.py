@@ -135,9 +135,11 @@ def test_combinations_that_pass_every_single_column_check_are_anomalies(spark, t
         for n, product in enumerate(random.choices(list(prices), k=3000))
     ]
     planted = [order(-1, 5, 1, 1, prices[3]), order(-2, 6, 2, 12, prices[2])]
+    orphans = [order(-3, 999, 2, 1, prices[2]), order(-4, None, 1, 2, prices[1])]
+    orphans.append(order(-5, 3, 77, 1, 500))
     folder = write_shop(
         tmp_path,
-        raw_orders=orders + planted,
+        raw_orders=orders + planted + orphans,
         raw_customers=[{"customer_id": n} for n in range(20)],
         raw_products=[{"product_id": n, "unit_price": str(price)} for n, price in prices.items()],
     )
