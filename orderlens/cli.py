@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import JOB_MODULES, JOBS, Job, jobs_in
 from orderlens.models.order_files import BadKeyError
@@ -20,11 +20,13 @@ from orderlens.quality.findings import Dimensions
 from orderlens.quality.gate import FAIL_SWITCH, QualityError
 from orderlens.session import build_session
 from orderlens.sources.deliveries import FILE_FORMATS
-from orderlens.sources.schemas import SchemaMismatchError
+from orderlens.sources.schemas import SOURCES, SchemaMismatchError
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.attribution import OrderAttribution
-from orderlens.streaming.clicks import ClickLanding, ClickLateness
-from orderlens.streaming.feeds import read_landing
+from orderlens.streaming.clicks import BusClickLanding, ClickLanding, ClickLateness
+from orderlens.streaming.exports import ExportLanding
+from orderlens.streaming.feeds import read_landing, read_text_landing
+from orderlens.streaming.ingestion import Ingestion
 from orderlens.streaming.job import StreamJob
 from orderlens.streaming.orders import LiveDailySales, OrderChecks, OrderFileLanding, QualityScreen
 from orderlens.streaming.sessions import ClickSessions
@@ -36,10 +38,12 @@ STREAM_JOBS = {
     job.name: job
     for job in (
         OrderFileLanding,
+        ExportLanding,
         OrderChecks,
         LiveDailySales,
         QualityScreen,
         ClickLanding,
+        BusClickLanding,
         ClickLateness,
         ClickSessions,
         OrderAttribution,
@@ -103,6 +107,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--strict", action="store_true", help="stop file landing at a bad key")
     stream.set_defaults(handler=_stream)
 
+    ingest = commands.add_parser("ingest", help="catch up on all five feeds and publish them")
+    ingest.add_argument("--landing-dir", required=True, help="holds one folder per feed")
+    ingest.add_argument("--out-dir", required=True, help="the warehouse folder")
+    ingest.set_defaults(handler=_ingest)
+
     run = commands.add_parser("run", help="run any job of the list")
     run.set_defaults(handler=_run)
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -143,6 +152,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     publish_models(warehouse)
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    for source, name in Ingestion(spark, args.landing_dir, args.out_dir).run().items():
+        log.info("%s is up to date in %s", source, name)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     job = JOBS[args.job]
     result = job(spark, args.data_dir, **{name: getattr(args, name) for name in _options(job)})
@@ -153,21 +167,27 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
+    if args.max_files and STREAM_JOBS[args.job].needs_load_order:
+        raise SystemExit(f"{args.job} needs each delivery whole, so it takes no --max-files")
     job = _stream_job(spark, args)
-    streams = [
-        read_landing(spark, f"{args.landing_dir}/{source}", source, args.format, args.max_files)
-        for source in job.sources
-    ]
+
+    def stream(source: str) -> DataFrame:
+        folder = f"{args.landing_dir}/{source}"
+        if source in SOURCES:
+            return read_landing(job.spark, folder, source, args.format, args.max_files)
+        return read_text_landing(job.spark, folder, args.max_files)
+
+    streams = [stream(source) for source in job.sources]
     if args.every:
-        job.start(*streams, processingTime=args.every).awaitTermination()
+        job.run(*streams, processingTime=args.every)
     else:
         job.catch_up(*streams)
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     kind = STREAM_JOBS[args.job]
-    if kind is OrderFileLanding:
-        return OrderFileLanding(spark, args.out_dir, args.strict)
+    if issubclass(kind, OrderFileLanding):
+        return kind(spark, args.out_dir, args.strict)
     if kind not in (LiveDailySales, QualityScreen):
         return kind(spark, args.out_dir)
     if not args.data_dir:

@@ -12,10 +12,13 @@ from orderlens.models.views import CLEAN_CUSTOMER, select_list
 from orderlens.operators.joins import known_keys
 from orderlens.operators.merging import conform
 from orderlens.operators.ordering import number_rows
-from orderlens.operators.versions import oldest
+from orderlens.operators.rows import distinct_values
+from orderlens.operators.versions import oldest, validity_periods
 from orderlens.sources.schemas import CUSTOMER_ATTRIBUTES, ddl
 from orderlens.sources.tables import Table
+from orderlens.sources.warehouse import Warehouse
 
+MERGED_TABLE = "analytics.snapshot_customers"
 MERGED_SCHEMA = ddl(
     {
         "customer_id": "bigint",
@@ -34,6 +37,22 @@ def clean_customers(rows: DataFrame, *passed_through: str) -> DataFrame:
     return rows.selectExpr(*passed_through, *select_list(CLEAN_CUSTOMER, rows))
 
 
+def customer_versions(snapshots: DataFrame) -> DataFrame:
+    """Every version of every customer, with the period in which it was valid."""
+    cleaned = clean_customers(snapshots, "customer_id", "snapshot_date")
+    return validity_periods(cleaned, "customer_id", "snapshot_date", CUSTOMER_ATTRIBUTES)
+
+
+def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Merge the snapshots that :data:`MERGED_TABLE` lacks, then publish and return it."""
+    table = warehouse.table(MERGED_TABLE, MERGED_SCHEMA)
+    for day in distinct_values(snapshots, F.col("snapshot_date")):
+        merge_snapshot(table, snapshots.where(F.col("snapshot_date") == day), day)
+    warehouse.publish_view(MERGED_TABLE, table)
+    table.expire_own_writes()
+    return table.read()
+
+
 def merge_snapshot(table: Table, snapshot: DataFrame, day: date) -> None:
     """Merge the full snapshot of ``day`` into a table declared with :data:`MERGED_SCHEMA`.
 

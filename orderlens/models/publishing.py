@@ -41,7 +41,7 @@ def land_delivery(warehouse: Warehouse, folder: str, file_format: str) -> dict[s
 def attach_raw_tables(warehouse: Warehouse, shop: Shop) -> None:
     """Use the source files as the raw zone, where they lie."""
     for name in RAW_ZONE:
-        warehouse.publish(f"{RAW_NAMESPACE}.{name}", shop.source(name).schema, shop.path(name))
+        warehouse.publish(f"{RAW_NAMESPACE}.{name}", shop.as_stored(name).schema, shop.path(name))
 
 
 def publish_models(warehouse: Warehouse) -> None:
@@ -52,6 +52,12 @@ def publish_models(warehouse: Warehouse) -> None:
     for view in VIEWS.values():
         upstream = VIEWS.get(view.reads)
         relation = upstream.full_name if upstream else f"{RAW_NAMESPACE}.{view.reads}"
-        warehouse.replace_view(view.full_name, view.query(warehouse.spark, relation))
-    orders, calendar = (warehouse.spark.table(view.full_name) for view in (FACT_ORDERS, DIM_DATE))
+        query = view.query(warehouse.spark, warehouse.catalog_name(relation))
+        warehouse.replace_view(view.full_name, query)
+    orders, calendar = (warehouse.published(view.full_name) for view in (FACT_ORDERS, DIM_DATE))
     warehouse.replace_table(DAILY_SALES_TABLE, daily_sales(orders, calendar))
+
+
+def read_model(warehouse: Warehouse, model: str) -> DataFrame:
+    """A model under its published name."""
+    return warehouse.published(VIEWS[model].full_name if model in VIEWS else DAILY_SALES_TABLE)

@@ -25,7 +25,7 @@ from orderlens.models.constraints import (
 )
 from orderlens.models.shop import Shop
 from orderlens.operators.checks import repeated_values
-from orderlens.operators.joins import known_keys, lookup
+from orderlens.operators.joins import Lookup, enrich, lookup
 from orderlens.operators.merging import conform
 from orderlens.operators.ordering import number_rows
 from orderlens.operators.rows import any_of, stack
@@ -45,7 +45,7 @@ _NAMED_BY = {
 
 
 class Entries(NamedTuple):
-    """The rows offered to each star table. Of ``dates`` only ``calendar_date`` is inserted."""
+    """The rows offered to each star table. ``dates`` may supply any attribute of a day."""
 
     customers: DataFrame
     products: DataFrame
@@ -57,6 +57,10 @@ class Entries(NamedTuple):
         sources = ("customer_entries", "product_entries", "raw_date_dim", "order_entries")
         return cls(*map(shop.source, sources))
 
+    def with_bare_dates(self) -> Entries:
+        """The same entries without calendar attributes, which then take their defaults."""
+        return self._replace(dates=self.dates.select("calendar_date"))
+
 
 @short_lived_scratch()
 def load_star(warehouse: Warehouse, entries: Entries, clock: datetime) -> None:
@@ -82,6 +86,25 @@ def refused_entries(entries: Entries) -> DataFrame:
     return _broken_rules(unnumbered)
 
 
+def order_details(warehouse: Warehouse) -> DataFrame:
+    """Every row of the published fact with its customer, product and day in place of their keys."""
+    customers, products, dates, orders = (
+        warehouse.published(f"{NAMESPACE}.{table.name}").drop("created_at") for table in STAR_TABLES
+    )
+    sides = (customers, products.withColumnRenamed("unit_price", "list_price"), dates)
+    wide = enrich(orders, *map(Lookup, sides, ORDERS.foreign_keys))
+    columns = [name for rows in (orders, *sides) for name in rows.columns]
+    return wide.select(*[name for name in columns if name not in ORDERS.foreign_keys])
+
+
+def _one_per_day(dates: DataFrame) -> DataFrame:
+    """Each date once. A supplied attribute is null unless the day's rows agree on one value."""
+    supplied = [name for name in list(DATES.columns)[2:] if name in dates.columns]
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in supplied]
+    days = dates.select("calendar_date", *supplied).where(F.isnotnull("calendar_date"))
+    return days.groupBy("calendar_date").agg(*agreed) if agreed else days.distinct()
+
+
 def _judge_all(entries: Entries, with_keys: Callable[[DataFrame, StarTable], DataFrame]) -> Entries:
     """Judge the dimensions, then the orders against what the dimensions admitted."""
 
@@ -89,7 +112,7 @@ def _judge_all(entries: Entries, with_keys: Callable[[DataFrame, StarTable], Dat
         return with_keys(_judge(rows, table, {}), table)
 
     tables = (CUSTOMERS, PRODUCTS, DATES)
-    offered = (entries.customers, entries.products, known_keys(entries.dates, "calendar_date"))
+    offered = (entries.customers, entries.products, _one_per_day(entries.dates))
     dimensions = in_parallel(
         entries.orders.sparkSession, *[partial(dimension, *pair) for pair in zip(offered, tables)]
     )
@@ -114,9 +137,10 @@ def _judge(entries: DataFrame, table: StarTable, keys: Mapping[str, DataFrame])
         shared = repeated_values(entries.where(sound), column, F.min("entry_no").alias(first))
         rows = lookup(rows, shared.select(column, first), column)
         rules["unique", column] = sound & (F.col("entry_no") > F.col(first))
+    sizing = [partial(Lookup, keys[key], _NAMED_BY[key]) for key in table.foreign_keys]
+    rows = enrich(rows, *in_parallel(rows.sparkSession, *sizing))
     for key in table.foreign_keys:
         name = _NAMED_BY[key]
-        rows = lookup(rows, keys[key], name)
         rules["foreign_key", name] = F.col(name).isNotNull() & F.col(key).isNull()
     verdicts = [
         F.when(broken, F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name")))

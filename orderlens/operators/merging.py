@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
-from orderlens.operators.rows import stack, tag_rows
+from orderlens.operators.joins import known_keys, lookup
+from orderlens.operators.rows import stack
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SchemaMismatchError, ddl
 from orderlens.sources.tables import Span, Table
@@ -62,23 +62,32 @@ class RunningTotals:
     def __init__(
         self, warehouse: Warehouse, name: str, keys: Mapping[str, str], measures: Mapping[str, str]
     ):
+        self._warehouse, self._name = warehouse, name
         self._keys, self._measures = list(keys), list(measures)
-        logged = {"change_kind": "string", "batch": "string"}
-        self._table = warehouse.table(name, ddl({**keys, **measures, **logged}))
-
-    def add(self, added: DataFrame, label: str) -> None:
-        """Add a batch's own sums per key, unless a batch with this label was added before."""
-        sides = {"_stored": self.read(), "_added": added}
-        both = stack(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
-        kind = F.when(F.max("_added"), F.when(F.max("_stored"), "update").otherwise("insert"))
-        merged = both.groupBy(*self._keys).agg(
-            *[F.sum(name).alias(name) for name in self._measures],
-            kind.alias("change_kind"),
-            F.lit(label).alias("batch"),
+        bookkeeping = {"_batches": "bigint", "batch": "string"}
+        self._table = warehouse.table(name, ddl({**keys, **measures, **bookkeeping}))
+
+    def add(self, added: DataFrame, label: str, batch: str | None = None) -> None:
+        """Add a batch's own sums per key, unless this label was added before.
+
+        If they go by the name of an earlier ``batch``, they take the place of its sums.
+        """
+        batch, counted = batch or label, [*self._measures, "_batches"]
+        own = added.select(*self._keys, *self._measures, F.lit(1).cast("long").alias("_batches"))
+        withdrawn = self._table.read(batch).withColumns({name: -F.col(name) for name in counted})
+        sums = (
+            stack([self._table.read("sums"), withdrawn, own])
+            .groupBy(*self._keys)
+            .agg(*[F.sum(name).alias(name) for name in counted])
+            .where("_batches > 0")
         )
-        outputs = {"sums": F.lit(True), "changes": F.isnotnull("change_kind")}
-        parts = {name: F.col("_output") == name for name in outputs}
-        self._table.append(tag_rows(merged, "_output", outputs), label, parts, replacing=["sums"])
+        parts = {"sums": F.isnull("batch"), batch: F.lit(True)}
+        rows = stack([sums, own.withColumn("batch", F.lit(batch))])
+        self._table.append(rows, label, parts, replacing=parts)
+
+    def publish(self) -> None:
+        query = f"SELECT {', '.join([*self._keys, *self._measures])} FROM stored"
+        self._warehouse.publish_view(self._name, self._table, "sums", query)
 
     def labels(self) -> list[str]:
         """The batches added so far, oldest first."""
@@ -88,9 +97,15 @@ class RunningTotals:
         return self._table.read("sums").select(*self._keys, *self._measures)
 
     def changes(self) -> DataFrame:
-        """The rows that each ``batch`` touched, as they were after it, with a ``change_kind``."""
-        columns = ("batch", *self._keys, *self._measures, "change_kind")
-        return self._table.read("changes").select(*columns)
+        """The rows that each ``batch`` touches, summed over all batches up to its name.
+
+        ``change_kind`` is 'insert' for a key's first entry and 'update' after that.
+        """
+        so_far = Window.partitionBy(*self._keys).orderBy("batch")
+        sums = [F.sum(name).over(so_far).alias(name) for name in self._measures]
+        kind = F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update")
+        added = self._table.read().where(F.isnotnull("batch"))
+        return added.select("batch", *self._keys, *sums, kind.alias("change_kind"))
 
 
 class KeyedTable:
@@ -120,7 +135,7 @@ class KeyedTable:
             self.compact()
         winners = newest(changes, self._key, self._order)
         if self._table.exists():
-            winners = self._newer_than_stored(winners)
+            winners = self._newer_than_stored(winners, known_keys(changes, self._key))
         else:
             winners = _as_first_revision(winners)
         self._table.append(winners.select(*changes.columns, "_revision"), label)
@@ -133,14 +148,24 @@ class KeyedTable:
         current = lookup(stored, outdated, [self._key, "_revision"], "left_anti")
         return current.select(*stored.columns).drop("_revision")
 
+    def current_query(self) -> str:
+        """What :meth:`read` returns, as SQL over the relation ``stored``."""
+        if not self._table.exists():
+            return "SELECT * FROM stored"
+        outdated = f"SELECT {self._key}, _revision - 1 AS _revision FROM stored WHERE _revision > 0"
+        return (
+            "SELECT * EXCEPT (_revision) FROM stored"
+            f" ANTI JOIN ({outdated}) USING ({self._key}, _revision)"
+        )
+
     def compact(self) -> None:
         """Rewrite the table as its current rows."""
         self._table.replace(_as_first_revision(self.read()).hint("rebalance"))
 
-    def _newer_than_stored(self, winners: DataFrame) -> DataFrame:
+    def _newer_than_stored(self, winners: DataFrame, keys: DataFrame) -> DataFrame:
         version = F.struct(*self._order) if len(self._order) > 1 else F.col(*self._order)
         stored = (
-            self._table.read()
+            lookup(self._table.read(), keys, self._key, "left_semi")
             .groupBy(self._key)
             .agg(F.max(version).alias("_stored"), F.count("*").alias("_revision"))
         )

@@ -14,22 +14,18 @@ def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key, the sum of every other column. Null counts as 0 and true as 1.
 
     Spark adds wide decimals as big-number objects, which takes longer than parsing them. Here
-    ordinary values are added as whole units, such as cents. The rare larger value joins the
-    grouping key instead, is counted, and is added as a decimal in a second, much smaller step.
+    ordinary values are added as whole units, such as cents, and only larger ones as decimals.
     """
-    outsized, partial, final = [], ["count(*) AS _rows"], []
+    sums = []
     for field in rows.drop(*keys).schema:
         name = field.name
         if not isinstance(field.dataType, DecimalType):
-            partial.append(f"sum(coalesce(bigint({name}), 0)) AS {name}")
-            final.append(f"sum({name}) AS {name}")
+            sums.append(f"sum(coalesce(bigint({name}), 0)) AS {name}")
             continue
         scale = field.dataType.scale
         units = f"rint(double({name}) * 1e{scale})"
         ordinary = f"abs({units}) < {_ORDINARY_UNITS}"
-        counted = f"coalesce(CAST(_outsized_{name} AS DECIMAL(38, {scale})) * _rows, 0)"
-        outsized.append(f"if({ordinary}, NULL, string({name})) AS _outsized_{name}")
-        partial.append(f"sum(if({ordinary}, bigint({units}), 0)) AS {name}")
-        final.append(f"sum({name} * 1e-{scale}BD + {counted}) AS {name}")
-    halfway = rows.groupBy(*keys, *map(F.expr, outsized)).agg(*map(F.expr, partial))
-    return halfway.groupBy(*keys).agg(*map(F.expr, final))
+        small = f"sum(if({ordinary}, bigint({units}), 0)) * 1e-{scale}BD"
+        large = f"coalesce(sum({name}) FILTER (WHERE NOT {ordinary}), 0)"
+        sums.append(f"CAST({small} + {large} AS DECIMAL(38, {scale})) AS {name}")
+    return rows.groupBy(*keys).agg(*map(F.expr, sums))

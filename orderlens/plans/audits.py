@@ -18,16 +18,11 @@ from orderlens.operators.checks import (
 )
 from orderlens.operators.joins import known_keys, lookup
 from orderlens.operators.rows import any_of, choose, every_day, labelled, stack, tag_rows
-from orderlens.quality.declared import audit_constraints, run_tests
+from orderlens.quality.declared import NON_NEGATIVE_COLUMNS, audit_constraints, run_tests
 from orderlens.quality.findings import ORPHAN_ISSUES, Dimensions
 from orderlens.quality.gate import require_none
 from orderlens.sources.scratch import pin
 
-NON_NEGATIVE_COLUMNS = {
-    "fact_orders": ("quantity", "unit_price", "total_amount"),
-    "dim_products": ("unit_price",),
-    "fct_daily_sales": ("total_qty", "total_sales"),
-}
 PARSED_COLUMNS = ("quantity", "unit_price", "total_amount", "created_at")
 
 

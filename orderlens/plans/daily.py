@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from orderlens.functions.amounts import MONEY, total
 from orderlens.functions.times import moment
 from orderlens.models import star_load
-from orderlens.models.publishing import DAILY_SALES_TABLE, land_raw_tables, publish_models
+from orderlens.models.publishing import (
+    DAILY_SALES_TABLE,
+    attach_raw_tables,
+    land_raw_tables,
+    publish_models,
+)
 from orderlens.models.shop import Shop
-from orderlens.models.views import FACT_ORDERS, STAR
+from orderlens.models.views import STAR
 from orderlens.operators.rows import literal_rows, stack
-from orderlens.plans.defaults import CLOCK
-from orderlens.quality.gate import Gate, QualityError, QualityPass
+from orderlens.plans.defaults import CLOCK, PREVIOUS_CLOSE
+from orderlens.quality.gate import Gate, QualityError
+from orderlens.quality.history import CheckRun
 from orderlens.session import in_parallel
 from orderlens.sources.schemas import RAW_ZONE
 from orderlens.sources.warehouse import Warehouse
@@ -36,7 +42,7 @@ class DailyRun:
 
     def __init__(self, shop: Shop, warehouse: Warehouse, gate: Gate, clock: datetime):
         self._shop, self._warehouse, self._gate, self._clock = shop, warehouse, gate, clock
-        self._checks = QualityPass(warehouse)
+        self._checks = CheckRun(warehouse)
         self.completions = warehouse.table("runs.completed", "run_at timestamp_ntz, outcome string")
 
     def run(self) -> None:
@@ -60,7 +66,8 @@ class DailyRun:
         publish_models(self._warehouse)
 
     def check(self) -> None:
-        self._checks.run_on(FACT_ORDERS.namespace, self._gate)
+        """Run every check. The day is the run's number in the history, as in 20240701."""
+        self._checks.run(int(f"{self._clock:%Y%m%d}"), self._gate)
 
     def complete(self) -> None:
         record = self._shop.spark.range(1, numPartitions=1).select(
@@ -71,13 +78,13 @@ class DailyRun:
 
     def report(self) -> DataFrame:
         """The size of each published output and of each check's findings, read back from them."""
-        spark, counts = self._shop.spark, self._checks.counts()
+        spark, counts = self._shop.spark, self._checks.quality_pass.counts()
         findings = literal_rows(spark, {"output_name": [*counts], "row_count": [*counts.values()]})
-        outputs = [_summary(name, spark.table(table)) for name, table in _OUTPUTS.items()]
+        outputs = [_summary(name, self._warehouse.published(at)) for name, at in _OUTPUTS.items()]
         return stack([*outputs, findings]).withColumn("run_outcome", F.lit(self._outcome()))
 
     def _outcome(self) -> str:
-        return self._gate.outcome(self._checks.counts())
+        return self._gate.outcome(self._checks.quality_pass.counts())
 
 
 def daily_run(
@@ -104,6 +111,27 @@ def daily_run(
     return run.report()
 
 
+def run_check_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    previous_close: datetime = PREVIOUS_CLOSE,
+) -> DataFrame:
+    """Build and check as of the previous close and as of now; return the history of outcomes.
+
+    Each run lists the declared tests, the reusable checks and the quality pass. The gate only warns.
+    """
+    warehouse, gate = Warehouse(spark, out_dir), Gate(fail_enabled=False)
+    checks, then = CheckRun(warehouse), Shop(spark, data_dir, loaded_before=previous_close)
+    land_raw_tables(warehouse, {name: then.source(name) for name in RAW_ZONE})
+    publish_models(warehouse)
+    checks.run(1, gate)
+    attach_raw_tables(warehouse, Shop(spark, data_dir))
+    publish_models(warehouse)
+    checks.run(2, gate)
+    return checks.history()
+
+
 def _summary(name: str, rows: DataFrame) -> DataFrame:
     amounts = [total(column) for column in _AMOUNT_COLUMNS if column in rows.columns]
     return rows.agg(

@@ -9,3 +9,5 @@ CLOCK = datetime(2024, 7, 1, 6)
 FIRST_TRADING_DAY = date(2024, 1, 1)
 # Loads before this are taken as settled history; later ones as new arrivals.
 HISTORY_UNTIL = datetime(2024, 5, 1)
+# Jobs that compare two runs take the loads before this as what the earlier run saw.
+PREVIOUS_CLOSE = datetime(2024, 6, 1)

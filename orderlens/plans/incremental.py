@@ -1,7 +1,7 @@
 """Tables that are kept current batch by batch.
 
 Run one of these again with the same ``out_dir`` and it continues after the last committed batch,
-taking in whatever has been loaded since.
+taking in whatever has turned up since, also for months that it has already seen.
 """
 
 from __future__ import annotations
@@ -11,18 +11,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import moment, month_of
-from orderlens.models.customers import MERGED_SCHEMA, clean_customers, merge_snapshot
+from orderlens.functions.times import moment
+from orderlens.models.current import CurrentRows, CurrentSales
+from orderlens.models.customers import customer_versions, merge_snapshots
 from orderlens.models.daily_sales import KEYS, MEASURES, backfill, daily_sales
 from orderlens.models.publishing import DAILY_SALES_TABLE
 from orderlens.models.shop import Shop
-from orderlens.operators.merging import KeyedTable, RunningTotals
-from orderlens.operators.rows import distinct_values
-from orderlens.operators.versions import validity_periods
+from orderlens.models.views import STG_ORDERS
+from orderlens.operators.merging import RunningTotals
 from orderlens.plans.defaults import HISTORY_UNTIL
-from orderlens.session import finer_scans
-from orderlens.sources.loads import Load, load_month, pending_loads
-from orderlens.sources.schemas import CUSTOMER_ATTRIBUTES
+from orderlens.sources.loads import pending_loads, rows_of_loads
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
 
@@ -32,19 +30,23 @@ def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Rows without an ``order_id`` can't be merged and are kept in a table of their own.
     """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
-    orders = shop.orders("change_no", "loaded_at")
-    stored = warehouse.table("analytics.current_orders", orders.drop("loaded_at").schema)
-    current = KeyedTable(stored, "order_id", ["change_no"])
-    keyless = warehouse.table("quality.keyless_orders")
-    loads = pending_loads(stored.labels(), orders)
-    if loads:
-        whole = Load.following(keyless.labels(), loads[-1].until)
-        keyless.append(whole.of(orders).where(F.isnull("order_id")).drop("loaded_at"), whole.label)
-    with finer_scans(spark, len(loads)):
-        for load in loads:
-            current.merge(load.of(orders).drop("loaded_at"), load.label)
-    return current.read()
+    warehouse = Warehouse(spark, out_dir)
+    orders = CurrentRows(Shop(spark, data_dir), warehouse, STG_ORDERS)
+    orders.catch_up()
+    warehouse.expire_own_writes()
+    return orders.read()
+
+
+def incremental_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge orders and dimensions month by month; return the mart of current orders after each.
+
+    An order is held, and listed in ``quality.held_orders``, until its customer and product arrive.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    mart = CurrentSales(Shop(spark, data_dir), warehouse)
+    mart.catch_up()
+    warehouse.expire_own_writes()
+    return mart.history()
 
 
 def customer_snapshot_merge(
@@ -52,17 +54,12 @@ def customer_snapshot_merge(
 ) -> DataFrame:
     """Merge the full snapshots into one row per customer, with their latest change and its date."""
     snapshots = Shop(spark, data_dir).source("customer_snapshots")
-    table = Warehouse(spark, out_dir).table("analytics.current_customers", MERGED_SCHEMA)
-    for day in distinct_values(snapshots, F.col("snapshot_date")):
-        merge_snapshot(table, snapshots.where(F.col("snapshot_date") == day), day)
-    return table.read()
+    return merge_snapshots(Warehouse(spark, out_dir), snapshots)
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of every customer with the period in which it was valid."""
-    snapshots = Shop(spark, data_dir).source("customer_snapshots")
-    cleaned = clean_customers(snapshots, "customer_id", "snapshot_date")
-    history = validity_periods(cleaned, "customer_id", "snapshot_date", CUSTOMER_ATTRIBUTES)
+    history = customer_versions(Shop(spark, data_dir).source("customer_snapshots"))
     return Warehouse(spark, out_dir).replace_table("analytics.customer_history", history)
 
 
@@ -70,16 +67,17 @@ def daily_sales_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add each month's orders to the stored daily mart; return the log of the rows they changed."""
-    shop = Shop(spark, data_dir)
-    mart = RunningTotals(Warehouse(spark, out_dir), "analytics.running_daily_sales", KEYS, MEASURES)
-    orders = shop.orders("loaded_at").withColumn("load_month", month_of("loaded_at"))
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
+    mart = RunningTotals(warehouse, "analytics.running_daily_sales", KEYS, MEASURES)
+    orders = shop.orders("change_no", "loaded_at")
     if loads := pending_loads(mart.labels(), orders):
         # One scan sums up all outstanding months; each merge then handles a row per day.
-        outstanding = Load(loads[0].after, loads[-1].until).of(orders)
-        sums = pin(daily_sales(outstanding, shop.model("dim_date"), "load_month"))
+        sums = pin(daily_sales(rows_of_loads(orders, loads), shop.model("dim_date"), "load_month"))
         for load in loads:
-            mart.add(sums.where(F.col("load_month") == month_of(moment(load.until))), load.label)
-    return mart.changes().select(load_month("batch").alias("load_month"), "*").drop("batch")
+            mart.add(sums.where(F.col("load_month") == load.month), load.label, str(load.month))
+    mart.publish()
+    warehouse.expire_own_writes()
+    return mart.changes().select(F.to_date("batch").alias("load_month"), "*").drop("batch")
 
 
 def daily_sales_backfill(

@@ -3,10 +3,12 @@
 from orderlens.plans.models_sql import (
     CUSTOMER_ATTRIBUTES,
     FCT_DAILY_SALES_SQL,
+    LANDED_CUSTOMERS,
     LANDED_ORDERS,
     SALES,
     mart,
     newest,
+    union,
 )
 
 ORDERS_UPSERT_SQL = f"SELECT * EXCLUDE (loaded_at) FROM {newest(LANDED_ORDERS, 'order_id')}"
@@ -64,3 +66,24 @@ SELECT *, true AS rebuilt FROM ({FCT_DAILY_SALES_SQL}) SEMI JOIN backfilled USIN
 UNION ALL
 SELECT *, false FROM ({mart(SETTLED_ORDERS)}) ANTI JOIN backfilled USING (date_id)
 """
+
+
+def _after_each_month(landed: str, key: str) -> str:
+    return f"""(
+SELECT * EXCLUDE (change_no, loaded_at, created_at)
+FROM months JOIN {landed} ON loaded_at < load_month + INTERVAL 1 MONTH WHERE {key} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY load_month, {key} ORDER BY change_no DESC) = 1)"""
+
+
+INCREMENTAL_RUN_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT date_trunc('month', loaded_at)::DATE AS load_month
+  FROM ({union(f"SELECT loaded_at FROM raw_{t}" for t in ("orders", "customers", "products"))}))
+SELECT load_month, date_id, country, c.customer_id IS NULL OR p.product_id IS NULL AS is_held,
+       count(*) AS order_count, sum({SALES}) AS total_sales
+FROM {_after_each_month(LANDED_ORDERS, "order_id")}
+LEFT JOIN {_after_each_month(LANDED_CUSTOMERS, "customer_id")} AS c USING (load_month, customer_id)
+LEFT JOIN (SELECT load_month, product_id FROM {_after_each_month("raw_products", "product_id")}) AS p
+  USING (load_month, product_id)
+GROUP BY ALL
+"""

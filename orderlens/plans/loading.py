@@ -50,9 +50,19 @@ def star_seed_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
     """Load the entries into the constrained star tables and return the stored fact."""
-    entries = star_load.Entries.of(Shop(spark, data_dir))
-    star_load.load_star(Warehouse(spark, out_dir), entries, clock)
-    return spark.table(f"{star_load.NAMESPACE}.fact_orders")
+    warehouse, entries = Warehouse(spark, out_dir), star_load.Entries.of(Shop(spark, data_dir))
+    star_load.load_star(warehouse, entries.with_bare_dates(), clock)
+    return warehouse.published(f"{star_load.NAMESPACE}.fact_orders")
+
+
+def star_order_details(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
+    """Load the star with its full calendar; publish every order with customer, product and day."""
+    warehouse = Warehouse(spark, out_dir)
+    star_load.load_star(warehouse, star_load.Entries.of(Shop(spark, data_dir)), clock)
+    details = star_load.order_details(warehouse)
+    return warehouse.replace_table(f"{star_load.NAMESPACE}.order_details", details)
 
 
 def star_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

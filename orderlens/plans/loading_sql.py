@@ -49,6 +49,22 @@ JOIN date_keys USING (order_date)
 WHERE quantity > 0 AND unit_price >= 0 AND total_amount = quantity::DECIMAL(20, 0) * unit_price
 """
 
+_DAY_ATTRIBUTES = ", ".join(
+    f'CASE WHEN count(DISTINCT "{name}") = 1 THEN max("{name}") END AS "{name}"'
+    for name in ("year", "month", "day", "day_of_week", "is_weekend")
+)
+STAR_ORDER_DETAILS_SQL = f"""
+WITH {_STAR_DIMENSIONS}
+SELECT order_id, quantity, fact.unit_price, total_amount, order_status, c.* EXCLUDE (entry_no),
+       product_name, category, brand, p.unit_price AS list_price, days.*
+FROM ({STAR_SEED_LOAD_SQL}) AS fact
+JOIN customer_keys USING (customer_id) JOIN customer_entries AS c ON c.entry_no = customer_entry
+JOIN product_keys USING (product_id) JOIN product_entries AS p ON p.entry_no = product_entry
+JOIN date_keys USING (date_id)
+JOIN (SELECT calendar_date, {_DAY_ATTRIBUTES} FROM raw_date_dim GROUP BY 1) AS days
+  ON calendar_date = order_date
+"""
+
 _REQUIRED = {
     "customer_entries": "first_name last_name email",
     "product_entries": "product_name unit_price",

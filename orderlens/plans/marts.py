@@ -1,15 +1,18 @@
-"""Sales marts. Each sums the orders per key first, so that joins move keys instead of orders."""
+"""Sales and support marts. Where they can, they sum per key first, so that joins move keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import month_of
+from orderlens.functions.times import month_of, seconds_between
+from orderlens.models.customers import customer_versions
 from orderlens.models.daily_sales import sales_measures
 from orderlens.models.shop import Shop
+from orderlens.models.tickets import TICKET_KEY, current_tickets, is_open
 from orderlens.operators.joins import lookup
 from orderlens.operators.ordering import top_per_group
+from orderlens.operators.quantiles import group_quantiles, value_counts
 from orderlens.operators.totals import totals_by
 from orderlens.sources.scratch import pin
 
@@ -66,3 +69,58 @@ def best_selling_products(spark: SparkSession, data_dir: str, size: int = 10) ->
         .join(categories, F.col("category").eqNullSafe(F.col("whole_category")))
         .select("category", "sales_rank", "product_id", "product_name", "total_sales", share)
     )
+
+
+def orders_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order with the place of its customer as it was on the day of the order.
+
+    An order from before the customer's first snapshot takes their first version. A customer has at
+    most one version per snapshot, so all are joined as one row and no order is ever multiplied.
+    """
+    shop, shown = Shop(spark, data_dir), ("version_no", "city", "state", "country")
+    periods = F.sort_array(F.collect_list(F.struct(*shown, "valid_from", "valid_to")))
+    versions = customer_versions(shop.source("customer_snapshots"))
+    histories = versions.groupBy("customer_id").agg(periods.alias("versions"))
+    orders = shop.current("fact_orders", "customer_id", "created_at", "total_amount")
+    day, first = F.to_date("created_at"), F.get("versions", 0)
+
+    def covers(version: Column) -> Column:
+        ends = version["valid_to"]
+        return (version["valid_from"] <= day) & (ends.isNull() | (day < ends))
+
+    valid, early = F.get(F.filter("versions", covers), 0), day < first["valid_from"]
+    kind = F.when(valid.isNotNull(), "valid").when(early, "before_first").otherwise("none")
+    taken = F.coalesce(valid, F.when(early, first))
+    return lookup(orders, histories, "customer_id").select(
+        "order_id",
+        "customer_id",
+        day.alias("order_date"),
+        "total_amount",
+        kind.alias("match_kind"),
+        *[taken[name].alias(name) for name in shown],
+    )
+
+
+def ticket_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened, still open and ever resolved per week and priority, and how long that took.
+
+    A ticket's duration runs to its first resolved version, so a reopened one has a duration too.
+    """
+    feed = Shop(spark, data_dir).source("raw_tickets")
+    first_resolved = F.min("updated_at").alias("resolved_at")
+    resolutions = feed.where(~is_open()).groupBy(TICKET_KEY).agg(first_resolved)
+    week = F.trunc(F.to_date("opened_at"), "week").alias("opened_week")
+    tickets = pin(
+        current_tickets(feed, "opened_at", "priority", "ticket_status")
+        .join(resolutions, TICKET_KEY, "left")
+        .withColumn("cohort", F.struct(week, "priority"))
+    )
+    seconds = seconds_between(F.col("opened_at"), F.col("resolved_at"))
+    fractions = {"median_seconds": 0.5, "p90_seconds": 0.9}
+    typical = group_quantiles(value_counts(tickets, "cohort", seconds), "cohort", fractions)
+    counts = tickets.groupBy("cohort").agg(
+        F.count("*").alias("ticket_count"),
+        F.count_if(is_open()).alias("open_tickets"),
+        F.count("resolved_at").alias("resolved_tickets"),
+    )
+    return counts.join(typical, "cohort", "left").select("cohort.*", "*").drop("cohort")

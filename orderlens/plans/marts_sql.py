@@ -1,6 +1,8 @@
 """The sales marts in DuckDB SQL."""
 
+from orderlens.plans.incremental_sql import CUSTOMER_HISTORY_SQL, ORDERS_UPSERT_SQL
 from orderlens.plans.models_sql import FACT, LANDED_CUSTOMERS, LANDED_PRODUCTS, SALES, newest
+from orderlens.plans.streams_sql import TICKET_SYNC_SQL
 
 _PRODUCTS = f"""(
 SELECT product_id, product_name, category, brand FROM {newest(LANDED_PRODUCTS, "product_id")})"""
@@ -38,3 +40,26 @@ FROM (SELECT category, product_id, product_name, sum({SALES}) AS total_sales
       FROM {FACT} JOIN {_PRODUCTS} USING (product_id) GROUP BY ALL)
 QUALIFY sales_rank <= 10
 """
+
+ORDERS_BY_CUSTOMER_VERSION_SQL = f"""
+SELECT order_id, o.customer_id, created_at::DATE AS order_date, total_amount,
+       CASE WHEN version_no IS NULL THEN 'none' WHEN order_date < valid_from THEN 'before_first'
+            ELSE 'valid' END AS match_kind,
+       version_no, city, state, country
+FROM ({ORDERS_UPSERT_SQL}) AS o LEFT JOIN ({CUSTOMER_HISTORY_SQL}) AS h
+  ON o.customer_id = h.customer_id AND (version_no = 1 OR valid_from <= created_at::DATE)
+     AND created_at::DATE < coalesce(valid_to, DATE 'infinity')
+"""
+
+_RESOLVED = "lower(ticket_status) IN ('solved', 'closed')"
+TICKET_RESOLUTION_TIMES_SQL = f"""
+SELECT date_trunc('week', opened_at)::DATE AS opened_week, priority, count(*) AS ticket_count,
+       count(*) FILTER (({_RESOLVED}) IS NOT TRUE) AS open_tickets,
+       count(resolved_at) AS resolved_tickets,
+       quantile_cont((epoch_us(resolved_at) - epoch_us(opened_at)) / 1e6, 0.5) AS median_seconds,
+       quantile_cont((epoch_us(resolved_at) - epoch_us(opened_at)) / 1e6, 0.9) AS p90_seconds
+FROM ({TICKET_SYNC_SQL}) LEFT JOIN (
+  SELECT ticket_id, min(updated_at) AS resolved_at FROM raw_tickets WHERE {_RESOLVED} GROUP BY 1)
+  USING (ticket_id)
+GROUP BY 1, 2
+"""

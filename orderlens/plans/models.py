@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.models.publishing import DAILY_SALES_TABLE, attach_raw_tables, publish_models
 from orderlens.models.shop import Shop
-from orderlens.models.views import DIM_DATE, VIEWS
+from orderlens.models.views import VIEWS
 from orderlens.operators.joins import known_keys
 from orderlens.operators.rows import labelled, stack
 from orderlens.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension: a typed or all-text calendar in strict types, nothing corrected."""
-    return DIM_DATE(spark.read.parquet(Shop(spark, data_dir).path(DIM_DATE.reads)))
+    return Shop(spark, data_dir).model("dim_date")
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +62,16 @@ def build_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     names = [*(view.full_name for view in VIEWS.values()), DAILY_SALES_TABLE]
     figures = ("row_count", "distinct_keys", "null_cells")
     return (
-        stack(_measure(spark, name) for name in names)
+        stack(_measure(warehouse, name) for name in names)
         .groupBy("model", "namespace_name", "stored_as")
         .agg(*[F.max(name).alias(name) for name in figures])
     )
 
 
-def _measure(spark: SparkSession, name: str) -> DataFrame:
+def _measure(warehouse: Warehouse, name: str) -> DataFrame:
     """Two partial rows, so that counting keys shuffles the key column alone."""
-    rows, entry = spark.table(name), spark.catalog.getTable(name)
+    rows = warehouse.published(name)
+    entry = warehouse.spark.catalog.getTable(warehouse.catalog_name(name))
     nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
     cells = rows.selectExpr("count(*) AS row_count", f"{nulls} AS null_cells")
     keys = known_keys(rows, rows.columns[0]).selectExpr("count(*) AS distinct_keys")

@@ -84,6 +84,15 @@ GROUP BY ALL
 """
 
 
+def at_previous_close(statement: str) -> str:
+    """The statement over the raw rows that were loaded before June 2024."""
+    earlier = ", ".join(
+        f"raw_{name} AS (FROM main.raw_{name} WHERE loaded_at < TIMESTAMP '2024-06-01')"
+        for name in ("customers", "products", "orders", "date_dim")
+    )
+    return f"WITH {earlier} SELECT * FROM ({statement})"
+
+
 def union(statements) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)
 

@@ -13,9 +13,10 @@ from orderlens.models import star_load
 from orderlens.models.shop import Shop
 from orderlens.operators.rows import any_of, literal_rows
 from orderlens.operators.totals import totals_by
-from orderlens.plans.defaults import CLOCK
+from orderlens.plans.defaults import CLOCK, PREVIOUS_CLOSE
 from orderlens.quality.findings import FLAGS, Baselines, Dimensions, flag_orders
 from orderlens.quality.gate import Gate, QualityPass
+from orderlens.quality.history import FindingLog
 from orderlens.sources.warehouse import Warehouse
 
 # Spellings of the fail switch that operators tend to use; None is a switch that isn't set.
@@ -89,6 +90,23 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by(tallies, "date_id").select(*tallies.columns[:-1], rate, "flagged_sales")
 
 
+def finding_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    previous_close: datetime = PREVIOUS_CLOSE,
+) -> DataFrame:
+    """Which findings are new, still open or resolved since the previous close, and their bounds.
+
+    A new finding is 'newly_flagged' if the earlier run saw its row too, else on a 'new_row'.
+    """
+    findings = FindingLog(Warehouse(spark, out_dir))
+    for run_no, loaded_before in enumerate([previous_close, None], 1):
+        shop = Shop(spark, data_dir, loaded_before)
+        findings.record(run_no, shop.orders("change_no"), Dimensions.of(shop))
+    return findings.changes(2)
+
+
 def _inspect(spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool) -> QualityPass:
     shop = Shop(spark, data_dir)
     checks = QualityPass(Warehouse(spark, out_dir))

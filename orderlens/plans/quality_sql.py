@@ -2,7 +2,7 @@
 
 from orderlens.plans.audits_sql import unknown
 from orderlens.plans.loading_sql import STAR_SEED_LOAD_SQL
-from orderlens.plans.models_sql import FACT, SALES
+from orderlens.plans.models_sql import FACT, LANDED_ORDERS, SALES, at_previous_close
 from orderlens.plans.outliers_sql import OUTSIDE_FENCES, with_quartiles, with_zscore
 from orderlens.quality.findings import SUGGESTIONS
 
@@ -14,10 +14,14 @@ SELECT *, ({OUTSIDE_FENCES.format("quantity")}) IS TRUE AS quantity_outlier,
 FROM {with_zscore(with_quartiles(fact, "quantity"), "product_id", "total_amount")})"""
 
 
-FLAGGED_FACT = f"""(
+def _with_all_flags(fact: str) -> str:
+    return f"""(
 SELECT *, {unknown("customer_id", "raw_customers")} AS missing_customer,
           {unknown("product_id", "raw_products")} AS missing_product
-FROM {_with_outlier_flags(FACT)})"""
+FROM {_with_outlier_flags(fact)})"""
+
+
+FLAGGED_FACT = _with_all_flags(FACT)
 
 _OUTLIER_FINDINGS = f"""
 SELECT 'iqr_quantity' AS check_name, NULL::VARCHAR AS issue, order_id, product_id,
@@ -72,3 +76,28 @@ FROM (SELECT *, quantity_outlier OR amount_outlier OR missing_customer OR missin
       FROM {FLAGGED_FACT})
 GROUP BY date_id
 """
+
+_FINDINGS_OF_A_RUN = f"""
+SELECT DISTINCT ON (change_no, issue) change_no, issue, order_id,
+       CASE issue WHEN 'iqr_quantity' THEN quantity::DOUBLE
+                  WHEN 'zscore_amount' THEN total_amount::DOUBLE END AS observed,
+       if(issue = 'iqr_quantity', q1, NULL) AS q1, if(issue = 'iqr_quantity', q3, NULL) AS q3,
+       if(issue = 'zscore_amount', mean, NULL) AS mean_amt,
+       if(issue = 'zscore_amount', std, NULL) AS std_amt
+FROM (UNPIVOT {_with_all_flags(LANDED_ORDERS)}
+      ON quantity_outlier AS iqr_quantity, amount_outlier AS zscore_amount,
+         missing_customer, missing_product
+      INTO NAME issue VALUE applies)
+WHERE applies
+"""
+FINDING_CHANGES_SQL = f"""
+WITH earlier AS ({at_previous_close(_FINDINGS_OF_A_RUN)}), later AS ({_FINDINGS_OF_A_RUN})
+SELECT change_no, issue, later.order_id,
+       CASE WHEN earlier.issue IS NOT NULL THEN 'open'
+            WHEN change_no IN ({at_previous_close("SELECT change_no FROM raw_orders")})
+            THEN 'newly_flagged' ELSE 'new_row' END AS finding_status,
+       later.* EXCLUDE (change_no, issue, order_id)
+FROM later LEFT JOIN earlier USING (change_no, issue)
+UNION ALL BY NAME
+SELECT *, 'resolved' AS finding_status FROM earlier ANTI JOIN later USING (change_no, issue)
+"""

@@ -11,10 +11,10 @@ from orderlens.models.shop import Shop
 from orderlens.operators.outliers import Fences
 from orderlens.operators.totals import totals_by
 from orderlens.quality import remediation
-from orderlens.quality.findings import Baselines, Dimensions, is_orphan
+from orderlens.quality.findings import Dimensions, is_orphan
 from orderlens.quality.quarantine import Quarantine
-from orderlens.session import finer_scans
-from orderlens.sources.loads import load_month, pending_loads
+from orderlens.sources.loads import pending_loads, split_by_load
+from orderlens.sources.scratch import short_lived_scratch
 from orderlens.sources.warehouse import Warehouse
 
 
@@ -58,30 +58,28 @@ def quarantine_orphans(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def quarantine_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the quarantine over the monthly loads; return every order it held, and until when."""
-    shop = Shop(spark, data_dir)
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, out_dir)
     orders = shop.orders("change_no", "loaded_at")
     feeds = [shop.source("raw_customers"), shop.source("raw_products")]
-    quarantine = Quarantine(Warehouse(spark, out_dir), orders.schema)
-    loads = pending_loads(quarantine.labels(), orders, *feeds)
-    with finer_scans(spark, len(loads)):
-        for load in loads:
-            quarantine.admit(load.of(orders), Dimensions(*map(load.so_far, feeds)), load.label)
+    quarantine = Quarantine(warehouse, orders.drop("loaded_at").schema)
+    if loads := pending_loads(quarantine.labels(), orders, *feeds, cumulative=True):
+        with short_lived_scratch():
+            for load, rows in zip(loads, split_by_load(orders, loads)):
+                quarantine.admit(rows, Dimensions(*map(load.so_far, feeds)), load.month, load.label)
+    quarantine.publish()
+    warehouse.expire_own_writes()
     return quarantine.ever_held().select(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "change_no",
-        load_month("quarantined_in").alias("quarantined_month"),
-        load_month("released_in").alias("released_month"),
+        "order_id", "customer_id", "product_id", "change_no", "quarantined_month", "released_month"
     )
 
 
 def remediation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Act on all findings: store each order as accepted, for review or in quarantine."""
     held = {route: F.col("route") == route for route in remediation.HELD_ROUTES}
-    outputs = Warehouse(spark, out_dir).replace_tables(
-        "remediated", _routed(Shop(spark, data_dir)), {**held, "accepted": F.lit(True)}
-    )
+    warehouse = Warehouse(spark, out_dir)
+    with short_lived_scratch():
+        routed = _routed(Shop(spark, data_dir))
+        outputs = warehouse.replace_tables("remediated", routed, {**held, "accepted": F.lit(True)})
     return outputs.read().drop("order_status", "created_at")
 
 
@@ -104,5 +102,4 @@ def remediated_daily_sales(
 
 
 def _routed(shop: Shop) -> DataFrame:
-    orders = shop.orders()
-    return remediation.route_orders(orders, Baselines.fit(orders), Dimensions.of(shop))
+    return remediation.route_orders(shop.orders(), Dimensions.of(shop))

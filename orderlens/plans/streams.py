@@ -20,7 +20,7 @@ from orderlens.streaming.clicks import ClickLanding, ClickLateness
 from orderlens.streaming.orders import LiveDailySales, OrderChecks, OrderFileLanding, QualityScreen
 from orderlens.streaming.replay import BATCHES, replay
 from orderlens.streaming.sessions import ClickSessions
-from orderlens.streaming.tickets import TicketSync
+from orderlens.streaming.tickets import MAX_FILES_PER_BATCH, TicketSync
 
 
 def order_file_landing(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -38,7 +38,10 @@ def click_landing(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 
 
 def ticket_sync(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES, max_files_per_batch: int = 4096
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = BATCHES,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Upsert the ticket feed in batches of limited size; return the tickets that still exist."""
     job = TicketSync(spark)

@@ -15,6 +15,7 @@ from orderlens.operators.rows import choose, stack, tag_rows
 from orderlens.session import in_parallel
 from orderlens.sources.scratch import pin
 from orderlens.sources.tables import Table
+from orderlens.sources.warehouse import Warehouse
 
 # The fix that is suggested with each check's findings.
 SUGGESTIONS = {
@@ -47,15 +48,23 @@ class Baselines:
 
     def save(self, table: Table) -> None:
         """Store both statistics in one commit, for judging orders that arrive later."""
-        one_row = table.spark.range(1, numPartitions=1).drop("id")
-        rows = stack([one_row.withColumns(self.fences.quartile_columns()), self.moments.table])
-        table.replace(rows, split={"quartiles": F.isnull("product_id"), "moments": F.lit(True)})
+        parts = {"quartiles": F.isnull("product_id"), "moments": F.lit(True)}
+        table.replace(self._rows(), split=parts)
+
+    def publish(self, warehouse: Warehouse, name: str) -> None:
+        """Publish a row of quartiles, without a product, and each product's moments."""
+        warehouse.replace_table(name, self._rows())
 
     @classmethod
     def load(cls, table: Table) -> Baselines:
         fences = Fences(*table.read("quartiles").select("q1", "q3").first())
         return cls(fences, Lookup(table.read("moments").drop("q1", "q3"), "product_id"))
 
+    def _rows(self) -> DataFrame:
+        moments = self.moments.table
+        one_row = moments.sparkSession.range(1, numPartitions=1).drop("id")
+        return stack([one_row.withColumns(self.fences.quartile_columns()), moments])
+
 
 class Dimensions:
     """The customer and product keys that orders may point at."""
@@ -125,4 +134,6 @@ def find_issues(fact: DataFrame, baselines: Baselines, dimensions: Dimensions) -
         choose(kind, observed).alias("observed"),
         F.when(kind == "zscore_amount", F.col("zscore")).alias("zscore"),
         choose(check, SUGGESTIONS).alias("suggestion"),
+        "mean",
+        "std",
     )

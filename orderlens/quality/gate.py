@@ -6,12 +6,20 @@ import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.ordering import top_per_group
-from orderlens.quality.findings import SUGGESTIONS, Baselines, Dimensions, find_issues
+from orderlens.quality.findings import (
+    ORPHAN_ISSUES,
+    SUGGESTIONS,
+    Baselines,
+    Dimensions,
+    find_issues,
+)
+from orderlens.session import in_parallel
 from orderlens.sources.schemas import ddl
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
@@ -64,16 +72,25 @@ class Gate:
 
 
 class QualityPass:
-    """The findings of a warehouse, kept as JSON records that outlive a failed run."""
+    """The findings of a warehouse, published as JSON records that outlive a failed run.
+
+    The quartiles and moments that they were judged by are published as ``<name>_statistics``.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "quality.findings"):
+        self._warehouse, self._name = warehouse, name
         self._table = warehouse.table(name, ddl(FINDING_COLUMNS), "json")
         self._counts: dict[str, int] | None = None
 
     def run(self, fact: DataFrame, dimensions: Dimensions, gate: Gate) -> None:
         """Replace the stored findings, log a summary and apply the gate."""
-        findings = find_issues(fact, Baselines.fit(fact), dimensions)
-        self._table.replace(findings.select(*FINDING_COLUMNS))
+        warehouse, baselines = self._warehouse, Baselines.fit(fact)
+        findings = find_issues(fact, baselines, dimensions).select(*FINDING_COLUMNS)
+        in_parallel(
+            warehouse.spark,
+            partial(warehouse.replace_table, self._name, findings),
+            partial(baselines.publish, warehouse, f"{self._name}_statistics"),
+        )
         self._counts = None
         counts = self.counts()
         if gate.outcome(counts) == "passed":
@@ -86,7 +103,7 @@ class QualityPass:
     def run_on(self, namespace: str, gate: Gate) -> None:
         """Run on the fact and dimensions that are published in a namespace."""
         names = ("fact_orders", "dim_customers", "dim_products")
-        fact, *dimensions = (self._table.spark.table(f"{namespace}.{name}") for name in names)
+        fact, *dimensions = (self._warehouse.published(f"{namespace}.{name}") for name in names)
         self.run(fact, Dimensions(*dimensions), gate)
 
     def findings(self) -> DataFrame:
@@ -94,9 +111,16 @@ class QualityPass:
 
     def counts(self) -> dict[str, int]:
         """The number of stored findings of each check."""
+        counts = dict.fromkeys(SUGGESTIONS, 0)
+        for kind, count in self.counts_by_kind().items():
+            counts["fk_breaks" if kind in ORPHAN_ISSUES.values() else kind] += count
+        return counts
+
+    def counts_by_kind(self) -> dict[str, int]:
+        """The kinds of finding that occur, with missing customers and products counted apart."""
         if self._counts is None:
-            stored = dict(self.findings().groupBy("check_name").count().collect())
-            self._counts = {check: stored.get(check, 0) for check in SUGGESTIONS}
+            kinds = self.findings().groupBy(F.coalesce("issue", "check_name"))
+            self._counts = dict(kinds.count().collect())
         return self._counts
 
     def sample(self, size: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,41 +12,55 @@ from orderlens.operators.rows import stack
 from orderlens.quality.findings import Dimensions, is_orphan
 from orderlens.sources.warehouse import Warehouse
 
+_HELD = "held"
+
 
 class Quarantine:
-    """The held and the accepted orders, with the batches that quarantined and released them.
+    """The held and the accepted orders, with the months that quarantined and released them.
 
     Each batch commits both together. An order can therefore never be in both or in neither, and
     needs no unique key to be moved exactly once.
     """
 
-    def __init__(self, warehouse: Warehouse, order_schema: StructType, name: str = "quality.held"):
+    def __init__(self, warehouse: Warehouse, order_schema: StructType):
         schema = StructType(list(order_schema))
+        self._warehouse = warehouse
         self._table = warehouse.table(
-            name, schema.add("quarantined_in", "string").add("released_in", "string")
+            "quality.held", schema.add("quarantined_month", "date").add("released_month", "date")
         )
 
-    def admit(self, orders: DataFrame, dimensions: Dimensions, label: str) -> None:
-        """Check the held orders again, and a batch of new ones, against the current dimensions."""
-        was_held = F.isnotnull("quarantined_in")
-        judged = dimensions.flag(stack([self.held(), orders])).select(
+    def admit(self, orders: DataFrame, dimensions: Dimensions, month: date, label: str) -> None:
+        """Check the held orders again, and all of one month's, against that month's dimensions.
+
+        If this month or later ones were admitted before, the same commit takes their work back.
+        """
+        own_part = month.isoformat()
+        undone = [part for part in self._table.parts() if part == _HELD or part >= own_part]
+        earlier = [self._table.read(p).where(F.col("quarantined_month") < month) for p in undone]
+        was_held = F.isnotnull("quarantined_month")
+        judged = dimensions.flag(stack([self.held().limit(0), *earlier, orders])).select(
             *orders.columns,
-            F.coalesce("quarantined_in", F.when(is_orphan(), label)).alias("quarantined_in"),
-            F.when(was_held & ~is_orphan(), label).alias("released_in"),
+            F.coalesce("quarantined_month", F.when(is_orphan(), month)).alias("quarantined_month"),
+            F.when(was_held & ~is_orphan(), month).alias("released_month"),
+        )
+        parts = {_HELD: was_held & F.isnull("released_month"), own_part: F.lit(True)}
+        self._table.append(judged, label, split=parts, replacing=undone)
+
+    def publish(self) -> None:
+        """Publish ``quality.held`` and ``quality.accepted``."""
+        accepted = "quarantined_month IS NULL OR released_month IS NOT NULL"
+        self._warehouse.publish_view("quality.held", self._table, _HELD)
+        self._warehouse.publish_view(
+            "quality.accepted", self._table, query=f"SELECT * FROM stored WHERE {accepted}"
         )
-        parts = {"held": was_held & F.isnull("released_in"), "accepted": F.lit(True)}
-        self._table.append(judged, label, split=parts, replacing=["held"])
 
     def labels(self) -> list[str]:
         """The batches admitted so far, oldest first."""
         return self._table.labels()
 
     def held(self) -> DataFrame:
-        return self._table.read("held")
-
-    def accepted(self) -> DataFrame:
-        return self._table.read("accepted")
+        return self._table.read(_HELD)
 
     def ever_held(self) -> DataFrame:
         """The orders still held and those that were released."""
-        return self._table.read().where(F.isnotnull("quarantined_in"))
+        return self._table.read().where(F.isnotnull("quarantined_month"))

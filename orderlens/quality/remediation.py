@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import MONEY, cents, line_total
-from orderlens.operators.joins import Lookup, enrich
+from orderlens.operators.joins import Lookup, enrich, known_keys, lookup
 from orderlens.operators.ordering import rank_descending
 from orderlens.operators.outliers import Fences, is_extreme, with_zscore
 from orderlens.operators.quantiles import group_quantiles, value_counts
@@ -22,6 +22,7 @@ from orderlens.quality.findings import (
     flag_orders,
     is_orphan,
 )
+from orderlens.sources.scratch import pin
 
 HELD_ROUTES = ("quarantine", "review")
 
@@ -61,14 +62,22 @@ def review_queue(outliers: DataFrame, fences: Fences) -> DataFrame:
     return rank_descending(queue, "excess", "review_rank")
 
 
-def route_orders(fact: DataFrame, baselines: Baselines, dimensions: Dimensions) -> DataFrame:
+def route_orders(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every row with its ``route``, its ``final_amount`` and whether that is ``imputed``.
 
     The first of these applies: orphans go to 'quarantine' and quantity outliers to 'review', both
     without an amount; an outlying total is 'recomputed' from quantity and price, or replaced by the
     product's 'median' if one of them is missing; all else is 'clean'.
     """
-    medians = _normal_medians(fact, baselines.moments)
+    # All statistics read these four columns, parsed once.
+    measures = pin(
+        fact.select("product_id", F.col("quantity").cast("double"), "unit_price", "total_amount")
+    )
+    baselines = Baselines.fit(measures)
+    incomplete = flag_amounts(baselines.moments.join(measures.where(~_can_recompute())))
+    in_need = pin(known_keys(incomplete.where("amount_outlier"), "product_id"))
+    their_rows = lookup(measures, in_need, "product_id", "left_semi")
+    medians = _normal_medians(their_rows, baselines.moments)
     route = (
         F.when(is_orphan(), "quarantine")
         .when(F.col("quantity_outlier"), "review")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With a file open for every part of a table, a task needn't sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,24 +45,11 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [step.result() for step in running]
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    changed = {name: old for name, old in before.items() if old != settings[name]}
-    for name in changed:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name, old in changed.items():
-            if old is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, old)
-
-
-def finer_scans(spark: SparkSession, slices: int) -> AbstractContextManager:
-    """Cut scans so finely that reading one of ``slices`` slices of a table still uses all cores."""
-    tasks = spark.sparkContext.defaultParallelism * max(slices, 1)
-    return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with some settings changed. Jobs that run in ``spark`` never notice."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling

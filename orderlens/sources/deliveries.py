@@ -17,7 +17,7 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": {**_RFC_4180, **_MICROSECONDS},
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
     "parquet": {},
@@ -40,7 +40,7 @@ FILE_FORMATS = tuple(READ_OPTIONS)
 
 def write_delivery(rows: DataFrame, path: str, file_format: str) -> None:
     """Export rows to a new folder, in the dialect that :func:`read_delivery` reads."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
 
 
 def read_delivery(

@@ -46,15 +46,23 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A newly made folder inside ``parent``, which goes away when the application ends."""
+class OwnFolder(Folder):
+    """A newly made folder inside ``parent``: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
-        self._files.deleteOnExit(self._at(""))
 
-    def discard(self) -> None:
-        """Remove it now."""
-        self._files.delete(self._at(""), True)
-        self._files.cancelDeleteOnExit(self._at(""))
+    def discard(self, name: str = "") -> None:
+        """Remove it, or a folder inside it, now."""
+        self._files.delete(self._at(name), True)
+        self._files.cancelDeleteOnExit(self._at(name))
+
+
+class TemporaryFolder(OwnFolder):
+    """One that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent, purpose)
+        self._files.deleteOnExit(self._at(""))

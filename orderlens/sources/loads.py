@@ -1,56 +1,79 @@
-"""Working through a growing table in batches, by the time its rows were loaded."""
+"""Working through growing tables month by month, by the time their rows were loaded.
+
+A load time says nothing about when a row becomes visible: a whole month may turn up late, a load may
+be half written, and one feed may lag behind another. So progress is no high-water mark. Each batch's
+label holds a checksum of the rows it consumed, and a month whose checksum has changed is due again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
-from itertools import pairwise
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment, month_of
+from orderlens.operators.rows import stack
+from orderlens.sources.folders import Folder
+from orderlens.sources.scratch import temporary_folder, write_scratch
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows loaded later than ``after``, if that is given, up to and including ``until``."""
-
-    after: datetime | None
-    until: datetime
-
-    @classmethod
-    def following(cls, labels: Sequence[str], until: datetime = datetime.max) -> Load:
-        """What a table still lacks, given the labels of the loads that it has taken."""
-        return cls(datetime.fromisoformat(labels[-1]) if labels else None, until)
+    """All rows of the month that starts on ``month``, and the label to commit them under."""
 
-    @property
-    def label(self) -> str:
-        return self.until.isoformat()
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        """This load's rows, by a range that is pushed down to the files."""
-        so_far = self.so_far(rows)
-        return so_far.where(F.col("loaded_at") > moment(self.after)) if self.after else so_far
+    month: date
+    label: str
 
     def so_far(self, rows: DataFrame) -> DataFrame:
-        """The rows of this load and of all before it."""
-        return rows.where(F.col("loaded_at") <= moment(self.until))
+        """The rows of this month and of all before it."""
+        next_month = (self.month + timedelta(days=31)).replace(day=1)
+        return rows.where(F.col("loaded_at") < moment(next_month))
 
 
-def pending_loads(labels: Sequence[str], *feeds: DataFrame) -> list[Load]:
-    """One load per calendar month, oldest first, for all that came after the last of ``labels``.
+def pending_loads(labels: Sequence[str], *feeds: DataFrame, cumulative: bool = False) -> list[Load]:
+    """The months, oldest first, whose rows are not those that the batches with ``labels`` took.
 
-    A load ends at its own last row, so a month that isn't over yet is continued by the next run.
+    Only two columns are read, since rows with one ``change_no`` are copies. If each month builds on
+    those before it, ``cumulative`` makes it due as well when one of them is or was redone.
     """
-    rest = Load.following(labels)
-    times = reduce(DataFrame.union, (rest.of(feed).select("loaded_at") for feed in feeds))
-    months = times.groupBy(month_of("loaded_at")).agg(F.max("loaded_at")).collect()
-    return [Load(*ends) for ends in pairwise([rest.after, *sorted(end for _, end in months)])]
-
-
-def load_month(label: str) -> Column:
-    """The first day of the month of the load whose label is in a column."""
-    return month_of(F.col(label).cast("timestamp_ntz"))
+    taken: dict[date, str] = {}
+    for label in labels:
+        day, checksum, _ = label.split("/")
+        month = date.fromisoformat(day)
+        taken = {m: c for m, c in taken.items() if m < month or not cumulative} | {month: checksum}
+    loads: list[Load] = []
+    for month, checksum in sorted(_checksums(feeds).collect()):
+        if taken.get(month) != checksum or (cumulative and loads):
+            loads.append(Load(month, f"{month}/{checksum}/{len(labels) + len(loads)}"))
+    return loads
+
+
+def rows_of_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    """The rows of at least one load, with their ``load_month``. Older files are skipped."""
+    recent = rows.where(F.col("loaded_at") >= moment(loads[0].month))
+    dated = recent.withColumn("load_month", month_of("loaded_at"))
+    return dated.where(F.col("load_month").isin([load.month for load in loads]))
+
+
+def split_by_load(rows: DataFrame, loads: Sequence[Load]) -> list[DataFrame]:
+    """Each load's rows, without ``loaded_at``. One pass sorts them all into scratch folders."""
+    spark = rows.sparkSession
+    folder = Folder(spark, temporary_folder(spark, "loads"))
+    write_scratch(rows_of_loads(rows, loads).drop("loaded_at"), folder.path, "load_month")
+    reader, parts = spark.read.schema(rows.drop("loaded_at").schema), []
+    for load in loads:
+        folder.make_folder(name := f"load_month={load.month}")
+        parts.append(reader.parquet(f"{folder.path}/{name}"))
+    return parts
+
+
+def _checksums(feeds: Sequence[DataFrame]) -> DataFrame:
+    hashes = stack(
+        feed.select("loaded_at", F.hash(F.lit(number), "change_no").alias("hash"))
+        for number, feed in enumerate(feeds)
+    )
+    total = F.sum(F.col("hash").cast("decimal(20,0)"))
+    return hashes.groupBy(month_of("loaded_at")).agg(F.concat_ws(":", F.count("*"), total))

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    own = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "orderlens")
+    spark.sparkContext.setCheckpointDir(own.path)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -50,9 +52,9 @@ def short_lived_scratch() -> Iterator[None]:
             folder.discard()
 
 
-def write_scratch(rows: DataFrame, folder: str) -> None:
+def write_scratch(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Add Parquet files that are read only a few times, so dictionaries wouldn't pay off."""
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="append")
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, "append", partition_by)
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Spark's ``overwrite`` mode deletes before it writes, and ``append`` doubles a retried batch. So each
 write here goes to a folder of its own and counts only once a numbered record in ``_commits`` names
-it. A stopped write is never seen, and no data is deleted. A table has one writer at a time.
+it. A stopped write is never seen. A table has one writer at a time, which deletes nothing that it
+did not write itself.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,13 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.session import temporary_settings
-from orderlens.sources.folders import Folder
+from orderlens.sources.folders import Folder, OwnFolder
 
 _LOG = "_commits"
 _WHOLE = ""
-# With a file open for every part, a task needn't sort its rows before it writes them.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # The lowest and highest value of some column that grows from write to write, such as a load time.
 Span = Sequence[int | str]
@@ -59,9 +56,10 @@ class Table:
     ):
         self.spark = spark
         self._declared_schema = schema
-        self._format = file_format
+        self.file_format = file_format
         self._folder = Folder(spark, path)
         self._known_commits: list[_Commit] = []
+        self._written_here: dict[str, OwnFolder] = {}
 
     def append(
         self,
@@ -77,12 +75,14 @@ class Table:
         """
         if label in self.labels():
             return
-        record, attempt = _record_name(len(self._commits())), uuid.uuid4().hex
+        record = _record_name(len(self._commits()))
+        attempt = OwnFolder(self.spark, self._folder.path, "write")
         folders = self._write(rows, attempt, split)
         commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], span)
         self._folder.make_folder(_LOG)
-        self._folder.write_text(f"{attempt}/_pending", json.dumps(asdict(commit)))
-        self._folder.rename(f"{attempt}/_pending", record)
+        attempt.write_text("_pending", json.dumps(asdict(commit)))
+        self._folder.rename(f"{attempt.name}/_pending", record)
+        self._written_here |= dict.fromkeys(folders.values(), attempt)
 
     def replace(
         self, rows: DataFrame, label: str | None = None, split: Mapping[str, Column] | None = None
@@ -90,6 +90,10 @@ class Table:
         """Make ``rows`` the table's whole contents. They may be computed from the table itself."""
         self.append(rows, label, split, replacing=[_WHOLE])
 
+    def replace_part(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the contents of one part, and leave the other parts alone."""
+        self.append(rows, label, {name: F.lit(True)}, replacing=[name])
+
     def read(self, part: str | None = None, span: Span | None = None) -> DataFrame:
         """The current rows: all, or those of one part, or of the writes that overlap ``span``."""
         return self._scan(self.paths(part, span))
@@ -103,29 +107,40 @@ class Table:
         """Whether anything was ever committed."""
         return bool(self._commits())
 
+    def schema(self) -> StructType:
+        """That of the latest write, or else the declared one."""
+        if commits := self._commits():
+            return StructType.fromJson(commits[-1].schema)
+        if (declared := self._declared_schema) is None:
+            raise FileNotFoundError(f"nothing is committed in {self._folder.path}")
+        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+
     def labels(self) -> list[str]:
         """The labels of the committed writes, oldest first."""
         return [commit.label for commit in self._commits() if commit.label is not None]
 
+    def parts(self) -> list[str]:
+        """The names of all parts that were ever written."""
+        return sorted({name for commit in self._commits() for name in commit.folders})
+
     def paths(self, part: str | None = None, span: Span | None = None) -> list[str]:
         """The folders behind :meth:`read`, newest first."""
-        found, replaced = [], set()
-        for commit in reversed(self._commits()):
-            if _WHOLE in replaced:
-                break
-            if commit.overlaps(span):
-                found += [
-                    self._path(folder)
-                    for name, folder in commit.folders.items()
-                    if part in (None, name) and name not in replaced
-                ]
-            replaced.update(commit.replaces)
-        return found
+        return [self._path(folder) for folder in _live_folders(self._commits(), part, span)]
+
+    def expire_own_writes(self) -> None:
+        """Remove the rows that this very object wrote and later replaced.
+
+        Those that the latest commit replaced stay, for readers who are still at them.
+        """
+        needed = {*_live_folders(self._commits()), *_live_folders(self._commits()[:-1])}
+        for folder in self._written_here.keys() - needed:
+            self._written_here.pop(folder).discard(folder.partition("/")[2])
 
     def superseded_paths(self) -> list[str]:
         """The folders of replaced rows, which their owner may expire once no reader needs them."""
-        written = {self._path(f) for commit in self._commits() for f in commit.folders.values()}
-        return sorted(written.difference(self.paths()))
+        written = {folder for commit in self._commits() for folder in commit.folders.values()}
+        replaced = sorted(written.difference(_live_folders(self._commits())))
+        return [self._path(folder) for folder in replaced if self._folder.exists(folder)]
 
     def _commits(self) -> list[_Commit]:
         """Records never change, so only new ones are read."""
@@ -134,33 +149,44 @@ class Table:
         return self._known_commits
 
     def _write(
-        self, rows: DataFrame, attempt: str, split: Mapping[str, Column] | None
+        self, rows: DataFrame, attempt: OwnFolder, split: Mapping[str, Column] | None
     ) -> dict[str, str]:
         if not split:
-            rows.write.save(self._path(attempt), self._format)
-            return {_WHOLE: attempt}
+            rows.write.save(attempt.path, self.file_format, "append")
+            return {_WHOLE: attempt.name}
         choices = [F.when(condition, name) for name, condition in split.items()]
         part = F.coalesce(*choices, F.raise_error(f"a row belongs to none of {list(split)}"))
-        writer = rows.withColumn("part", part).write.partitionBy("part")
-        with temporary_settings(rows.sparkSession, _OPEN_FILES):
-            writer.save(self._path(attempt), self._format)
-        folders = {name: f"{attempt}/part={name}" for name in split}
+        rows.withColumn("part", part).write.save(attempt.path, self.file_format, "append", "part")
+        folders = {name: f"{attempt.name}/part={name}" for name in split}
         for folder in folders.values():
             self._folder.make_folder(folder)
         return folders
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        commits = self._known_commits
-        schema = StructType.fromJson(commits[-1].schema) if commits else self._declared_schema
-        if schema is None:
-            raise FileNotFoundError(f"nothing is committed in {self._folder.path}")
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(paths, self._format, schema)
+            return self.spark.createDataFrame([], self.schema()).limit(0)
+        return self.spark.read.load(paths, self.file_format, self.schema())
 
     def _path(self, folder: str) -> str:
         return f"{self._folder.path}/{folder}"
 
 
+def _live_folders(
+    commits: Sequence[_Commit], part: str | None = None, span: Span | None = None
+) -> list[str]:
+    found, replaced = [], set()
+    for commit in reversed(commits):
+        if _WHOLE in replaced:
+            break
+        if commit.overlaps(span):
+            found += [
+                folder
+                for name, folder in commit.folders.items()
+                if part in (None, name) and name not in replaced
+            ]
+        replaced.update(commit.replaces)
+    return found
+
+
 def _record_name(number: int) -> str:
     return f"{_LOG}/{number:010d}.json"

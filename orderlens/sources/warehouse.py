@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,16 +12,23 @@ from orderlens.sources.folders import Folder
 from orderlens.sources.scratch import temporary_folder
 from orderlens.sources.tables import Table
 
+# The comment on a namespace that holds nothing but the names of trial runs.
+_TRIAL_COMMENT = "orderlens trial"
+
 
 class Warehouse:
     """An output folder with one subfolder per namespace. Names read ``namespace.table``.
 
-    Without a ``root`` it gets a scratch folder that lasts as long as the application.
+    Without a ``root`` it is a trial, in a scratch folder that lasts as long as the application. A
+    trial leaves every namespace of lasting tables alone and uses ``trial_<namespace>`` instead.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or temporary_folder(spark, "warehouse")
+        self._is_trial = not root
+        self._namespaces: dict[str, str] = {}
+        self._tables: dict[str, Table] = {}
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -29,17 +37,29 @@ class Warehouse:
         self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
     ) -> Table:
         """The stored files of a table, whether or not it is published."""
-        return Table(self.spark, self.folder(name), schema, file_format)
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.folder(name), schema, file_format)
+        return self._tables[name]
+
+    def catalog_name(self, name: str) -> str:
+        """What SQL calls a table of this warehouse. Its namespace is created if it is missing."""
+        namespace, _, table = name.rpartition(".")
+        if namespace not in self._namespaces:
+            self._namespaces[namespace] = self._claim(namespace)
+        return f"{self._namespaces[namespace]}.{table}"
+
+    def published(self, name: str) -> DataFrame:
+        """What SQL reads under a name."""
+        return self.spark.table(self.catalog_name(name))
 
     def replace_view(self, name: str, query: str) -> None:
-        self._create_namespace_of(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Fully refresh a table. Its name points at the old rows until the new ones are whole."""
         table = self.table(name)
         table.replace(rows)
-        self.publish(name, rows.schema, *table.paths())
+        self.publish(name, rows.schema, *table.paths(), table.file_format)
         return table.read()
 
     def replace_tables(self, namespace: str, rows: DataFrame, split: Mapping[str, Column]) -> Table:
@@ -53,9 +73,11 @@ class Warehouse:
             self.publish(f"{namespace}.{name}", rows.schema, *parts.paths(name))
         return parts
 
-    def publish(self, name: str, schema: StructType, path: str) -> None:
-        """Point a table name at Parquet files, without copying or owning them."""
-        catalog, location = self.spark.catalog, Folder(self.spark, path).full_path()
+    def publish(
+        self, name: str, schema: StructType, path: str, file_format: str = "parquet"
+    ) -> None:
+        """Point a table name at the files of one folder, without copying or owning them."""
+        name, catalog, location = self.catalog_name(name), self.spark.catalog, self._full(path)
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is a view or a managed table and will not be replaced")
@@ -64,13 +86,62 @@ class Warehouse:
                 return
             # Dropping an external table forgets its name and leaves its files.
             self.spark.sql(f"DROP TABLE {name}")
-        self._create_namespace_of(name)
-        catalog.createTable(name, location, "parquet", schema.toNullable())
+        catalog.createTable(name, location, file_format, schema.toNullable())
 
-    def _create_namespace_of(self, name: str) -> None:
-        namespace = name.rpartition(".")[0]
-        location = Folder(self.spark, self.folder(namespace)).full_path()
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+    def publish_view(
+        self, name: str, table: Table, part: str | None = None, query: str = "SELECT * FROM stored"
+    ) -> None:
+        """Publish a table that grows write by write, as a ``query`` over its rows, ``stored``.
+
+        Each write's folder becomes a partition of an external table, and the view lists the current
+        ones. So SQL sees a commit all at once, when the view is replaced.
+        """
+        columns, sql = table.schema().toNullable().toDDL(), self.spark.sql
+        files = self.catalog_name(f"{name}_files_{_digest(columns)[:8]}")
+        folders = {_digest(path): path for path in map(self._full, table.paths(part))}
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _folder STRING)"
+            f" USING {table.file_format} PARTITIONED BY (_folder)"
+            f" LOCATION {_quoted(self._full(self.folder(name)))}"
+        )
+        listed = {row[0].partition("=")[2] for row in sql(f"SHOW PARTITIONS {files}").collect()}
+        if added := folders.keys() - listed:
+            places = (f"{_partition(key)} LOCATION {_quoted(folders[key])}" for key in added)
+            sql(f"ALTER TABLE {files} ADD {' '.join(places)}")
+        current = f"_folder IN ({', '.join(map(_quoted, folders))})" if folders else "false"
+        stored = f"SELECT * EXCEPT (_folder) FROM {files} WHERE {current}"
+        self.replace_view(name, f"WITH stored AS ({stored}) {query}")
+        if gone := listed - folders.keys():
+            sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, gone))}")
+
+    def expire_own_writes(self) -> None:
+        """Free what this run wrote and has replaced since. Publish the current rows first."""
+        for table in self._tables.values():
+            table.expire_own_writes()
+
+    def _claim(self, namespace: str) -> str:
+        location = _quoted(self._full(self.folder(namespace)))
+        comment = _quoted(_TRIAL_COMMENT if self._is_trial else "")
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {namespace} COMMENT {comment} LOCATION {location}"
+        )
+        for_trials = self.spark.catalog.getDatabase(namespace).description == _TRIAL_COMMENT
+        if self._is_trial and not for_trials:
+            return self._claim(f"trial_{namespace}")
+        if for_trials and not self._is_trial:
+            self.spark.sql(f"COMMENT ON NAMESPACE {namespace} IS ''")
+        return namespace
+
+    def _full(self, path: str) -> str:
+        return Folder(self.spark, path).full_path()
+
+
+def _partition(key: str) -> str:
+    return f"PARTITION (_folder = '{key}')"
+
+
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()[:24]
 
 
 def _quoted(text: str) -> str:

@@ -2,99 +2,93 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import moment, slot_of
+from orderlens.functions.times import slot_of
 from orderlens.models.clicks import MAX_CLICK_DELAY, on_time
 from orderlens.models.views import STG_ORDERS
-from orderlens.operators.rows import keep, stack
+from orderlens.operators.rows import keep
 from orderlens.sources.schemas import ddl
-from orderlens.sources.scratch import pin
 from orderlens.streaming.job import StreamJob
 
 LOOK_BACK = timedelta(minutes=60)
-MAX_DELAYS = {"order": timedelta(hours=48), "click": MAX_CLICK_DELAY}
+MAX_ORDER_DELAY = timedelta(hours=48)
 
 _MATCH_ON = ["customer_id", "product_id"]
 _IDS = dict.fromkeys(("change_no", "click_id", "order_id", *_MATCH_ON), "bigint")
-# An order or a click; only an order has a change_no.
-_EVENT = {**_IDS, "at": "timestamp_ntz"}
 _MATCH = {**_IDS, "event_ts": "timestamp_ntz", "created_at": "timestamp_ntz"}
+# Spark's watermarks count in milliseconds and exclude their own instant; event times do neither.
+_WATERMARK_MARGIN = timedelta(seconds=1)
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An inner join emits nothing on eviction, which can therefore wait for the next rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class OrderAttribution(StreamJob):
     """Matches each order with its customer's clicks on its product in the hour before it.
 
-    Either stream may run ahead of the other: events are carried from batch to batch until the
-    slower one has passed them. They are carried in a table and not in the state of a stream-stream
-    join, which would store every event, can't split a hot key and doesn't pre-aggregate copies.
+    It is a stream-stream interval join. Either stream may run ahead, since Spark keeps events until
+    the slower one has passed them. A row that breaks the load order may be dropped, and is then
+    counted in :meth:`late_drops`.
+
+    The hour is in the join key, so an order meets two hours of clicks and not all of them. Within an
+    hour, a busy customer and product is spread over ``salts`` tasks; keep that fixed on a restart.
     """
 
     name = "order_attribution"
     sources = ("raw_orders", "raw_clicks")
     needs_load_order = True
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
-        self._table = self.outputs.table("matches", ddl({**_EVENT, **_MATCH}))
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, salts: int = 4):
+        super().__init__(spark, out_dir, _STATE_ON_DISK)
+        self._salts = salts
+        self._matches = self.table("matches", ddl(_MATCH))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        raw_orders, clicks = (stream.dropna(subset=_MATCH_ON) for stream in streams)
-        orders = STG_ORDERS(raw_orders, "change_no", "loaded_at")
-        orders = keep(orders, on_time("created_at", MAX_DELAYS["order"]))
-        clicks = clicks.where(on_time("event_ts", MAX_DELAYS["click"]))
-        at = F.coalesce("created_at", "event_ts").alias("at")
-        return stack([orders, clicks]).select(*_IDS, at)
+        raw_orders, raw_clicks = (stream.dropna(subset=_MATCH_ON) for stream in streams)
+        staged = STG_ORDERS(raw_orders, "change_no", "loaded_at")
+        orders = _events(staged, ["change_no", "order_id"], "created_at", MAX_ORDER_DELAY)
+        clicks = _events(raw_clicks, ["click_id"], "event_ts", MAX_CLICK_DELAY)
+        order_hour, click_hour = (slot_of(F.col(at), LOOK_BACK) for at in ("created_at", "event_ts"))
+        salt = F.pmod(F.hash("change_no"), F.lit(self._salts))
+        orders = orders.withColumns({"hour": order_hour, "salt": salt})
+        clicks = clicks.withColumn("hour", F.explode(F.array(click_hour, click_hour + 1)))
+        clicks = clicks.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+        same = [F.expr(f"orders.{key} = clicks.{key}") for key in (*_MATCH_ON, "hour", "salt")]
+        placed = F.col("created_at_clock")
+        clicked = F.col("event_ts_clock")
+        shortly_before = [clicked >= placed - F.lit(LOOK_BACK), clicked <= placed]
+        pairs = orders.alias("orders").join(clicks.alias("clicks"), same + shortly_before)
+        return pairs.select(*(f"orders.{name}" if name in _MATCH_ON else name for name in _MATCH))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        carried = self._table.read("carried").select(*_EVENT)
-        both = carried.withColumn("new", F.lit(False)).union(batch.withColumn("new", F.lit(True)))
-        events = pin(both.groupBy(*_EVENT).agg(F.min("new").alias("new")))
-        old_mark, new_mark = _watermarks(events)
-        at = F.col("at")
-        # A new event behind the watermark is a copy of one that is no longer carried.
-        current = events.where(~F.col("new") | (at >= old_mark))
-        outputs = stack([_new_matches(current), current.where(at >= new_mark - F.lit(LOOK_BACK))])
-        parts = {"matches": at.isNull(), "carried": F.lit(True)}
-        self._table.append(outputs.drop("new"), label, parts, replacing=["carried"])
-
-    def matches(self) -> DataFrame:
-        return self._table.read("matches").select(*_MATCH)
-
-
-def _watermarks(events: DataFrame) -> list[Column]:
-    """The earliest time that an event still to come can have, before and after the new ones."""
-    kind = F.when(F.isnull("change_no"), "click").otherwise("order")
-    seen = events.groupBy(kind).agg(F.max(F.when(~F.col("new"), F.col("at"))), F.max("at"))
-    latest = dict.fromkeys(MAX_DELAYS, (None, None)) | {row[0]: row[1:] for row in seen.collect()}
-    marks = [
-        [moment(time or datetime.min) - F.lit(delay) for time in latest[name]]
-        for name, delay in MAX_DELAYS.items()
-    ]
-    return [F.least(*of_both_streams) for of_both_streams in zip(*marks)]
+        if label in self._matches.labels():
+            # Spark saves its state only if the batch is computed, also when it is repeated.
+            batch.write.format("noop").mode("append").save()
+        self._matches.append(batch, label)
 
+    def publish(self) -> None:
+        self._expose("matches", self._matches)
 
-def _new_matches(events: DataFrame) -> DataFrame:
-    """The pairs of which the order or the click is new.
-
-    With the hour in the join key, a busy customer and product is spread over many tasks, and an
-    order is compared with two hours of their clicks instead of all of them.
-    """
-    hour = slot_of(F.col("at"), LOOK_BACK)
-    orders = events.where(F.isnotnull("change_no")).select(
-        "change_no", "order_id", *_MATCH_ON, hour.alias("hour"), "new", F.expr("at AS created_at")
-    )
-    clicks = events.where(F.isnull("change_no")).select(
-        "click_id",
-        *_MATCH_ON,
-        F.explode(F.array(hour, hour + 1)).alias("hour"),
-        F.expr("new AS new_click"),
-        F.expr("at AS event_ts"),
+    def matches(self) -> DataFrame:
+        return self._matches.read()
+
+
+def _events(rows: DataFrame, ids: list[str], time: str, max_delay: timedelta) -> DataFrame:
+    """Each on-time row once, watermarked on a ``<time>_clock`` that no time zone can shift."""
+    clock = F.timestamp_micros(slot_of(F.col(time), timedelta(microseconds=1)))
+    delay = f"{(max_delay + _WATERMARK_MARGIN).total_seconds():.0f} seconds"
+    return (
+        keep(rows, on_time(time, max_delay))
+        .select(*ids, *_MATCH_ON, time, clock.alias(f"{time}_clock"))
+        .withWatermark(f"{time}_clock", delay)
+        .dropDuplicates([ids[0], f"{time}_clock"])
     )
-    placed = F.col("created_at")
-    shortly_before = F.col("event_ts").between(placed - F.lit(LOOK_BACK), placed)
-    pairs = orders.join(clicks, [*_MATCH_ON, "hour"]).where(shortly_before)
-    return pairs.where("new OR new_click").select(*_MATCH)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlens.models.clicks import MAX_CLICK_DELAY, is_type, on_time, typed_clicks
 from orderlens.operators.merging import RunningTotals, unseen_rows
+from orderlens.sources.scratch import pin
+from orderlens.streaming.feeds import decode_messages, no_rows
 from orderlens.streaming.job import StreamJob
 
 
@@ -24,13 +26,18 @@ class ClickLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._clicks = self.outputs.table("clicks")
+        self._clicks = self.table("clicks", typed_clicks(no_rows(spark, "raw_clicks")).schema)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new, span = unseen_rows(batch, self._clicks, ["click_id"], "loaded_at")
         parts = {"readable": F.col("payload_ok"), "unreadable": F.lit(True)}
         self._clicks.append(typed_clicks(new), label, parts, span=span)
 
+    def publish(self) -> None:
+        self._expose("clicks", self._clicks, columns="* EXCEPT (unreadable_payload, loaded_at)")
+        payloads = "click_id, unreadable_payload AS payload"
+        self._expose("unreadable_payloads", self._clicks, "unreadable", payloads)
+
     def clicks(self) -> DataFrame:
         return self._clicks.read().drop("unreadable_payload", "loaded_at")
 
@@ -39,6 +46,29 @@ class ClickLanding(StreamJob):
         return self._clicks.read("unreadable").select("click_id", payload)
 
 
+class BusClickLanding(ClickLanding):
+    """Lands clicks from any stream of messages with a ``value``, keeping undecodable ones aside."""
+
+    name = "click_bus"
+    sources = ("click_messages",)
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self._undecodable = self.table("undecodable_messages", "undecodable string")
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        return decode_messages(*streams, "raw_clicks")
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        decoded = pin(batch)
+        self._undecodable.append(decoded.select("undecodable").dropna(), label)
+        super().apply(decoded.where(F.isnull("undecodable")).drop("undecodable"), label)
+
+    def publish(self) -> None:
+        super().publish()
+        self._expose("undecodable_messages", self._undecodable)
+
+
 class ClickLateness(StreamJob):
     """Keeps hourly counts of on-time, late and clock-ahead clicks; none is dropped for lateness."""
 
@@ -56,8 +86,8 @@ class ClickLateness(StreamJob):
             "checkouts": punctual & F.col("is_checkout"),
         }
         keys, counts = {"event_hour": "timestamp_ntz"}, dict.fromkeys(self._counters, "bigint")
-        self._hours = RunningTotals(self.outputs, "hourly_counts", keys, counts)
-        self._counted = self.outputs.table("counted_clicks")
+        self._hours = RunningTotals(self.warehouse, f"{self.name}.hourly_counts", keys, counts)
+        self._counted = self.table("counted_clicks")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         at = F.col("event_ts")
@@ -72,5 +102,8 @@ class ClickLateness(StreamJob):
         added = self._counted.read_batch(label).groupBy(hour.alias("event_hour")).agg(*counts)
         self._hours.add(added, label)
 
+    def publish(self) -> None:
+        self._hours.publish()
+
     def hourly_counts(self) -> DataFrame:
         return self._hours.read()

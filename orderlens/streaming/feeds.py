@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from orderlens.sources.deliveries import READ_OPTIONS
+from orderlens.sources.deliveries import READ_OPTIONS, WRITE_OPTIONS
 from orderlens.sources.schemas import SOURCES, ddl
 
 # By default Spark skips a file that is a week older than the newest, as a restored file may be.
@@ -19,18 +20,46 @@ def read_landing(
     file_format: str = "parquet",
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the files that arrive in a folder."""
-    reader = spark.readStream.format(file_format).schema(ddl(SOURCES[source]))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.options(maxFileAge=_ANY_FILE_AGE, **READ_OPTIONS[file_format]).load(folder)
+    """A stream of the files that arrive in a folder or its subfolders."""
+    reader = _reader(spark, max_files_per_batch).options(**READ_OPTIONS[file_format])
+    return reader.load(folder, file_format, ddl(SOURCES[source]))
+
+
+def read_text_landing(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the lines of arriving text files, each a ``value`` as a bus would deliver it.
+
+    ``file_path``, ``file_name`` and ``split_start`` say which task's piece of which file it is from.
+    """
+    lines = _reader(spark, max_files_per_batch).text(folder)
+    start = F.col("_metadata.file_block_start").alias("split_start")
+    return lines.select("value", "_metadata.file_path", "_metadata.file_name", start)
+
+
+def as_message(source: str) -> Column:
+    """A source row as the ``value`` that :func:`decode_messages` reads."""
+    return F.to_json(F.struct(*SOURCES[source]), WRITE_OPTIONS["json"]).alias("value")
 
 
 def decode_messages(messages: DataFrame, source: str) -> DataFrame:
     """The rows in a stream of bus messages, such as Kafka's, whose ``value`` is one JSON record.
 
-    A message that doesn't fit the schema stops the job instead of landing as a row of nulls.
+    ``undecodable`` holds the message if it doesn't fit the schema or lacks its key or load time.
     """
-    text = F.col("value").cast("string")
-    record = F.from_json(text, ddl(SOURCES[source]), READ_OPTIONS["json"])
-    return messages.where(F.isnotnull("value")).select(F.inline(F.array(record)))
+    columns, text = SOURCES[source], F.col("value").cast("string")
+    schema = ddl({**columns, "corrupt": "string"})
+    record = F.from_json(text, schema, {"columnNameOfCorruptRecord": "corrupt"})
+    rows = messages.where(F.isnotnull("value")).select("value", F.inline(F.array(record)))
+    unusable = F.isnotnull("corrupt") | F.isnull(next(iter(columns))) | F.isnull("loaded_at")
+    return rows.select(*columns, F.when(unusable, text).alias("undecodable"))
+
+
+def no_rows(spark: SparkSession, source: str) -> DataFrame:
+    """An empty table of a source, from which a job can tell the columns of its outputs."""
+    return spark.read.schema(ddl(SOURCES[source])).parquet()
+
+
+def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, recursiveFileLookup="true")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

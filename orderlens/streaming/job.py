@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from orderlens.operators.rows import literal_rows
+from orderlens.session import session_with
 from orderlens.sources.scratch import short_lived_scratch
+from orderlens.sources.tables import Table
 from orderlens.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_SECONDS_BETWEEN_REPORTS = 5
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint share a folder. Start it there again and it resumes.
 
     After a stop Spark repeats the last batch with the same rows and label, and tables skip a label
-    that they have committed. Together that makes every write happen exactly once.
+    that they have committed. Together that makes every write happen exactly once. After each batch
+    the job's tables are published in the namespace that has its ``name``.
+
+    Read its streams with ``job.spark``, a session with the settings that the job needs.
     """
 
     name: str
@@ -24,9 +37,22 @@ class StreamJob(ABC):
     # Whether the result depends on each source arriving in the order of its ``loaded_at``.
     needs_load_order = False
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        self.spark = spark
-        self.outputs = Warehouse(spark, Warehouse(spark, out_dir).folder(self.name))
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str | None = None,
+        settings: Mapping[str, str] | None = None,
+    ):
+        self.spark = session_with(spark, settings) if settings else spark
+        self.warehouse = Warehouse(spark, out_dir)
+        self._late = self.table("late_drops", "batch_no bigint, dropped_rows bigint")
+
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        return self.warehouse.table(f"{self.name}.{name}", schema)
+
+    def catalog_name(self, name: str) -> str:
+        """What SQL calls one of the job's published tables."""
+        return self.warehouse.catalog_name(f"{self.name}.{name}")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The stream that is cut into batches, given one stream for each of the ``sources``."""
@@ -37,24 +63,51 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one batch. What it pins lasts for that batch."""
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
+    @abstractmethod
+    def publish(self) -> None:
+        """Point the job's names in the catalog at its current rows."""
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        self.run(*streams, availableNow=True)
+
+    def run(self, *streams: DataFrame, **trigger) -> None:
+        """Run until the query ends; ``trigger`` takes what ``DataStreamWriter.trigger`` does."""
+        query = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.outputs.folder("checkpoint"))
+            .option("checkpointLocation", self.warehouse.folder(f"{self.name}.checkpoint"))
             .foreachBatch(self._run_batch)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        query = self.start(*streams, availableNow=True)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_SECONDS_BETWEEN_REPORTS):
+                self._report_late_drops(query)
         finally:
             query.stop()
+            self._report_late_drops(query)
+        if not any(progress.numInputRows for progress in query.recentProgress):
+            self.publish()
+
+    def late_drops(self) -> DataFrame:
+        """How many rows Spark's stateful operators dropped as late, for each batch that had any."""
+        return self._late.read()
+
+    def _expose(self, name: str, table: Table, part: str | None = None, columns: str = "*") -> None:
+        query = f"SELECT {columns} FROM stored"
+        self.warehouse.publish_view(f"{self.name}.{name}", table, part, query)
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with short_lived_scratch():
             self.apply(batch, f"batch-{number}")
+        self.publish()
+        self.warehouse.expire_own_writes()
+
+    def _report_late_drops(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and (label := f"batch-{progress.batchId}") not in self._late.labels():
+                log.warning("%s dropped %d rows as late in %s", self.name, dropped, label)
+                record = {"batch_no": [progress.batchId], "dropped_rows": [dropped]}
+                self._late.append(literal_rows(self.spark, record), label)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.amounts import total
 from orderlens.models.constraints import (
@@ -28,12 +27,17 @@ from orderlens.models.views import STG_ORDERS
 from orderlens.operators.merging import unseen_rows
 from orderlens.operators.rows import any_of
 from orderlens.quality.findings import Baselines, Dimensions, find_issues
-from orderlens.session import temporary_settings
 from orderlens.sources.schemas import ddl
+from orderlens.streaming.feeds import no_rows
 from orderlens.streaming.job import StreamJob
 
 ROW_RULES = (QUANTITY_POSITIVE, PRICE_NON_NEGATIVE, TOTAL_NON_NEGATIVE, TOTAL_MATCHES)
 _CORES_PER_STATE_STORE = 32
+_SCREEN_FINDING = {
+    **dict.fromkeys(("change_no", "order_id", "product_id"), "bigint"),
+    "issue": "string",
+    "zscore": "double",
+}
 
 
 class OrderFileLanding(StreamJob):
@@ -49,7 +53,7 @@ class OrderFileLanding(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None, strict: bool = False):
         super().__init__(spark, out_dir)
         self._strict = strict
-        self._lines = self.outputs.table("lines")
+        self._lines = self.table("lines", read_lines(no_rows(spark, "order_export_lines")).schema)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self._strict:
@@ -58,6 +62,10 @@ class OrderFileLanding(StreamJob):
         parts = {"orders": F.isnull("reason"), "rejected": F.lit(True)}
         self._lines.append(read_lines(new), label, parts, span=span)
 
+    def publish(self) -> None:
+        self._expose("orders", self._lines, "orders", ", ".join(ORDER_COLUMNS))
+        self._expose("rejected_lines", self._lines, "rejected", ", ".join(REJECT_COLUMNS))
+
     def orders(self) -> DataFrame:
         return self._lines.read("orders").select(*ORDER_COLUMNS)
 
@@ -73,16 +81,15 @@ class OrderChecks(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._orders = self.outputs.table("orders")
+        self._orders = self.table("orders", _with_broken_rules(no_rows(spark, "raw_orders")).schema)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        rules = {
-            "not_null": any_of(map(F.isnull, (ORDERS.key, *ORDERS.required))),
-            **{rule.name: rule.broken() for rule in ROW_RULES},
-        }
-        names = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
         parts = {"valid": F.col("broken_rules") == "", "rejected": F.lit(True)}
-        self._orders.append(STG_ORDERS(batch).withColumn("broken_rules", names), label, parts)
+        self._orders.append(_with_broken_rules(batch), label, parts)
+
+    def publish(self) -> None:
+        self._expose("valid", self._orders, "valid", "* EXCEPT (broken_rules)")
+        self._expose("rejected", self._orders, "rejected")
 
     def valid(self) -> DataFrame:
         return self._orders.read("valid").drop("broken_rules")
@@ -102,24 +109,24 @@ class LiveDailySales(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, calendar: DataFrame, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
+        # Every partition of the state costs files in each batch, so this small one gets few.
+        partitions = max(spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE, 2)
+        super().__init__(spark, out_dir, {"spark.sql.shuffle.partitions": str(partitions)})
         self._calendar = calendar
-        self._mart = self.outputs.table("mart", ddl({**KEYS, **MEASURES}))
+        self._mart = self.table("mart", ddl({**KEYS, **MEASURES}))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         orders = sales_measures(STG_ORDERS(*streams), "date_id")
         return orders.groupBy("date_id").agg(*[total(name).alias(name) for name in MEASURES])
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Every partition of the state costs files in each batch, so this small one gets few."""
-        partitions = max(self.spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE, 2)
-        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            return super().start(*streams, **trigger)
-
     def apply(self, batch: DataFrame, label: str) -> None:
         # No label: Spark saves its state only if the batch is computed, also when it is repeated.
         self._mart.replace(on_calendar(batch, self._calendar))
 
+    def publish(self) -> None:
+        for path in self._mart.paths():
+            self.warehouse.publish(f"{self.name}.mart", self._mart.schema(), path)
+
     def mart(self) -> DataFrame:
         return self._mart.read()
 
@@ -138,8 +145,8 @@ class QualityScreen(StreamJob):
     ):
         super().__init__(spark, out_dir)
         self._dimensions = dimensions
-        self._statistics = self.outputs.table("statistics")
-        self._findings = self.outputs.table("findings")
+        self._statistics = self.table("statistics")
+        self._findings = self.table("findings", ddl(_SCREEN_FINDING))
 
     def learn(self, history: DataFrame) -> None:
         """Store the statistics of staged orders; batches from now on are judged by them."""
@@ -151,10 +158,20 @@ class QualityScreen(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         baselines = Baselines.load(self._statistics)
         findings = find_issues(STG_ORDERS(batch, "change_no"), baselines, self._dimensions())
-        issue = F.coalesce("issue", "check_name").alias("issue")
-        self._findings.append(
-            findings.select("change_no", "order_id", "product_id", issue, "zscore"), label
-        )
+        named = findings.withColumn("issue", F.coalesce("issue", "check_name"))
+        self._findings.append(named.select(*_SCREEN_FINDING), label)
+
+    def publish(self) -> None:
+        self._expose("findings", self._findings)
 
     def findings(self) -> DataFrame:
         return self._findings.read()
+
+
+def _with_broken_rules(raw_orders: DataFrame) -> DataFrame:
+    rules = {
+        "not_null": any_of(map(F.isnull, (ORDERS.key, *ORDERS.required))),
+        **{rule.name: rule.broken() for rule in ROW_RULES},
+    }
+    names = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
+    return STG_ORDERS(raw_orders).withColumn("broken_rules", names)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment
 from orderlens.models.shop import Shop
-from orderlens.session import finer_scans, in_parallel
+from orderlens.operators.joins import estimated_bytes
+from orderlens.session import in_parallel
+from orderlens.sources.folders import Folder
 from orderlens.sources.scratch import short_lived_scratch, temporary_folder, write_scratch
 from orderlens.streaming.feeds import read_landing
 from orderlens.streaming.job import StreamJob
 
 BATCHES = 3
+# How many bytes of files a batch may hold for each core of the cluster.
+MAX_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def replay(
@@ -28,45 +31,48 @@ def replay(
 ) -> None:
     """Stream the job's source tables through it, whole or ``only`` the rows that meet a condition.
 
-    A table of many files is streamed where it lies. One that has too few for ``batches``, or that
-    the job needs in load order, is first cut into deliveries by ``loaded_at``.
+    There are more than ``batches`` if the limits on files or bytes ask for that. A table of many
+    files is streamed where it lies. One with too few, or that the job needs in load order, is first
+    cut into deliveries by ``loaded_at``, and each delivery is one whole batch.
     """
     only = F.lit(True) if only is None else only
     feeds = [shop.source(name) for name in job.sources]
-    files = min(len(feed.inputFiles()) for feed in feeds)
+    files = max(len(feed.inputFiles()) for feed in feeds)
+    max_bytes = MAX_BATCH_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+    needed = files / (max_files_per_batch or math.inf), sum(map(estimated_bytes, feeds)) / max_bytes
+    batches = math.ceil(max(batches, *needed))
     if job.needs_load_order or files < max(batches, 2):
-        _deliver(job, [feed.where(only) for feed in feeds], batches, max_files_per_batch)
+        _deliver(job, [feed.where(only) for feed in feeds], batches)
         return
-    limit = min(math.ceil(files / batches), max_files_per_batch or math.inf)
-    read = partial(read_landing, job.spark, max_files_per_batch=limit)
+    read = partial(read_landing, job.spark, max_files_per_batch=math.ceil(files / batches))
     job.catch_up(*[read(shop.path(name), name).where(only) for name in job.sources])
 
 
 @short_lived_scratch()
-def _deliver(job: StreamJob, feeds: list[DataFrame], count: int, max_files: int | None) -> None:
-    """After each delivery the job starts, catches up and stops, as a scheduler would run it."""
-    spark = job.spark
-    folders = [temporary_folder(spark, "landing") for _ in feeds]
-    streams = [
-        read_landing(spark, folder, source, max_files_per_batch=max_files)
-        for folder, source in zip(folders, job.sources)
-    ]
-    for stretch in _stretches(feeds[0], count):
-        writes = [
-            partial(write_scratch, feed.where(stretch), folder)
-            for feed, folder in zip(feeds, folders)
-        ]
-        with finer_scans(spark, count):
-            in_parallel(spark, *writes)
+def _deliver(job: StreamJob, feeds: list[DataFrame], count: int) -> None:
+    """One pass cuts all deliveries. After each, the job catches up and stops, as if scheduled."""
+    spark, number = job.spark, _delivery_number(feeds[0], count)
+    folders = [Folder(spark, temporary_folder(spark, "replay")) for _ in feeds]
+
+    def cut(feed: DataFrame, folder: Folder) -> None:
+        write_scratch(feed.withColumn("delivery", number), f"{folder.path}/waiting", "delivery")
+        folder.make_folder("landing")
+
+    in_parallel(spark, *[partial(cut, *pair) for pair in zip(feeds, folders)])
+    landings = [f"{folder.path}/landing" for folder in folders]
+    streams = [read_landing(spark, *feed) for feed in zip(landings, job.sources)]
+    for delivery in range(count):
+        for folder in folders:
+            if folder.exists(waiting := f"waiting/delivery={delivery}"):
+                folder.rename(waiting, f"landing/{delivery}")
         job.catch_up(*streams)
 
 
-def _stretches(feed: DataFrame, count: int) -> list[Column]:
-    """Consecutive ranges of ``loaded_at``; the outer two are open, so they cover any feed."""
+def _delivery_number(feed: DataFrame, count: int) -> Column:
+    """Equal stretches of ``loaded_at``; the outer two are open, so they cover any feed."""
     loaded = F.col("loaded_at")
     first, last = feed.agg(F.min(loaded), F.max(loaded)).first()
-    if count < 2 or first == last:
-        return [F.lit(True)]
-    cuts = [moment(first + (last - first) * n / count) for n in range(1, count)]
-    between = [(loaded >= start) & (loaded < end) for start, end in pairwise(cuts)]
-    return [loaded < cuts[0], *between, loaded >= cuts[-1]]
+    if first is None or not (stretch := (last - first) / count):
+        return F.lit(0)
+    passed = F.call_function("div", loaded - moment(first), F.lit(stretch))
+    return F.greatest(F.least(passed, F.lit(count - 1)), F.lit(0))

@@ -41,7 +41,7 @@ class ClickSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._table = self.outputs.table("sessions", ddl({**SOURCES["raw_clicks"], **_SESSION}))
+        self._table = self.table("sessions", ddl({**SOURCES["raw_clicks"], **_SESSION}))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         at = F.col("event_ts")
@@ -63,6 +63,10 @@ class ClickSessions(StreamJob):
         parts = {name: F.col("output") == name for name in ("closed", "set_aside", *_CARRIED)}
         self._table.append(stack(outputs), label, parts, replacing=_CARRIED)
 
+    def publish(self) -> None:
+        self._expose("sessions", self._table, "closed", ", ".join(_SESSION))
+        self._expose("set_aside", self._table, "set_aside", ", ".join(SOURCES["raw_clicks"]))
+
     def sessions(self) -> DataFrame:
         return self._table.read("closed").select(*_SESSION)
 

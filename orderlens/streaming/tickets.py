@@ -9,6 +9,8 @@ from orderlens.operators.merging import KeyedTable
 from orderlens.sources.schemas import SOURCES, ddl
 from orderlens.streaming.job import StreamJob
 
+MAX_FILES_PER_BATCH = 4096
+
 
 class TicketSync(StreamJob):
     """Upserts each batch. Deletions stay stored, so that a late older version can't revive one."""
@@ -18,11 +20,15 @@ class TicketSync(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        stored = self.outputs.table("tickets", ddl(SOURCES["raw_tickets"]))
-        self._tickets = KeyedTable(stored, TICKET_KEY, VERSION_ORDER)
+        self._stored = self.table("tickets", ddl(SOURCES["raw_tickets"]))
+        self._tickets = KeyedTable(self._stored, TICKET_KEY, VERSION_ORDER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._tickets.merge(batch, label)
 
+    def publish(self) -> None:
+        live = f"SELECT * FROM ({self._tickets.current_query()}) WHERE is_deleted IS NOT TRUE"
+        self.warehouse.publish_view(f"{self.name}.tickets", self._stored, query=live)
+
     def tickets(self) -> DataFrame:
         return live_tickets(self._tickets.read())

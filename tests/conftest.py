@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from orderlens.operators.joins import BROADCAST_LIMIT_SETTING
-from orderlens.session import build_session, temporary_settings
+from orderlens.session import build_session
 from orderlens.sources.folders import Folder
 from tests.shops import messy_tables, tidy_tables
-from tests.support import write_shop
+from tests.support import temporary_settings, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving shows up any time arithmetic that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "1500m",
         "spark.ui.showConsoleProgress": "false",
     }
     # Four cores, and a second attempt for each task as on a cluster.

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from io import StringIO
@@ -62,6 +62,23 @@ def query(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = {name: old for name, old in before.items() if old != settings[name]}
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, old in changed.items():
+            if old is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, old)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as plan:
         rows.explain("formatted")

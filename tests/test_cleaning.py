@@ -1,21 +1,23 @@
 """The cleaning rules against plain Python. The corrupted texts are made up for the tests."""
 
 import re
+import shutil
 import string
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from orderlens.functions.cleaning import title_case, tolerant_count, tolerant_number, tolerant_time
 from orderlens.models.shop import Shop
 from orderlens.models.views import DIM_DATE, STG_CUSTOMERS, STG_ORDERS
-from orderlens.plans.models import dim_date
-from orderlens.session import temporary_settings
+from orderlens.plans.models import build_models, dim_date, fct_daily_sales
 from orderlens.sources.schemas import ddl
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, expected, frame, rows_of, temporary_settings
 
 
 def cleaned(spark, expression, texts):
@@ -108,3 +110,17 @@ def test_a_calendar_value_of_the_wrong_type_fails_the_job(spark, column, ansi):
     with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(PySparkException, match=f"{column} is not a valid"):
             DIM_DATE(as_text(spark, DIM_DATE, {column: "maybe"})).collect()
+
+
+@pytest.mark.parametrize("text", ["2024-03-01 junk", "2024", "45352", "2024-02-30", "2024-3-1"])
+def test_a_text_that_is_not_wholly_a_date_fails_the_job(spark, text):
+    with pytest.raises(PySparkException, match="calendar_date is not a valid"):
+        DIM_DATE(as_text(spark, DIM_DATE, {"calendar_date": text})).collect()
+
+
+@pytest.mark.parametrize("job", [fct_daily_sales, build_models])
+def test_the_mart_builds_on_an_all_text_calendar(spark, tidy_dir, tmp_path, job):
+    path = shutil.copytree(tidy_dir, tmp_path / "shop") / "raw_date_dim.parquet"
+    typed = pq.read_table(path)
+    pq.write_table(typed.cast(pa.schema(dict.fromkeys(typed.column_names, pa.string()))), path)
+    assert_same_rows(job(spark, str(path.parent)), expected(job.__name__, tidy_dir))

@@ -54,3 +54,9 @@ def test_a_batch_that_strict_landing_refused_can_be_landed_leniently(spark, mess
     assert main(command, spark) == 0
     landed = OrderFileLanding(spark, out).orders()
     assert_same_rows(landed, expected("order_file_landing", messy_dir))
+
+
+def test_a_job_that_needs_whole_deliveries_refuses_a_file_limit(spark, tmp_path):
+    folders = ["--landing-dir", str(tmp_path), "--out-dir", str(tmp_path)]
+    with pytest.raises(SystemExit, match="takes no --max-files"):
+        main(["stream", "click_sessions", *folders, "--max-files", "1"], spark)

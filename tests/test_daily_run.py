@@ -14,7 +14,7 @@ from orderlens.plans.models import build_models
 from orderlens.plans.monitoring import source_freshness
 from orderlens.plans.quality import findings_log_sample
 from orderlens.quality.declared import ColumnTest, run_tests
-from orderlens.quality.gate import FAIL_SWITCH, Gate, QualityError, QualityPass
+from orderlens.quality.gate import FAIL_SWITCH, Gate, QualityError
 from orderlens.sources.scratch import short_lived_scratch
 from orderlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, expected, rows_of
@@ -36,16 +36,36 @@ def test_a_tidy_shop_passes_and_is_signed_off_once(spark, tidy_dir, tmp_path):
         (2, date(2024, 3, 2), 4, Decimal("18.00"), 2),
         (3, date(2024, 3, 3), 4, Decimal("80.00"), 2),
     ]
-    assert rows_of(spark.sql("SELECT DISTINCT is_weekend FROM star.dim_date")) == [(False,)]
+    days = spark.sql("SELECT day, day_of_week, is_weekend FROM star.dim_date")
+    assert rows_of(days) == [(1, "Friday", False), (2, "Saturday", True), (3, "Sunday", True)]
+    outcomes = spark.sql("SELECT run_no, outcome, count(*) FROM quality.check_history GROUP BY ALL")
+    assert rows_of(outcomes) == [(20240701, "measured", 30), (20240701, "pass", 25)]
     assert {path: path.read_bytes() for path in Path(tidy_dir).iterdir()} == sources
 
 
+def test_dates_that_are_loaded_bare_take_the_default(spark, tidy_dir, tmp_path):
+    JOBS["star_seed_load"](spark, tidy_dir, str(tmp_path))
+    days = spark.sql("SELECT DISTINCT year, is_weekend FROM star.dim_date")
+    assert rows_of(days) == [(None, False)]
+
+
+def test_a_trial_run_leaves_the_real_names_alone(spark, tidy_dir, messy_dir, tmp_path):
+    build_models(spark, tidy_dir, str(tmp_path))
+    assert_same_rows(build_models(spark, messy_dir), expected("build_models", messy_dir))
+    for model in ("fct_daily_sales", "fact_orders"):
+        assert_same_rows(spark.table(f"analytics.{model}"), expected(model, tidy_dir))
+        assert_same_rows(spark.table(f"trial_analytics.{model}"), expected(model, messy_dir))
+
+
 def test_a_failed_gate_blocks_the_sign_off_but_keeps_the_findings(spark, messy_dir, tmp_path):
     with pytest.raises(QualityError):
         daily_run(spark, messy_dir, str(tmp_path), strict=True)
     assert completions(spark, tmp_path) == []
-    findings = QualityPass(Warehouse(spark, str(tmp_path))).findings()
+    findings = spark.sql("SELECT * FROM quality.findings")
     assert_same_rows(findings, expected("quality_pass", messy_dir))
+    bounds = spark.sql("SELECT q1, q3 FROM quality.findings_statistics WHERE product_id IS NULL")
+    assert_same_rows(bounds, expected("iqr_quantity_outliers", messy_dir).select(["q1", "q3"])[:1])
+    assert spark.table("quality.check_history").count() == 55
 
     daily_run(spark, messy_dir, str(tmp_path), fail_on_issue="false", strict=True)
     assert completions(spark, tmp_path) == ["warned"]

@@ -14,7 +14,8 @@ JOBS_WITH_LOOKUPS = [
     "duplicate_keys",
     "missing_dates",
     "session_conversion",
-    "stream_order_attribution",
+    "star_order_details",
+    "orders_by_customer_version",
 ]
 
 

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, Lookup, enrich, lookup
-from orderlens.session import temporary_settings
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, temporary_settings
 
 ROWS = 60_000
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.components import component_roots, links_through
 from orderlens.operators.ordering import number_rows, rank_descending
 from orderlens.operators.versions import as_of
-from orderlens.session import temporary_settings
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, temporary_settings
 
 
 @pytest.fixture(autouse=True)

@@ -1,5 +1,6 @@
 """Stored tables, the catalog, delivered files and the shared scratch folder."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,42 @@ def test_replacing_a_table_from_itself_deletes_nothing(spark, table):
     assert table.superseded_paths() == old_paths
 
 
+def test_a_writer_expires_only_replaced_rows_that_it_wrote_itself(spark, table, tmp_path):
+    Table(spark, str(tmp_path / "table")).replace(spark.range(1))
+    written = table.paths()
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+        written += table.paths()
+    table.expire_own_writes()
+    assert [Path(path).exists() for path in written] == [True, False, True, True]
+    assert table.superseded_paths() == sorted([written[0], written[2]])
+
+
+def test_split_writes_to_separate_tables_can_run_side_by_side(spark):
+    def write(table):
+        for _ in range(6):
+            table.append(spark.range(40), split={"even": F.col("id") % 2 == 0, "odd": F.lit(True)})
+        return table.read("even").count()
+
+    writers = [partial(write, Warehouse(spark).table("numbers")) for _ in range(3)]
+    assert in_parallel(spark, *writers) == [120] * 3
+
+
+def test_a_published_view_shows_the_current_writes_of_a_growing_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a folder"))
+    table = warehouse.table("growing.numbers", "id bigint")
+    for write, rows, wanted in (
+        (lambda rows: None, None, []),
+        (table.append, spark.range(1), [0]),
+        (table.append, spark.range(1, 2), [0, 1]),
+        (table.replace, spark.range(7, 8), [7]),
+    ):
+        write(rows)
+        warehouse.publish_view("growing.numbers", table)
+        assert ids(spark.sql("SELECT * FROM growing.numbers")) == wanted
+    assert len(table.superseded_paths()) == 2
+
+
 def test_parts_are_appended_or_replaced_separately(spark, table):
     parts = {"even": F.col("id") % 2 == 0, "odd": F.lit(True)}
     for rows in (spark.range(4), spark.range(4, 5)):

@@ -13,7 +13,7 @@ from orderlens.operators.rows import stack
 from orderlens.plans.incremental import daily_sales_backfill, orders_upsert
 from orderlens.plans.loading import append_order_feeds, customer_append_new_keys, order_file_rejects
 from orderlens.plans.remediation import quarantine_release
-from orderlens.quality.quarantine import Quarantine
+from orderlens.sources.loads import pending_loads
 from orderlens.sources.schemas import SchemaMismatchError
 from orderlens.sources.warehouse import Warehouse
 from tests.shops import messy_tables
@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, expected, frame, rows_of, write_shop
     ("job", "table"),
     [
         ("orders_upsert", "current_orders"),
-        ("customer_snapshot_merge", "current_customers"),
+        ("customer_snapshot_merge", "snapshot_customers"),
+        ("incremental_run", "current_sales"),
         ("daily_sales_incremental", "running_daily_sales"),
         ("daily_sales_backfill", "fct_daily_sales"),
         ("quarantine_release", "quality/held"),
@@ -40,17 +41,49 @@ def test_a_stopped_job_continues_and_a_finished_one_changes_nothing(
         assert_same_rows(JOBS[job](spark, messy_dir, str(tmp_path)), expected(job, messy_dir))
 
 
-@pytest.mark.parametrize("job", ["orders_upsert", "daily_sales_incremental"])
-def test_a_month_that_was_merged_halfway_is_continued(spark, messy_dir, tmp_path, job):
-    tables, out_dir = messy_tables(), str(tmp_path / "out")
-    early = [row for row in tables["raw_orders"] if row[-1] <= datetime(2024, 3, 10, 2)]
-    JOBS[job](spark, write_shop(tmp_path / "early", **tables | {"raw_orders": early}), out_dir)
-    result, wanted = JOBS[job](spark, messy_dir, out_dir), expected(job, messy_dir)
-    if job == "daily_sales_incremental":
-        # March is logged in two steps; the running totals of all other months are unaffected.
-        result = result.where("month(load_month) <> 3")
-        wanted = [row for row in rows_of(wanted) if row[0].month != 3]
-    assert_same_rows(result, wanted)
+# Which of a table's rows a first run doesn't see yet. A row ends with its change_no and loaded_at.
+DELAYS = {
+    "late month": lambda table, row: row[-1].month == 3,
+    "half-visible load": lambda table, row: row[-1] >= datetime(2024, 3, 10, 2, 1 - row[-2] % 2),
+    "lagging orders": lambda table, row: table == "raw_orders" and row[-1] > datetime(2024, 3, 10),
+    "lagging customers": lambda table, row: table == "raw_customers" and row[-1].month > 4,
+}
+
+
+@pytest.mark.parametrize("delay", DELAYS)
+@pytest.mark.parametrize("job", ["orders_upsert", "daily_sales_incremental", "quarantine_release"])
+def test_a_run_resumed_after_delayed_rows_equals_a_fresh_one(spark, messy_dir, tmp_path, job, delay):
+    out_dir = str(tmp_path / "out")
+    JOBS[job](spark, shop_without(DELAYS[delay], tmp_path), out_dir)
+    assert_same_rows(JOBS[job](spark, messy_dir, out_dir), expected(job, messy_dir))
+
+
+def shop_without(is_delayed, tmp_path):
+    tables = messy_tables()
+    for name in ("raw_orders", "raw_customers", "raw_products"):
+        tables[name] = [row for row in tables[name] if not is_delayed(name, row)]
+    return write_shop(tmp_path / "early", **tables)
+
+
+def test_a_late_month_restates_the_published_current_mart(spark, messy_dir, tmp_path):
+    for data_dir in (shop_without(DELAYS["late month"], tmp_path), messy_dir):
+        JOBS["incremental_run"](spark, data_dir, str(tmp_path / "out"))
+    marts = rows_of(expected("incremental_run", messy_dir))
+    latest = [row for row in marts if row[0] == marts[-1][0]]
+    assert_same_rows(spark.sql("SELECT * FROM analytics.current_sales"), latest)
+    assert spark.table("quality.held_orders").count() == sum(row[4] for row in latest if row[3])
+
+
+def test_only_changed_months_are_due_and_those_that_build_on_them(spark):
+    def feed(*change_nos):
+        rows = [(no, datetime(2024, month, 9)) for month, no in enumerate(change_nos, 1)]
+        return frame(spark, "change_no bigint, loaded_at timestamp_ntz", rows)
+
+    labels, changed = [load.label for load in pending_loads([], feed(1, 2, 3))], feed(1, 7, 3)
+    (redone,) = pending_loads(labels, changed)
+    assert redone.month == date(2024, 2, 1) and not pending_loads([*labels, redone.label], changed)
+    for taken, months in ((labels, [2, 3]), ([*labels, redone.label], [3])):
+        assert [due.month.month for due in pending_loads(taken, changed, cumulative=True)] == months
 
 
 @pytest.mark.parametrize(
@@ -74,15 +107,17 @@ def test_after_a_rerun_the_outputs_hold_every_fact_row_once(
 def test_every_order_is_either_held_or_accepted(spark, messy_dir, tmp_path):
     quarantine_release(spark, messy_dir, str(tmp_path))
     fact = Shop(spark, messy_dir).orders()
-    quarantine = Quarantine(Warehouse(spark, str(tmp_path)), fact.schema)
-    assert_same_rows(quarantine.held().union(quarantine.accepted()).select(*fact.columns), fact)
+    held, accepted = (spark.sql(f"SELECT * FROM quality.{name}") for name in ("held", "accepted"))
+    assert_same_rows(held.union(accepted).select(*fact.columns), fact)
     orphans = expected("quarantine_orphans", messy_dir).select(fact.columns)
-    assert_same_rows(quarantine.held().select(*fact.columns), orphans)
+    assert_same_rows(held.select(*fact.columns), orphans)
 
 
-def test_orders_without_an_id_are_set_aside(spark, messy_dir, tmp_path):
+def test_sql_reads_the_current_orders_and_those_without_an_id(spark, messy_dir, tmp_path):
     orders_upsert(spark, messy_dir, str(tmp_path))
-    aside = Warehouse(spark, str(tmp_path)).table("quality.keyless_orders").read()
+    current = spark.sql("SELECT * FROM analytics.current_orders")
+    assert_same_rows(current, expected("orders_upsert", messy_dir))
+    aside = spark.sql("SELECT * FROM quality.keyless_orders")
     assert_same_rows(aside, Shop(spark, messy_dir).orders("change_no").where("order_id IS NULL"))
 
 
@@ -118,9 +153,9 @@ def test_a_snapshot_older_than_the_last_merged_one_is_refused(spark, empty_dir):
         merge_snapshot(table, snapshot, date(2024, 3, 31))
 
 
-def test_a_backfill_rebuilds_only_the_window_it_is_given(spark, tidy_dir):
+def test_a_backfill_rebuilds_only_the_window_it_is_given(spark, tidy_dir, tmp_path):
     second = date(2024, 3, 2)
-    mart = daily_sales_backfill(spark, tidy_dir, first_day=second, last_day=second)
+    mart = daily_sales_backfill(spark, tidy_dir, str(tmp_path), second, second)
     assert rows_of(mart.select("calendar_date", "order_count", "rebuilt")) == [(second, 2, True)]
     assert_same_rows(spark.table("analytics.fct_daily_sales"), mart.drop("rebuilt"))
     with pytest.raises(ValueError, match="after its end"):

@@ -7,17 +7,20 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlens.jobs import JOBS
+from orderlens.jobs import JOBS, jobs_in
 from orderlens.models.shop import Shop
+from orderlens.plans import streams
 from orderlens.quality.findings import Dimensions
 from orderlens.streaming.attribution import OrderAttribution
-from orderlens.streaming.clicks import ClickLanding, ClickLateness
-from orderlens.streaming.feeds import decode_messages, read_landing
+from orderlens.streaming.clicks import BusClickLanding, ClickLanding, ClickLateness
+from orderlens.streaming.exports import ExportLanding
+from orderlens.streaming.feeds import read_landing, read_text_landing
 from orderlens.streaming.orders import LiveDailySales, OrderChecks, OrderFileLanding, QualityScreen
+from orderlens.streaming.replay import replay
 from orderlens.streaming.sessions import ClickSessions
 from orderlens.streaming.tickets import TicketSync
 from tests.shops import messy_tables
-from tests.support import assert_same_rows, expected, frame, rows_of, write_source
+from tests.support import assert_same_rows, expected, rows_of, temporary_settings, write_source
 
 TABLES = messy_tables()
 NOON = datetime(2024, 3, 1, 12)
@@ -27,20 +30,20 @@ TICK = timedelta(microseconds=1)
 class Landing:
     """Landing folders that a test fills file by file."""
 
-    def __init__(self, spark, root):
-        self._spark, self._root, self._numbers = spark, root, count()
+    def __init__(self, root):
+        self._root, self._numbers = root, count()
 
     def deliver(self, source, rows):
         write_source(self._root / source / f"{next(self._numbers)}.parquet", source, rows)
 
     def run(self, job):
-        job.catch_up(*[read_landing(self._spark, str(self._root / s), s) for s in job.sources])
+        job.catch_up(*[read_landing(job.spark, str(self._root / s), s) for s in job.sources])
         return job
 
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    return Landing(spark, tmp_path / "landing")
+    return Landing(tmp_path / "landing")
 
 
 @pytest.fixture
@@ -104,7 +107,7 @@ def test_a_strict_landing_stops_at_a_bad_key(spark, landing):
     job = OrderFileLanding(spark, strict=True)
     with pytest.raises(StreamingQueryException, match="BadKeyError"):
         landing.run(job)
-    assert not job.outputs.table("lines").exists()
+    assert not job.table("lines").exists()
 
 
 def test_valid_and_rejected_orders_add_up_to_staging(spark, messy_dir, run_with_crash):
@@ -165,7 +168,9 @@ def test_matches_survive_a_crash_and_a_late_redelivery(spark, messy_dir, run_wit
     job = run_with_crash(lambda out: OrderAttribution(spark, out), "matches")
     for source in job.sources:
         landing.deliver(source, TABLES[source])
+    assert job.late_drops().isEmpty()
     assert_same_rows(landing.run(job).matches(), expected("stream_order_attribution", messy_dir))
+    assert job.late_drops().first().dropped_rows > 0
 
 
 @pytest.mark.parametrize("lagging", OrderAttribution.sources)
@@ -179,15 +184,85 @@ def test_either_stream_may_lag_far_behind_the_other(spark, messy_dir, landing, l
     assert_same_rows(job.matches(), expected("stream_order_attribution", messy_dir))
 
 
-@pytest.mark.parametrize("job", ["click_landing", "stream_quality_screen", "stream_click_sessions"])
-def test_tables_of_many_files_give_the_same_result(spark, messy_dir, tmp_path, job):
+@pytest.fixture(scope="module")
+def many_files_dir(spark, tmp_path_factory):
+    """The messy tables in three files each, which overlap in their load times."""
+    folder = tmp_path_factory.mktemp("many_files")
     for source, rows in TABLES.items():
-        for n, piece in enumerate(pieces(rows, 4)):
-            write_source(tmp_path / f"{source}.parquet" / f"{n}.parquet", source, piece)
-    assert_same_rows(JOBS[job](spark, str(tmp_path), batches=2), expected(job, messy_dir))
-
+        for n, piece in enumerate(pieces(rows, 3)):
+            write_source(folder / f"{source}.parquet" / f"{n}.parquet", source, piece)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", jobs_in(streams))
+def test_tables_of_many_files_give_the_same_result(spark, messy_dir, many_files_dir, job):
+    assert_same_rows(JOBS[job](spark, many_files_dir, batches=2), expected(job, messy_dir))
+
+
+@pytest.mark.parametrize("limit", [1, 2, None])
+def test_jobs_that_need_load_order_ignore_the_batch_size(spark, messy_dir, many_files_dir, limit):
+    sessions, attribution = ClickSessions(spark), OrderAttribution(spark)
+    for job in (sessions, attribution):
+        replay(job, Shop(spark, many_files_dir), 1, max_files_per_batch=limit)
+    assert_same_rows(sessions.sessions(), expected("stream_click_sessions", messy_dir))
+    assert_same_rows(attribution.matches(), expected("stream_order_attribution", messy_dir))
+    assert attribution.late_drops().isEmpty()
+
+
+@pytest.mark.parametrize(("limit", "batches"), [(1, 3), (2, 2)])
+def test_the_ticket_feed_is_taken_in_limited_batches(spark, many_files_dir, limit, batches):
+    job = TicketSync(spark)
+    replay(job, Shop(spark, many_files_dir), 1, max_files_per_batch=limit)
+    assert len(job.table("tickets").labels()) == batches
+    published = spark.table(job.catalog_name("tickets"))
+    assert_same_rows(published.select(*job.tickets().columns), job.tickets())
+
+
+def test_bus_messages_land_once_and_undecodable_ones_are_kept(spark, tmp_path):
+    # The broken messages are made up for the test.
+    good = json.dumps({"click_id": 1, "payload": '{"page":"/a"}', "loaded_at": NOON.isoformat()})
+    broken = ["not json", good[:20], good.replace("1,", '"one",'), "{}"]
+    (tmp_path / "bus").mkdir()
+    for n, messages in enumerate([[good, *broken], [good]]):
+        (tmp_path / "bus" / f"{n}.jsonl").write_text("\n".join(messages))
+        job = BusClickLanding(spark, str(tmp_path / "out"))
+        job.catch_up(read_text_landing(spark, str(tmp_path / "bus")).selectExpr("binary(value)"))
+    assert rows_of(spark.sql("SELECT click_id, page FROM click_bus.clicks")) == [(1, "/a")]
+    assert_same_rows(spark.table("click_bus.undecodable_messages"), [(text,) for text in broken])
+
+
+def test_real_csv_files_land_once_across_a_stop_and_a_redelivery(spark, tmp_path, stop_at_commit):
+    # The orders and the damage to them are made up for the test.
+    header, order = "order_id,customer_id,and,so,on", '{},2,3,4,1,2.50,2.50,"held, ""due""",0'
+    files = {
+        "monday/1.csv": [header, order.format(2), '3,2,"cut', "", order.format("x"), order.format(6)],
+        "tuesday/1.csv": [header, order.format(2)],
+        "tuesday/2.csv": [header, *map(order.format, range(2, 302))],
+        "tuesday/again/2.csv": [header, *map(order.format, range(2, 302))],
+        "tuesday/week-9.csv": [header],
+    }
+
+    def land(day):
+        for name in (name for name in files if name.startswith(day)):
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_text("".join(f"{line}\r\n" for line in files[name]))
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+            job = ExportLanding(spark, str(tmp_path / "out"))
+            job.catch_up(read_text_landing(spark, str(tmp_path / "in")))
+        return job
 
-def test_bus_messages_are_decoded_under_the_declared_schema(spark):
-    record = {"click_id": 1, "payload": "{}", "loaded_at": NOON.isoformat()}
-    messages = frame(spark, "value binary", [(json.dumps(record).encode(),), (None,)])
-    assert rows_of(decode_messages(messages, "raw_clicks")) == [(1, *[None] * 5, "{}", NOON)]
+    land("monday")
+    stop_at_commit("load_history")
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+        land("tuesday")
+    job = land("no new files")
+    landed = [(1, 2), (1, 6), *((2, n) for n in range(2, 302))]
+    found = job.orders().select("file_id", "line_no", "order_id", "order_status")
+    assert rows_of(found) == [(file, line, line, 'held, "due"') for file, line in landed]
+    rejected = job.rejected_lines().select("line_no", "reason")
+    assert rows_of(rejected) == [(3, "malformed"), (4, "blank"), (5, "bad_key")]
+    assert rows_of(spark.sql("SELECT * EXCEPT (file_id) FROM order_exports.load_history")) == [
+        (0, 0, 0, 0, 0, None, 0, "loaded", "week-9.csv"),
+        (5, 2, 1, 1, 1, 3, 5, "partial", "1.csv"),
+        (300, 300, 0, 0, 0, None, 750, "loaded", "2.csv"),
+    ]
