@@ -47,9 +47,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling session with some settings changed. Jobs that run in ``spark`` never notice."""
-    sibling = spark.newSession()
-    initial = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(name) != value:
-            sibling.conf.set(name, value)
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        sibling.conf.set(name, value)
     return sibling
