@@ -27,7 +27,8 @@ _WEIGHT_BOUND = 2.0
 _LAYER_SHAPES = ((WIDTH, WIDTH), (WIDTH, HIDDEN), (WIDTH, HIDDEN), (HIDDEN, CLASSES))
 _LAYER_ROWS = np.cumsum([rows * columns // WIDTH for rows, columns in _LAYER_SHAPES])
 _DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
-_CAUSAL_MASK = np.where(_DISTANCES >= 0, np.exp(-0.5 * _DISTANCES), 0).astype(np.float32)
+# The current id has its own path. Given the chance, the single head would attend to nothing else.
+_CAUSAL_MASK = np.where(_DISTANCES > 0, np.exp(-0.5 * _DISTANCES), 0).astype(np.float32)
 _ONES = np.ones(WINDOW, np.float32)
 
 
