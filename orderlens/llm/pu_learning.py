@@ -14,7 +14,7 @@ import numpy as np
 
 from orderlens.llm.averaging import Adam
 
-BATCH_ROWS = 512
+BATCH_ROWS = 256
 
 _HIDDEN = 16
 _WEIGHT_DECAY = 1e-4
@@ -60,8 +60,8 @@ def minimise_risk(
 
 
 def draw(rows: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """A batch of rows; all of them, if they are few."""
-    return rows if len(rows) <= BATCH_ROWS else chance.choice(rows, BATCH_ROWS)
+    """A batch, drawn with replacement. The noise keeps a model from overfitting a few rows."""
+    return chance.choice(rows, BATCH_ROWS)
 
 
 def _forward(weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from orderlens.llm.text_features import N_FEATURES, text_features
 from orderlens.operators.joins import lookup
 from orderlens.sources.scratch import pin
 
-_WARM_UP_STEPS = 1500
+_WARM_UP_STEPS = 1000
 _WARM_UP_RATE, _CORPUS_RATE = 0.01, 0.002
 
 

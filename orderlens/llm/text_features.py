@@ -26,6 +26,8 @@ _CHARACTER_KINDS = (
 _KIND_OF_BYTE = np.array([[chr(b) in kind for kind in _CHARACTER_KINDS] for b in range(256)], float)
 # Added to every denominator, so that a share measured on a few words stays near zero.
 _DAMPING = 3
+# Prose reaches this share of stop words, so more of them are no further sign of quality.
+_ENOUGH_STOP_WORDS = 0.25
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -36,6 +38,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     n_words = np.diff(words.offsets)
     shares = np.column_stack(_word_counts(words)) / (n_words + _DAMPING)[:, None]
+    shares[:, 0] = np.minimum(shares[:, 0], _ENOUGH_STOP_WORDS)
     return np.column_stack([np.minimum(4 * kinds, 1), shares, np.log1p(n_words) / 10])
 
 
