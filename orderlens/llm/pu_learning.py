@@ -17,7 +17,8 @@ from orderlens.llm.averaging import Adam
 BATCH_ROWS = 256
 
 _HIDDEN = 16
-_WEIGHT_DECAY = 1e-4
+# Per positive example: with few of them, an unusual good row would otherwise look negative.
+_WEIGHT_DECAY = 0.1
 
 
 def initial_weights(n_features: int) -> np.ndarray:
@@ -54,7 +55,7 @@ def minimise_risk(
     optimiser, chance, seen = Adam(weights), np.random.default_rng(0), 0
     for unlabelled in unlabelled_batches:
         _, gradient = risk(weights, draw(positives, chance), unlabelled, prior)
-        optimiser.step(gradient + _WEIGHT_DECAY * weights, rate)
+        optimiser.step(gradient + _WEIGHT_DECAY / len(positives) * weights, rate)
         seen += len(unlabelled)
     return seen
 
