@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,11 +17,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens.llm.batches import Words, list_array, offsets_of, raw_bytes
+from orderlens.llm.plain_words import PlainWords
 
 # Larger slices repeat fewer words, which is what makes encoding cheap.
 ENCODING_SLICE_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " Two  words,\tthen\n\nmore "
 
@@ -77,6 +79,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        config = json.loads(definition)
+        self._plain = PlainWords(config) if PlainWords.supports(config) else None
         self._capacity = capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         whole, *parts = self._encode_texts([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
@@ -98,11 +102,15 @@ class WordEncoder:
         matches = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        words, encoded = vocabulary.take(new), []
+        if self._plain and (plain := self._plain.accepts(words)).any():
+            encoded.append(self._plain.encode(words.filter(plain)))
+            new, words = np.concatenate([new[plain], new[~plain]]), words.filter(~plain)
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *encoded, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
