@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import ship_library
+from orderlens.llm.batches import prepare_workers
 
 # Improves the weights in place on one partition's batches and returns how many examples it saw.
 LocalTraining = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
@@ -24,7 +24,7 @@ def averaged_pass(rows: DataFrame, weights: np.ndarray, train: LocalTraining) ->
     Tasks emit only the matrix rows that they changed and Spark sums those, so no more than one
     matrix comes back, however many tasks there are.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(weights)
     names = [f"change_{index}" for index in range(weights.shape[1])]
 

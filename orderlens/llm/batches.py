@@ -6,7 +6,7 @@ import ctypes
 import io
 import platform
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import orderlens
 from orderlens.sources.folders import TemporaryFolder
@@ -26,14 +27,21 @@ from orderlens.sources.scratch import shared_folder
 
 SLICE_BYTES = 2 << 20
 
+# By default a batch grows to 64 MiB, and both sides allocate buffers of that size for every task.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3900k"
 # The settings of glibc's allocator for when to return free memory, and when to map a block anew.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it needn't be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once, so that it needn't be installed there.
+
+    Unless the session says otherwise, it also gets Arrow batches of a size that suits long texts.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(orderlens.__file__).parent, io.BytesIO()
@@ -54,7 +62,7 @@ def batched(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``kernel`` slices of a text or binary column, nulls emptied."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def run(values: pa.Array) -> pa.Array:
         values = values.fill_null("")
@@ -63,11 +71,35 @@ def batched(
     return F.arrow_udf(run, result_type)
 
 
+def expand(
+    rows: DataFrame,
+    column: str,
+    kernel: Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]],
+    fields: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Replace a text or binary column by the ``fields`` that ``kernel`` makes of its slices.
+
+    Unlike :func:`batched`, this spares the JVM a copy of every input row while Python works.
+    """
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, others = batch[column].fill_null(""), batch.drop_columns(column)
+            for part in slices(values, slice_bytes):
+                kept = dict(zip(others.column_names, others[part].columns))
+                yield pa.record_batch({**kept, **kernel(values[part])})
+
+    return rows.mapInArrow(run, StructType([*rows.drop(column).schema, *StructType.fromDDL(fields)]))
+
+
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole values, each no larger than ``slice_bytes`` plus its first value."""
+    """Runs of whole values, each of about ``slice_bytes`` unless a single value is larger."""
     _reuse_freed_memory()
     _, offsets = raw_bytes(values)
-    cuts = np.flatnonzero(np.diff(offsets[1:] // slice_bytes)) + 1
+    even_size = offsets[-1] // max(round(offsets[-1] / slice_bytes), 1) + 1
+    cuts = np.flatnonzero(np.diff(offsets[1:] // even_size)) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import batched, raw_bytes, scramble, ship_library
+from orderlens.llm.batches import batched, prepare_workers, raw_bytes, scramble
 
 MAX_PIECES = 128
 
@@ -44,7 +44,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
 
 def likeness_of(spark: SparkSession, left: Column | str, right: Column | str) -> Column:
     """The :func:`likeness` of two fingerprint columns; null if either is."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         pairs = zip(lefts.to_pylist(), rights.to_pylist())

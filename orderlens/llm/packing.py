@@ -1,106 +1,128 @@
 """Packing documents into training sequences, with similar documents side by side.
 
 Each document's hashed token vector is projected to a few dimensions and given its place on a Hilbert
-curve. The documents are range-sorted by that key, prefix sums lay their ids end to end, and this one
-stream is cut into sequences. Only the very last sequence can need padding.
+curve. The documents are range-sorted by that key, laid end to end within each range and cut into
+sequences. Texts are encoded once and their ids shuffled once; nothing else is stored on the way.
 """
 
 from __future__ import annotations
 
+import zlib
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import batched, binary_array, list_array, raw_bytes, struct_array
+from orderlens.llm.batches import binary_array, expand, list_array
 from orderlens.llm.hilbert import document_keys
-from orderlens.llm.ranges import range_number, total_before
+from orderlens.llm.ranges import range_among, sample_share
 from orderlens.llm.subwords import ENCODING_SLICE_BYTES, Subwords
-from orderlens.sources.scratch import pin
+from orderlens.sources.scratch import pin, short_lived_scratch
 
-# With the id and a row number in the key, even a huge group of copies spreads over many ranges.
-_CURVE_ORDER = ("curve_key", "doc_id", "row")
+# With the id and the input partition in the key, even a huge group of copies spreads over ranges.
+_CURVE_ORDER = ("curve_key", "doc_id", "read_by")
+# Only a range's last sequence can be short, so ranges of this many keep padding near 0.2 percent.
+_SEQUENCES_PER_RANGE = 256
+_SEQUENCE_BITS = 32
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 4096
+    docs: DataFrame, subwords: Subwords, end_id: int, sequence_length: int = 4096
 ) -> DataFrame:
     """One row per piece of a document that lies in one sequence.
 
     A document is its subword ids and then ``end_id``, ``doc_tokens`` in all. A piece holds
-    ``length`` of them from ``start`` on, and lies at ``offset`` in sequence ``sequence_id``. ``ids``
-    has them as little-endian unsigned 32-bit integers; ``curve_key`` is the document's sort key.
+    ``length`` of them from ``start`` on, packed in ``ids`` as ``subwords.id_type``, and lies at
+    ``offset`` in its sequence. ``sequence_id`` rises along the curve, with gaps between ranges.
 
     A null or empty text is the end id alone, and a long text spans many sequences. Every repeated
     row is packed: a range of the curve is walked once per repeat of a ``doc_id``, which keeps the
     epochs of a mix apart. Other columns are ignored, and an empty table gives no pieces.
     """
-    subwords = Subwords.load(docs.sparkSession, tokenizer_file)
-    encoded = pin(_encode(docs, subwords, end_id))
-    repeats = Window.partitionBy("range", "curve_key", "doc_id").orderBy("row")
-    ranged = encoded.withColumn("range", range_number(encoded, _CURVE_ORDER))
-    ranged = ranged.withColumn("lap", F.row_number().over(repeats))
-    position = total_before(ranged, "range", ["lap", *_CURVE_ORDER], "doc_tokens")
-    return _cut(ranged.withColumn("position", position), subwords, sequence_length)
+    texts = docs.select("doc_id", F.spark_partition_id().alias("read_by"), "text")
+    with short_lived_scratch():
+        share = sample_share(texts)
+        sample = pin(_encode(texts.sample(share, seed=0), subwords, end_id).drop("ids"))
+        sequences = (sample.agg(F.sum("doc_tokens")).first()[0] or 0) / share / sequence_length
+        ranges = range_among(sample.select(*_CURVE_ORDER), int(sequences / _SEQUENCES_PER_RANGE) or 1)
+    repeats = Window.partitionBy("range", "curve_key", "doc_id").orderBy("read_by")
+    walk = Window.partitionBy("range").orderBy("lap", *_CURVE_ORDER)
+    walked = F.sum("doc_tokens").over(walk.rowsBetween(Window.unboundedPreceding, 0))
+    placed = (
+        _encode(texts, subwords, end_id)
+        .withColumn("range", ranges.cast("long"))
+        .repartition("range")
+        .withColumn("lap", F.row_number().over(repeats))
+        .withColumn("position", walked - F.col("doc_tokens"))
+    )
+    return _cut(placed, subwords.id_type.itemsize, sequence_length)
+
+
+def with_checksums(pieces: DataFrame, subwords: Subwords, keep_ids: bool = True) -> DataFrame:
+    """Add ``ids_crc32``, the CRC-32 of a piece's ids as little-endian unsigned 32-bit integers."""
+
+    def checksum(packed: pa.Array) -> dict:
+        ids, offsets = subwords.unpack(packed)
+        wide = ids.astype("<u4")
+        sums = np.array([zlib.crc32(wide[start:stop]) for start, stop in pairwise(offsets)])
+        return {"ids_crc32": sums, "ids": packed} if keep_ids else {"ids_crc32": sums}
 
+    return expand(pieces, "ids", checksum, "ids_crc32 long" + ", ids binary" * keep_ids)
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> DataFrame:
+
+def assemble_sequences(
+    pieces: DataFrame, subwords: Subwords, pad_id: int, sequence_length: int = 4096
+) -> DataFrame:
     """Each ``sequence_id`` with its ``ids`` as an array, ``n_tokens`` of which aren't padding.
 
     A short sequence is padded to ``sequence_length`` unless its length is a power of two.
     """
 
-    def as_numbers(packed: pa.Array) -> pa.Array:
-        data, offsets = raw_bytes(packed)
-        return list_array(data.view("<i4"), offsets // 4)
+    def as_numbers(packed: pa.Array) -> dict:
+        ids, offsets = subwords.unpack(packed)
+        return {"ids": list_array(ids.astype(np.int32), offsets)}
 
-    numbers = batched(pieces.sparkSession, as_numbers, "array<int>")("ids")
+    parts = expand(pieces.select("sequence_id", "offset", "ids"), "ids", as_numbers, "ids array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = pieces.withColumn("ids", numbers).groupBy("sequence_id")
-    joined = sequences.agg(F.flatten(in_order["ids"]).alias("ids"))
+    joined = parts.groupBy("sequence_id").agg(F.flatten(in_order["ids"]).alias("ids"))
     size = F.size("ids")
     padding = F.when(F.bit_count(size) == 1, 0).otherwise(sequence_length - size)
     padded = F.concat("ids", F.array_repeat(F.lit(pad_id), padding))
     return joined.select("sequence_id", size.alias("n_tokens"), padded.alias("ids"))
 
 
-def _encode(docs: DataFrame, subwords: Subwords, end_id: int) -> DataFrame:
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = subwords.encode(texts, end_id)
-        return struct_array(
-            curve_key=document_keys(ids, offsets, max(subwords.size, end_id + 1)),
-            doc_tokens=np.diff(offsets),
-            ids=binary_array(ids, offsets),
-        )
+def _encode(texts: DataFrame, subwords: Subwords, end_id: int) -> DataFrame:
+    def encode(batch: pa.Array) -> dict:
+        ids, offsets = subwords.encode(batch, end_id)
+        return {
+            "curve_key": document_keys(ids, offsets, max(subwords.size, end_id + 1)),
+            "doc_tokens": np.diff(offsets),
+            "ids": binary_array(ids, offsets),
+        }
 
     fields = "curve_key long, doc_tokens long, ids binary"
-    encoding = batched(docs.sparkSession, encode, fields, ENCODING_SLICE_BYTES)("text")
-    encoded = docs.select("doc_id", encoding.alias("encoding"))
-    return encoded.select("doc_id", "encoding.*", F.monotonically_increasing_id().alias("row"))
+    return expand(texts, "text", encode, fields, ENCODING_SLICE_BYTES)
 
 
-def _cut(placed: DataFrame, subwords: Subwords, sequence_length: int) -> DataFrame:
-    def widen(packed: pa.Array) -> pa.Array:
-        ids, offsets = subwords.unpack(packed)
-        return binary_array(ids.astype("<u4"), offsets)
-
+def _cut(placed: DataFrame, id_bytes: int, sequence_length: int) -> DataFrame:
     def sequence_at(place: Column) -> Column:
         return F.call_function("div", place, F.lit(sequence_length))
 
-    position, width = F.col("position"), subwords.id_type.itemsize
+    position = F.col("position")
     end = position + F.col("doc_tokens")
     touched = F.explode(F.sequence(sequence_at(position), sequence_at(end - 1)))
-    opening = F.col("sequence_id") * sequence_length
+    opening = F.col("sequence") * sequence_length
     first = F.greatest(position, opening)
     start, length = first - position, F.least(end, opening + sequence_length) - first
-    packed = F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int"))
-    return placed.withColumn("sequence_id", touched).select(
+    ids = F.substring("ids", (start * id_bytes + 1).cast("int"), (length * id_bytes).cast("int"))
+    return placed.withColumn("sequence", touched).select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
         "doc_tokens",
-        "sequence_id",
+        (F.shiftleft("range", _SEQUENCE_BITS) + F.col("sequence")).alias("sequence_id"),
         (first - opening).alias("offset"),
-        "curve_key",
-        batched(placed.sparkSession, widen, "binary")(packed).alias("ids"),
+        ids.alias("ids"),
     )

@@ -9,9 +9,10 @@ from orderlens.llm.html_text import extract_main_text
 from orderlens.llm.lm_scoring import score_documents
 from orderlens.llm.mixing import Mix, repeating_weights
 from orderlens.llm.near_duplicates import NearDuplicates
-from orderlens.llm.packing import pack_documents
+from orderlens.llm.packing import pack_documents, with_checksums
 from orderlens.llm.quality_classifier import QualityClassifier, estimate_prior
 from orderlens.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
+from orderlens.llm.subwords import Subwords
 from orderlens.llm.token_counts import count_tokens
 
 QUALITY_THRESHOLD = 0.3
@@ -54,7 +55,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the sequences, with a checksum of its ids."""
-    return production_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    pieces = production_pieces(read_table(spark, data_dir, "documents"), keep_ids=False)
+    places = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", *places)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +88,10 @@ def production_mix(docs: DataFrame) -> Mix:
     return Mix(docs, repeating_weights([5, 2, 1]), share=1.5, max_epochs=2)
 
 
-def production_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of the packed documents, with their ids and a checksum of them."""
-    pieces = pack_documents(docs, SUBWORD_TOKENIZER, END_ID, SEQUENCE_LENGTH)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    places = ("doc_tokens", "sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", checksum, *places, "ids")
+def production_pieces(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """The pieces of the packed documents, with a checksum of their ids."""
+    subwords = Subwords.load(docs.sparkSession, SUBWORD_TOKENIZER)
+    return with_checksums(pack_documents(docs, subwords, END_ID, SEQUENCE_LENGTH), subwords, keep_ids)
 
 
 def _fold(folds: int) -> Column:

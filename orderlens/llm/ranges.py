@@ -23,16 +23,25 @@ _SAMPLES_PER_RANGE = 16
 def range_number(rows: DataFrame, order: Sequence[str]) -> Column:
     """Which of a number of ascending, about equally full ranges of ``order`` a row falls in.
 
-    The bounds come from a sample whose size follows the number of shuffle partitions. It decides
-    only how evenly the work is spread. Nulls sort first.
+    The bounds come from a sample, which decides only how evenly the work is spread.
     """
     keys = rows.select(*order)
+    return range_among(keys.sample(sample_share(keys), seed=0))
+
+
+def sample_share(rows: DataFrame) -> float:
+    """The share of the rows that gives enough bounds for the session's shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = partitions * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
-    ascending = sample.repartition(1).sortWithinPartitions(*order)
+    return min(1.0, partitions * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE / max(rows.count(), 1))
+
+
+def range_among(keys: DataFrame, max_ranges: int | None = None) -> Column:
+    """A row's range by the columns of the sampled ``keys``, which are collected. Nulls sort first."""
+    order = keys.columns
+    ascending = keys.repartition(1).sortWithinPartitions(*order)
     drawn = [key for (key,) in ascending.select(F.to_json(F.struct(*order))).collect()]
-    chosen = drawn[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    spacing = max(_SAMPLES_PER_RANGE, -(-len(drawn) // max_ranges) if max_ranges else 0)
+    chosen = drawn[spacing::spacing]
     bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema))
 
     def advance(passed: Column, step: Column) -> Column:

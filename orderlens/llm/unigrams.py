@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import Words, owners, ship_library, slices
+from orderlens.llm.batches import Words, owners, prepare_workers, slices
 from orderlens.sources.scratch import pin
 
 _SLICE_BYTES = 4 << 20
@@ -108,5 +108,5 @@ def _map_words(
             for part in slices(texts := batch["text"].fill_null(""), _SLICE_BYTES):
                 yield kernel(batch[part], Words.of(pc.ascii_lower(texts[part])))
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.mapInArrow(run, schema)

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,16 @@ from tokenizers import Tokenizer
 from orderlens.llm.hilbert import hilbert_keys
 from orderlens.llm.packing import assemble_sequences, pack_documents
 from orderlens.llm.queries import SUBWORD_TOKENIZER, packed_pieces, read_table
-from orderlens.llm.subwords import WordEncoder, tokenizer_bytes
+from orderlens.llm.subwords import Subwords, WordEncoder, tokenizer_bytes
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward, documents, prose
 from tests.support import frame
 
 
+@pytest.fixture(scope="module")
+def subwords(spark):
+    return Subwords.load(spark, SUBWORD_TOKENIZER)
+
+
 def library_ids(texts, file=SUBWORD_TOKENIZER):
     tokenizer = Tokenizer.from_buffer(tokenizer_bytes(file))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -30,6 +36,16 @@ def test_the_encoder_gives_the_librarys_ids_also_after_forgetting_words(file):
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(batch, file)
 
 
+def test_plain_words_are_merged_as_the_library_merges_them():
+    random, definition = Random(0), tokenizer_bytes(SUBWORD_TOKENIZER)
+    known = sorted(word.removesuffix("</w>") for word in Tokenizer.from_buffer(definition).get_vocab())
+    alphabets = (known, [chr(n) for n in range(0x260)], "aab'sStl1.!İ", ["a", "<|endoftext|>", "|"])
+    words = ["".join(random.choices(parts, k=n % 12)) for parts in alphabets for n in range(9000)]
+    texts = [" ".join(words), " ".join(known)]
+    ids, offsets = WordEncoder(definition).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts)
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (6, 2)])
 def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
@@ -54,20 +70,20 @@ def test_every_id_lies_in_one_piece_and_all_sequences_but_one_are_full(spark, da
     assert set(list(filled.values())[:-1]) == {4096}
 
 
-def test_documents_on_one_subject_become_neighbours(spark):
+def test_documents_on_one_subject_become_neighbours(spark, subwords):
     subjects = ["ship sail harbour wind ", "bread flour oven salt ", "star moon orbit comet "]
     docs = documents(spark, [subjects[n % 3] * 200 + prose(n, 3) for n in range(90)])
-    pieces = pack_documents(docs, SUBWORD_TOKENIZER, 2).where("start = 0").collect()
+    pieces = pack_documents(docs, subwords, 2).where("start = 0").collect()
     order = [row.doc_id % 3 for row in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
     assert sum(a != b for a, b in pairwise(order)) <= 12
 
 
-def test_sequences_hold_every_row_repeats_and_null_ids_included(spark):
+def test_sequences_hold_every_row_repeats_and_null_ids_included(spark, subwords):
     texts = [*ODD_TEXTS[:10], prose(1, 99)]
     docs = documents(spark, texts).union(frame(spark, DOCUMENTS, [(None, "nameless")]))
-    pieces = pack_documents(awkward(docs, "ids", "row", "range"), SUBWORD_TOKENIZER, 2, 48)
+    pieces = pack_documents(awkward(docs, "ids", "row", "range"), subwords, 2, 48)
     found, lengths = Counter(), defaultdict(set)
-    for row in assemble_sequences(pieces, -1, 48).collect():
+    for row in assemble_sequences(pieces, subwords, -1, 48).collect():
         found.update(row.ids[: row.n_tokens])
         lengths[row.n_tokens].add(len(row.ids))
     encoded = library_ids([*texts, texts[4], "nameless"])
@@ -75,5 +91,12 @@ def test_sequences_hold_every_row_repeats_and_null_ids_included(spark):
     assert all(padded == {n if n.bit_count() == 1 else 48} for n, padded in lengths.items())
 
 
-def test_an_empty_table_gives_no_pieces(spark):
-    assert pack_documents(documents(spark, []), SUBWORD_TOKENIZER, 2).isEmpty()
+def test_a_huge_group_of_copies_spreads_over_ranges_with_little_padding(spark, subwords):
+    copies = spark.range(3000).selectExpr("id AS doc_id", "'one and the same text' AS text")
+    sizes = dict(pack_documents(copies, subwords, 2, 16).groupBy("sequence_id").sum("length").collect())
+    assert sum(sizes.values()) == 18_000 > 0.99 * 16 * len(sizes)
+    assert len({sequence_id >> 32 for sequence_id in sizes}) == 4
+
+
+def test_an_empty_table_gives_no_pieces(spark, subwords):
+    assert pack_documents(documents(spark, []), subwords, 2).isEmpty()
