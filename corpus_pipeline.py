@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes a session, the documents that the stage before it kept and the folder of the source
-tables. All but the last return the columns that they were given.
+Every stage takes a session, the documents that the stage before it kept and the folder of the
+source tables. All but the last return the columns that they were given.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.llm import queries
 from orderlens.llm.near_duplicates import NearDuplicates
 from orderlens.llm.quality_rules import keep_passing
+from orderlens.session import build_session
 from orderlens.sources.scratch import pin_outcome
 
 
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds the documents and their labels")
+    parser.add_argument("--out-dir", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
