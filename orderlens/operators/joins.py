@@ -127,14 +127,16 @@ def _salted_join(
 def _hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[DataFrame]:
     """For each join's keys, the ``_hash`` of those whose rows should be cut into ``_pieces``.
 
-    One pass serves all joins. Only a key, null included, with more than ``1 / pieces`` of the sample
-    is listed. So there are fewer than ``pieces`` of them, and the result can always be broadcast.
+    One pass serves all joins. Only a key, null included, with more than ``1 / pieces`` of the
+    sample is listed. So there are fewer than ``pieces`` of them, and the result can always be
+    broadcast.
     """
     if not joins:
         return []
     pieces = _shuffle_partitions(rows) * _PIECES_PER_PARTITION
     hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in joins])).alias("join", "_hash")
-    counts = pin(rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("join", "_hash").count())
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes)
+    counts = pin(sample.groupBy("join", "_hash").count())
     sampled = (counts.agg(F.sum("count")).first()[0] or 1) / len(joins)
     needed = F.ceil(F.col("count") * pieces / sampled).cast("int")
     hot = counts.withColumn("_pieces", needed).where("_pieces > 1")

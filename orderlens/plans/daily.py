@@ -119,7 +119,8 @@ def run_check_history(
 ) -> DataFrame:
     """Build and check as of the previous close and as of now; return the history of outcomes.
 
-    Each run lists the declared tests, the reusable checks and the quality pass. The gate only warns.
+    Each run lists the declared tests, the reusable checks and the quality pass. The gate only
+    warns.
     """
     warehouse, gate = Warehouse(spark, out_dir), Gate(fail_enabled=False)
     checks, then = CheckRun(warehouse), Shop(spark, data_dir, loaded_before=previous_close)

@@ -33,7 +33,8 @@ WITH found AS (
   SELECT model, column_name, 'non_negative' AS check_name FROM ({NEGATIVE_VALUES_SQL})
   UNION ALL
   SELECT 'fact_orders',
-         CASE check_name WHEN 'iqr_quantity' THEN 'quantity' WHEN 'zscore_amount' THEN 'total_amount'
+         CASE check_name WHEN 'iqr_quantity' THEN 'quantity'
+                         WHEN 'zscore_amount' THEN 'total_amount'
                          ELSE issue[9:] || '_id' END, check_name
   FROM ({QUALITY_PASS_SQL})),
 listed(model, column_names, check_name) AS (VALUES

@@ -83,7 +83,7 @@ SELECT load_month, date_id, country, c.customer_id IS NULL OR p.product_id IS NU
        count(*) AS order_count, sum({SALES}) AS total_sales
 FROM {_after_each_month(LANDED_ORDERS, "order_id")}
 LEFT JOIN {_after_each_month(LANDED_CUSTOMERS, "customer_id")} AS c USING (load_month, customer_id)
-LEFT JOIN (SELECT load_month, product_id FROM {_after_each_month("raw_products", "product_id")}) AS p
-  USING (load_month, product_id)
+LEFT JOIN (SELECT load_month, product_id FROM {_after_each_month("raw_products", "product_id")})
+  AS p USING (load_month, product_id)
 GROUP BY ALL
 """

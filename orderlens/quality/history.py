@@ -88,6 +88,7 @@ class CheckRun:
         counts = {"rows_checked": [sizes[c[0]] for c in failures], "failures": [*failures.values()]}
         counted = literal_rows(self._warehouse.spark, dict(zip(_CHECK, zip(*failures))) | counts)
         before = self._history.read(_preceding(self._history, run_no))
+        previous_rates = before.selectExpr(*_CHECK, "failure_rate AS previous_rate")
         outcome = (
             F.when(F.col("check_name") == "null_rate", "measured")
             .when(F.col("failures") == 0, "pass")
@@ -95,7 +96,7 @@ class CheckRun:
         )
         rate = F.try_divide("failures", "rows_checked")
         return (
-            counted.join(before.selectExpr(*_CHECK, "failure_rate AS previous_rate"), _CHECK, "left")
+            counted.join(previous_rates, _CHECK, "left")
             .withColumns({"run_no": F.lit(run_no), "failure_rate": rate, "outcome": outcome})
             .select(*_OUTCOME)
             .coalesce(1)
@@ -118,6 +119,7 @@ class FindingLog:
         baselines = Baselines.fit(fact)
         check = F.col("check_name")
         quartiles = baselines.fences.quartile_columns().items()
+        moments = {"mean_amt": F.col("mean"), "std_amt": F.col("std")}.items()
         findings = find_issues(fact, baselines, dimensions).select(
             F.lit(run_no).alias("run_no"),
             "change_no",
@@ -125,7 +127,7 @@ class FindingLog:
             "order_id",
             "observed",
             *[F.when(check == "iqr_quantity", value).alias(name) for name, value in quartiles],
-            *[F.when(check == "zscore_amount", F.col(n)).alias(f"{n}_amt") for n in ("mean", "std")],
+            *[F.when(check == "zscore_amount", value).alias(name) for name, value in moments],
         )
         self._seen.replace_part(str(run_no), fact.select("change_no"))
         self._findings.replace_part(str(run_no), findings.distinct())
@@ -134,7 +136,7 @@ class FindingLog:
 
     def changes(self, run_no: int) -> DataFrame:
         """The findings of this run and the one before it, each once with its ``finding_status``."""
-        key, previous, mark = ["change_no", "issue"], _preceding(self._findings, run_no), F.lit(True)
+        key, previous = ["change_no", "issue"], _preceding(self._findings, run_no)
         both = self._findings.read(str(run_no)).union(self._findings.read(previous))
         details = both.drop("run_no", *key).columns
         merged = both.groupBy(*key).agg(
@@ -146,10 +148,10 @@ class FindingLog:
         status = (
             F.when(F.col("last_run") < run_no, "resolved")
             .when(F.col("first_run") < run_no, "open")
-            .when(F.col("was_seen"), "newly_flagged")
+            .when(F.col("seen"), "newly_flagged")
             .otherwise("new_row")
         )
-        marked = merged.join(seen.distinct().withColumn("was_seen", mark), "change_no", "left")
+        marked = merged.join(seen.distinct().selectExpr("*", "true AS seen"), "change_no", "left")
         return marked.select(*key, details[0], status.alias("finding_status"), *details[1:])
 
 

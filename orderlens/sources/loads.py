@@ -1,8 +1,9 @@
 """Working through growing tables month by month, by the time their rows were loaded.
 
-A load time says nothing about when a row becomes visible: a whole month may turn up late, a load may
-be half written, and one feed may lag behind another. So progress is no high-water mark. Each batch's
-label holds a checksum of the rows it consumed, and a month whose checksum has changed is due again.
+A load time says nothing about when a row becomes visible: a whole month may turn up late, a load
+may be half written, and one feed may lag behind another. So progress is no high-water mark. Each
+batch's label holds a checksum of the rows it consumed, and a month whose checksum has changed is
+due again.
 """
 
 from __future__ import annotations

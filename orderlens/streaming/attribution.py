@@ -39,8 +39,9 @@ class OrderAttribution(StreamJob):
     the slower one has passed them. A row that breaks the load order may be dropped, and is then
     counted in :meth:`late_drops`.
 
-    The hour is in the join key, so an order meets two hours of clicks and not all of them. Within an
-    hour, a busy customer and product is spread over ``salts`` tasks; keep that fixed on a restart.
+    The hour is in the join key, so an order meets two hours of clicks and not all of them. Within
+    an hour, a busy customer and product is spread over ``salts`` tasks; keep that fixed on a
+    restart.
     """
 
     name = "order_attribution"
@@ -57,7 +58,8 @@ class OrderAttribution(StreamJob):
         staged = STG_ORDERS(raw_orders, "change_no", "loaded_at")
         orders = _events(staged, ["change_no", "order_id"], "created_at", MAX_ORDER_DELAY)
         clicks = _events(raw_clicks, ["click_id"], "event_ts", MAX_CLICK_DELAY)
-        order_hour, click_hour = (slot_of(F.col(at), LOOK_BACK) for at in ("created_at", "event_ts"))
+        order_hour = slot_of(F.col("created_at"), LOOK_BACK)
+        click_hour = slot_of(F.col("event_ts"), LOOK_BACK)
         salt = F.pmod(F.hash("change_no"), F.lit(self._salts))
         orders = orders.withColumns({"hour": order_hour, "salt": salt})
         clicks = clicks.withColumn("hour", F.explode(F.array(click_hour, click_hour + 1)))

@@ -27,8 +27,8 @@ class ExportLanding(OrderFileLanding):
     """Lands the lines of plain CSV files, given as a stream from ``read_text_landing``.
 
     A file is known by its name and loads once, however often it is delivered. ``17.csv`` has the
-    ``file_id`` 17, and any other name a hash of it. Each line is judged alone, so a file of any size
-    is read by many tasks and an unclosed quote spoils only its own line.
+    ``file_id`` 17, and any other name a hash of it. Each line is judged alone, so a file of any
+    size is read by many tasks and an unclosed quote spoils only its own line.
     """
 
     name = "order_exports"
@@ -43,9 +43,8 @@ class ExportLanding(OrderFileLanding):
         read = pin(batch.withColumn("place", F.monotonically_increasing_id()))
         splits = pin(self._new_splits(read))
         lines = lookup(read, splits.drop("file_name"), ["file_path", "split_start"], "inner")
-        super().apply(
-            lines.selectExpr("file_id", "place + to_line_no AS line_no", "value AS line_text"), label
-        )
+        lines = lines.selectExpr("file_id", "place + to_line_no AS line_no", "value AS line_text")
+        super().apply(lines, label)
         files = splits.select("file_id", "file_name")
         self._history.append(_summaries(stack([self._lines.read_batch(label), files])), label)
 

@@ -30,7 +30,8 @@ def read_text_landing(
 ) -> DataFrame:
     """A stream of the lines of arriving text files, each a ``value`` as a bus would deliver it.
 
-    ``file_path``, ``file_name`` and ``split_start`` say which task's piece of which file it is from.
+    ``file_path``, ``file_name`` and ``split_start`` say which task's piece of which file it is
+    from.
     """
     lines = _reader(spark, max_files_per_batch).text(folder)
     start = F.col("_metadata.file_block_start").alias("split_start")
@@ -60,6 +61,6 @@ def no_rows(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCES[source])).parquet()
 
 
-def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, recursiveFileLookup="true")
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

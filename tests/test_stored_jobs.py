@@ -52,7 +52,7 @@ DELAYS = {
 
 @pytest.mark.parametrize("delay", DELAYS)
 @pytest.mark.parametrize("job", ["orders_upsert", "daily_sales_incremental", "quarantine_release"])
-def test_a_run_resumed_after_delayed_rows_equals_a_fresh_one(spark, messy_dir, tmp_path, job, delay):
+def test_a_run_resumed_after_a_delay_equals_a_fresh_one(spark, messy_dir, tmp_path, job, delay):
     out_dir = str(tmp_path / "out")
     JOBS[job](spark, shop_without(DELAYS[delay], tmp_path), out_dir)
     assert_same_rows(JOBS[job](spark, messy_dir, out_dir), expected(job, messy_dir))

@@ -235,7 +235,7 @@ def test_real_csv_files_land_once_across_a_stop_and_a_redelivery(spark, tmp_path
     # The orders and the damage to them are made up for the test.
     header, order = "order_id,customer_id,and,so,on", '{},2,3,4,1,2.50,2.50,"held, ""due""",0'
     files = {
-        "monday/1.csv": [header, order.format(2), '3,2,"cut', "", order.format("x"), order.format(6)],
+        "monday/1.csv": [header, order.format(2), '3,2,"cut', "", *map(order.format, "x6")],
         "tuesday/1.csv": [header, order.format(2)],
         "tuesday/2.csv": [header, *map(order.format, range(2, 302))],
         "tuesday/again/2.csv": [header, *map(order.format, range(2, 302))],
