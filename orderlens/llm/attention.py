@@ -93,8 +93,8 @@ class AttentionModel:
     def untrained(cls, counts: np.ndarray, spelling_order: np.ndarray) -> AttentionModel:
         """The model that predicts add-one frequencies whatever the context.
 
-        Its classes are equally frequent runs of ``spelling_order``: how a subword begins is what its
-        context tells best.
+        Its classes are equally frequent runs of ``spelling_order``: how a subword begins is what
+        its context tells best.
         """
         frequencies = (counts + 1) / (counts + 1).sum()
         before = np.cumsum(frequencies[spelling_order]) - frequencies[spelling_order] / 2

@@ -91,7 +91,8 @@ def expand(
                 kept = dict(zip(others.column_names, others[part].columns))
                 yield pa.record_batch({**kept, **kernel(values[part])})
 
-    return rows.mapInArrow(run, StructType([*rows.drop(column).schema, *StructType.fromDDL(fields)]))
+    schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(fields)])
+    return rows.mapInArrow(run, schema)
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

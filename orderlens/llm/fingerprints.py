@@ -31,13 +31,14 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpr
     """Add ``block size:signature:signature at twice that size`` of every whole text.
 
     The block size is the least power of two that gives at most :data:`MAX_PIECES` pieces, so a
-    signature covers a text of any length to its end. Equal texts get equal fingerprints; null counts
-    as the empty text, ``1::``. Rows and other columns pass through; a column ``name`` is replaced.
+    signature covers a text of any length to its end. Equal texts get equal fingerprints; null
+    counts as the empty text, ``1::``. Rows and other columns pass through; a column ``name`` is
+    replaced.
     """
 
     def digest(texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
-        return pa.array(map(fingerprint, np.split(data, offsets[1:-1])), pa.string(), size=len(texts))
+        return pa.array([fingerprint(part) for part in np.split(data, offsets[1:-1])])
 
     return docs.withColumn(name, batched(docs.sparkSession, digest, "string")(text))
 

@@ -15,8 +15,8 @@ BITS = 10
 def document_keys(ids: np.ndarray, offsets: np.ndarray, n_ids: int) -> np.ndarray:
     """The curve position of each run of ids. Runs with similar id counts lie close together.
 
-    The square roots of a run's id shares form a unit vector, which signs hashed from the ids project
-    to a few nearly normal coordinates. No run may be empty.
+    The square roots of a run's id shares form a unit vector, which signs hashed from the ids
+    project to a few nearly normal coordinates. No run may be empty.
     """
     signs, points = _signs(n_ids), np.empty((DIMENSIONS, len(offsets) - 1))
     for index, run in enumerate(np.split(ids, offsets[1:-1])):

@@ -14,7 +14,9 @@ _BLOCK_TAGS = frozenset(
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never have an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose contents are markup, but no text of the page.
 _SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements whose contents are neither: they run to their end tag.

@@ -36,6 +36,7 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_ENDS = tuple(".!?…。\"'”’)")
 
@@ -211,5 +212,5 @@ def _names(element: Element) -> set[str]:
     """The words of an element's class, id and role. Those of the body describe the whole site."""
     if not element.attributes or element.tag == "body":
         return set()
-    text = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    text = " ".join(element.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
     return {word.lower() for word in _NAME_WORD.findall(text)}

@@ -87,7 +87,7 @@ class ShingleSets:
         return buckets.view(np.int64)
 
     def first_reachable(self, threshold: Fraction) -> np.ndarray:
-        """For each set, the first that a chain of exact similarities from ``threshold`` leads to."""
+        """For each set, the first that a chain of links leads to, by exact similarities."""
         common = self._intersections()
         union = self.sizes[:, None] + self.sizes - common
         linked = common * threshold.denominator >= union * threshold.numerator

@@ -102,7 +102,8 @@ class NearDuplicates:
 
     def _in_blocks(self, members: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add the number of ``blocks`` that a member's group needs, and its own ``block``."""
-        load = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_documents))
+        least_load = F.lit(1 / self.block_documents)
+        load = F.greatest(F.col("n_shingles") / self.block_shingles, least_load)
         needed = F.least(F.ceil(F.sum(load)), F.count("*"))
         large = members.groupBy(*by).agg(needed.alias("blocks")).where("blocks > 1")
         sized = lookup(members, large, by).fillna({"blocks": 1})
@@ -166,8 +167,8 @@ def _collapse(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "buckets")).alias("first")
     sets = sketches.groupBy("digest").agg(first, F.max("doc_id").alias("last"))
     sets = pin(sets.select("digest", "first.*", "last"))
-    copied = sets.where("doc_id < last").select("digest", F.col("doc_id").cast("long").alias("root"))
-    holders = sketches.select("digest", F.col("doc_id").cast("long").alias("node"))
+    copied = sets.where("doc_id < last").selectExpr("digest", "bigint(doc_id) AS root")
+    holders = sketches.selectExpr("digest", "bigint(doc_id) AS node")
     return sets, lookup(holders, copied, "digest", "inner").where("node > root").drop("digest")
 
 

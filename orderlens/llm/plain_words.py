@@ -34,7 +34,7 @@ class PlainWords:
 
     @staticmethod
     def supports(config: dict) -> bool:
-        """Whether it is a lower-casing, byte-level BPE with word ends that keeps a pattern's finds."""
+        """Whether it is a lower-casing, byte-level BPE with word ends and a split pattern."""
         steps = (config["normalizer"] or {}).get("normalizers", [])
         match steps, (config["pre_tokenizer"] or {}).get("pretokenizers"), config["model"]:
             case (

@@ -1,8 +1,8 @@
 """A small network that learns from positive and unlabelled examples alone.
 
 The risk on negatives, of which there are no examples, is that on the unlabelled rows less the part
-that their hidden positives cause. The estimate is unbiased, but a model can overfit it to below zero,
-so it is held at zero. See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
+that their hidden positives cause. The estimate is unbiased, but a model can overfit it to below
+zero, so it is held at zero. See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017). The loss is the squared error, which is bounded and yields probabilities.
 """
 

@@ -91,7 +91,8 @@ def production_mix(docs: DataFrame) -> Mix:
 def production_pieces(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
     """The pieces of the packed documents, with a checksum of their ids."""
     subwords = Subwords.load(docs.sparkSession, SUBWORD_TOKENIZER)
-    return with_checksums(pack_documents(docs, subwords, END_ID, SEQUENCE_LENGTH), subwords, keep_ids)
+    pieces = pack_documents(docs, subwords, END_ID, SEQUENCE_LENGTH)
+    return with_checksums(pieces, subwords, keep_ids)
 
 
 def _fold(folds: int) -> Column:

@@ -16,7 +16,8 @@ WITH split AS (
          [l FOR l IN string_split({_TEXT}, chr(10)) IF regexp_matches(l, '[^{_SPACE}]')] AS lines
   FROM documents),
 windows AS (
-  SELECT doc_id, place, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
+  SELECT doc_id, place,
+         word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
   FROM ({_PLACED_WORDS}) WINDOW along AS (PARTITION BY doc_id ORDER BY place)),
 repeats AS (
   SELECT doc_id, count(DISTINCT covered) AS n
@@ -42,7 +43,8 @@ shingles AS (
   WINDOW run AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
   QUALIFY place = 1 OR count(*) OVER run = 5),
 sizes AS (
-  SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+  SELECT doc_id, count(shingle) AS size
+  FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 holders AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS (
   SELECT a.doc_id AS here, b.doc_id AS there FROM holders a JOIN holders b USING (shingle)

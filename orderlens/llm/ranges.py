@@ -36,7 +36,7 @@ def sample_share(rows: DataFrame) -> float:
 
 
 def range_among(keys: DataFrame, max_ranges: int | None = None) -> Column:
-    """A row's range by the columns of the sampled ``keys``, which are collected. Nulls sort first."""
+    """A row's range by the columns of a sample of ``keys``, which is collected. Nulls go first."""
     order = keys.columns
     ascending = keys.repartition(1).sortWithinPartitions(*order)
     drawn = [key for (key,) in ascending.select(F.to_json(F.struct(*order))).collect()]

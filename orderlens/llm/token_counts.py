@@ -1,8 +1,8 @@
 """Exact token counts from a finite-state form of the tokenizer, without making any token.
 
 Texts are cut into short chunks, and all chunks of a batch run through the transducer side by side.
-That gives each chunk a map from its entry state to its exit state and token count. A parallel prefix
-scan composes the maps, so a book takes hardly more steps than a line.
+That gives each chunk a map from its entry state to its exit state and token count. A parallel
+prefix scan composes the maps, so a book takes hardly more steps than a line.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
 
 
 class TokenCounter:
-    """The library supplies the vocabulary and normalises texts; the transducer does the counting."""
+    """The library supplies the vocabulary and normalises texts; the transducer counts."""
 
     def __init__(self, model: bytes, table_bits: int = 22, max_states: int = _MAX_STATES):
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -93,8 +93,8 @@ def _state_maps(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every chunk's map, on the start state and on each state that the chunk before can end in.
 
-    An entry is a chunk with an entry state. Returns each entry's exit state, its count and the entry
-    that follows it, or -1. The first entries are those of all chunks in the start state.
+    An entry is a chunk with an entry state. Returns each entry's exit state, its count and the
+    entry that follows it, or -1. The first entries are those of all chunks in the start state.
     """
     entries = exits = counts = np.empty(0, np.int64)
     wanted = np.arange(len(continues)) << _STATE_BITS | START

@@ -1,11 +1,11 @@
 """A byte-pair-encoding vocabulary compiled into a deterministic transducer that counts tokens.
 
 A state is the end of the text read so far whose tokens may still change. Reading a character leads
-to the next state and emits the number of tokens that have become final. The whole machine is far too
-large to build, so a transition is compiled when a text first takes it.
+to the next state and emits the number of tokens that have become final. The whole machine is far
+too large to build, so a transition is compiled when a text first takes it.
 
-The construction rests on one fact: if the tokens of a text have a border at some place, they are the
-tokens of the two sides. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
+The construction rests on one fact: if the tokens of a text have a border at some place, they are
+the tokens of the two sides. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ class BloomFilter:
     def probe(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether a row's key may be in the filter. For a key that is, this is always true."""
         joined = rows.join(F.broadcast(self._table), self._block == F.col("block"), "left")
-        found = (F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in self._masks.items())
+        found = (F.col(at).bitwiseAND(mask).eqNullSafe(mask) for at, mask in self._masks.items())
         return joined.select(*rows.columns, reduce(operator.and_, found).alias(name))
 
 
@@ -80,7 +80,7 @@ def judge_urls(
     bits_per_url: int = 16,
     max_blocks: int = 1 << 20,
 ) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical`` and ``listed``.
+    """Each page's id, ``host``, ``path``, ``rule``, ``verdict``, ``canonical`` and ``listed``.
 
     The longest rule that fits decides, the first given among equally long ones. Without one, a page
     is blocked if its canonical URL is that of a ``url`` in ``listed``, and allowed otherwise.

@@ -54,7 +54,8 @@ def test_an_insertion_moves_only_nearby_piece_ends():
 
 def test_only_neighbouring_block_sizes_compare():
     text = prose(1, 9000)
-    digests = {int(d.split(":")[0]): d for d in (digest(text[:n]) for n in range(2000, 30_000, 999))}
+    beginnings = [digest(text[:size]) for size in range(2000, 30_000, 999)]
+    digests = {int(found.split(":")[0]): found for found in beginnings}
     assert likeness(digests[64], digests[128]) == likeness(digests[128], digests[64]) > 0.5
     assert likeness(digests[64], digests[256]) == 0
 

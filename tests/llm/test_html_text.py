@@ -23,10 +23,10 @@ REMARK = f"<p>{CHATTER}</p>"
     "page",
     [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>Bye",
-        f"<main><article>{STORY}<aside>{REMARK}</aside></article><section>{REMARK}</section></main>",
+        f"<main><article>{STORY}<aside>{REMARK}</aside></article><section>{REMARK}</main>",
         f"<article>{STORY}<div id='userComments'><article>{REMARK * 9}</article></div></article>",
         f"<div class=cookie-notice>{CHATTER}</div><div class=x1>{STORY}</div><div>{REMARK}</div>",
-        f"<body class='has-sidebar'><form><div class=with-ads>{MENU}<div>{STORY}</div></div></form>",
+        f"<body class=has-sidebar><form><div class=with-ads>{MENU}<div>{STORY}</div></div></form>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td>© 2024 All rights reserved</table>",
         f"{MENU}{STORY}{MENU}<form>{REMARK}<button>Send</button></form>",
         f"<article>{STORY}<h3>More stories</h3>{MENU}<p hidden>{CHATTER}</p></article>",
