@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.attention import AttentionModel, Windows
 from orderlens.llm.averaging import averaged_pass
 from orderlens.llm.batches import batched, binary_array, slices
-from orderlens.llm.subwords import ENCODING_SLICE_BYTES, Subwords
+from orderlens.llm.subwords import Subwords
 from orderlens.llm.unigrams import unigram_scores
 from orderlens.operators.joins import lookup
 from orderlens.sources.scratch import pin, pin_outcome
@@ -70,7 +70,7 @@ def _attention_scores(docs: DataFrame, training: Column, tokenizer_file: str) ->
             F.col("doc_id").cast("long"),
             F.xxhash64("text").alias("text_hash"),
             (~training).alias("held_out"),
-            batched(spark, encode, "binary", ENCODING_SLICE_BYTES)("text").alias("ids"),
+            batched(spark, encode, "binary")("text").alias("ids"),
         )
     )
     model = spark.sparkContext.broadcast(fit_model(encoded.where("NOT held_out"), subwords))

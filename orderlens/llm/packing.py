@@ -1,8 +1,9 @@
 """Packing documents into training sequences, with similar documents side by side.
 
-Each document's hashed token vector is projected to a few dimensions and given its place on a Hilbert
-curve. The documents are range-sorted by that key, laid end to end within each range and cut into
-sequences. Texts are encoded once and their ids shuffled once; nothing else is stored on the way.
+Each document's hashed token vector is projected to a few dimensions and given its place on a
+Hilbert curve. The documents are range-sorted by that key, laid end to end within each range and cut
+into sequences. Texts are encoded once and their ids shuffled once; nothing else is stored on the
+way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import binary_array, expand, list_array
 from orderlens.llm.hilbert import document_keys
 from orderlens.llm.ranges import range_among, sample_share
-from orderlens.llm.subwords import ENCODING_SLICE_BYTES, Subwords
+from orderlens.llm.subwords import Subwords
 from orderlens.sources.scratch import pin, short_lived_scratch
 
 # With the id and the input partition in the key, even a huge group of copies spreads over ranges.
@@ -46,7 +47,8 @@ def pack_documents(
         share = sample_share(texts)
         sample = pin(_encode(texts.sample(share, seed=0), subwords, end_id).drop("ids"))
         sequences = (sample.agg(F.sum("doc_tokens")).first()[0] or 0) / share / sequence_length
-        ranges = range_among(sample.select(*_CURVE_ORDER), int(sequences / _SEQUENCES_PER_RANGE) or 1)
+        max_ranges = max(int(sequences / _SEQUENCES_PER_RANGE), 1)
+        ranges = range_among(sample.select(*_CURVE_ORDER), max_ranges)
     repeats = Window.partitionBy("range", "curve_key", "doc_id").orderBy("read_by")
     walk = Window.partitionBy("range").orderBy("lap", *_CURVE_ORDER)
     walked = F.sum("doc_tokens").over(walk.rowsBetween(Window.unboundedPreceding, 0))
@@ -84,7 +86,8 @@ def assemble_sequences(
         ids, offsets = subwords.unpack(packed)
         return {"ids": list_array(ids.astype(np.int32), offsets)}
 
-    parts = expand(pieces.select("sequence_id", "offset", "ids"), "ids", as_numbers, "ids array<int>")
+    placed = pieces.select("sequence_id", "offset", "ids")
+    parts = expand(placed, "ids", as_numbers, "ids array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = parts.groupBy("sequence_id").agg(F.flatten(in_order["ids"]).alias("ids"))
     size = F.size("ids")
@@ -103,7 +106,7 @@ def _encode(texts: DataFrame, subwords: Subwords, end_id: int) -> DataFrame:
         }
 
     fields = "curve_key long, doc_tokens long, ids binary"
-    return expand(texts, "text", encode, fields, ENCODING_SLICE_BYTES)
+    return expand(texts, "text", encode, fields)
 
 
 def _cut(placed: DataFrame, id_bytes: int, sequence_length: int) -> DataFrame:

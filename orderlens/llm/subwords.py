@@ -16,13 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderlens.llm.batches import Words, list_array, offsets_of, raw_bytes
+from orderlens.llm.batches import binary_array, list_array, offsets_of, raw_bytes
 from orderlens.llm.plain_words import PlainWords
 
-# Larger slices repeat fewer words, which is what makes encoding cheap.
-ENCODING_SLICE_BYTES = 4 << 20
-
-_REMEMBERED_WORDS = 400_000
+_TABLE_BITS = 21
+# A slot of the table holds a word's bytes and then its ids, each filled up with ones to this size.
+_CELL = 16
+_FILLERS = np.where(np.arange(_CELL) >= np.arange(_CELL + 1)[:, None], 255, 0).astype(np.uint8)
+_SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " Two  words,\tthen\n\nmore "
 
@@ -43,12 +44,12 @@ class Subwords:
     @classmethod
     def load(cls, spark: SparkSession, file: str) -> Subwords:
         definition = tokenizer_bytes(file)
-        size = max(Tokenizer.from_buffer(definition).get_vocab().values()) + 1
+        size = _id_count(Tokenizer.from_buffer(definition))
         return cls(spark.sparkContext.broadcast(definition), size)
 
     @property
     def id_type(self) -> np.dtype:
-        return np.dtype("<u2" if self.size < 1 << 16 else "<u4")
+        return _id_type(self.size)
 
     def spelling_order(self) -> np.ndarray:
         """All ids, in the order of their texts."""
@@ -58,7 +59,7 @@ class Subwords:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets that delimit them."""
         ids, offsets = _encoder(self.definition.value).encode(texts)
-        ended = np.insert(ids.astype(self.id_type), offsets[1:], end_id)
+        ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], end_id)
         return ended, offsets + np.arange(len(offsets))
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +69,12 @@ class Subwords:
 
 
 class WordEncoder:
-    """Encodes word by word and remembers a bounded number of words.
+    """Encodes word by word, and remembers short words in a table of ``2 ** table_bits`` slots.
 
     That is exact for a tokenizer that drops white space. Any other is given whole texts.
     """
 
-    def __init__(self, definition: bytes, capacity: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: bytes, table_bits: int = _TABLE_BITS):
         # Spark runs one task per core, so the tokenizer must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
@@ -81,8 +82,9 @@ class WordEncoder:
         self._tokenizer.no_padding()
         config = json.loads(definition)
         self._plain = PlainWords(config) if PlainWords.supports(config) else None
-        self._capacity = capacity
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._id_type = _id_type(_id_count(self._tokenizer))
+        self._table = np.full((1 << table_bits, 2 * _CELL), 255, np.uint8).view(np.uint64)
+        self._shift = np.uint64(64 - table_bits)
         whole, *parts = self._encode_texts([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._drops_space = whole == list(chain(*parts))
 
@@ -90,28 +92,51 @@ class WordEncoder:
         if not self._drops_space:
             lists = self._encode_texts(texts.to_pylist())
             return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = Words.of(texts)
-        lists = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets]
-
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._words) > self._capacity:
-            # The words that turned up first are mostly the common ones.
-            kept = self._capacity // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        matches = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = np.flatnonzero(places < 0)
-        words, encoded = vocabulary.take(new), []
-        if self._plain and (plain := self._plain.accepts(words)).any():
-            encoded.append(self._plain.encode(words.filter(plain)))
-            new, words = np.concatenate([new[plain], new[~plain]]), words.filter(~plain)
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        places[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *encoded, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        return self._ids.take(places)
+        data, edges, first_words = _word_edges(texts)
+        keys, slots = self._keys(data, edges)
+        stored = self._table.take(slots, axis=0)
+        new = np.flatnonzero((stored[:, 0] != keys[:, 0]) | (stored[:, 1] != keys[:, 1]))
+        cells = stored.view(f"V{_CELL}")[:, 1:].copy().view(self._id_type)
+        cells[new] = filler = np.iinfo(self._id_type).max
+        filled = cells != filler
+        known_before = offsets_of(np.bitwise_count(filled.view(f"u{filled.shape[1]}")).ravel())
+        words = binary_array(data, np.append(edges, len(data))).take(2 * new).cast(pa.string())
+        lists = self._encode_new(words)
+        new_ids, new_before = lists.values.to_numpy(), lists.offsets.to_numpy()
+        self._remember(keys[new], slots[new], new_ids, sizes := np.diff(new_before))
+        known_ids = cells.ravel().compress(filled.ravel())
+        ids = np.insert(known_ids, np.repeat(known_before[new], sizes), new_ids)
+        return ids, known_before[first_words] + new_before[new.searchsorted(first_words)]
+
+    def _keys(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's cell as two numbers, and its slot."""
+        starts, ends = edges[::2], edges[1::2]
+        from_each_byte = np.ndarray(len(data) - _CELL + 1, f"V{_CELL}", data, strides=1)
+        keys = from_each_byte[starts].view(np.uint64).reshape(-1, 2)
+        keys |= _FILLERS.view(np.uint64).take(ends - starts, axis=0, mode="clip")
+        mixed = keys[:, 0] * _SLOT_FACTOR + keys[:, 1]
+        return keys, ((mixed ^ mixed >> 32) * _SLOT_FACTOR >> self._shift).view(np.int64)
+
+    def _remember(
+        self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        """Store the words whose ids fit and whose cell ends in filler, which no UTF-8 text has."""
+        lanes = np.arange(_CELL // self._id_type.itemsize)
+        fits = (sizes <= len(lanes)) & (keys.view(np.uint8)[:, -1] == 255)
+        cells = np.full((fits.sum(), _CELL), 255, np.uint8)
+        cells.view(self._id_type)[lanes < sizes[fits, None]] = ids[np.repeat(fits, sizes)]
+        self._table[slots[fits]] = np.hstack([keys[fits], cells.view(np.uint64)])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word."""
+        distinct = (encoded := words.dictionary_encode()).dictionary
+        plain = self._plain.accepts(distinct) if self._plain else np.zeros(len(distinct), bool)
+        first = [self._plain.encode(distinct.filter(plain))] if plain.any() else []
+        others = distinct.filter(~plain)
+        calls = (others[at : at + _WORDS_PER_CALL] for at in range(0, len(others), _WORDS_PER_CALL))
+        lists = pa.concat_arrays([self._encode_texts([]), *first, *map(self._encode_words, calls)])
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return lists.take(places[encoded.indices.to_numpy()])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = self._tokenizer.encode(
@@ -125,6 +150,23 @@ class WordEncoder:
         return pa.array(ids, pa.list_(pa.int32()))
 
 
+def _word_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spaced-out bytes, where words start and end, and each text's first word."""
+    spaced, offsets = raw_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+    data = np.concatenate([spaced, np.full(_CELL, ord(" "), np.uint8)])
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    return data, edges, edges.searchsorted(offsets, "right") // 2
+
+
+def _id_count(tokenizer: Tokenizer) -> int:
+    return max(tokenizer.get_vocab().values()) + 1
+
+
+def _id_type(id_count: int) -> np.dtype:
+    return np.dtype("<u2" if id_count < 1 << 16 else "<u4")
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> WordEncoder:
     """One encoder per worker process, which keeps its words from task to task."""

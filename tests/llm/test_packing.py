@@ -30,7 +30,7 @@ def library_ids(texts, file=SUBWORD_TOKENIZER):
 
 @pytest.mark.parametrize("file", [SUBWORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_librarys_ids_also_after_forgetting_words(file):
-    texts, encoder = [text or "" for text in ODD_TEXTS], WordEncoder(tokenizer_bytes(file), 50)
+    texts, encoder = [text or "" for text in ODD_TEXTS], WordEncoder(tokenizer_bytes(file), 6)
     for batch in (texts, texts[::-1], [""]):
         ids, offsets = encoder.encode(pa.array(batch))
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(batch, file)
@@ -38,7 +38,8 @@ def test_the_encoder_gives_the_librarys_ids_also_after_forgetting_words(file):
 
 def test_plain_words_are_merged_as_the_library_merges_them():
     random, definition = Random(0), tokenizer_bytes(SUBWORD_TOKENIZER)
-    known = sorted(word.removesuffix("</w>") for word in Tokenizer.from_buffer(definition).get_vocab())
+    vocabulary = Tokenizer.from_buffer(definition).get_vocab()
+    known = sorted(word.removesuffix("</w>") for word in vocabulary)
     alphabets = (known, [chr(n) for n in range(0x260)], "aab'sStl1.!İ", ["a", "<|endoftext|>", "|"])
     words = ["".join(random.choices(parts, k=n % 12)) for parts in alphabets for n in range(9000)]
     texts = [" ".join(words), " ".join(known)]
@@ -93,7 +94,8 @@ def test_sequences_hold_every_row_repeats_and_null_ids_included(spark, subwords)
 
 def test_a_huge_group_of_copies_spreads_over_ranges_with_little_padding(spark, subwords):
     copies = spark.range(3000).selectExpr("id AS doc_id", "'one and the same text' AS text")
-    sizes = dict(pack_documents(copies, subwords, 2, 16).groupBy("sequence_id").sum("length").collect())
+    pieces = pack_documents(copies, subwords, 2, 16)
+    sizes = dict(pieces.groupBy("sequence_id").sum("length").collect())
     assert sum(sizes.values()) == 18_000 > 0.99 * 16 * len(sizes)
     assert len({sequence_id >> 32 for sequence_id in sizes}) == 4
 
