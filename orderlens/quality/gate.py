@@ -6,7 +6,6 @@ import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from orderlens.quality.findings import (
     Dimensions,
     find_issues,
 )
-from orderlens.session import in_parallel
 from orderlens.sources.schemas import ddl
 from orderlens.sources.scratch import pin
 from orderlens.sources.warehouse import Warehouse
@@ -84,13 +82,11 @@ class QualityPass:
 
     def run(self, fact: DataFrame, dimensions: Dimensions, gate: Gate) -> None:
         """Replace the stored findings, log a summary and apply the gate."""
-        warehouse, baselines = self._warehouse, Baselines.fit(fact)
-        findings = find_issues(fact, baselines, dimensions).select(*FINDING_COLUMNS)
-        in_parallel(
-            warehouse.spark,
-            partial(warehouse.replace_table, self._name, findings),
-            partial(baselines.publish, warehouse, f"{self._name}_statistics"),
-        )
+        baselines = Baselines.fit(fact)
+        # The statistics go first, so that no finding is ever stored without them.
+        baselines.publish(self._warehouse, f"{self._name}_statistics")
+        findings = find_issues(fact, baselines, dimensions)
+        self._warehouse.replace_table(self._name, findings.select(*FINDING_COLUMNS))
         self._counts = None
         counts = self.counts()
         if gate.outcome(counts) == "passed":

@@ -79,14 +79,14 @@ def no_broadcasts(spark):
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Make the n-th next commit under a folder name fail once, after its files are written."""
+    """Make the n-th next commit of a table fail once, after its files are written."""
     rename = Folder.rename
 
     def arm(name: str, nth: int = 1) -> None:
         attempts = []
 
         def failing_rename(folder, *names):
-            if name in folder.path:
+            if folder.path.endswith(name):
                 attempts.append(names)
                 if len(attempts) == nth:
                     raise OSError("stopped before the commit")
