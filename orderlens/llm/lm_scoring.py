@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.attention import AttentionModel, Windows
 from orderlens.llm.averaging import averaged_pass
-from orderlens.llm.batches import batched, binary_array, slices
+from orderlens.llm.batches import batched, binary_array, expand, slices
 from orderlens.llm.subwords import Subwords
 from orderlens.llm.unigrams import unigram_scores
 from orderlens.operators.joins import lookup
@@ -28,8 +28,8 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_file: str) -> D
     """Per row: ``doc_id``, ``held_out``, the unigram baseline, ``score`` and ``n_subwords``.
 
     ``score`` is the log10 probability of the text's subword ids and an end, under a model that has
-    seen every token of the rows for which ``training`` holds, once. The baseline's columns are those
-    of :func:`unigram_scores`.
+    seen every token of the rows for which ``training`` holds, once. The baseline's columns are
+    those of :func:`unigram_scores`.
 
     Whole texts are scored in bounded memory, and a null text as the empty one: the end alone.
     Repeated rows each count in training and get equal results. With nothing to learn from, all ids
@@ -62,17 +62,12 @@ def _attention_scores(docs: DataFrame, training: Column, tokenizer_file: str) ->
     spark = docs.sparkSession
     subwords = Subwords.load(spark, tokenizer_file)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return binary_array(*subwords.encode(texts, end_id=subwords.size))
-
-    encoded = pin(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            F.xxhash64("text").alias("text_hash"),
-            (~training).alias("held_out"),
-            batched(spark, encode, "binary")("text").alias("ids"),
-        )
-    )
+    def encode(texts: pa.Array) -> dict:
+        return {"ids": binary_array(*subwords.encode(texts, end_id=subwords.size))}
+
+    keys = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
+    texts = docs.select(*keys, (~training).alias("held_out"), "text")
+    encoded = pin(expand(texts, "text", encode, "ids binary"))
     model = spark.sparkContext.broadcast(fit_model(encoded.where("NOT held_out"), subwords))
 
     def score(packed: pa.Array) -> pa.Array:

@@ -6,7 +6,8 @@ others meet their counts in a shuffled join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import Words, owners, prepare_workers, slices
+from orderlens.llm.batches import Words, expand, list_array, prepare_workers, slices
 from orderlens.sources.scratch import pin
 
 _SLICE_BYTES = 4 << 20
+_SLICES_PER_SUM = 8
+_WORDS_PER_BATCH = 1 << 16
 _LONGEST_COMMON_WORD = 64
 
 
@@ -33,13 +36,12 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = 1 << 1
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, vocabulary = words + ends, distinct + (ends > 0)
     parts = pin(_parts(docs, _commonest(counts, common_words)))
-    rare = parts.where("word IS NOT NULL").join(counts.hint("shuffle_hash"), "word").select(
-        "doc_id",
-        "text_hash",
-        F.col("tokens").alias("known"),
-        (F.col("tokens") * F.log10(F.col("count") + 1)).alias("logs"),
+    rare = (
+        parts.select("doc_id", "text_hash", F.explode("rare_words").alias("word"))
+        .join(counts.hint("shuffle_hash"), "word")
+        .selectExpr("doc_id", "text_hash", "1L AS known", "log10(count + 1) AS logs")
     )
-    rows = parts.where("word IS NULL").drop("word").unionByName(rare, allowMissingColumns=True)
+    rows = parts.drop("rare_words").unionByName(rare, allowMissingColumns=True)
 
     def per_copy(name: str) -> Column:
         return F.sum(name) / F.count("tokens")
@@ -55,12 +57,22 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = 1 << 1
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    def count(_: pa.RecordBatch, words: Words) -> pa.RecordBatch:
-        times = np.bincount(words.codes, minlength=len(words.vocabulary))
-        return pa.record_batch({"word": words.vocabulary, "times": times}).filter(times > 0)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (batch["text"].fill_null("") for batch in batches)
+        tables = (_counted(text[part]) for text in texts for part in slices(text, _SLICE_BYTES))
+        for several in itertools.batched(tables, _SLICES_PER_SUM):
+            grouped = pa.concat_tables(several).group_by("word", use_threads=False)
+            yield from grouped.aggregate([("times", "sum")]).to_batches(_WORDS_PER_BATCH)
+
+    prepare_workers(docs.sparkSession)
+    partial = docs.mapInArrow(count, "word string, times_sum long")
+    return partial.groupBy("word").agg(F.sum("times_sum").alias("count"))
 
-    partial = _map_words(docs, count, "word string, times long")
-    return partial.groupBy("word").agg(F.sum("times").alias("count"))
+
+def _counted(texts: pa.Array) -> pa.Table:
+    words = Words.of(pc.ascii_lower(texts))
+    times = np.bincount(words.codes, minlength=len(words.vocabulary))
+    return pa.table({"word": words.vocabulary, "times": times}).filter(times > 0)
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
@@ -73,40 +85,23 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _parts(docs: DataFrame, common: pa.Table) -> DataFrame:
-    """For each row, its totals over the common words, and one row for each of its other words."""
+    """For each row, its totals over the common words, and its ``rare_words``."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def split(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+    def split(texts: pa.Array) -> dict:
+        words = Words.of(pc.ascii_lower(texts))
         places = pc.index_in(words.vocabulary, value_set=shared.value["word"])
         counts = shared.value["count"].take(places).fill_null(0).to_numpy()
-        owner, sizes, rare = owners(words.offsets), np.diff(words.offsets), (counts == 0)[words.codes]
-        pairs, times = np.unique(owner[rare] << 32 | words.codes[rare], return_counts=True)
-        known = sizes - np.bincount(owner[rare], minlength=len(batch))
-        logs = np.bincount(owner, np.log10(counts + 1)[words.codes], len(batch))
-        rows, rare_words = np.r_[: len(batch), pairs >> 32], words.vocabulary.take(pairs & 0xFFFFFFFF)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "text_hash": batch["text_hash"].take(rows),
-                "word": pa.concat_arrays([pa.nulls(len(batch), rare_words.type), rare_words]),
-                "tokens": np.r_[sizes, times],
-                "known": np.r_[known, np.zeros_like(times)],
-                "logs": np.r_[logs, np.zeros(len(times))],
-            }
-        )
+        logs = np.log10(counts + 1).take(words.codes)
+        rare = np.flatnonzero(logs == 0)
+        rare_offsets = rare.searchsorted(words.offsets)
+        return {
+            "tokens": np.diff(words.offsets),
+            "known": np.diff(words.offsets - rare_offsets),
+            "logs": np.array([part.sum() for part in np.split(logs, words.offsets[1:-1])]),
+            "rare_words": list_array(words.vocabulary.take(words.codes[rare]), rare_offsets),
+        }
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    schema = "doc_id long, text_hash long, word string, tokens long, known long, logs double"
-    return _map_words(keyed, split, schema)
-
-
-def _map_words(
-    docs: DataFrame, kernel: Callable[[pa.RecordBatch, Words], pa.RecordBatch], schema: str
-) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(texts := batch["text"].fill_null(""), _SLICE_BYTES):
-                yield kernel(batch[part], Words.of(pc.ascii_lower(texts[part])))
-
-    prepare_workers(docs.sparkSession)
-    return docs.mapInArrow(run, schema)
+    fields = "tokens long, known long, logs double, rare_words array<string>"
+    return expand(keyed, "text", split, fields, _SLICE_BYTES)
