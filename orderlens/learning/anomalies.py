@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.learning.effects import GroupEffects
-from orderlens.operators.joins import Lookup, enrich
+from orderlens.operators.joins import enrich, lookup
 from orderlens.sources.scratch import pin
 
 SIGNALS = ("unusual_quantity", "unusual_price", "off_list_price", "inconsistent_total")
@@ -56,11 +56,14 @@ def score_orders(orders: DataFrame, list_prices: DataFrame) -> DataFrame:
 
 def _signals(orders: DataFrame, list_prices: DataFrame) -> DataFrame:
     quantity, price = F.col("quantity").cast("double"), F.col("unit_price").cast("double")
-    scaled = pin(orders).withColumns({"log_quantity": _log(quantity), "log_price": _log(price)})
+    listed = lookup(orders, list_prices.withColumn("listed", F.lit(True)), "product_id")
+    # An unknown product has no going price, so whatever it cost is not held against the order.
+    log_price = F.when(F.col("listed"), _log(price))
+    scaled = pin(listed).withColumns({"log_quantity": _log(quantity), "log_price": log_price})
     targets, keys = ("log_quantity", "log_price"), ("product_id", "customer_id")
     # A product has one going price, so a single order of it says a lot; hardly shrink.
     effects = GroupEffects.fit(scaled, targets, keys, prior_rows=1.0)
-    rows = enrich(scaled, *effects.offsets.values(), Lookup(list_prices, "product_id"))
+    rows = enrich(scaled, *effects.offsets.values())
     values = (
         F.col("log_quantity") - effects.expected("log_quantity"),
         F.col("log_price") - effects.expected("log_price"),
