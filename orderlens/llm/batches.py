@@ -25,10 +25,10 @@ import orderlens
 from orderlens.sources.folders import TemporaryFolder
 from orderlens.sources.scratch import shared_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # By default a batch grows to 64 MiB, and both sides allocate buffers of that size for every task.
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3900k"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2000k"
 # The settings of glibc's allocator for when to return free memory, and when to map a block anew.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
@@ -167,6 +167,12 @@ class Words:
         return cls(encoded.dictionary, np.delete(codes, empty), offsets)
 
 
+def release_freed_memory() -> None:
+    """Give the system back what a one-off job, such as loading a tokenizer, has left unused."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 @cache
 def _reuse_freed_memory() -> None:
     """Let a worker keep some freed memory, since every slice needs the same scratch arrays again.
@@ -174,6 +180,7 @@ def _reuse_freed_memory() -> None:
     Returning them to the system and faulting them back in can cost as much as the work itself.
     """
     if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).mallopt(_M_TRIM_THRESHOLD, 128 << 20)
-        ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+        ctypes.CDLL(None).mallopt(_M_TRIM_THRESHOLD, 48 << 20)
+        ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, 16 << 20)
+        pa.default_memory_pool().release_unused()
         pa.set_memory_pool(pa.system_memory_pool())

@@ -31,8 +31,6 @@ from orderlens.sources.scratch import pin, pin_outcome
 
 # What identifies a text, even if an id should come with several.
 _TEXT_KEY = ["doc_id", "text_hash"]
-# Signatures take many passes over a slice, so it should stay in the processor's cache.
-_SKETCH_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,7 @@ class NearDuplicates:
             )
 
         fields = "n_shingles long, digest binary, buckets array<long>"
-        sketched = batched(texts.sparkSession, sketch, fields, _SKETCH_SLICE_BYTES)("text")
+        sketched = batched(texts.sparkSession, sketch, fields)("text")
         return texts.select(*_TEXT_KEY, sketched.alias("sketch")).select(*_TEXT_KEY, "sketch.*")
 
     def _in_blocks(self, members: DataFrame, by: Sequence[str]) -> DataFrame:

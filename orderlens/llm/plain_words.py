@@ -7,6 +7,8 @@ tokenizer's own pattern and merges can be applied to a whole batch in a third of
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,6 +34,12 @@ class PlainWords:
         ids = np.array([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in merges])
         self._pairs, self._merged = pd.Index(ids[:, 0] << 32 | ids[:, 1]), ids[:, 2]
 
+    @classmethod
+    def of(cls, definition: bytes) -> PlainWords | None:
+        """The compact tables of a tokenizer file, if it is of this kind."""
+        config = json.loads(definition)
+        return cls(config) if cls.supports(config) else None
+
     @staticmethod
     def supports(config: dict) -> bool:
         """Whether it is a lower-casing, byte-level BPE with word ends and a split pattern."""

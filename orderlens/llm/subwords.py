@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,10 +14,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderlens.llm.batches import binary_array, list_array, offsets_of, raw_bytes
+from orderlens.llm.batches import (
+    binary_array,
+    list_array,
+    offsets_of,
+    raw_bytes,
+    release_freed_memory,
+)
 from orderlens.llm.plain_words import PlainWords
 
-_TABLE_BITS = 21
+_TABLE_BITS = 20
 # A slot of the table holds a word's bytes and then its ids, each filled up with ones to this size.
 _CELL = 16
 _FILLERS = np.where(np.arange(_CELL) >= np.arange(_CELL + 1)[:, None], 255, 0).astype(np.uint8)
@@ -27,6 +31,8 @@ _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " Two  words,\tthen\n\nmore "
 
+_loaded: dict[bytes, WordEncoder] = {}
+
 
 def tokenizer_bytes(file: str) -> bytes:
     """A tokenizer file on the submitting machine. A bare name is looked up in ``TOKENIZER_DIR``."""
@@ -39,13 +45,15 @@ class Subwords:
     """A tokenizer that tasks can use, and the narrowest integer type that holds its ids."""
 
     definition: Broadcast[bytes]
+    plain: Broadcast[PlainWords | None]
     size: int
 
     @classmethod
     def load(cls, spark: SparkSession, file: str) -> Subwords:
         definition = tokenizer_bytes(file)
         size = _id_count(Tokenizer.from_buffer(definition))
-        return cls(spark.sparkContext.broadcast(definition), size)
+        shared = map(spark.sparkContext.broadcast, (definition, PlainWords.of(definition)))
+        return cls(*shared, size)
 
     @property
     def id_type(self) -> np.dtype:
@@ -58,7 +66,7 @@ class Subwords:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets that delimit them."""
-        ids, offsets = _encoder(self.definition.value).encode(texts)
+        ids, offsets = _encoder(self.definition.value, self.plain.value).encode(texts)
         ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], end_id)
         return ended, offsets + np.arange(len(offsets))
 
@@ -74,14 +82,13 @@ class WordEncoder:
     That is exact for a tokenizer that drops white space. Any other is given whole texts.
     """
 
-    def __init__(self, definition: bytes, table_bits: int = _TABLE_BITS):
+    def __init__(self, definition: bytes, plain: PlainWords | None, table_bits: int = _TABLE_BITS):
         # Spark runs one task per core, so the tokenizer must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        config = json.loads(definition)
-        self._plain = PlainWords(config) if PlainWords.supports(config) else None
+        self._plain = plain
         self._id_type = _id_type(_id_count(self._tokenizer))
         self._table = np.full((1 << table_bits, 2 * _CELL), 255, np.uint8).view(np.uint64)
         self._shift = np.uint64(64 - table_bits)
@@ -167,7 +174,10 @@ def _id_type(id_count: int) -> np.dtype:
     return np.dtype("<u2" if id_count < 1 << 16 else "<u4")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> WordEncoder:
+def _encoder(definition: bytes, plain: PlainWords | None) -> WordEncoder:
     """One encoder per worker process, which keeps its words from task to task."""
-    return WordEncoder(definition)
+    if definition not in _loaded:
+        _loaded.clear()
+        _loaded[definition] = WordEncoder(definition, plain)
+        release_freed_memory()
+    return _loaded[definition]

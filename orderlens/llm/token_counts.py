@@ -22,6 +22,8 @@ from orderlens.llm.transducer import PAD, START, Transducer
 
 CHUNK_LENGTH = 128
 
+# Enough chunks side by side to make each numpy step worth its call.
+_SLICE_BYTES = 2 << 20
 _MAX_STATES = 1 << 19
 _STATE_BITS = 32
 _PROBE = "Unbelievably,  the tokenizer's 2,048 internationalizations re-counted\n𓀀 straße!"
@@ -42,7 +44,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(_counter(shared.value).count(texts.to_pylist()))
 
-    n_tokens = batched(docs.sparkSession, count, "long")("text")
+    n_tokens = batched(docs.sparkSession, count, "long", _SLICE_BYTES)("text")
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     counted = docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.hilbert import hilbert_keys
 from orderlens.llm.packing import assemble_sequences, pack_documents
+from orderlens.llm.plain_words import PlainWords
 from orderlens.llm.queries import SUBWORD_TOKENIZER, packed_pieces, read_table
 from orderlens.llm.subwords import Subwords, WordEncoder, tokenizer_bytes
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward, documents, prose
@@ -30,7 +31,8 @@ def library_ids(texts, file=SUBWORD_TOKENIZER):
 
 @pytest.mark.parametrize("file", [SUBWORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_librarys_ids_also_after_forgetting_words(file):
-    texts, encoder = [text or "" for text in ODD_TEXTS], WordEncoder(tokenizer_bytes(file), 6)
+    texts, definition = [text or "" for text in ODD_TEXTS], tokenizer_bytes(file)
+    encoder = WordEncoder(definition, PlainWords.of(definition), table_bits=6)
     for batch in (texts, texts[::-1], [""]):
         ids, offsets = encoder.encode(pa.array(batch))
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(batch, file)
@@ -43,7 +45,7 @@ def test_plain_words_are_merged_as_the_library_merges_them():
     alphabets = (known, [chr(n) for n in range(0x260)], "aab'sStl1.!İ", ["a", "<|endoftext|>", "|"])
     words = ["".join(random.choices(parts, k=n % 12)) for parts in alphabets for n in range(9000)]
     texts = [" ".join(words), " ".join(known)]
-    ids, offsets = WordEncoder(definition).encode(pa.array(texts))
+    ids, offsets = WordEncoder(definition, PlainWords.of(definition)).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts)
 
 
