@@ -65,7 +65,9 @@ class PlainWords:
     def encode(self, words: pa.Array) -> pa.Array:
         """The list of ids of each word."""
         text = pc.binary_join(list_array(words, np.array([0, len(words)])), " ")[0].as_py()
-        pieces = pa.array(self._pieces.findall(f" {text.lower()} ")).dictionary_encode()
+        # By default the search gives up the interpreter's lock for each match, which costs as much.
+        found = self._pieces.findall(f" {text.lower()} ", concurrent=False)
+        pieces = pa.array(found, pa.string()).dictionary_encode()
         codes = pieces.indices.to_numpy()
         lists = self._merge(pieces.dictionary).take(codes[codes > 0])
         # The space comes first, so it has code 0.
