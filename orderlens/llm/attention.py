@@ -10,26 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
+from orderlens.llm.attention_layers import (
+    BATCH_WINDOWS,
+    CLASSES,
+    LAYER_ROWS,
+    STRIDE,
+    WIDTH,
+    WINDOW,
+    Network,
+    split_layers,
+)
 from orderlens.llm.averaging import Adam
 from orderlens.llm.batches import offsets_of, owners
 
-WIDTH, HIDDEN, CLASSES = 8, 16, 48
-# A window reads WINDOW ids and scores the STRIDE last; the others overlap the window before it.
-WINDOW, STRIDE = 24, 16
-
-_WINDOWS_PER_STEP = 256
 # With all weights within this bound no exponent overflows, so a softmax needs no maximum.
 _WEIGHT_BOUND = 2.0
-_LAYER_SHAPES = ((WIDTH, WIDTH), (WIDTH, HIDDEN), (WIDTH, HIDDEN), (HIDDEN, CLASSES))
-_LAYER_ROWS = np.cumsum([rows * columns // WIDTH for rows, columns in _LAYER_SHAPES])
-_DISTANCES = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
-# The current id has its own path. Given the chance, the single head would attend to nothing else.
-_CAUSAL_MASK = np.where(_DISTANCES > 0, np.exp(-0.5 * _DISTANCES), 0).astype(np.float32)
-_ONES = np.ones(WINDOW, np.float32)
+# Row n marks the first n targets of a window.
+_FIRST_TARGETS = np.arange(STRIDE) < np.arange(STRIDE + 1)[:, None]
+_ROW_MEAN = np.full(WIDTH, 1 / WIDTH, np.float32)
 
 
 @dataclass(frozen=True)
@@ -60,34 +61,24 @@ class Windows:
         order = np.arange(len(texts))
         if shuffled:
             np.random.default_rng(0).shuffle(order)
-        for at in range(0, len(order), _WINDOWS_PER_STEP):
-            chosen = order[at : at + _WINDOWS_PER_STEP]
+        for at in range(0, len(order), BATCH_WINDOWS):
+            chosen = order[at : at + BATCH_WINDOWS]
             span = spans[places[chosen]].astype(np.int64)
-            real = np.arange(STRIDE) < remaining[chosen, None]
+            real = _FIRST_TARGETS.take(remaining[chosen], axis=0, mode="clip")
             yield cls(span[:, :-1], span[:, lead:].ravel(), real.ravel(), texts[chosen])
 
 
-class _Trace(NamedTuple):
-    """What the forward pass computed, with one row per target from ``current`` on."""
-
-    embedded: np.ndarray
-    keys: np.ndarray
-    attention: np.ndarray
-    current: np.ndarray
-    query: np.ndarray
-    attention_total: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    boosts: np.ndarray
-    boost_total: np.ndarray
-
-
 class AttentionModel:
     """``weights`` holds the layers and then one embedding per id, as rows of :data:`WIDTH`."""
 
     def __init__(self, frequencies: np.ndarray, classes: np.ndarray, weights: np.ndarray):
         self.frequencies, self.classes, self.weights = frequencies, classes, weights
-        self._class_shares = np.bincount(classes, frequencies, CLASSES).astype(weights.dtype)
+        class_shares = np.bincount(classes, frequencies, CLASSES).astype(weights.dtype)
+        self._network = Network(weights, class_shares)
+
+    def __reduce__(self) -> tuple:
+        """The network's arrays are views of each other, so a copy must set up its own."""
+        return AttentionModel, (self.frequencies, self.classes, self.weights)
 
     @classmethod
     def untrained(cls, counts: np.ndarray, spelling_order: np.ndarray) -> AttentionModel:
@@ -100,9 +91,9 @@ class AttentionModel:
         before = np.cumsum(frequencies[spelling_order]) - frequencies[spelling_order] / 2
         classes = np.empty(len(counts), np.int64)
         classes[spelling_order] = before * CLASSES
-        shape = (_LAYER_ROWS[-1] + len(counts), WIDTH)
+        shape = (LAYER_ROWS + len(counts), WIDTH)
         weights = np.random.default_rng(0).normal(0, 0.2, shape).astype(np.float32)
-        _layers(weights)[-1][:] = 0
+        split_layers(weights)[-1][:] = 0
         return cls(frequencies, classes, weights)
 
     def with_weights(self, weights: np.ndarray) -> AttentionModel:
@@ -118,13 +109,12 @@ class AttentionModel:
 
     def probabilities(self, windows: Windows) -> np.ndarray:
         """The probability of each target after the ids before it."""
-        trace = self._forward(windows)
-        boost = trace.boosts.take(self._target_cells(windows))
-        return self.frequencies[windows.targets] * boost / trace.boost_total
+        lifts = self._network.lifts(windows.inputs, self.classes.take(windows.targets))
+        return self.frequencies.take(windows.targets) * lifts
 
     def train(self, batches: Iterable[Windows], rate: float) -> int:
         """One gradient step per batch, in place. Returns the number of tokens seen."""
-        layers, embeddings = np.split(self.weights, _LAYER_ROWS[-1:])
+        layers, embeddings = np.split(self.weights, [LAYER_ROWS])
         optimiser, tokens = Adam(layers), 0
         # Adagrad with one sum per id, so a step touches only the ids that it saw.
         squares = np.ones(len(embeddings), np.float32)
@@ -132,78 +122,32 @@ class AttentionModel:
             layer_gradient, ids, id_gradient = self.gradients(windows)
             optimiser.step(layer_gradient, rate / (1 + step / 100) ** 0.5)
             layers.clip(-_WEIGHT_BOUND, _WEIGHT_BOUND, out=layers)
-            squares[ids] += np.einsum("iw,iw->i", id_gradient, id_gradient) / WIDTH
-            moved = embeddings[ids] - id_gradient * (20 * rate / np.sqrt(squares[ids]))[:, None]
-            embeddings[ids] = moved.clip(-_WEIGHT_BOUND, _WEIGHT_BOUND)
-            tokens += int(windows.real.sum())
+            squares[ids] = summed = squares.take(ids) + np.square(id_gradient) @ _ROW_MEAN
+            id_gradient *= (20 * rate / np.sqrt(summed))[:, None]
+            moved = embeddings.take(ids, axis=0) - id_gradient
+            _whole_rows(embeddings)[ids] = _whole_rows(moved.clip(-_WEIGHT_BOUND, _WEIGHT_BOUND))
+            tokens += int(np.count_nonzero(windows.real))
         return tokens
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the negative log likelihood: for the layers' rows, and the input ids with theirs."""
-        transposed = (layer.T.copy() for layer in _layers(self.weights))
-        to_query, from_current, from_context, to_classes = transposed
-        trace, shares = self._forward(windows), self._class_shares
-        # The error is this matrix times ``scale`` by row and ``shares`` by column. Scaling its
-        # narrower neighbours instead saves two passes over it.
-        error, scale = trace.boosts, (windows.real / trace.boost_total)[:, None]
-        own_share = shares[self.classes[windows.targets]]
-        error.ravel()[self._target_cells(windows)] -= trace.boost_total / own_share
-        d_hidden = error @ (to_classes * shares[:, None])
-        d_hidden *= (1 - trace.hidden**2) * scale
-        d_context = d_hidden @ from_context / trace.attention_total
-        d_scores = _by_window(d_context) @ trace.keys
-        d_scores -= _by_window(np.einsum("tw,tw->t", d_context, trace.context)[:, None])
-        d_scores *= trace.attention
-        d_query = (d_scores @ trace.embedded).reshape(-1, WIDTH) * (1 - trace.query**2)
-        d_embedded = trace.attention.mT @ _by_window(d_context)
-        d_embedded += d_scores.mT @ _by_window(trace.query)
-        d_embedded[:, -STRIDE:] += _by_window(d_hidden @ from_current + d_query @ to_query)
-        by_layer = (
-            trace.current.T @ d_query,
-            trace.current.T @ d_hidden,
-            trace.context.T @ d_hidden,
-            (trace.hidden * scale).T @ error * shares,
-        )
-        layer_gradient = np.concatenate([part.reshape(-1, WIDTH) for part in by_layer])
-        return layer_gradient, *self._sum_by_id(windows.inputs.ravel(), d_embedded)
-
-    def _forward(self, windows: Windows) -> _Trace:
-        to_query, from_current, from_context, to_classes = _layers(self.weights)
-        embedded = self.weights[_LAYER_ROWS[-1] :].take(windows.inputs, axis=0)
-        current = embedded[:, -STRIDE:].reshape(-1, WIDTH)
-        query = np.tanh(current @ to_query)
-        keys = embedded.mT.copy()
-        attention = _by_window(query) @ keys
-        np.exp(attention, out=attention)
-        attention *= _CAUSAL_MASK
-        total = (attention.reshape(-1, WINDOW) @ _ONES)[:, None]
-        context = (attention @ embedded).reshape(-1, WIDTH) / total
-        hidden = current @ from_current
-        hidden += context @ from_context
-        boosts = np.tanh(hidden, out=hidden) @ to_classes
-        boost_total = np.exp(boosts, out=boosts) @ self._class_shares
-        return _Trace(
-            embedded, keys, attention, current, query, total, context, hidden, boosts, boost_total
-        )
-
-    def _target_cells(self, windows: Windows) -> np.ndarray:
-        return np.arange(len(windows.targets)) * CLASSES + self.classes[windows.targets]
+        classes = self.classes.take(windows.targets)
+        d_layers, d_inputs = self._network.gradients(windows.inputs, classes, windows.real)
+        return d_layers, *self._sum_by_id(windows.inputs.ravel(), d_inputs)
 
     def _sum_by_id(self, inputs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = np.zeros(len(self.classes), bool)
-        seen[inputs] = True
-        ids, place = np.flatnonzero(seen), np.empty(len(seen), np.int64)
-        place[ids] = np.arange(len(ids))
-        cells = np.arange(len(ids) * WIDTH).reshape(-1, WIDTH).take(place[inputs], axis=0)
-        sums = np.zeros(len(ids) * WIDTH, rows.dtype)
-        np.add.at(sums, cells.ravel(), rows.ravel())
-        return ids, sums.reshape(-1, WIDTH)
-
-
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    parts = np.split(weights, _LAYER_ROWS)
-    return [rows.reshape(shape) for rows, shape in zip(parts, _LAYER_SHAPES)]
-
-
-def _by_window(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, STRIDE, rows.shape[-1])
+        place, order = np.empty(len(self.classes), np.int32), np.arange(len(inputs), dtype=np.int32)
+        place[inputs] = order
+        ids = inputs.compress(place.take(inputs) == order)
+        place[ids] = order[: len(ids)]
+        # As a complex number, two neighbouring values are added in one step.
+        pairs = rows.view(np.result_type(rows, np.complex64)).ravel()
+        cells = np.arange(len(ids) * WIDTH // 2).reshape(len(ids), -1)
+        sums = np.zeros(cells.size, pairs.dtype)
+        np.add.at(sums, cells.take(place.take(inputs), axis=0).ravel(), pairs)
+        return ids, sums.view(rows.dtype).reshape(-1, WIDTH)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, and is therefore copied in one step."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()
