@@ -85,7 +85,7 @@ def expand(
     prepare_workers(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, slice_bytes):
             values, others = batch[column].fill_null(""), batch.drop_columns(column)
             for part in slices(values, slice_bytes):
                 kept = dict(zip(others.column_names, others[part].columns))
@@ -95,6 +95,16 @@ def expand(
     return rows.mapInArrow(run, schema)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of at least ``least_bytes`` except for the last."""
+    for first in batches:
+        run, size = [first], first.nbytes
+        while size < least_bytes and (batch := next(batches, None)) is not None:
+            run.append(batch)
+            size += batch.nbytes
+        yield pa.concat_batches(run) if len(run) > 1 else first
+
+
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values, each of about ``slice_bytes`` unless a single value is larger."""
     _reuse_freed_memory()

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.attention import AttentionModel, Windows
 from orderlens.llm.averaging import averaged_pass
-from orderlens.llm.batches import batched, binary_array, expand, slices
+from orderlens.llm.batches import Words, batched, binary_array, expand, slices
 from orderlens.llm.subwords import Subwords
-from orderlens.llm.unigrams import unigram_scores
+from orderlens.llm.unigrams import PART_FIELDS, SPLIT_BYTES, UnigramModel, text_key
 from orderlens.operators.joins import lookup
 from orderlens.sources.scratch import pin, pin_outcome
 
@@ -29,7 +29,7 @@ def score_documents(docs: DataFrame, training: Column, tokenizer_file: str) -> D
 
     ``score`` is the log10 probability of the text's subword ids and an end, under a model that has
     seen every token of the rows for which ``training`` holds, once. The baseline's columns are
-    those of :func:`unigram_scores`.
+    those of :meth:`UnigramModel.scores`.
 
     Whole texts are scored in bounded memory, and a null text as the empty one: the end alone.
     Repeated rows each count in training and get equal results. With nothing to learn from, all ids
@@ -50,24 +50,30 @@ def fit_model(encoded: DataFrame, subwords: Subwords) -> AttentionModel:
 
 
 def _scores(docs: DataFrame, training: Column, tokenizer_file: str) -> DataFrame:
-    spark, key = docs.sparkSession, F.struct("doc_id", "text_hash")
-    baseline = pin_outcome(spark, lambda: unigram_scores(docs, training))
-    scores = pin_outcome(spark, lambda: _attention_scores(docs, training, tokenizer_file))
-    keyed = baseline.withColumn("key", key).drop("doc_id", "text_hash")
-    joined = lookup(scores.withColumn("key", key), keyed, "key")
+    subwords = Subwords.load(docs.sparkSession, tokenizer_file)
+    unigrams = UnigramModel(docs.where(training))
+    texts = docs.select(*text_key(), (~training).alias("held_out"), "text")
+    encoded = pin(_encoded(texts, subwords, unigrams))
+    baseline = pin(unigrams.scores(encoded))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    scores = pin(_attention_scores(encoded.select("doc_id", key, "held_out", "ids"), subwords))
+    joined = lookup(scores, baseline.select(key, *baseline.columns[2:]), "key")
     return joined.select("doc_id", "held_out", *baseline.columns[2:], "score", "n_subwords")
 
 
-def _attention_scores(docs: DataFrame, training: Column, tokenizer_file: str) -> DataFrame:
-    spark = docs.sparkSession
-    subwords = Subwords.load(spark, tokenizer_file)
+def _encoded(texts: DataFrame, subwords: Subwords, unigrams: UnigramModel) -> DataFrame:
+    """What both models need of each text, from one reading of its words."""
+    split = unigrams.splitter()
 
-    def encode(texts: pa.Array) -> dict:
-        return {"ids": binary_array(*subwords.encode(texts, end_id=subwords.size))}
+    def encode(batch: pa.Array) -> dict:
+        words = Words.of(batch)
+        return {"ids": binary_array(*subwords.encode(batch, subwords.size, words)), **split(words)}
 
-    keys = F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
-    texts = docs.select(*keys, (~training).alias("held_out"), "text")
-    encoded = pin(expand(texts, "text", encode, "ids binary"))
+    return expand(texts, "text", encode, f"ids binary, {PART_FIELDS}", SPLIT_BYTES)
+
+
+def _attention_scores(encoded: DataFrame, subwords: Subwords) -> DataFrame:
+    spark = encoded.sparkSession
     model = spark.sparkContext.broadcast(fit_model(encoded.where("NOT held_out"), subwords))
 
     def score(packed: pa.Array) -> pa.Array:

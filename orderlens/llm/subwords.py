@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens.llm.batches import (
+    Words,
     binary_array,
     list_array,
     offsets_of,
@@ -64,9 +65,14 @@ class Subwords:
         spell = Tokenizer.from_buffer(self.definition.value).id_to_token
         return np.array(sorted(range(self.size), key=lambda at: spell(at) or ""))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the offsets that delimit them."""
-        ids, offsets = _encoder(self.definition.value, self.plain.value).encode(texts)
+    def encode(
+        self, texts: pa.Array, end_id: int, words: Words | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the offsets that delimit them.
+
+        A caller that has the texts' ``words`` already can pass them, to save splitting them again.
+        """
+        ids, offsets = _encoder(self.definition.value, self.plain.value).encode(texts, words)
         ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], end_id)
         return ended, offsets + np.arange(len(offsets))
 
@@ -95,10 +101,16 @@ class WordEncoder:
         whole, *parts = self._encode_texts([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._drops_space = whole == list(chain(*parts))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
         if not self._drops_space:
             lists = self._encode_texts(texts.to_pylist())
             return lists.values.to_numpy(), lists.offsets.to_numpy()
+        if words is None:
+            return self._through_table(texts)
+        by_word = list_array(*self._through_table(words.vocabulary)).take(words.codes)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
+
+    def _through_table(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, edges, first_words = _word_edges(texts)
         keys, slots = self._keys(data, edges)
         stored = self._table.take(slots, axis=0)

@@ -7,7 +7,8 @@ others meet their counts in a shuffled join.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +16,85 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import Words, expand, list_array, prepare_workers, slices
+from orderlens.llm.batches import Words, expand, gathered, list_array, prepare_workers, slices
 from orderlens.sources.scratch import pin
 
-_SLICE_BYTES = 4 << 20
+# The larger a slice, the fewer of its words are new to it.
+SPLIT_BYTES = 4 << 20
+PART_FIELDS = "tokens long, known long, logs double, rare_words array<string>"
+
 _SLICES_PER_SUM = 8
 _WORDS_PER_BATCH = 1 << 16
-_LONGEST_COMMON_WORD = 64
+_COMMON_WORDS, _LONGEST_COMMON_WORD = 1 << 18, 64
+_TEXT_KEY = ("doc_id", "text_hash")
 
 
-def unigram_scores(docs: DataFrame, training: Column, common_words: int = 1 << 18) -> DataFrame:
-    """Per distinct ``doc_id`` and ``text_hash``: ``n_tokens``, ``n_known``, ``train_tokens`` and
-    ``base_score``.
+class UnigramModel:
+    """The word counts of some training documents.
 
     Tokens are the words, A to Z lower-cased, and one end. A token seen ``c`` times among the ``N``
     training tokens, ``V`` of them distinct, adds ``log10((c + 1) / (N + V + 1))`` to the score.
+
+    Scoring has two halves, so that the first can share a pass over the texts with other work:
+    :meth:`splitter` makes each text's :data:`PART_FIELDS`, and :meth:`scores` finishes from those.
     """
-    counts = pin(_word_counts(docs.where(training).select("text")))
-    ends = docs.where(training).count()
-    words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    total, vocabulary = words + ends, distinct + (ends > 0)
-    parts = pin(_parts(docs, _commonest(counts, common_words)))
-    rare = (
-        parts.select("doc_id", "text_hash", F.explode("rare_words").alias("word"))
-        .join(counts.hint("shuffle_hash"), "word")
-        .selectExpr("doc_id", "text_hash", "1L AS known", "log10(count + 1) AS logs")
-    )
-    rows = parts.drop("rare_words").unionByName(rare, allowMissingColumns=True)
-
-    def per_copy(name: str) -> Column:
-        return F.sum(name) / F.count("tokens")
-
-    n_tokens = per_copy("tokens").cast("long") + 1
-    logs = per_copy("logs") + float(np.log10(ends + 1))
-    return rows.groupBy("doc_id", "text_hash").agg(
-        n_tokens.alias("n_tokens"),
-        (per_copy("known").cast("long") + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (logs - n_tokens * float(np.log10(total + vocabulary + 1))).alias("base_score"),
-    )
+
+    def __init__(self, training: DataFrame, common_words: int = _COMMON_WORDS):
+        self._counts, self._ends = pin(_word_counts(training.select("text"))), training.count()
+        sizes = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
+        words, distinct = self._counts.agg(*sizes).first()
+        self._total, self._vocabulary = words + self._ends, distinct + (self._ends > 0)
+        common = _commonest(self._counts, common_words)
+        self._common = training.sparkSession.sparkContext.broadcast(common)
+
+    def splitter(self) -> Callable[[Words], dict]:
+        """A kernel for each text's totals over the common words, and its ``rare_words``."""
+        common = self._common
+        return lambda words: _split(words, common.value)
+
+    def scores(self, parts: DataFrame) -> DataFrame:
+        """Per distinct ``doc_id`` and ``text_hash`` of the pinned ``parts``: ``n_tokens``,
+        ``n_known``, ``train_tokens`` and ``base_score``."""
+        rare = (
+            parts.select(*_TEXT_KEY, F.explode("rare_words").alias("word"))
+            .join(self._counts.hint("shuffle_hash"), "word")
+            .selectExpr(*_TEXT_KEY, "1L AS known", "log10(count + 1) AS logs")
+        )
+        common = parts.select(*_TEXT_KEY, "tokens", "known", "logs")
+        rows = common.unionByName(rare, allowMissingColumns=True)
+
+        def per_copy(name: str) -> Column:
+            return F.sum(name) / F.count("tokens")
+
+        n_tokens = per_copy("tokens").cast("long") + 1
+        logs = per_copy("logs") + math.log10(self._ends + 1)
+        return rows.groupBy(*_TEXT_KEY).agg(
+            n_tokens.alias("n_tokens"),
+            (per_copy("known").cast("long") + int(self._ends > 0)).alias("n_known"),
+            F.lit(self._total).cast("long").alias("train_tokens"),
+            (logs - n_tokens * math.log10(self._total + self._vocabulary + 1)).alias("base_score"),
+        )
+
+
+def unigram_scores(
+    docs: DataFrame, training: Column, common_words: int = _COMMON_WORDS
+) -> DataFrame:
+    """The :meth:`UnigramModel.scores` of all rows, learned from those where ``training`` holds."""
+    model = UnigramModel(docs.where(training), common_words)
+    split, keyed = model.splitter(), docs.select(*text_key(), "text")
+    parts = expand(keyed, "text", lambda texts: split(Words.of(texts)), PART_FIELDS, SPLIT_BYTES)
+    return model.scores(pin(parts))
+
+
+def text_key() -> list[Column]:
+    """What identifies a text, even if an id should come with several."""
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (batch["text"].fill_null("") for batch in batches)
-        tables = (_counted(text[part]) for text in texts for part in slices(text, _SLICE_BYTES))
+        texts = (batch["text"].fill_null("") for batch in gathered(batches, SPLIT_BYTES))
+        tables = (_counted(text[part]) for text in texts for part in slices(text, SPLIT_BYTES))
         for several in itertools.batched(tables, _SLICES_PER_SUM):
             grouped = pa.concat_tables(several).group_by("word", use_threads=False)
             yield from grouped.aggregate([("times", "sum")]).to_batches(_WORDS_PER_BATCH)
@@ -84,24 +119,15 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(level >= fitting[0]).toArrow().combine_chunks()
 
 
-def _parts(docs: DataFrame, common: pa.Table) -> DataFrame:
-    """For each row, its totals over the common words, and its ``rare_words``."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def split(texts: pa.Array) -> dict:
-        words = Words.of(pc.ascii_lower(texts))
-        places = pc.index_in(words.vocabulary, value_set=shared.value["word"])
-        counts = shared.value["count"].take(places).fill_null(0).to_numpy()
-        logs = np.log10(counts + 1).take(words.codes)
-        rare = np.flatnonzero(logs == 0)
-        rare_offsets = rare.searchsorted(words.offsets)
-        return {
-            "tokens": np.diff(words.offsets),
-            "known": np.diff(words.offsets - rare_offsets),
-            "logs": np.array([part.sum() for part in np.split(logs, words.offsets[1:-1])]),
-            "rare_words": list_array(words.vocabulary.take(words.codes[rare]), rare_offsets),
-        }
-
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    fields = "tokens long, known long, logs double, rare_words array<string>"
-    return expand(keyed, "text", split, fields, _SLICE_BYTES)
+def _split(words: Words, common: pa.Table) -> dict:
+    spelled = pc.ascii_lower(words.vocabulary)
+    counts = common["count"].take(pc.index_in(spelled, value_set=common["word"]))
+    logs = np.log10(counts.fill_null(0).to_numpy() + 1).take(words.codes)
+    rare = np.flatnonzero(logs == 0)
+    rare_offsets = rare.searchsorted(words.offsets)
+    return {
+        "tokens": np.diff(words.offsets),
+        "known": np.diff(words.offsets - rare_offsets),
+        "logs": np.array([part.sum() for part in np.split(logs, words.offsets[1:-1])]),
+        "rare_words": list_array(spelled.take(words.codes[rare]), rare_offsets),
+    }

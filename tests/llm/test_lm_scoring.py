@@ -1,13 +1,19 @@
 """The attention model's arithmetic, what it learns, and the unigram baseline."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm.attention import STRIDE, AttentionModel, Windows
+from orderlens.llm.attention import AttentionModel, Windows
+from orderlens.llm.attention_layers import LAYER_ROWS, STRIDE, WINDOW, split_layers
+from orderlens.llm.batches import Words, gathered
 from orderlens.llm.lm_scoring import score_documents
 from orderlens.llm.queries import SUBWORD_TOKENIZER, language_model_scores, read_table
 from orderlens.llm.queries_sql import UNIGRAM_SCORES_SQL
+from orderlens.llm.subwords import WordEncoder, tokenizer_bytes
 from orderlens.llm.unigrams import unigram_scores
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward, corpus_query, documents
 from tests.support import assert_same_rows, frame
@@ -46,6 +52,25 @@ def test_the_next_tokens_probabilities_add_up_to_one(model):
     assert sum(chances) == pytest.approx(1)
 
 
+def test_batched_attention_equals_the_formula_token_by_token(model):
+    text, lead = text_of(4200), WINDOW - STRIDE + 1
+    to_query, to_hidden, to_classes = split_layers(model.weights)
+    embedded, wanted = model.weights[LAYER_ROWS + np.append([END] * lead, text)], []
+    for at, target in enumerate(text):
+        *earlier, current = embedded[at - at % STRIDE : at + lead]
+        distances = np.arange(len(earlier), 0, -1)
+        weights = np.exp(earlier @ np.tanh(current @ to_query) - distances / 2)
+        hidden = np.tanh(np.append(current, weights @ earlier / weights.sum()) @ to_hidden)
+        odds = model.frequencies * np.exp(hidden @ to_classes)[model.classes]
+        wanted.append(odds[target] / odds.sum())
+    assert np.allclose(probabilities(model, text), wanted)
+
+
+def test_a_model_that_was_sent_to_a_worker_scores_the_same(model):
+    sent, text = pickle.loads(pickle.dumps(model)), text_of(40)
+    assert np.array_equal(probabilities(sent, text), probabilities(model, text))
+
+
 def test_a_token_sways_later_ones_across_windows_and_never_earlier_ones(model):
     text, changed, place = text_of(60), text_of(60), STRIDE - 3
     changed[place] += 1
@@ -59,8 +84,9 @@ def test_a_score_does_not_depend_on_the_other_texts_of_a_batch(model):
     assert np.allclose(together, [np.log10(probabilities(model, text)).sum() for text in texts])
 
 
-def test_the_gradient_is_that_of_the_likelihood(model):
-    text = text_of(50)
+@pytest.mark.parametrize("length", [50, 4000])
+def test_the_gradient_is_that_of_the_likelihood(model, length):
+    text = text_of(length)
     layers, ids, rows = model.gradients(next(windows_of(text)))
     gradient = np.zeros_like(model.weights)
     gradient[: len(layers)], gradient[len(layers) + ids] = layers, rows
@@ -81,6 +107,20 @@ def test_attention_learns_what_the_previous_token_cannot_tell():
     assert probabilities(model, echoes(1, 200))[2::3].mean() > 0.8
 
 
+@pytest.mark.parametrize("file", [SUBWORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_that_are_split_already_give_the_same_ids(file):
+    encoder = WordEncoder(tokenizer_bytes(file), None, table_bits=8)
+    for texts in (pa.array(ODD_TEXTS).fill_null(""), pa.array([""]), pa.array([" \n"])):
+        plain, shared = encoder.encode(texts), encoder.encode(texts, Words.of(texts))
+        assert all(map(np.array_equal, plain, shared))
+
+
+def test_small_batches_are_gathered_in_order():
+    parts = [pa.record_batch({"n": part}) for part in np.split(np.arange(12), [1, 1, 4, 10])]
+    found = [batch["n"].to_pylist() for batch in gathered(iter(parts), least_bytes=32)]
+    assert found == [[0, 1, 2, 3], [4, 5, 6, 7, 8, 9], [10, 11]]
+
+
 def test_the_baseline_matches_its_sql_and_held_out_texts_are_predicted(spark, sample_dir):
     scores = language_model_scores(spark, sample_dir)
     folds = scores.select("doc_id", "held_out").toArrow()
