@@ -23,6 +23,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        """Of the files and folders directly inside it; none if it doesn't exist."""
+        entries = self._files.listStatus(self._at("")) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def make_folder(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderlens.sources.folders import Folder, OwnFolder
 
 _LOG = "_commits"
+_WRITE = "write"
 _WHOLE = ""
 
 # The lowest and highest value of some column that grows from write to write, such as a load time.
@@ -76,7 +77,7 @@ class Table:
         if label in self.labels():
             return
         record = _record_name(len(self._commits()))
-        attempt = OwnFolder(self.spark, self._folder.path, "write")
+        attempt = OwnFolder(self.spark, self._folder.path, _WRITE)
         folders = self._write(rows, attempt, split)
         commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], span)
         self._folder.make_folder(_LOG)
@@ -142,6 +143,12 @@ class Table:
         replaced = sorted(written.difference(_live_folders(self._commits())))
         return [self._path(folder) for folder in replaced if self._folder.exists(folder)]
 
+    def uncommitted_paths(self) -> list[str]:
+        """The folders of stopped writes, which their owner may expire while no writer runs."""
+        attempts = [name for name in self._folder.names() if name.startswith(f"{_WRITE}-")]
+        named = {path.split("/")[0] for done in self._commits() for path in done.folders.values()}
+        return [self._path(name) for name in attempts if name not in named]
+
     def _commits(self) -> list[_Commit]:
         """Records never change, so only new ones are read."""
         while self._folder.exists(name := _record_name(len(self._known_commits))):

@@ -51,6 +51,17 @@ def test_a_stopped_write_is_never_seen(spark, table, stop_at_commit):
     assert ids(table.read()) == [5, 6]
 
 
+def test_the_folders_of_stopped_writes_are_listed_apart(spark, table, stop_at_commit):
+    assert table.uncommitted_paths() == []
+    table.append(spark.range(1), split={"all": F.lit(True)})
+    stop_at_commit("table")
+    with pytest.raises(OSError):
+        table.replace(spark.range(5, 7))
+    table.replace(spark.range(8, 9))
+    (stopped,) = table.uncommitted_paths()
+    assert ids(spark.read.parquet(stopped)) == [5, 6]
+
+
 def test_replacing_a_table_from_itself_deletes_nothing(spark, table):
     table.replace(spark.range(2))
     before, old_paths = table.read(), table.paths()
