@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.rows import tag_rows
+from orderlens.operators.rows import stack, tag_rows
 
 # 2**14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
+_COLUMN_DESCRIPTIONS = "array<struct<key array<string>, name string, is_text boolean>>"
 
 
 def null_rows(rows: DataFrame, *columns: str) -> DataFrame:
@@ -74,21 +76,36 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
     return merged.withColumn("distinct_estimate", F.least("distinct_estimate", "value_count"))
 
 
-def exact_profile(rows: DataFrame) -> DataFrame:
-    """Every column's rows, nulls, distinct values and, for text, characters."""
-    names = rows.columns
-    texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in names)
-    cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+def exact_profiles(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
+    """Every column's rows, nulls, distinct values and, for text, characters.
+
+    A table's key holds its values for the columns ``labels``. All tables share two shuffles, in
+    which a column is just its position among them all.
+    """
+    cells, described = [], []
+    for key, rows in tables.items():
+        texts = ", ".join(f"CAST(`{name}` AS STRING)" for name in rows.columns)
+        own = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+        cells.append(own.selectExpr(f"position + {len(described)} AS position", "value"))
+        described += [
+            {"key": key, "name": name, "is_text": kind == "string"} for name, kind in rows.dtypes
+        ]
     # A placeholder per column gives an empty table its row of zeros too.
-    placeholders = rows.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "NULL", "0L")
-    described = [f"('{name}' AS name, {kind == 'string'} AS is_text)" for name, kind in rows.dtypes]
-    column = f"array({', '.join(described)})[position]"
-    figures = (
-        f"{column}.name AS column_name",
-        "sum(count) AS row_count",
-        "sum(if(value IS NULL, count, 0)) AS null_count",
-        "count(value) AS distinct_count",
-        f"if({column}.is_text, coalesce(sum(length(value) * count), 0), NULL) AS char_count",
+    positions = cells[0].sparkSession.range(0, len(described), 1, 1)
+    placeholders = positions.selectExpr("int(id)", "NULL", "0L")
+    counted = stack(cells).groupBy("position", "value").count().union(placeholders)
+    figures = counted.groupBy("position").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("coalesce(sum(length(value) * count), 0) AS chars"),
+    )
+    columns = F.from_json(F.lit(json.dumps(described)), _COLUMN_DESCRIPTIONS)
+    return figures.withColumn("about", columns[F.col("position")]).selectExpr(
+        *(f"about.key[{at}] AS `{label}`" for at, label in enumerate(labels)),
+        "about.name AS column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        "if(about.is_text, chars, NULL) AS char_count",
     )
-    counted = cells.groupBy("position", "value").count().union(placeholders)
-    return counted.groupBy("position").agg(*map(F.expr, figures)).drop("position")

@@ -14,9 +14,8 @@ from orderlens.models.customers import KEYED_COLUMNS, append_customers
 from orderlens.models.order_files import LINE_KEY, rejected_lines, require_sound_keys
 from orderlens.models.publishing import land_delivery
 from orderlens.models.shop import Shop
-from orderlens.operators.checks import exact_profile
+from orderlens.operators.checks import exact_profiles
 from orderlens.operators.merging import conform
-from orderlens.operators.rows import labelled, stack
 from orderlens.plans.defaults import CLOCK
 from orderlens.session import in_parallel
 from orderlens.sources.deliveries import FILE_FORMATS, write_delivery
@@ -39,11 +38,12 @@ def raw_zone_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
             for name in RAW_ZONE
         ]
         in_parallel(spark, *exports)
-        return stack(
-            labelled(exact_profile(rows), file_format=file_format, table_name=name)
+        stored = {
+            (file_format, name): rows
             for file_format, outbox in outboxes.items()
             for name, rows in land_delivery(warehouse, outbox, file_format).items()
-        )
+        }
+    return exact_profiles(stored, labels=["file_format", "table_name"])
 
 
 def star_seed_load(
