@@ -44,9 +44,10 @@ def pack_documents(
     """
     texts = docs.select("doc_id", F.spark_partition_id().alias("read_by"), "text")
     with short_lived_scratch():
-        share = sample_share(texts)
+        count = texts.count()
+        share = sample_share(docs.sparkSession, count)
         sample = pin(_encode(texts.sample(share, seed=0), subwords, end_id).drop("ids"))
-        sequences = (sample.agg(F.sum("doc_tokens")).first()[0] or 0) / share / sequence_length
+        sequences = (sample.agg(F.avg("doc_tokens")).first()[0] or 0) * count / sequence_length
         max_ranges = max(int(sequences / _SEQUENCES_PER_RANGE), 1)
         ranges = range_among(sample.select(*_CURVE_ORDER), max_ranges)
     repeats = Window.partitionBy("range", "curve_key", "doc_id").orderBy("read_by")

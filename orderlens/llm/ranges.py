@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,13 +26,13 @@ def range_number(rows: DataFrame, order: Sequence[str]) -> Column:
     The bounds come from a sample, which decides only how evenly the work is spread.
     """
     keys = rows.select(*order)
-    return range_among(keys.sample(sample_share(keys), seed=0))
+    return range_among(keys.sample(sample_share(keys.sparkSession, keys.count()), seed=0))
 
 
-def sample_share(rows: DataFrame) -> float:
+def sample_share(spark: SparkSession, row_count: int) -> float:
     """The share of the rows that gives enough bounds for the session's shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(1.0, partitions * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE / max(rows.count(), 1))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(1.0, partitions * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE / max(row_count, 1))
 
 
 def range_among(keys: DataFrame, max_ranges: int | None = None) -> Column:
