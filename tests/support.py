@@ -85,6 +85,20 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles move while ``rows`` are computed."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+        return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each source table in the folder."""
     connection = duckdb.connect()

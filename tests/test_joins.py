@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, Lookup, enrich, lookup
+from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, Lookup, enrich, lookup, sift
 from tests.support import assert_same_rows, physical_plan, temporary_settings
 
 ROWS = 60_000
@@ -71,3 +71,15 @@ def test_a_large_dimension_in_a_tiny_file_is_not_broadcast(spark, tmp_path):
     assert path.stat().st_size < 10_000
     with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
         assert not Lookup(spark.read.parquet(str(path)), "key").fits_broadcast
+
+
+@pytest.mark.parametrize("limit", ["0", "4096"])
+@pytest.mark.parametrize("key", ["int(id - 90)", "shiftleft(id, 53)", "xxhash64(id)", "string(id)"])
+def test_sifting_loses_no_row_and_misses_no_listed_key(spark, key, limit):
+    rows = spark.range(1000).selectExpr(f"if(id = 1, NULL, {key}) AS key", "id")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        parts = sift(rows, rows.where("id % 20 = 0"), "key")
+        passed, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + others) == list(range(1000))
+    assert set(range(0, 1000, 20)) <= set(passed)
+    assert limit == "0" or len(passed) < 100

@@ -8,6 +8,7 @@ from orderlens.jobs import JOBS
 from orderlens.models.customers import MERGED_SCHEMA, merge_snapshot
 from orderlens.models.order_files import BadKeyError
 from orderlens.models.shop import Shop
+from orderlens.operators.joins import BROADCAST_LIMIT_SETTING
 from orderlens.operators.merging import KeyedTable
 from orderlens.operators.rows import stack
 from orderlens.plans.incremental import daily_sales_backfill, orders_upsert
@@ -17,7 +18,15 @@ from orderlens.sources.loads import pending_loads
 from orderlens.sources.schemas import SchemaMismatchError
 from orderlens.sources.warehouse import Warehouse
 from tests.shops import messy_tables
-from tests.support import assert_same_rows, expected, frame, rows_of, write_shop
+from tests.support import (
+    assert_same_rows,
+    expected,
+    frame,
+    rows_of,
+    shuffled_rows,
+    temporary_settings,
+    write_shop,
+)
 
 
 @pytest.mark.parametrize(
@@ -134,6 +143,16 @@ def test_the_order_of_merges_and_compactions_does_not_matter(spark, order):
     assert rows_of(table.read()) == [(1, 7, None), (2, 5, "kept"), (3, 6, "new")]
 
 
+def test_untouched_rows_are_not_shuffled_when_revisions_outgrow_a_broadcast(spark):
+    table, first = KeyedTable(Warehouse(spark).table("keyed"), "id", ["version"]), spark.range(5000)
+    limits = {BROADCAST_LIMIT_SETTING: "4096", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
+        table.merge(first.selectExpr("id", "1 AS version"))
+        table.merge(first.where("id % 25 = 0").selectExpr("id", "2 AS version"))
+        assert_same_rows(table.read(), first.selectExpr("id", "if(id % 25 = 0, 2, 1) AS version"))
+        assert shuffled_rows(table.read()) < 1000
+
+
 def test_a_retried_append_gives_the_same_keys_and_a_repeated_one_none(
     spark, messy_dir, tmp_path, stop_at_commit
 ):
