@@ -184,6 +184,37 @@ def test_either_stream_may_lag_far_behind_the_other(spark, messy_dir, landing, l
     assert_same_rows(job.matches(), expected("stream_order_attribution", messy_dir))
 
 
+def purchase(number, at):
+    """A click, and the order that follows it at once."""
+    keys = {"customer_id": 1, "product_id": 2}
+    order = {"change_no": number, "created_at": str(at), "loaded_at": at}
+    return click(number, 1, at) | keys, order | keys
+
+
+def test_attribution_keeps_one_row_of_state_per_click_and_none_per_order(spark, landing, tmp_path):
+    clicks, orders = zip(*[purchase(number, NOON) for number in range(50)])
+    landing.deliver("raw_clicks", clicks[:3] * 2)
+    landing.deliver("raw_orders", orders)
+    job = OrderAttribution(spark)
+    feeds = [read_landing(job.spark, str(tmp_path / "landing" / s), s) for s in job.sources]
+    writer = job.prepare(*feeds).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.recentProgress[0].stateOperators) == 3
+
+
+def test_an_order_out_of_load_order_still_meets_its_click_once(spark, landing):
+    job = OrderAttribution(spark)
+    for number in range(3):
+        clicked, ordered = purchase(number, NOON + timedelta(days=10 * number))
+        landing.deliver("raw_clicks", [clicked])
+        landing.deliver("raw_orders", [ordered])
+        landing.run(job)
+    landing.deliver("raw_orders", [purchase(number, NOON)[1] for number in (0, 7, 7)])
+    matches = landing.run(job).matches().select("change_no", "click_id")
+    assert rows_of(matches) == [(0, 0), (1, 1), (2, 2), (7, 0)]
+
+
 @pytest.fixture(scope="module")
 def many_files_dir(spark, tmp_path_factory):
     """The messy tables in three files each, which overlap in their load times."""
