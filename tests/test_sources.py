@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from orderlens.models.publishing import land_delivery
 from orderlens.models.shop import Shop
+from orderlens.operators.checks import exact_profiles
 from orderlens.session import in_parallel
 from orderlens.sources.deliveries import FILE_FORMATS, read_delivery, write_delivery
 from orderlens.sources.schemas import RAW_ZONE, SchemaMismatchError, ddl
 from orderlens.sources.scratch import pin, short_lived_scratch, temporary_folder
 from orderlens.sources.tables import Table
 from orderlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of, shuffled_rows
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 NOTES = {"id": "bigint", "note": "string"}
@@ -162,6 +163,25 @@ def test_a_delivery_with_other_columns_is_refused(spark, tmp_path, file_format,
         read_delivery(spark, str(tmp_path / "notes"), NOTES, file_format)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_text_delivery_is_much_smaller_than_its_text(spark, tmp_path, file_format):
+    note = "left at the front door"
+    rows = spark.range(5000).withColumn("note", F.lit(note))
+    write_delivery(rows, str(tmp_path / "notes"), file_format)
+    assert sum(file.stat().st_size for file in tmp_path.glob("notes/part-*")) < 5000 * len(note) / 3
+
+
+def test_a_profile_counts_ids_exactly_without_shuffling_each_one(spark):
+    extremes = frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,), (63,), (None,), (None,)])
+    rows = spark.range(-3200, 3200).union(extremes).selectExpr("id", "tinyint(id % 100) AS small")
+    profile = exact_profiles({("numbers",): rows}, ["table_name"])
+    assert rows_of(profile) == [
+        ("numbers", "id", 6405, 2, 6402, None),
+        ("numbers", "small", 6405, 2, 199, None),
+    ]
+    assert shuffled_rows(profile) < 640
+
+
 def test_one_wrong_table_keeps_the_whole_delivery_out(spark, tidy_dir, tmp_path):
     for name in RAW_ZONE:
         rows = Shop(spark, tidy_dir).source(name).drop("brand")
