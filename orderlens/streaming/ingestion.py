@@ -10,7 +10,7 @@ from orderlens.models.current import CurrentRows
 from orderlens.models.customers import MERGED_TABLE, merge_snapshots
 from orderlens.models.shop import Shop
 from orderlens.models.views import STG_ORDERS
-from orderlens.session import in_parallel
+from orderlens.session import bulk_session, in_parallel
 from orderlens.sources.warehouse import Warehouse
 from orderlens.streaming.clicks import BusClickLanding
 from orderlens.streaming.exports import ExportLanding
@@ -27,7 +27,8 @@ class Ingestion:
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str | None = None):
-        self._landing, self._warehouse = Shop(spark, landing_dir), Warehouse(spark, out_dir)
+        self._landing = Shop(bulk_session(spark), landing_dir)
+        self._warehouse = Warehouse(spark, out_dir)
         self._exports = ExportLanding(spark, out_dir)
         self._clicks = BusClickLanding(spark, out_dir)
         self._tickets = TicketSync(spark, out_dir)
