incremental_run: stop rereading stored rows in every batch

Symptom: Every month scanned all stored orders again for the quarantine and for revisions, scanned its batch again for keyless rows, and computed each lookup twice, to size it and to use it.
Evidence: On 2.8 million input rows the job read 53.1 million rows in 214 scans and 370 stages, with 91 s of executor CPU.
Fix: Reuse what a write already knows. It records its size for the lookups and files revised and keyless rows apart, and the quarantine checks only held and newly merged orders. Existing tables stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2410 -> 2125 s, shuffle 2.98 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.92 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 308 -> 308 MB; at 6 GB of input CPU 8952 -> 8479 s, shuffle 20.34 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 34.19 -> 23.41 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 643 -> 643 MB; with hot keys, at 1 GB of input CPU 2363 -> 2196 s, shuffle 2.85 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.81 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import MONEY, sales
+from orderlens.functions.amounts import MONEY, sales, total
 from orderlens.models.shop import Shop
 from orderlens.models.views import STG_CUSTOMERS, STG_ORDERS, STG_PRODUCTS, View
-from orderlens.operators.joins import Lookup, enrich, known_keys
+from orderlens.operators.joins import Lookup, enrich, known_keys, row_bytes
 from orderlens.operators.merging import KeyedTable
 from orderlens.operators.rows import any_of
 from orderlens.operators.totals import totals_by
@@ -54,10 +54,14 @@ class CurrentRows:
     def catch_up(self) -> None:
         """Merge every month that is new or has changed, then publish."""
         if loads := pending_loads(self._stored.labels(), self.feed):
-            for load, rows in zip(loads, split_by_load(self.feed, loads)):
+            for load, rows in zip(loads, self.batches(loads)):
                 self.merge(rows, load)
         self.publish()
 
+    def batches(self, loads: list[Load]) -> list[DataFrame]:
+        """Each load's rows, filed so that the keyless ones are found without reading the rest."""
+        return split_by_load(self.feed, loads, apart=F.isnull(self._key))
+
     def merge(self, rows: DataFrame, load: Load) -> None:
         """Take in all rows of one month. Doing so again changes nothing."""
         self._keyless.replace_part(load.month.isoformat(), rows.where(F.isnull(self._key)))
@@ -70,14 +74,25 @@ class CurrentRows:
     def read(self) -> DataFrame:
         return self._keyed.read()
 
+    def version(self) -> int:
+        return self._stored.version()
+
+    def refresh(self, rows: DataFrame, since: int) -> DataFrame:
+        return self._keyed.refresh(rows, since)
+
+    def max_bytes(self) -> int | None:
+        return self._keyed.max_bytes()
+
 
 class CurrentSales:
     """Sales of the current orders by day and their customer's current country, held ones apart.
 
     One moved customer restates all their orders, wherever they lie. So each batch derives the mart
-    and the quarantine anew from the current tables, which can't drift as adjustments could. If the
-    customers are too many to broadcast, only the few columns that the mart needs are shuffled to
-    meet them. The quarantine then picks its rows by the unknown keys that this turned up.
+    anew from the current tables, which can't drift as adjustments could. If the customers are too
+    many to broadcast, only the few columns that the mart needs are shuffled to meet them.
+
+    The quarantine then picks its rows by the unknown keys that this turned up. No key ever leaves
+    its dimension, so only the orders that were held or have been merged since are checked again.
     """
 
     def __init__(self, shop: Shop, warehouse: Warehouse):
@@ -98,7 +113,7 @@ class CurrentSales:
         """
         spark, feeds = self._warehouse.spark, [table.feed for table in self._tables]
         if loads := pending_loads(self._marts.labels(), *feeds):
-            split = in_parallel(spark, *[partial(split_by_load, feed, loads) for feed in feeds])
+            split = in_parallel(spark, *[partial(table.batches, loads) for table in self._tables])
             for load, *batches in zip(loads, *split):
                 merges = zip(self._tables, batches)
                 in_parallel(spark, *[partial(table.merge, rows, load) for table, rows in merges])
@@ -119,17 +134,27 @@ class CurrentSales:
         orders, customers, products = in_parallel(spark, *[table.read for table in self._tables])
         known = F.lit(True)
         buyers = customers.select("customer_id", "country", known.alias("buyer"))
+        goods = products.select("product_id", known.alias("goods"))
+        customer_bytes, product_bytes = (table.max_bytes() for table in self._tables[1:])
         buyers, goods = in_parallel(
             spark,
-            partial(Lookup, buyers, "customer_id"),
-            partial(Lookup, products.select("product_id", known.alias("goods")), "product_id"),
+            partial(Lookup, buyers, "customer_id", customer_bytes),
+            partial(Lookup, goods, "product_id", product_bytes),
         )
-        tallies = pin(_tallies(orders, buyers, goods))
-        self._held.replace(_held_orders(orders, tallies))
+        tallies, size = _tallies(orders, buyers, goods), Observation()
+        tallies = pin(tallies.observe(size, total(row_bytes(tallies)).alias("bytes")))
+        self._update_quarantine(tallies, size.get["bytes"])
         month = max([load.month.isoformat(), *self._marts.parts()])
         mart = tallies.withColumn("load_month", F.lit(month).cast("date")).select(*_MART_COLUMNS)
         self._marts.replace_part(month, totals_by(mart, *mart.columns[:4]), load.label)
 
+    def _update_quarantine(self, tallies: DataFrame, tally_bytes: int) -> None:
+        """A write's label starts with the version of the orders that it covers."""
+        orders, labels = self._tables[0], self._held.labels()
+        covered = int(labels[-1].partition("/")[0]) if labels else 0
+        held = _held_orders(orders.refresh(self._held.read(), covered), tallies, tally_bytes)
+        self._held.replace(held, f"{orders.version()}/{len(labels)}")
+
 
 def _tallies(orders: DataFrame, buyers: Lookup, goods: Lookup) -> DataFrame:
     """The mart's sums, with those of each unknown customer and product apart."""
@@ -149,10 +174,10 @@ def _tallies(orders: DataFrame, buyers: Lookup, goods: Lookup) -> DataFrame:
     return totals_by(tallies, *tallies.columns[:-2])
 
 
-def _held_orders(orders: DataFrame, tallies: DataFrame) -> DataFrame:
+def _held_orders(orders: DataFrame, tallies: DataFrame, tally_bytes: int) -> DataFrame:
     """The orders that lack a key, or have one that the ``tallies`` list as unknown."""
     listings = [
-        Lookup(known_keys(tallies, unknown).withColumn(key, F.col(unknown)), key)
+        Lookup(known_keys(tallies, unknown).withColumn(key, F.col(unknown)), key, tally_bytes)
         for key, unknown in _UNKNOWN.items()
     ]
     is_held = any_of(F.isnull(key) | F.isnotnull(unknown) for key, unknown in _UNKNOWN.items())

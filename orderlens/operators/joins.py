@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -30,13 +30,17 @@ _BITS_PER_BROADCAST_BYTE = 2
 class Lookup:
     """A table with few rows per key, sized up once and then joined as often as needed.
 
-    It is always measured, since file sizes say little: sequential keys compress a thousandfold, and
-    an aggregate of a huge table often turns out to fit, which saves shuffling the large side.
+    It is measured, since file sizes say little: sequential keys compress a thousandfold, and an
+    aggregate of a huge table often turns out to fit, which saves shuffling the large side. That
+    pass is spared if ``max_bytes``, a known bound on the sum of its :func:`row_bytes`, fits.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], max_bytes: int | None = None):
         self.keys = [on] if isinstance(on, str) else list(on)
-        limit = _broadcast_limit(table)
+        if is_known_to_fit(table.sparkSession, max_bytes):
+            self.table, self.fits_broadcast = table, True
+            return
+        limit = _broadcast_limit(table.sparkSession)
         tiny = estimated_bytes(table) * _RECOMPUTE_MARGIN < limit
         self.table = table if tiny else pin(table)
         size = _measured_bytes(self.table)
@@ -107,7 +111,7 @@ def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFr
     kind = table.schema[key].dataType
     number = F.col(key) if isinstance(kind, IntegralType) else F.xxhash64(F.col(key).cast(kind))
     # An odd length keeps apart the keys that differ only in their high bits.
-    length = max(_broadcast_limit(rows) * _BITS_PER_BROADCAST_BYTE - 1, 1)
+    length = max(_broadcast_limit(rows.sparkSession) * _BITS_PER_BROADCAST_BYTE - 1, 1)
     place = F.pmod(number.cast("long"), F.lit(length))
     word = F.shiftright(place, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
@@ -127,6 +131,19 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """A row's size in memory: a generous allowance for each cell, plus all text."""
+    cells = table.schema.simpleString().count(":")
+    texts = [name for name, kind in table.dtypes if re.search("string|binary|array|map", kind)]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts]
+    return F.expr(" + ".join([f"{16 * cells}L", *lengths]))
+
+
+def is_known_to_fit(spark: SparkSession, max_bytes: int | None) -> bool:
+    """Whether a bound on a table's size in memory, if there is one, allows a broadcast."""
+    return max_bytes is not None and max_bytes < _broadcast_limit(spark)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:
@@ -164,8 +181,8 @@ def _hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[DataFrame
     return [hot.where(F.col("join") == at).select("_hash", "_pieces") for at in range(len(joins))]
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -173,9 +190,4 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory: a generous allowance for each cell, plus all text."""
-    cells = table.schema.simpleString().count(":")
-    texts = [name for name, kind in table.dtypes if re.search("string|binary|array|map", kind)]
-    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts]
-    row_bytes = " + ".join([f"{16 * cells}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table.select(F.sum(row_bytes(table))).first()[0] or 0

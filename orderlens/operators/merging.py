@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import Lookup, sift
+from orderlens.functions.amounts import total
+from orderlens.operators.joins import Lookup, row_bytes, sift
 from orderlens.operators.rows import stack
 from orderlens.operators.versions import newest
 from orderlens.sources.schemas import SchemaMismatchError, ddl
@@ -116,6 +117,9 @@ class KeyedTable:
     appends the rows that win, each numbered as its key's next revision. Reads skip the revisions
     that have a successor, and an occasional compaction drops them. Both merges and reads sift the
     stored rows first, so those of untouched keys stay out of the shuffles.
+
+    Successors lie in files of their own, so a search for them skips all others by their statistics.
+    Each write records its size, which tells without a scan what can be broadcast.
     """
 
     def __init__(
@@ -132,21 +136,26 @@ class KeyedTable:
         """Insert new keys and update known ones. Rows with a null key are not merged."""
         if label in self._table.labels():
             return
-        if len(self._table.paths()) >= self._merges_per_compaction:
+        writes = len(self._table.paths()) - len(self._table.paths("successors"))
+        if writes >= self._merges_per_compaction:
             self.compact()
-        winners = newest(changes, self._key, self._order)
+        winners, parts = newest(changes, self._key, self._order), None
         if self._table.exists():
             winners = self._newer_than_stored(winners, changes)
+            parts = {"first": F.col("_revision") == 0, "successors": F.lit(True)}
         else:
             winners = _as_first_revision(winners)
-        self._table.append(winners.select(*changes.columns, "_revision"), label)
-
-    def read(self) -> DataFrame:
-        stored = self._table.read()
-        if not self._table.exists():
-            return stored
+        rows = winners.select(*changes.columns, "_revision")
+        self._table.append(rows, label, parts, sums=self._sizes(rows))
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The current rows: all, or those written after the table's version ``since``."""
+        stored = self._table.read(since=since)
+        if self._table.version() - since <= 1:
+            # A single write holds each key once.
+            return stored.drop("_revision")
         outdated = stored.where("_revision > 0").selectExpr(self._key, "_revision - 1 AS _revision")
-        skipped = Lookup(outdated, [self._key, "_revision"])
+        skipped = Lookup(outdated, [self._key, "_revision"], self._table.total("outdated_bytes"))
         if skipped.fits_broadcast:
             current = skipped.join(stored, "left_anti")
         else:
@@ -154,6 +163,18 @@ class KeyedTable:
             current = stack([untouched, revised.join(skipped.table, skipped.keys, "left_anti")])
         return current.select(*stored.columns).drop("_revision")
 
+    def refresh(self, rows: DataFrame, since: int) -> DataFrame:
+        """Bring some rows of version ``since`` up to date, and add all that were written since."""
+        if self._table.paths(since=since) == self._table.paths():
+            return self.read()
+        revised = self._table.read(since=since).where("_revision > 0").select(self._key)
+        stale = Lookup(revised, self._key, self._table.total("outdated_bytes"))
+        return stack([self.read(since), stale.join(rows, "left_anti")])
+
+    def max_bytes(self) -> int | None:
+        """A bound on the current rows' size in memory, if every write has recorded its own."""
+        return self._table.total("bytes")
+
     def current_query(self) -> str:
         """What :meth:`read` returns, as SQL over the relation ``stored``."""
         if not self._table.exists():
@@ -166,7 +187,13 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as its current rows."""
-        self._table.replace(_as_first_revision(self.read()).hint("rebalance"))
+        rows = _as_first_revision(self.read()).hint("rebalance")
+        self._table.replace(rows, sums=self._sizes(rows))
+
+    def _sizes(self, rows: DataFrame) -> list[Column]:
+        """The size in memory of a write's rows, and of the list of revisions that they outdate."""
+        entry = F.when(F.col("_revision") > 0, row_bytes(rows.select(self._key, "_revision")))
+        return [total(row_bytes(rows)).alias("bytes"), total(entry).alias("outdated_bytes")]
 
     def _newer_than_stored(self, winners: DataFrame, changes: DataFrame) -> DataFrame:
         version = F.struct(*self._order) if len(self._order) > 1 else F.col(*self._order)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
@@ -19,7 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With a file open for every part of a table, a task needn't sort its rows to write them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    OPEN_FILES_SETTING: "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,10 +61,10 @@ def bulk_session(spark: SparkSession) -> SparkSession:
 
     Publish names in ``spark`` itself, since each session remembers where it last found a table.
     """
-    open_files = "spark.sql.maxConcurrentOutputFileWriters"
     bytes_per_task = min(spark._jconf.filesMaxPartitionBytes(), _BULK_BYTES_PER_TASK)
     settings = {
-        open_files: SESSION_SETTINGS[open_files],
+        # Each month of a feed may take a second file, for its rows without a key.
+        OPEN_FILES_SETTING: str(2 * int(SESSION_SETTINGS[OPEN_FILES_SETTING])),
         "spark.sql.files.maxPartitionBytes": str(bytes_per_task),
         "spark.sql.parquet.compression.codec": "zstd",
     }

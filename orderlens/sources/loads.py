@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import moment, month_of
@@ -59,15 +59,23 @@ def rows_of_loads(rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
     return dated.where(F.col("load_month").isin([load.month for load in loads]))
 
 
-def split_by_load(rows: DataFrame, loads: Sequence[Load]) -> list[DataFrame]:
-    """Each load's rows, without ``loaded_at``. One pass sorts them all into scratch folders."""
+def split_by_load(
+    rows: DataFrame, loads: Sequence[Load], apart: Column | None = None
+) -> list[DataFrame]:
+    """Each load's rows, without ``loaded_at``. One pass sorts them all into scratch folders.
+
+    Rows that meet ``apart`` get files of their own, so that a filter for them skips the others.
+    """
     spark = rows.sparkSession
     folder = Folder(spark, temporary_folder(spark, "loads"))
-    write_scratch(rows_of_loads(rows, loads).drop("loaded_at"), folder.path, "load_month")
+    dated, levels = rows_of_loads(rows, loads).drop("loaded_at"), ["load_month"]
+    if apart is not None:
+        dated, levels = dated.withColumn("apart", apart), [*levels, "apart"]
+    write_scratch(dated, folder.path, levels)
     reader, parts = spark.read.schema(rows.drop("loaded_at").schema), []
     for load in loads:
         folder.make_folder(name := f"load_month={load.month}")
-        parts.append(reader.parquet(f"{folder.path}/{name}"))
+        parts.append(reader.parquet(f"{folder.path}/{name}", recursiveFileLookup=True))
     return parts
 
 

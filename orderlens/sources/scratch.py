@@ -52,7 +52,7 @@ def short_lived_scratch() -> Iterator[None]:
             folder.discard()
 
 
-def write_scratch(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_scratch(rows: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Add Parquet files that are read only a few times, so dictionaries wouldn't pay off."""
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, "append", partition_by)
 

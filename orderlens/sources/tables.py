@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ class _Commit:
     folders: dict[str, str]
     replaces: list[str]
     span: Span | None
+    sums: dict[str, int] = field(default_factory=dict)
 
     def overlaps(self, span: Span | None) -> bool:
         return not (span and self.span) or (self.span[0] <= span[1] and span[0] <= self.span[1])
@@ -69,35 +70,46 @@ class Table:
         split: Mapping[str, Column] | None = None,
         replacing: Collection[str] = (),
         span: Span | None = None,
+        sums: Sequence[Column] = (),
     ) -> None:
         """Add rows, dropping the earlier contents of the parts in ``replacing``.
 
-        ``span`` says what the write covers, so that :meth:`read` can skip it.
+        ``span`` says what the write covers, so that :meth:`read` can skip it. ``sums`` are named
+        aggregates, which are taken while the rows are written and kept for :meth:`total`.
         """
         if label in self.labels():
             return
         record = _record_name(len(self._commits()))
         attempt = OwnFolder(self.spark, self._folder.path, _WRITE)
-        folders = self._write(rows, attempt, split)
-        commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], span)
+        written = Observation()
+        folders = self._write(rows.observe(written, *sums) if sums else rows, attempt, split)
+        figures = written.get if sums else {}
+        commit = _Commit(label, rows.schema.jsonValue(), folders, [*replacing], span, figures)
         self._folder.make_folder(_LOG)
         attempt.write_text("_pending", json.dumps(asdict(commit)))
         self._folder.rename(f"{attempt.name}/_pending", record)
         self._written_here |= dict.fromkeys(folders.values(), attempt)
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, split: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        split: Mapping[str, Column] | None = None,
+        sums: Sequence[Column] = (),
     ) -> None:
         """Make ``rows`` the table's whole contents. They may be computed from the table itself."""
-        self.append(rows, label, split, replacing=[_WHOLE])
+        self.append(rows, label, split, replacing=[_WHOLE], sums=sums)
 
     def replace_part(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the contents of one part, and leave the other parts alone."""
         self.append(rows, label, {name: F.lit(True)}, replacing=[name])
 
-    def read(self, part: str | None = None, span: Span | None = None) -> DataFrame:
-        """The current rows: all, or those of one part, or of the writes that overlap ``span``."""
-        return self._scan(self.paths(part, span))
+    def read(self, part: str | None = None, span: Span | None = None, since: int = 0) -> DataFrame:
+        """The current rows: all, or those of one part, or of the writes that overlap ``span``.
+
+        ``since`` leaves out what the table already held at that :meth:`version`.
+        """
+        return self._scan(self.paths(part, span, since))
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -108,6 +120,17 @@ class Table:
         """Whether anything was ever committed."""
         return bool(self._commits())
 
+    def version(self) -> int:
+        """How many writes were committed so far."""
+        return len(self._commits())
+
+    def total(self, name: str) -> int | None:
+        """One of the ``sums``, over the writes with current rows; None if any of them lacks it."""
+        live = set(_live_folders(self._commits()))
+        writes = [done for done in self._commits() if live.intersection(done.folders.values())]
+        figures = [done.sums.get(name) for done in writes]
+        return None if None in figures else sum(figures)
+
     def schema(self) -> StructType:
         """That of the latest write, or else the declared one."""
         if commits := self._commits():
@@ -124,9 +147,9 @@ class Table:
         """The names of all parts that were ever written."""
         return sorted({name for commit in self._commits() for name in commit.folders})
 
-    def paths(self, part: str | None = None, span: Span | None = None) -> list[str]:
+    def paths(self, part: str | None = None, span: Span | None = None, since: int = 0) -> list[str]:
         """The folders behind :meth:`read`, newest first."""
-        return [self._path(folder) for folder in _live_folders(self._commits(), part, span)]
+        return [self._path(folder) for folder in _live_folders(self._commits()[since:], part, span)]
 
     def expire_own_writes(self) -> None:
         """Remove the rows that this very object wrote and later replaced.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models.tickets import TICKET_KEY, VERSION_ORDER, live_tickets
 from orderlens.operators.merging import KeyedTable
+from orderlens.session import OPEN_FILES_SETTING, SESSION_SETTINGS
 from orderlens.sources.schemas import SOURCES, ddl
 from orderlens.streaming.job import StreamJob
 
@@ -19,7 +20,7 @@ class TicketSync(StreamJob):
     sources = ("raw_tickets",)
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        super().__init__(spark, out_dir)
+        super().__init__(spark, out_dir, {OPEN_FILES_SETTING: SESSION_SETTINGS[OPEN_FILES_SETTING]})
         self._stored = self.table("tickets", ddl(SOURCES["raw_tickets"]))
         self._tickets = KeyedTable(self._stored, TICKET_KEY, VERSION_ORDER)
 

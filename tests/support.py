@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
@@ -99,6 +100,22 @@ def shuffled_rows(rows: DataFrame) -> int:
         return below(fresh._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    context.addJobTag(tag := uuid.uuid4().hex)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each source table in the folder."""
     connection = duckdb.connect()

@@ -5,13 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from orderlens.jobs import JOBS
+from orderlens.models.current import CurrentRows
 from orderlens.models.customers import MERGED_SCHEMA, merge_snapshot
 from orderlens.models.order_files import BadKeyError
 from orderlens.models.shop import Shop
-from orderlens.operators.joins import BROADCAST_LIMIT_SETTING
+from orderlens.models.views import STG_ORDERS
+from orderlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from orderlens.operators.merging import KeyedTable
 from orderlens.operators.rows import stack
-from orderlens.plans.incremental import daily_sales_backfill, orders_upsert
+from orderlens.plans.incremental import daily_sales_backfill, incremental_run, orders_upsert
 from orderlens.plans.loading import append_order_feeds, customer_append_new_keys, order_file_rejects
 from orderlens.plans.remediation import quarantine_release
 from orderlens.sources.loads import pending_loads
@@ -23,6 +25,7 @@ from tests.support import (
     expected,
     frame,
     rows_of,
+    rows_read,
     shuffled_rows,
     temporary_settings,
     write_shop,
@@ -83,6 +86,61 @@ def test_a_late_month_restates_the_published_current_mart(spark, messy_dir, tmp_
     assert spark.table("quality.held_orders").count() == sum(row[4] for row in latest if row[3])
 
 
+def changes(columns, *rows):
+    """Feed rows from their month of 2024 and their ``columns``, numbered in the order given."""
+    return [
+        {"change_no": no, "loaded_at": datetime(2024, month, 9), **dict(zip(columns, values))}
+        for no, (month, *values) in enumerate(rows)
+    ]
+
+
+def shop_of(folder, orders):
+    """Customer and product 1 come in January, 2 in March. Every order row is delivered twice."""
+    return write_shop(
+        folder,
+        raw_orders=changes(["order_id", "customer_id", "product_id"], *orders) * 2,
+        raw_customers=changes(["customer_id"], (1, 1), (1, None), (3, 2)),
+        raw_products=changes(["product_id"], (1, 1), (1, None), (3, 2)),
+    )
+
+
+@pytest.mark.parametrize(
+    ("table", "limit"), [("held_orders", "65536"), ("current_sales", "65536"), ("held_orders", "0")]
+)
+def test_the_quarantine_follows_orders_that_change_during_a_stop(
+    spark, tmp_path, stop_at_commit, table, limit
+):
+    early = [(1, 1, 1, 1), (1, 2, 9, 1), (1, 3, 2, 2), (1, 4, None, 1), (1, 5, 1, 9), (1, 6, 9, 9)]
+    early += [(2, 1, 1, None), (2, 2, 1, 1), (2, 5, 8, 1), (2, 7, 9, 1), (2, None, 9, 9)]
+    late, out_dir = [(2, 7, 1, 1), (2, 5, 7, 1), (3, 8, 2, 9)], str(tmp_path / "out")
+    stop_at_commit(table, nth=2)
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        with pytest.raises(OSError):
+            incremental_run(spark, shop_of(tmp_path / "early", early), out_dir)
+        incremental_run(spark, shop_of(tmp_path / "whole", early + late), out_dir)
+    held = spark.table("quality.held_orders").select("order_id", "customer_id", "product_id")
+    assert rows_of(held) == [(1, 1, None), (4, None, 1), (5, 7, 1), (6, 9, 9), (8, 2, 9)]
+    assert spark.table("quality.keyless_orders").count() == 2
+
+
+def test_a_batch_reads_the_stored_orders_only_for_the_merge_and_the_mart(spark, tmp_path):
+    orders, out_dir = [(1, number, 1, 1) for number in range(2000)], str(tmp_path / "out")
+    incremental_run(spark, shop_of(tmp_path / "early", orders), out_dir)
+    whole = shop_of(tmp_path / "whole", [*orders, (4, 0, 9, 1)])
+    read = rows_read(spark, lambda: incremental_run(spark, whole, out_dir))
+    # Two passes over the feed of 4,000 rows find the new month, and two read the 2,000 stored.
+    assert 4000 < read < 2 * 4000 + 2 * 2000 + 200
+    assert rows_of(spark.table("quality.held_orders").select("order_id")) == [(0,)]
+
+
+def test_keyless_rows_are_found_without_reading_their_batch(spark, tmp_path):
+    shop = Shop(spark, shop_of(tmp_path, [(1, None), *((1, number) for number in range(500))]))
+    orders = CurrentRows(shop, Warehouse(spark), STG_ORDERS)
+    (batch,) = orders.batches(pending_loads([], orders.feed))
+    assert batch.count() == 1002
+    assert rows_read(spark, batch.where("order_id IS NULL").collect) == 2
+
+
 def test_only_changed_months_are_due_and_those_that_build_on_them(spark):
     def feed(*change_nos):
         rows = [(no, datetime(2024, month, 9)) for month, no in enumerate(change_nos, 1)]
@@ -153,6 +211,38 @@ def test_untouched_rows_are_not_shuffled_when_revisions_outgrow_a_broadcast(spar
         assert shuffled_rows(table.read()) < 1000
 
 
+def test_a_keyed_table_is_read_once_and_sized_without_a_scan(spark):
+    table = KeyedTable(Warehouse(spark).table("keyed"), "id", ["version"])
+    table.merge(spark.range(1000).selectExpr("id", "1 AS version"))
+    table.merge(spark.range(990, 2000).selectExpr("id", "2 AS version"))
+    assert rows_read(spark, lambda: table.read().collect()) == 2010 + 10
+    assert rows_read(spark, lambda: Lookup(table.read(), "id", table.max_bytes())) == 0
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "4096"}):
+        assert not Lookup(table.read(), "id", table.max_bytes()).fits_broadcast
+
+
+def test_rows_are_refreshed_across_writes_without_sizes_and_a_compaction(spark):
+    stored, columns = Warehouse(spark).table("keyed"), "id int, version int"
+    stored.append(frame(spark, f"{columns}, _revision bigint", [(1, 1, 0), (2, 1, 0), (3, 1, 0)]))
+    table = KeyedTable(stored, "id", ["version"])
+    some, since = table.read().where("id < 3"), stored.version()
+    table.merge(frame(spark, columns, [(2, 2), (4, 2)]))
+    assert table.max_bytes() is None
+    assert rows_of(table.refresh(some, since)) == [(1, 1), (2, 2), (4, 2)]
+    table.compact()
+    assert table.max_bytes() > 0
+    assert rows_of(table.refresh(some, since)) == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
+def test_a_keyed_table_is_compacted_after_its_number_of_merges(spark):
+    stored = Warehouse(spark).table("keyed")
+    table, compacted = KeyedTable(stored, "id", ["version"], merges_per_compaction=3), []
+    for version in range(4):
+        table.merge(frame(spark, "id int, version int", [(1, version)]))
+        compacted.append(bool(stored.superseded_paths()))
+    assert compacted == [False, False, False, True]
+
+
 def test_a_retried_append_gives_the_same_keys_and_a_repeated_one_none(
     spark, messy_dir, tmp_path, stop_at_commit
 ):
