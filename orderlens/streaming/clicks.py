@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.clicks import MAX_CLICK_DELAY, is_type, on_time, typed_clicks
@@ -28,8 +29,8 @@ class ClickLanding(StreamJob):
         super().__init__(spark, out_dir)
         self._clicks = self.table("clicks", typed_clicks(no_rows(spark, "raw_clicks")).schema)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        new, span = unseen_rows(batch, self._clicks, ["click_id"], "loaded_at")
+    def apply(self, batch: DataFrame, label: str, extent: Sequence | None = None) -> None:
+        new, span = unseen_rows(batch, self._clicks, ["click_id"], "loaded_at", extent)
         parts = {"readable": F.col("payload_ok"), "unreadable": F.lit(True)}
         self._clicks.append(typed_clicks(new), label, parts, span=span)
 
@@ -60,9 +61,13 @@ class BusClickLanding(ClickLanding):
         return decode_messages(*streams, "raw_clicks")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        decoded = pin(batch)
-        self._undecodable.append(decoded.select("undecodable").dropna(), label)
-        super().apply(decoded.where(F.isnull("undecodable")).drop("undecodable"), label)
+        is_click, seen = F.isnull("undecodable"), Observation()
+        bus_time = F.when(is_click, F.col("loaded_at"))
+        decoded = pin(batch.observe(seen, F.count("undecodable"), F.min(bus_time), F.max(bus_time)))
+        undecodable, *extent = seen.get.values()
+        if undecodable:
+            self._undecodable.append(decoded.select("undecodable").dropna(), label)
+        super().apply(decoded.where(is_click).drop("undecodable"), label, extent)
 
     def publish(self) -> None:
         super().publish()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import MONEY, total
@@ -41,10 +41,11 @@ class ExportLanding(OrderFileLanding):
     def apply(self, batch: DataFrame, label: str) -> None:
         # Stored at once, so that a retried task can't number the lines differently.
         read = pin(batch.withColumn("place", F.monotonically_increasing_id()))
-        splits = pin(self._new_splits(read))
+        file_ids = Observation()
+        splits = pin(self._new_splits(read).observe(file_ids, F.min("file_id"), F.max("file_id")))
         lines = lookup(read, splits.drop("file_name"), ["file_path", "split_start"], "inner")
         lines = lines.selectExpr("file_id", "place + to_line_no AS line_no", "value AS line_text")
-        super().apply(lines, label)
+        super().apply(lines, label, list(file_ids.get.values()))
         files = splits.select("file_id", "file_name")
         self._history.append(_summaries(stack([self._lines.read_batch(label), files])), label)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +55,10 @@ class OrderFileLanding(StreamJob):
         self._strict = strict
         self._lines = self.table("lines", read_lines(no_rows(spark, "order_export_lines")).schema)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def apply(self, batch: DataFrame, label: str, extent: Sequence | None = None) -> None:
         if self._strict:
             require_sound_keys(batch)
-        new, span = unseen_rows(batch, self._lines, LINE_KEY, "file_id")
+        new, span = unseen_rows(batch, self._lines, LINE_KEY, "file_id", extent)
         parts = {"orders": F.isnull("reason"), "rejected": F.lit(True)}
         self._lines.append(read_lines(new), label, parts, span=span)
 

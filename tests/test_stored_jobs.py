@@ -221,6 +221,19 @@ def test_a_keyed_table_is_read_once_and_sized_without_a_scan(spark):
         assert not Lookup(table.read(), "id", table.max_bytes()).fits_broadcast
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [("4096", False), ("64", True)])
+def test_sql_shuffles_a_keyed_table_only_if_it_has_many_revisions(spark, limit, is_shuffled):
+    warehouse = Warehouse(spark)
+    table = KeyedTable(stored := warehouse.table("keyed.numbers"), "id", ["version"])
+    table.merge(spark.range(1000).selectExpr("id", "1 AS version"))
+    table.merge(spark.range(10).selectExpr("id", "2 AS version"))
+    limits = {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
+        warehouse.publish_view("keyed.numbers", stored, query=table.current_query())
+        assert_same_rows(warehouse.published("keyed.numbers"), table.read())
+        assert bool(shuffled_rows(warehouse.published("keyed.numbers"))) == is_shuffled
+
+
 def test_rows_are_refreshed_across_writes_without_sizes_and_a_compaction(spark):
     stored, columns = Warehouse(spark).table("keyed"), "id int, version int"
     stored.append(frame(spark, f"{columns}, _revision bigint", [(1, 1, 0), (2, 1, 0), (3, 1, 0)]))

@@ -20,7 +20,15 @@ from orderlens.streaming.replay import replay
 from orderlens.streaming.sessions import ClickSessions
 from orderlens.streaming.tickets import TicketSync
 from tests.shops import messy_tables
-from tests.support import assert_same_rows, expected, rows_of, temporary_settings, write_source
+from tests.support import (
+    assert_same_rows,
+    expected,
+    frame,
+    rows_of,
+    rows_read,
+    temporary_settings,
+    write_source,
+)
 
 TABLES = messy_tables()
 NOON = datetime(2024, 3, 1, 12)
@@ -262,6 +270,36 @@ def test_bus_messages_land_once_and_undecodable_ones_are_kept(spark, tmp_path):
     assert_same_rows(spark.table("click_bus.undecodable_messages"), [(text,) for text in broken])
 
 
+def test_decoded_messages_are_read_once_and_a_late_copy_is_still_found(spark):
+    # The messages are made up for the test.
+    job, times = BusClickLanding(spark), ["2024-03-10T02:30:00", "2024-03-10T02:30:00.250000"]
+    first, second = (json.dumps({"click_id": n, "loaded_at": at}) for n, at in enumerate(times))
+
+    def land(label, *messages):
+        batch = job.prepare(frame(spark, "value string", [(text,) for text in messages]))
+        return rows_read(spark, lambda: job.apply(batch, label))
+
+    assert land("sound", first, second, second, None) == 3
+    land("broken", "not json", json.dumps({"click_id": None, "loaded_at": times[0]}))
+    land("empty")
+    land("first again", first)
+    land("second again", second)
+    job.publish()
+    assert rows_of(job.clicks().select("click_id")) == [(0,), (1,)]
+    assert spark.table(job.catalog_name("undecodable_messages")).count() == 2
+
+
+def test_exported_lines_are_not_read_just_for_their_file_ids(spark):
+    # The orders are made up for the test.
+    job, columns = ExportLanding(spark), "value string, file_path string, file_name string"
+    lines = frame(spark, columns, [("1,2,3,4,1,2.50,2.50,held,0", "in/7.csv", "7.csv")] * 1000)
+    batch = lines.selectExpr("*", "0L AS split_start").coalesce(1)
+    # One pass each numbers the lines, lands them and sums them up for the history.
+    assert 1000 < rows_read(spark, lambda: job.apply(batch, "first")) < 3100
+    job.apply(batch, "redelivery")
+    assert (job.orders().count(), job.history().count()) == (999, 1)
+
+
 def test_real_csv_files_land_once_across_a_stop_and_a_redelivery(spark, tmp_path, stop_at_commit):
     # The orders and the damage to them are made up for the test.
     header, order = "order_id,customer_id,and,so,on", '{},2,3,4,1,2.50,2.50,"held, ""due""",0'
